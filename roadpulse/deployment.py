@@ -7,20 +7,20 @@
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from roadpulse import schemas
 from roadpulse.functions.rules import STANDARD_ALERTS, STANDARD_ANOMALIES, AlertRule, AnomalyRule
 from roadpulse.operators.detection import Predecessor
-from roadpulse.operators.messages import decode, sensor_messages
+from roadpulse.operators.messages import car_ids, decode, sensor_messages
 from roadpulse.sources.dimensions import DimensionStore
+from roadpulse.sources.tables import read_table
 from roadpulse.sources.topics import FolderTopic, KafkaTopic, Topic
 from roadpulse.streaming.detection import detection_debug_writer, detection_writer
 from roadpulse.streaming.enrichment import enrichment_debug_writer, enrichment_writer
@@ -40,6 +40,7 @@ class Deployment:
     spark: SparkSession
     root: str
     kafka_servers: str | None = None
+    topic_options: Mapping[str, str] = field(default_factory=dict)
     predecessor: Predecessor = Predecessor.FLEET_ORDER
     alert_rule: AlertRule = STANDARD_ALERTS
     anomaly_rule: AnomalyRule = STANDARD_ANOMALIES
@@ -50,8 +51,8 @@ class Deployment:
 
     def topic(self, name: str) -> Topic:
         if self.kafka_servers:
-            return KafkaTopic(self.kafka_servers, name, receipt_folder=f"{self.root}/receipts/{name}")
-        return FolderTopic(self.topic_folder(name))
+            return KafkaTopic(self.kafka_servers, name, f"{self.root}/receipts/{name}", self.topic_options)
+        return FolderTopic(self.topic_folder(name), self.topic_options)
 
     def topic_folder(self, name: str) -> str:
         """Where the named topic lies if it is not on Kafka."""
@@ -94,6 +95,12 @@ class Deployment:
         drain(self.spark, self.enrichment(), self.progress("enrichment"))
         drain(self.spark, self.detection(), self.progress("detection"))
 
+    def run_chain(self, data_dir: str) -> None:
+        """Take the input tables through all stages in turn. Doing so again adds no message."""
+        self.dimensions.load_all(data_dir)
+        self.publish(read_table(self.spark, data_dir, "sensor_readings", spread=True), batch_name="archive")
+        self.catch_up()
+
     @contextmanager
     def live(self, readings: DataFrame, every: str = "0 seconds") -> Iterator[list[StreamingQuery]]:
         """Run publisher, enrichment and detection side by side; the queries come in this order."""
@@ -118,8 +125,7 @@ class Deployment:
         }
         sightings = self.dimensions.cars().select("car_id", F.lit("registry").alias("seen_in"))
         for topic in topics.values():
-            car_ids = decode(self.topic(topic).read(self.spark), StructType([schemas.READING["car_id"]]))
-            sightings = sightings.union(car_ids.select("car_id", F.lit(topic)))
+            sightings = sightings.union(car_ids(self.topic(topic).read(self.spark)).select("car_id", F.lit(topic)))
         counts = [F.count_if(F.col("seen_in") == topic).alias(name) for name, topic in topics.items()]
         return (
             sightings.groupBy("car_id")

@@ -29,42 +29,51 @@ class EventArchive:
 
     def load(self, readings: DataFrame) -> None:
         """Build the archive anew from a table of readings."""
-        has_id = F.col("event_id").isNotNull()
-        winners = (
-            readings.where(has_id)
-            .groupBy("event_id")
-            .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
-            .select("event_id", "winner.*", F.lit("kept").alias("outcome"))
-        )
-        for table, rows in ((self.set_aside, readings.where(~has_id)), (self.events, winners)):
+        winners = _winners(readings).withColumn("outcome", F.lit("kept"))
+        for table, rows in ((self.set_aside, _without_id(readings)), (self.events, winners)):
             before = table.snapshot()
             table.commit(table.stage(rows), replacing=before)
 
     def merge(self, readings: DataFrame) -> None:
-        """Upsert readings. Only the dates that hold one of their event ids are rewritten."""
+        """Upsert readings. New ones are appended; only the dates in which a row is corrected are rewritten."""
         readings = materialize(readings.select(schemas.ARCHIVED_READING.names), "archive-arrivals")
-        has_id = F.col("event_id").isNotNull()
-        self._put_aside(readings.where(~has_id))
+        self._put_aside(_without_id(readings))
 
-        arrivals = readings.where(has_id)
         snapshot = self.events.snapshot()
-        # A correction may move a reading to another date, so its id is looked for under all of them.
-        contested = snapshot.read().join(arrivals, "event_id", "left_semi")
-        before = snapshot.holding(self.events.dates_of(contested))
-        # Arrivals have no outcome yet, and null being lowest lets the stored row win a full tie.
-        rows = before.read().unionByName(arrivals, allowMissingColumns=True)
-        new_outcome = F.when(F.col("n_stored") > 0, "updated").otherwise("inserted")
-        winners = (
-            rows.groupBy("event_id")
-            .agg(
-                F.max(F.struct(*_PRECEDENCE, "outcome")).alias("winner"),
-                F.count("outcome").alias("n_stored"),
-            )
-            .select("event_id", "winner.*", "n_stored")
-            .withColumn("outcome", F.coalesce("outcome", new_outcome))
-        )
-        self.events.commit(self.events.stage(winners.select(_STORED.names)), replacing=before)
+        changes = materialize(_changes(snapshot.read(), _winners(readings)), "archive-changes")
+        corrected = changes.where(F.col("outcome") == "updated").select("event_id", "replaced.event_time")
+        before = snapshot.holding(self.events.dates_of(corrected))
+        after = before.read().join(corrected, "event_id", "left_anti").unionByName(changes.drop("replaced"))
+        self.events.commit(self.events.stage(after), replacing=before)
 
     def _put_aside(self, readings: DataFrame) -> None:
         known = self.set_aside.snapshot().holding(self.set_aside.dates_of(readings))
         self.set_aside.commit(self.set_aside.stage(readings.exceptAll(known.read())))
+
+
+def _without_id(readings: DataFrame) -> DataFrame:
+    return readings.where(F.col("event_id").isNull())
+
+
+def _winners(readings: DataFrame) -> DataFrame:
+    """The row that takes precedence for each event id."""
+    return (
+        readings.where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
+        .select("event_id", "winner.*")
+    )
+
+
+def _changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that are new or beat the stored row, with their ``outcome`` and the ``replaced`` row.
+
+    A correction may move a reading to another date, so its id is looked for under all of them.
+    """
+    rivals = stored.select("event_id", F.struct(*_PRECEDENCE).alias("replaced"))
+    is_new = F.col("replaced").isNull()
+    return (
+        arrivals.join(rivals, "event_id", "left")
+        .where(is_new | (F.struct(*_PRECEDENCE) > F.col("replaced")))
+        .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
+    )

@@ -76,6 +76,13 @@ def anomaly_messages(anomalies: DataFrame) -> DataFrame:
     return _signal_messages(anomalies, payloads.car_second_key("window_start"), "window_start")
 
 
+def car_ids(records: DataFrame) -> DataFrame:
+    """The ``car_id`` of each message that is keyed by car and second. Only those without a key are parsed."""
+    in_key = F.substring_index(F.col("msg_key").cast("string"), "_", 1).try_cast("long")
+    in_value = payloads.parse_payload(payloads.payload_text(), [schemas.READING["car_id"]])["car_id"]
+    return records.select(F.coalesce(in_key, in_value).alias("car_id"))
+
+
 def as_text(records: DataFrame) -> DataFrame:
     """Key and value of each record as text."""
     return records.select(F.col("msg_key").cast("string"), F.col("msg_value").cast("string"))

@@ -77,9 +77,9 @@ def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_speeders_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day and brand, the three drivers with the most seconds of speeding."""
-    records = read_table(spark, data_dir, "enriched_messages")
+    records = read_table(spark, data_dir, "enriched_messages", spread=True)
     return alerting.top_speeders(decode(records, schemas.ENRICHED_READING))
 
 
 def _enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode(stream_table(spark, data_dir, "enriched_messages"), schemas.ENRICHED_READING)
+    return decode(stream_table(spark, data_dir, "enriched_messages", spread=True), schemas.ENRICHED_READING)

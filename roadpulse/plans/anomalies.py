@@ -59,7 +59,7 @@ def anomaly_detection_stream(spark: SparkSession, data_dir: str, folder: str | N
     """Flag sudden rises in the enriched topic, comparing windows in one fleet-wide order."""
     folder = job_folder(spark, folder, "anomalies")
     output = BatchFolder(f"{folder}/output")
-    readings = decode(stream_table(spark, data_dir, "enriched_messages"), schemas.ENRICHED_READING)
+    readings = decode(stream_table(spark, data_dir, "enriched_messages", spread=True), schemas.ENRICHED_READING)
     drain(spark, batch_anomaly_writer(readings, output), f"{folder}/progress")
     return output.read(spark, schemas.ANOMALY)
 

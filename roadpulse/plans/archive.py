@@ -17,8 +17,9 @@ from roadpulse.sources.workspace import job_folder
 def archive_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build an archive with one row per event id, then upsert the topic's new and re-sent readings."""
     events = EventArchive(spark, job_folder(spark, folder, "event-archive"))
-    events.load(read_table(spark, data_dir, "sensor_readings"))
-    sent = decode(read_table(spark, data_dir, "sensor_messages"), schemas.READING, keep=["msg_time"])
+    if events.events.snapshot().version == 0:
+        events.load(read_table(spark, data_dir, "sensor_readings"))
+    sent = decode(read_table(spark, data_dir, "sensor_messages", spread=True), schemas.READING, keep=["msg_time"])
     events.merge(sent.withColumnRenamed("msg_time", "ingest_time"))
     return events.events.read()
 

@@ -18,7 +18,7 @@ _SIGNAL = "msg_key binary, car_id bigint, signal_time timestamp, msg_value binar
 def alert_detection_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Feed the alert and anomaly topics from one read of the enriched topic, and return their messages."""
     deployment = Deployment(spark, job_folder(spark, folder, "detection"))
-    enriched = decode(stream_table(spark, data_dir, "enriched_messages"), schemas.ENRICHED_READING)
+    enriched = decode(stream_table(spark, data_dir, "enriched_messages", spread=True), schemas.ENRICHED_READING)
     writer = detection_writer(enriched, deployment.topic(ALERT_TOPIC), deployment.topic(ANOMALY_TOPIC))
     drain(spark, writer, deployment.progress("detection"))
     return _signals(deployment)
@@ -27,9 +27,7 @@ def alert_detection_job(spark: SparkSession, data_dir: str, folder: str | None =
 def telemetry_end_to_end(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load, publish, enrich and detect in turn, and count every registered car's messages at each stage."""
     deployment = Deployment(spark, job_folder(spark, folder, "chain"))
-    deployment.dimensions.load_all(data_dir)
-    deployment.publish(read_table(spark, data_dir, "sensor_readings"), batch_name="archive")
-    deployment.catch_up()
+    deployment.run_chain(data_dir)
     return deployment.counts_per_car()
 
 

@@ -23,7 +23,7 @@ def enrichment_stream(spark: SparkSession, data_dir: str, folder: str | None = N
     """Stream the sensor topic through enrichment, and return what the enriched topic then holds."""
     deployment = _deployment_with_dimensions(spark, data_dir, folder)
     output = deployment.topic(ENRICHED_TOPIC)
-    records = stream_table(spark, data_dir, "sensor_messages")
+    records = stream_table(spark, data_dir, "sensor_messages", spread=True)
     writer = enrichment_writer(records, deployment.dimensions.read(), output)
     drain(spark, writer, deployment.progress("enrichment"))
     return decode(output.read(spark), schemas.ENRICHED_READING)
@@ -46,7 +46,7 @@ def enrichment_restart_after_refresh(
         writer = enrichment_writer(stream, deployment.dimensions.read(), output, keep=lineage.names)
         drain(spark, writer, deployment.progress("enrichment"))
 
-    records = read_table(spark, data_dir, "sensor_messages")
+    records = read_table(spark, data_dir, "sensor_messages", spread=True)
     first_day = records.agg(utc_date(F.min("msg_time"))).first()[0]
     run(1, records.where(utc_date("msg_time") == first_day))
     deployment.dimensions.merge_changes(read_table(spark, data_dir, "car_changes"))
@@ -59,7 +59,7 @@ def parked_readings_replay(spark: SparkSession, data_dir: str, folder: str | Non
     deployment = _deployment_with_dimensions(spark, data_dir, folder)
     dimensions = deployment.dimensions
     parking = Parking(spark, f"{deployment.root}/parking", deployment.topic(ENRICHED_TOPIC))
-    records = stream_table(spark, data_dir, "sensor_messages")
+    records = stream_table(spark, data_dir, "sensor_messages", spread=True)
     drain(spark, parking.enrichment_writer(records, dimensions.read()), deployment.progress("enrichment"))
 
     dimensions.merge_changes(read_table(spark, data_dir, "car_changes"))
@@ -86,7 +86,7 @@ def latest_car_state_stream(spark: SparkSession, data_dir: str, folder: str | No
     """Keep a table of every car's newest enriched reading up to date from the topic."""
     folder = job_folder(spark, folder, "car-states")
     states = VersionedTable(spark, f"{folder}/states", CAR_STATE)
-    records = stream_table(spark, data_dir, "enriched_messages")
+    records = stream_table(spark, data_dir, "enriched_messages", spread=True)
     drain(spark, car_state_writer(records, states), f"{folder}/progress")
     return states.read().select(schemas.ENRICHED_READING.names)
 
@@ -99,7 +99,7 @@ def enrichment_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_enrichment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the enriched messages that no longer agree with the dimensions and need enriching again."""
-    return stale_messages(read_table(spark, data_dir, "enriched_messages"), input_dimensions(spark, data_dir))
+    return stale_messages(read_table(spark, data_dir, "enriched_messages", spread=True), input_dimensions(spark, data_dir))
 
 
 def _deployment_with_dimensions(spark: SparkSession, data_dir: str, folder: str | None) -> Deployment:

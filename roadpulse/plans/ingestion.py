@@ -24,7 +24,7 @@ TEST_TRAFFIC_SECONDS = 3
 def sensor_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the readings of registered cars as keyed JSON messages, and return these as text."""
     deployment = _deployment_with_cars(spark, data_dir, folder)
-    deployment.publish(read_table(spark, data_dir, "sensor_readings"), batch_name="archive")
+    deployment.publish(read_table(spark, data_dir, "sensor_readings", spread=True), batch_name="archive")
     return messages.as_text(deployment.topic(SENSOR_TOPIC).read(spark))
 
 
@@ -38,7 +38,7 @@ def sensor_test_traffic(spark: SparkSession, data_dir: str, folder: str | None =
 
 def sensor_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw topic records into typed readings; whatever is broken or mistyped becomes null."""
-    return messages.decode(read_table(spark, data_dir, "sensor_messages"), schemas.READING, POSITION)
+    return messages.decode(read_table(spark, data_dir, "sensor_messages", spread=True), schemas.READING, POSITION)
 
 
 def topic_archive_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def topic_archive_stream(spark: SparkSession, data_dir: str, folder: str | None
     folder = job_folder(spark, folder, "topic-archive")
     archive = VersionedTable(spark, f"{folder}/archive", ARCHIVED_RECORD, dated_by="event_time")
     quarantine = BatchFolder(f"{folder}/quarantine")
-    records = stream_table(spark, data_dir, "sensor_messages")
+    records = stream_table(spark, data_dir, "sensor_messages", spread=True)
     drain(spark, archive_writer(records, archive, quarantine), f"{folder}/progress")
 
     archived = archive.read().select(

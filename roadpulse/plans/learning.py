@@ -65,6 +65,6 @@ def learned_limit_alert_stream(spark: SparkSession, data_dir: str, folder: str |
     folder = job_folder(spark, folder, "learned-limits")
     archived, cars = read_tables(spark, data_dir, "sensor_readings", "cars")
     limits = store(learned_limits.train(archived, cars), f"{folder}/limits")
-    live = decode(stream_table(spark, data_dir, "sensor_messages"), schemas.READING, POSITION)
+    live = decode(stream_table(spark, data_dir, "sensor_messages", spread=True), schemas.READING, POSITION)
     columns = [*POSITION, "model_id", *schemas.READING.names, "speed_limit", "rpm_limit"]
     return drain_to_folder(learned_limits.alerts(limits, live, cars).select(columns), folder)

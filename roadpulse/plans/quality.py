@@ -18,7 +18,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal schema drift in the raw topic: which fields senders write, as what, and since when."""
-    return audits.field_census(read_table(spark, data_dir, "sensor_messages"))
+    return audits.field_census(read_table(spark, data_dir, "sensor_messages", spread=True))
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from roadpulse import schemas
 from roadpulse.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between, period_number, utc_date
 from roadpulse.functions.rules import NOMINAL_RANGES, any_null, is_nominal
-from roadpulse.operators.joins import join_summary
 from roadpulse.operators.ordering import with_max_before
 from roadpulse.operators.quantiles import exact_percentiles
 from roadpulse.operators.registry import with_model_id
 from roadpulse.operators.timeline import find_runs
+from roadpulse.sources.workspace import materialize
 
 LATENESS_ALLOWANCES = (0, 1, 10, 60, 600, 3600, 86400)
 SPEED_BAND_KMH = 10
@@ -146,9 +146,11 @@ def rpm_outliers(readings: DataFrame, cars: DataFrame, min_readings: int = 20, f
         "speed_band", F.floor(F.col("speed") / SPEED_BAND_KMH)
     )
     quartiles = exact_percentiles(banded, group, "rpm", {"rpm_q1": 25, "rpm_q3": 75})
+    # Once written, their size is known before the join is planned, which spares the readings a shuffle.
+    quartiles = materialize(quartiles.where(F.col("n_values") >= min_readings), "rpm-quartiles")
     rpm, lower, upper = F.col("rpm"), F.col("rpm_q1"), F.col("rpm_q3")
     return (
-        join_summary(banded, quartiles.where(F.col("n_values") >= min_readings), group)
+        banded.join(quartiles, group)
         .where(F.greatest(lower - rpm, rpm - upper) > (upper - lower) * fence)
         .select(*schemas.READING.names, "model_id", "rpm_q1", "rpm_q3")
     )

@@ -12,6 +12,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream runs the same plans for every batch. With these, it compiles their code only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Saves several calls into the JVM for every column expression that a batch builds.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -10,6 +10,9 @@ from roadpulse.functions.clock import utc_date
 from roadpulse.sources.files import Files
 from roadpulse.sources.tables import BatchFolder
 
+_FILES_PER_CORE = 8
+_MIN_ROWS_PER_FILE = 20_000
+
 
 class DailyDeliveries:
     """Archived readings split below ``folder`` into one delivery per UTC date of ``ingest_time``.
@@ -24,8 +27,7 @@ class DailyDeliveries:
         self._waiting = f"{folder}/waiting"
         self._inbox = f"{folder}/inbox"
         if not self._files.exists(self._inbox):
-            dated = readings.withColumn("ingest_date", utc_date("ingest_time"))
-            dated.write.partitionBy("ingest_date").mode("overwrite").parquet(self._waiting)
+            self._split(readings)
             self._files.make_folder(self._inbox)
 
     def __iter__(self) -> Iterator[tuple[date, DataFrame]]:
@@ -47,3 +49,10 @@ class DailyDeliveries:
         for name in self._files.names(self._waiting)[:count]:
             self._files.rename(f"{self._waiting}/{name}", f"{self._inbox}/{name}")
             query.processAllAvailable()
+
+    def _split(self, readings: DataFrame) -> None:
+        # An archive in order of arrival would otherwise leave each day in too few files to occupy all cores.
+        n_files = self._spark.sparkContext.defaultParallelism * _FILES_PER_CORE
+        rows_per_file = max(_MIN_ROWS_PER_FILE, readings.count() // n_files)
+        writer = readings.withColumn("ingest_date", utc_date("ingest_time")).write.partitionBy("ingest_date")
+        writer.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(self._waiting)

@@ -19,6 +19,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._to_path(path))
 
+    def size(self, path: str) -> int:
+        """Bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._to_path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without the hidden ones that Spark skips too."""
         if not self.exists(folder):

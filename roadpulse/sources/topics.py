@@ -1,6 +1,7 @@
 """Message topics: on Kafka, or in a folder that stands for one."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +30,17 @@ class FolderTopic:
     """A topic kept as Parquet files.
 
     Its records have no partition or offset. Columns published beside key and value are kept in the files.
+    ``options`` are those of Spark's file stream source, such as ``maxBytesPerTrigger``.
     """
 
     path: str
-    max_bytes_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return BatchFolder(self.path).read(spark, schemas.TOPIC_RECORD)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        limit = {"maxBytesPerTrigger": str(self.max_bytes_per_batch)} if self.max_bytes_per_batch else {}
-        return BatchFolder(self.path).stream(spark, schemas.TOPIC_RECORD, **limit)
+        return BatchFolder(self.path).stream(spark, schemas.TOPIC_RECORD, **self.options)
 
     def publish(self, messages: DataFrame, batch_name: str) -> None:
         records = messages.withColumns(
@@ -58,19 +59,19 @@ class KafkaTopic:
 
     A receipt in ``receipt_folder`` keeps a finished batch from being sent again. Spark's Kafka writer has
     no transactions, so a batch that fails halfway may still deliver some of its messages twice.
+    ``options`` are those of Spark's connector, such as ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
     """
 
     servers: str
     name: str
     receipt_folder: str
-    max_records_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return _as_records(spark.read.load(format="kafka", **self._subscription()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        limit = {"maxOffsetsPerTrigger": self.max_records_per_batch} if self.max_records_per_batch else {}
-        return _as_records(spark.readStream.load(format="kafka", **self._subscription(), **limit))
+        return _as_records(spark.readStream.load(format="kafka", **self._subscription()))
 
     def publish(self, messages: DataFrame, batch_name: str) -> None:
         files = Files(messages.sparkSession, self.receipt_folder)
@@ -82,10 +83,10 @@ class KafkaTopic:
         files.write_text(receipt, "")
 
     def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _subscription(self) -> dict[str, str]:
-        return {**self._connection(), "subscribe": self.name, "startingOffsets": "earliest"}
+        return {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
 
 
 def _as_records(kafka_rows: DataFrame) -> DataFrame:

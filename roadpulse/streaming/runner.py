@@ -21,6 +21,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a busy car's readings never meet in one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Lateness is judged by the newest watermark, so a stop between two batches cannot change what is late.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
 _starting = threading.Lock()

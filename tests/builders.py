@@ -59,6 +59,17 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType = schemas.AR
     return spark.createDataFrame(arrow(rows, schema))
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns, or all, as sorted tuples with nulls first and times in UTC."""
+    table = result.select(*columns or result.columns).toArrow()
+    ordered = table.sort_by([(name, "ascending") for name in table.column_names], null_placement="at_start")
+    return [tuple(row.values()) for row in ordered.to_pylist()]
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(result, column)]
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
