@@ -13,7 +13,7 @@ from roadpulse import schemas
 from roadpulse.functions.clock import DAY, HOUR, MINUTE, period_number, period_start, utc_date
 from roadpulse.maintenance import tallies
 from roadpulse.operators.registry import departed_cars
-from roadpulse.sources.versioned import NO_DATE, Snapshot, VersionedTable, folder_date
+from roadpulse.sources.versioned import NO_DATE, VersionedTable, folder_date
 from roadpulse.sources.workspace import materialize
 
 MINUTE_SUMMARY = f"car_id bigint, minute_start timestamp, {tallies.SCHEMA}"
@@ -47,7 +47,7 @@ def compact(archive: VersionedTable) -> None:
     loose = snapshot.where(lambda folder: folder not in compacted)
     if not loose.folders:
         return
-    before = snapshot.holding(_dates_in(loose))
+    before = snapshot.holding(loose.dates())
     rows = before.read()
     after = archive.stage(rows, few_files=True)
     n_before, n_after = rows.count(), after.read().count()
@@ -82,7 +82,7 @@ def expire(
     expired = source.read().where(utc_date("event_time") <= last_expired)
     by_minute = expired.withColumn("minute_start", period_start("event_time", MINUTE))
     keys = ["car_id", "minute_start"]
-    before = summaries.snapshot().holding(_dates_in(source))
+    before = summaries.snapshot().holding(source.dates())
     merged = tallies.of_readings(by_minute, keys).unionByName(before.read())
     merged = merged.groupBy(*keys).agg(*tallies.merged())
     note = {"summarised": {"folders": source.folders, "through": last_expired}}
@@ -130,9 +130,15 @@ def purge_departed(archive: VersionedTable, changes: DataFrame) -> DataFrame:
 
 def _census(readings: DataFrame, departed: DataFrame) -> DataFrame:
     """Row counts per arrival date, event day and departed car; all other cars count together under null."""
-    marked = readings.join(departed.withColumn("departed_id", F.col("car_id")), "car_id", "left")
-    event_day = period_start("event_time", DAY).alias("event_time")
-    return marked.groupBy(utc_date("ingest_time").alias("ingest_date"), event_day, "departed_id").count()
+    days = {"ingest_date": utc_date("ingest_time"), "event_time": period_start("event_time", DAY)}
+    return (
+        readings.withColumns(days)
+        .groupBy(*days, "car_id")
+        .count()
+        .join(departed.withColumn("departed_id", F.col("car_id")), "car_id", "left")
+        .groupBy(*days, "departed_id")
+        .agg(F.sum("count").alias("count"))
+    )
 
 
 def _remove_summarised(archive: VersionedTable, summaries: VersionedTable) -> None:
@@ -146,11 +152,3 @@ def _remove_summarised(archive: VersionedTable, summaries: VersionedTable) -> No
     stays = F.col("event_time").isNull() | (utc_date("event_time") > note["through"])
     archive.commit(archive.stage(mixed.read().where(stays)) if mixed.folders else None, replacing=source)
     archive.erase_replaced()
-
-
-def _dates_in(snapshot: Snapshot) -> set[str]:
-    """The event dates in some folders. Only undated folders have to be read for that."""
-    dates = set(map(folder_date, snapshot.folders))
-    if None in dates:
-        dates |= snapshot.table.dates_of(snapshot.holding([]).read())
-    return dates - {None}

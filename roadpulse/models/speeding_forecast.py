@@ -1,26 +1,27 @@
 """The chance that a car which is within the speed limit breaks it in the next ten seconds.
 
-Cases are binned by what the car did up to that second: how far it is below the limit, whether its speed has
-been jumping, and whether it is speeding up. A bin's forecast is its share of cases that went on to speed,
+Cases are binned by what the car did up to that second: how far it is below the limit, whether it has just
+been above it, and whether it is speeding up. A bin's forecast is its share of cases that went on to speed,
 pulled towards the forecast of the next coarser bin so that rare situations stay sensible.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import period_start, utc_date
+from roadpulse.functions.clock import utc_date
 from roadpulse.functions.rules import STANDARD_ALERTS, AlertRule, is_nominal
-from roadpulse.operators.timeline import along_slice, moments, with_margins
+from roadpulse.operators.frames import Frame, aggregate_frames
+from roadpulse.operators.timeline import located
 
 HORIZON_SECONDS = 10
 TREND_SECONDS = 3
-MEMORY_SECONDS = 20
+MEMORY_SECONDS = 10
 
 # For each feature, in km/h, the values at which a new band begins. The first feature tells the most.
 BAND_EDGES = {
     "headroom": (1, 3, 5, 8, 12, 16, 22, 30, 50),
-    "jump": (8, 30),
-    "trend": (-4, 0, 3, 7),
+    "recent_excess": (-20, 1),
+    "trend": (-20, -4, 0, 3, 7, 20),
 }
 # A bin's own cases count as much as the coarser forecast once there are this many of them.
 PRIOR_CASES = 20
@@ -28,30 +29,28 @@ PRIOR_CASES = 20
 
 def cases(readings: DataFrame, rule: AlertRule = STANDARD_ALERTS) -> DataFrame:
     """One row per car and second within the limit whose outcome ``will_speed`` is known, with its bands."""
-    seconds = moments(
-        readings.where(is_nominal("speed")).withColumn("event_time", period_start("event_time", 1)), "speed"
-    )
-    timeline = along_slice("second")
-    speed, second = F.col("speed"), F.col("second")
-    follows_closely = second - F.lag(second).over(timeline) <= TREND_SECONDS
+    frames = {
+        "speed": Frame("max(speed)", 0, 0),
+        "recent_mean": Frame("avg(speed)", -TREND_SECONDS, -1),
+        "recent_peak": Frame("max(speed)", -MEMORY_SECONDS, 0),
+        "coming_peak": Frame("max(speed)", 1, HORIZON_SECONDS),
+    }
     features = {
-        "headroom": rule.max_speed - speed,
-        "jump": F.zeroifnull(F.max("step").over(timeline.rangeBetween(-MEMORY_SECONDS, 0))),
-        "trend": speed - F.first(speed).over(timeline.rangeBetween(-TREND_SECONDS, 0)),
-        "will_speed": F.max(speed).over(timeline.rangeBetween(1, HORIZON_SECONDS)) > rule.max_speed,
+        "headroom": rule.max_speed - F.col("speed"),
+        "recent_excess": F.col("recent_peak") - rule.max_speed,
+        "trend": F.zeroifnull(F.col("speed") - F.col("recent_mean")),
     }
+    sound = located(readings).where(is_nominal("speed"))
     return (
-        with_margins(seconds, seconds_before=MEMORY_SECONDS + TREND_SECONDS, seconds_after=HORIZON_SECONDS)
-        .withColumn("second", F.unix_seconds("event_time"))
-        .withColumn("step", F.when(follows_closely, F.abs(speed - F.lag(speed).over(timeline))))
-        .withColumns(features)
-        .where(F.col("is_own") & (F.col("headroom") >= 0) & F.col("will_speed").isNotNull())
+        aggregate_frames(sound, ["car_id"], F.unix_seconds("event_time"), frames)
+        .where((F.col("speed") <= rule.max_speed) & F.col("coming_peak").isNotNull())
+        .withColumns({"second_start": F.timestamp_seconds("step"), **features})
         .select(
             "car_id",
-            F.col("event_time").alias("second_start"),
+            "second_start",
             "speed",
-            "will_speed",
-            utc_date("event_time").alias("event_date"),
+            (F.col("coming_peak") > rule.max_speed).alias("will_speed"),
+            utc_date("second_start").alias("event_date"),
             *map(_band, BAND_EDGES),
         )
     )

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.rules import is_nominal
-from roadpulse.operators.averages import AVERAGES, sliding_averages
-from roadpulse.operators.timeline import located, with_predecessor
+from roadpulse.operators.averages import AVERAGES, adjacent_averages
+from roadpulse.operators.timeline import located
 from roadpulse.schemas import SENSORS
 
 CHANGES = tuple(f"{sensor}_change" for sensor in SENSORS)
@@ -21,12 +21,9 @@ _MIN_EIGENVALUE = 1e-12
 
 def window_changes(readings: DataFrame) -> DataFrame:
     """How the averages of sound readings differ from the same car's window one second earlier."""
-    averages = sliding_averages(located(readings).where(is_nominal(*SENSORS)))
-    steps = with_predecessor(averages.withColumnRenamed("window_start", "event_time"), AVERAGES, 1)
-    changes = [(F.col(name) - F.col(f"previous.{name}")).alias(change) for name, change in zip(AVERAGES, CHANGES)]
-    return steps.where(F.col("previous").isNotNull()).select(
-        "car_id", F.col("event_time").alias("window_start"), *changes
-    )
+    averages = adjacent_averages(located(readings).where(is_nominal(*SENSORS)))
+    changes = [(F.col(name) - F.col(f"lag_{name}")).alias(change) for name, change in zip(AVERAGES, CHANGES)]
+    return averages.where(F.col("n_before") > 0).select("car_id", "window_start", *changes)
 
 
 def train(changes: DataFrame) -> DataFrame:

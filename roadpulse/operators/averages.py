@@ -1,26 +1,31 @@
 """Averages of gear, speed and rpm over sliding windows and over the seconds before each reading.
 
-Averages are carried as whole-number sums and counts and divided at the very end. So they can be merged in
-any order, and a comparison with a threshold comes out the same on every run.
+The values are whole numbers, so their sums do not depend on the order of the rows, and a comparison of an
+average with a threshold comes out the same on every run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
-from roadpulse.functions.clock import DAY, HOUR, MICROS_PER_SECOND, period_number
+from roadpulse.functions.clock import DAY, MICROS_PER_SECOND, period_number
+from roadpulse.operators.frames import Frame, aggregate_frames
 from roadpulse.operators.ordering import with_previous
 from roadpulse.operators.timeline import along_slice, located, with_margins
 from roadpulse.schemas import SENSORS
 
-TOTALS = ("n_readings", *(f"{kind}_{sensor}" for sensor in SENSORS for kind in ("sum", "n")))
-AVERAGES = tuple(f"avg_{sensor}" for sensor in SENSORS)
+AVERAGES = {f"avg_{sensor}": f"avg({sensor})" for sensor in SENSORS}
 LAGGED_AVERAGES = {f"lag_{average}": average for average in AVERAGES}
 
-WINDOWS_PER_SLICE = 300
+# Averages in a form that can be added up and subtracted.
+_TOTALS = {
+    "n_readings": "count(*)",
+    **{f"sum_{sensor}": f"sum({sensor})" for sensor in SENSORS},
+    **{f"n_{sensor}": f"count({sensor})" for sensor in SENSORS},
+}
 
 
 @dataclass(frozen=True)
@@ -34,82 +39,63 @@ class SlidingWindows:
         if not 0 < self.slide_seconds <= self.length_seconds or self.length_seconds % self.slide_seconds:
             raise ValueError("the window length must be a positive multiple of the slide")
 
-    def bounds(self, number: str) -> list[Column]:
-        """``window_start`` and ``window_end`` of the window with that number."""
-        start = F.col(number) * self.slide_seconds
-        return [
-            F.timestamp_seconds(start).alias("window_start"),
-            F.timestamp_seconds(start + self.length_seconds).alias("window_end"),
-        ]
+    def frame(self, aggregate: str, slides_later: int = 0) -> Frame:
+        """An aggregate, in SQL, over a window or over one of its neighbours."""
+        return Frame(aggregate, slides_later, slides_later + self.length_seconds // self.slide_seconds - 1)
+
+    def aggregate(self, readings: DataFrame, frames: Mapping[str, Frame], within: Sequence[str] = ()) -> DataFrame:
+        """``n_readings`` and the frames, per car and window that holds a reading.
+
+        A null ``car_id`` counts as one car. ``within`` names columns that keep groups of readings apart.
+        """
+        keys = [*within, "car_id"]
+        frames = {"n_readings": self.frame("count(*)"), **frames}
+        start = F.col("step") * self.slide_seconds
+        return (
+            aggregate_frames(readings, keys, period_number("event_time", self.slide_seconds), frames)
+            .where(F.col("n_readings") > 0)
+            .select(
+                *keys,
+                F.timestamp_seconds(start).alias("window_start"),
+                F.timestamp_seconds(start + self.length_seconds).alias("window_end"),
+                *frames,
+            )
+        )
 
 
 STANDARD_WINDOWS = SlidingWindows()
 
 
-def sensor_totals() -> list[Column]:
-    """Aggregates that turn readings into the ``TOTALS`` columns."""
-    totals = [F.count("*"), *(aggregate(sensor) for sensor in SENSORS for aggregate in (F.sum, F.count))]
-    return [total.alias(name) for total, name in zip(totals, TOTALS)]
-
-
-def merged_totals() -> list[Column]:
-    """Aggregates that add up the ``TOTALS`` columns."""
-    return [F.sum(name).alias(name) for name in TOTALS]
-
-
-def averages_of_totals() -> list[Column]:
-    """The ``AVERAGES`` columns; null for a sensor without values."""
-    return [F.try_divide(f"sum_{sensor}", f"n_{sensor}").alias(f"avg_{sensor}") for sensor in SENSORS]
+def sliding_averages(readings: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS) -> DataFrame:
+    """Count and average each car's readings in every window that holds at least one."""
+    return windows.aggregate(readings, {name: windows.frame(average) for name, average in AVERAGES.items()})
 
 
-def window_totals(
+def adjacent_averages(
     readings: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS, within: Sequence[str] = ()
 ) -> DataFrame:
-    """``TOTALS`` per car and non-empty window, partitioned by car and ``slice`` for whatever follows.
+    """``sliding_averages`` beside the ``LAGGED_AVERAGES`` of the window one slide earlier, empty or not.
 
-    Readings are first summed per slide step. Those sums go to the slices whose windows need them and are
-    fanned out to the windows only there, so the tenfold rows are never shuffled. A null ``car_id`` counts
-    as one car. ``within`` names columns that keep groups of readings apart.
+    ``n_before`` and ``n_after`` count the readings of the windows one slide earlier and later.
     """
-    keys = [*within, "car_id"]
-    steps = (
-        readings.where(F.col("event_time").isNotNull())
-        .groupBy(*keys, period_number("event_time", windows.slide_seconds).alias("step"))
-        .agg(*sensor_totals())
-    )
-    last_window = F.col("step")
-    first_window = last_window - (windows.length_seconds // windows.slide_seconds - 1)
-    slices = F.sequence(F.floor(first_window / WINDOWS_PER_SLICE), F.floor(last_window / WINDOWS_PER_SLICE))
-    slice_begin = F.col("slice") * WINDOWS_PER_SLICE
-    windows_in_slice = F.sequence(
-        F.greatest(first_window, slice_begin), F.least(last_window, slice_begin + WINDOWS_PER_SLICE - 1)
-    )
-    return (
-        steps.withColumn("slice", F.explode(slices))
-        .repartition(*keys, "slice")
-        .withColumn("window_number", F.explode(windows_in_slice))
-        .groupBy(*keys, "slice", "window_number")
-        .agg(*merged_totals())
-        .select(*keys, "slice", *windows.bounds("window_number"), *TOTALS)
-    )
-
-
-def sliding_averages(readings: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS) -> DataFrame:
-    """Count and average each car's readings in every window that holds at least one."""
-    totals = window_totals(readings, windows)
-    return totals.select("car_id", "window_start", "window_end", "n_readings", *averages_of_totals())
+    frames = {
+        **{name: windows.frame(average) for name, average in AVERAGES.items()},
+        **{name: windows.frame(AVERAGES[source], -1) for name, source in LAGGED_AVERAGES.items()},
+        "n_before": windows.frame("count(*)", -1),
+        "n_after": windows.frame("count(*)", 1),
+    }
+    return windows.aggregate(readings, frames, within)
 
 
 def fleet_trend(readings: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS) -> DataFrame:
     """The sliding averages of all cars together, each window beside the last non-empty one before it."""
     fleet = (
-        window_totals(readings, windows)
+        windows.aggregate(readings, {name: windows.frame(total) for name, total in _TOTALS.items()})
         .groupBy("window_start", "window_end")
-        .agg(F.count("car_id").alias("n_cars"), *merged_totals())
-        .select("window_start", "window_end", "n_readings", "n_cars", *averages_of_totals())
+        .agg(F.count("car_id").alias("n_cars"), *(F.sum(name).alias(name) for name in _TOTALS))
+        .select("window_start", "window_end", "n_readings", "n_cars", *_averages_of_totals())
     )
-    levels = [[period_number("window_start", HOUR)], [period_number("window_start", 365 * DAY)], []]
-    return with_previous(fleet, levels, ["window_start"], LAGGED_AVERAGES)
+    return with_previous(fleet, [[period_number("window_start", DAY)], []], ["window_start"], LAGGED_AVERAGES)
 
 
 def rolling_averages(readings: DataFrame, span_seconds: int = 10) -> DataFrame:
@@ -118,19 +104,24 @@ def rolling_averages(readings: DataFrame, span_seconds: int = 10) -> DataFrame:
     A span's totals are the difference of two running totals, which costs the same however many readings
     the span holds.
     """
-    instants = located(readings).groupBy("car_id", "event_time").agg(*sensor_totals())
+    totals = [F.expr(total).alias(name) for name, total in _TOTALS.items()]
+    instants = located(readings).groupBy("car_id", "event_time").agg(*totals)
     timeline = along_slice("micros")
     through_now = timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before_span = timeline.rangeBetween(Window.unboundedPreceding, -span_seconds * MICROS_PER_SECOND - 1)
     in_span = {
-        name: F.sum(name).over(through_now) - F.zeroifnull(F.sum(name).over(before_span)) for name in TOTALS
+        name: F.sum(name).over(through_now) - F.zeroifnull(F.sum(name).over(before_span)) for name in _TOTALS
     }
     spans = (
         with_margins(instants, seconds_before=span_seconds)
         .withColumn("micros", F.unix_micros("event_time"))
         .withColumns(in_span)
         .where("is_own")
-        .select("car_id", "event_time", "n_readings", *averages_of_totals())
+        .select("car_id", "event_time", "n_readings", *_averages_of_totals())
     )
     joined = readings.join(spans, ["car_id", "event_time"])
     return joined.select(*schemas.READING.names, "n_readings", *AVERAGES)
+
+
+def _averages_of_totals() -> list[Column]:
+    return [F.try_divide(f"sum_{sensor}", f"n_{sensor}").alias(f"avg_{sensor}") for sensor in SENSORS]

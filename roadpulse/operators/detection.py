@@ -7,18 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
-from roadpulse.functions.clock import MICROS_PER_SECOND, period_start, plus_micros
+from roadpulse.functions.clock import HOUR
 from roadpulse.functions.rules import STANDARD_ALERTS, STANDARD_ANOMALIES, AlertRule, AnomalyRule
-from roadpulse.operators.averages import (
-    LAGGED_AVERAGES,
-    STANDARD_WINDOWS,
-    SlidingWindows,
-    averages_of_totals,
-    window_totals,
-)
+from roadpulse.operators.averages import LAGGED_AVERAGES, STANDARD_WINDOWS, SlidingWindows, adjacent_averages
 from roadpulse.operators.enrichment import with_expected_gear
-from roadpulse.operators.ordering import id_levels, number_rows, with_previous
-from roadpulse.operators.timeline import find_runs, located
+from roadpulse.operators.ordering import Runs, id_levels, link_runs, number_rows, with_previous
+from roadpulse.operators.timeline import find_runs, located, time_slice
 
 
 class Predecessor(Enum):
@@ -55,58 +49,70 @@ def anomalies(
 
     ``within`` names columns whose groups are treated as if each were the whole input.
     """
-    averages = window_totals(readings, windows, within).select(
-        *within, "car_id", "slice", "window_start", "window_end", *averages_of_totals()
+    averages = adjacent_averages(readings, windows, within)
+    # Only a window that follows a silence has to look further back than its direct neighbour.
+    unbroken = Runs(
+        opens=F.col("n_before") == 0,
+        closes=F.col("n_after") == 0,
+        spread_by=F.xxhash64("car_id", time_slice("window_start")),
     )
-    return anomalous_windows(averages, predecessor, rule, within)
-
-
-def anomalous_windows(
-    averages: DataFrame,
-    predecessor: Predecessor = Predecessor.SAME_CAR,
-    rule: AnomalyRule = STANDARD_ANOMALIES,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Apply the anomaly rule to finished window averages, whose ``slice`` must rise with their start."""
-    levels = [[*within, "car_id", "slice"], [*within, "car_id"]]
+    levels = [[*within, "car_id"]]
     if predecessor is Predecessor.FLEET_ORDER:
         levels += id_levels("car_id", *within)
-    flagged = with_previous(averages, levels, ["car_id", "window_start"], LAGGED_AVERAGES, keep=rule.fires())
+    flagged = link_runs(averages, unbroken, levels, ["car_id", "window_start"], LAGGED_AVERAGES, keep=rule.fires())
     return flagged.select(*within, *schemas.ANOMALY.names)
 
 
+def anomalous_windows(averages: DataFrame, rule: AnomalyRule = STANDARD_ANOMALIES) -> DataFrame:
+    """Of finished window averages, those that rose sharply against the same car's previous one."""
+    levels = [["car_id", time_slice("window_start")], ["car_id"]]
+    flagged = with_previous(averages, levels, ["window_start"], LAGGED_AVERAGES, keep=rule.fires())
+    return flagged.select(schemas.ANOMALY.names)
+
+
 def incidents(
     readings: DataFrame,
     anomaly_rule: AnomalyRule = STANDARD_ANOMALIES,
     alert_rule: AlertRule = STANDARD_ALERTS,
+    windows: SlidingWindows = STANDARD_WINDOWS,
 ) -> DataFrame:
     """Merge each car's overlapping or touching anomalous windows, and count the readings and alerts inside.
 
-    An incident is an unbroken run of seconds that anomalous windows cover. Working on seconds avoids a
-    range join between a car's readings and all of its incidents.
+    Readings are counted per second and meet the incidents on that second, which avoids a range join between a
+    car's readings and all of its incidents.
     """
     readings = located(readings)
-    seconds = F.sequence(F.unix_seconds("window_start"), F.unix_seconds("window_end") - 1)
-    covered = (
-        anomalies(readings, rule=anomaly_rule)
-        .select("car_id", F.posexplode(seconds).alias("place", "second"))
-        .groupBy("car_id", F.timestamp_seconds("second").alias("event_time"))
-        .agg(F.count_if(F.col("place") == 0).alias("n_windows"))
+    flagged = anomalies(readings, rule=anomaly_rule, windows=windows).select(
+        "car_id",
+        F.col("window_start").alias("event_time"),
+        F.col("window_end").alias("incident_end"),
+        F.lit(1).alias("n_windows"),
     )
+    spans = find_runs(flagged, windows.length_seconds, {"incident_end": F.max, "n_windows": F.sum})
     activity = (
         with_expected_gear(readings)
-        .groupBy("car_id", period_start("event_time", 1).alias("event_time"))
+        .groupBy("car_id", F.unix_seconds("event_time").alias("second"))
         .agg(
             F.count("*").alias("n_readings"),
             F.count_if(alert_rule.fires()).alias("n_alerts"),
             F.max("speed").alias("max_speed"),
         )
     )
-    measures = {"n_windows": F.sum, "n_readings": F.sum, "n_alerts": F.sum, "max_speed": F.max}
-    runs = find_runs(covered.join(activity, ["car_id", "event_time"], "left"), 1, measures)
-    return runs.select(
-        "car_id",
-        F.col("run_start").alias("incident_start"),
-        plus_micros("run_end", MICROS_PER_SECOND).alias("incident_end"),
-        *measures,
+    return (
+        _covered_seconds(spans.withColumnRenamed("run_start", "incident_start"))
+        .join(activity, ["car_id", "second"])
+        .groupBy("car_id", "incident_start", "incident_end", "n_windows")
+        .agg(
+            F.sum("n_readings").alias("n_readings"),
+            F.sum("n_alerts").alias("n_alerts"),
+            F.max("max_speed").alias("max_speed"),
+        )
     )
+
+
+def _covered_seconds(spans: DataFrame) -> DataFrame:
+    """Repeat each incident for every ``second`` in it, an hour at a time so that no array grows long."""
+    first, last = F.unix_seconds("incident_start"), F.unix_seconds("incident_end") - 1
+    hours = spans.withColumn("hour_begin", F.explode(F.sequence(first, last, F.lit(HOUR))))
+    seconds = F.sequence("hour_begin", F.least(F.col("hour_begin") + (HOUR - 1), last))
+    return hours.withColumn("second", F.explode(seconds))

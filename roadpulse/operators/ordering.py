@@ -5,8 +5,9 @@ do nearly all the work inside the blocks, and pass on only what the blocks need
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.sources.workspace import checkpoint
@@ -45,36 +46,58 @@ def with_previous(
         columns: For each new column, the column whose previous value it takes.
         keep: Filter on the result. Rows that fail it are dropped as soon as no other row needs them.
     """
-    keep = F.lit(True) if keep is None else keep
     finest, *coarser = levels
-    opens, closes = F.col("_opens"), F.col("_closes")
-
     block = Window.partitionBy(*finest).orderBy(*order)
-    rows = rows.withColumns(
-        {
-            **{name: F.lag(source).over(block) for name, source in columns.items()},
-            "_opens": F.row_number().over(block) == 1,
-            "_closes": F.lead(F.lit(False), default=True).over(block),
-        }
-    )
-    for keys in coarser:
-        # Rows that are settled stay apart in their finest blocks and merely travel along.
-        settled_in = F.when(~opens & ~closes, F.xxhash64(*finest))
+    lagged = rows.withColumns({name: F.lag(source).over(block) for name, source in columns.items()})
+    runs = Runs(opens=_is_first(block), closes=_is_last(block), spread_by=F.xxhash64(*finest))
+    return link_runs(lagged, runs, coarser, order, columns, keep)
+
+
+@dataclass(frozen=True)
+class Runs:
+    """Stretches of an order within which every row but the first already knows its predecessor.
+
+    ``opens`` and ``closes`` are true for the first and the last row of a stretch. ``spread_by`` is any number that
+    splits the other rows into groups small enough for a task.
+    """
+
+    opens: Column
+    closes: Column
+    spread_by: Column
+
+
+def link_runs(
+    rows: DataFrame,
+    runs: Runs,
+    levels: Sequence[Sequence[Key]],
+    order: Sequence[Key],
+    columns: Mapping[str, str],
+    keep: Column | None = None,
+) -> DataFrame:
+    """Give the first row of each run the values of the last row of the run before. See ``with_previous``."""
+    keep = F.lit(True) if keep is None else keep
+    opens, closes = F.col("_opens"), F.col("_closes")
+    # Rows that are settled stay apart and merely travel along.
+    settled_in = F.when(~opens & ~closes, runs.spread_by)
+    rows = rows.withColumns({"_opens": runs.opens, "_closes": runs.closes})
+    for keys in levels:
         block = Window.partitionBy(*keys, settled_in).orderBy(*order)
         previous = {
-            name: F.when(opens, F.lag(source).over(block)).otherwise(F.col(name))
-            for name, source in columns.items()
+            name: F.when(opens, F.lag(source).over(block)).otherwise(F.col(name)) for name, source in columns.items()
         }
-        rows = rows.where(keep | opens | closes).withColumns(
-            {
-                **previous,
-                "_opens": opens & (F.row_number().over(block) == 1),
-                "_closes": closes & F.lead(F.lit(False), default=True).over(block),
-            }
-        )
+        edges = {"_opens": opens & _is_first(block), "_closes": closes & _is_last(block)}
+        rows = rows.where(keep | opens | closes).withColumns({**previous, **edges})
     return rows.where(keep).drop("_opens", "_closes")
 
 
+def _is_first(block: WindowSpec) -> Column:
+    return F.lag(F.lit(False), default=True).over(block)
+
+
+def _is_last(block: WindowSpec) -> Column:
+    return F.lead(F.lit(False), default=True).over(block)
+
+
 def with_sum_before(rows: DataFrame, block: Column, order: Key, value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over all earlier rows; 0 for the first. See ``_with_totals_before``."""
     totals = _with_totals_before(rows, block, order, value, F.sum)
@@ -104,7 +127,8 @@ def _with_totals_before(
         .agg(aggregate(value).alias("_total"))
         .select("_block", aggregate("_total").over(earlier_blocks).alias("_before_block"))
     )
-    return blocked.withColumn("_in_block", aggregate(value).over(earlier_rows)).join(carried, "_block")
+    # An inner join would add a filter to one side only, and Spark could no longer share the shuffles below both.
+    return blocked.withColumn("_in_block", aggregate(value).over(earlier_rows)).join(carried, "_block", "left")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Key], name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import MICROS_PER_SECOND, period_number, period_start
 from roadpulse.functions.rules import is_nominal
-from roadpulse.operators.timeline import located, with_successor
+from roadpulse.operators.timeline import along_slice, located, with_successor
 
 # Weights are taken relative to the start of a slice, within which they grow by at most 2**30.
 _HALF_LIVES_PER_SLICE = 30
@@ -55,20 +55,24 @@ def smooth_speed(readings: DataFrame, half_life_seconds: int = 10) -> DataFrame:
     slice_seconds = half_life_seconds * _HALF_LIVES_PER_SLICE
     micros_into_slice = F.unix_micros("event_time") - F.col("slice") * slice_seconds * MICROS_PER_SECOND
     growth = F.pow(2.0, micros_into_slice / (half_life_seconds * MICROS_PER_SECOND))
-    instants = (
-        located(readings)
-        .where(is_nominal("speed"))
-        .groupBy("car_id", "event_time")
-        .agg(F.sum("speed").alias("sum_speed"), F.count("*").alias("n_readings"))
-        .withColumn("slice", period_number("event_time", slice_seconds))
-        .withColumns({"mass": F.col("sum_speed") * growth, "weight": F.col("n_readings") * growth})
+    sliced = (
+        located(readings).where(is_nominal("speed")).withColumn("slice", period_number("event_time", slice_seconds))
+    )
+    instants = sliced.groupBy("car_id", "slice", "event_time").agg(
+        F.sum("speed").alias("sum_speed"), F.count("*").alias("n_readings")
+    )
+    slices = sliced.groupBy("car_id", "slice").agg(
+        F.sum(F.col("speed") * growth).alias("mass"), F.sum(growth).alias("weight")
     )
-    so_far = (
-        Window.partitionBy("car_id", "slice").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = along_slice("event_time").rowsBetween(Window.unboundedPreceding, 0)
+    running = instants.withColumns(
+        {
+            "mass": F.sum(F.col("sum_speed") * growth).over(so_far),
+            "weight": F.sum(F.col("n_readings") * growth).over(so_far),
+        }
     )
-    running = instants.withColumns({name: F.sum(name).over(so_far) for name in ("mass", "weight")})
     smoothed = (F.col("mass") + F.col("earlier_mass")) / (F.col("weight") + F.col("earlier_weight"))
-    return running.join(_faded_earlier_slices(instants), ["car_id", "slice"]).select(
+    return running.join(_faded_earlier_slices(slices), ["car_id", "slice"]).select(
         "car_id",
         "event_time",
         (F.col("sum_speed") / F.col("n_readings")).alias("mean_speed"),
@@ -76,7 +80,7 @@ def smooth_speed(readings: DataFrame, half_life_seconds: int = 10) -> DataFrame:
     )
 
 
-def _faded_earlier_slices(instants: DataFrame) -> DataFrame:
+def _faded_earlier_slices(slices: DataFrame) -> DataFrame:
     """Per car and slice, what is left of the ``mass`` and ``weight`` of earlier slices when it begins."""
     reach = math.ceil(_HALF_LIVES_TO_ZERO / _HALF_LIVES_PER_SLICE)
     within_reach = Window.partitionBy("car_id").orderBy("slice").rangeBetween(-reach, -1)
@@ -88,9 +92,5 @@ def _faded_earlier_slices(instants: DataFrame) -> DataFrame:
 
         return F.aggregate("earlier", F.lit(0.0), add).alias(f"earlier_{name}")
 
-    return (
-        instants.groupBy("car_id", "slice")
-        .agg(F.sum("mass").alias("mass"), F.sum("weight").alias("weight"))
-        .withColumn("earlier", F.collect_list(F.struct("slice", "mass", "weight")).over(within_reach))
-        .select("car_id", "slice", faded("mass"), faded("weight"))
-    )
+    earlier = F.collect_list(F.struct("slice", "mass", "weight")).over(within_reach)
+    return slices.withColumn("earlier", earlier).select("car_id", "slice", faded("mass"), faded("weight"))

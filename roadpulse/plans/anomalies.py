@@ -10,19 +10,16 @@ from roadpulse.operators import averages
 from roadpulse.operators.detection import Predecessor, anomalies, incidents, threshold_alerts
 from roadpulse.operators.enrichment import with_expected_gear
 from roadpulse.operators.messages import decode
+from roadpulse.reports.alerting import sweep_anomaly_rules
 from roadpulse.sources.deliveries import DailyDeliveries
 from roadpulse.sources.tables import BatchFolder, read_folder, read_table, stream_table
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.sources.workspace import job_folder
+from roadpulse.streaming.confirmation import Confirmations
 from roadpulse.streaming.detection import batch_anomaly_writer
-from roadpulse.streaming.runner import drain, drain_to_folder, folder_writer, running
-from roadpulse.streaming.windows import (
-    LAST_WINDOW,
-    closed_windows,
-    confirmed_alerts,
-    continuous_anomaly_writer,
-)
+from roadpulse.streaming.runner import drain, folder_writer, running
+from roadpulse.streaming.windows import closed_windows, continuous_anomaly_writer
 
 
 def sliding_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +52,11 @@ def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents(read_table(spark, data_dir, "sensor_readings"))
 
 
+def anomaly_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the archive's windows would be anomalous with other speed and rpm factors."""
+    return sweep_anomaly_rules(read_table(spark, data_dir, "sensor_readings"))
+
+
 def anomaly_detection_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Flag sudden rises in the enriched topic, comparing windows in one fleet-wide order."""
     folder = job_folder(spark, folder, "anomalies")
@@ -90,7 +92,7 @@ def anomalies_stateful_stream(spark: SparkSession, data_dir: str, folder: str |
     """Replay the archive day by day and compare each final window with its car's previous one."""
     folder = job_folder(spark, folder, "continuous-anomalies")
     topic = FolderTopic(f"{folder}/{ANOMALY_TOPIC}")
-    last_windows = VersionedTable(spark, f"{folder}/last_windows", LAST_WINDOW)
+    last_windows = VersionedTable(spark, f"{folder}/last_windows", schemas.WINDOW)
     deliveries = _daily_deliveries(spark, data_dir, folder)
     writer = continuous_anomaly_writer(deliveries.stream(), topic, last_windows)
     with running(spark, writer, f"{folder}/progress") as query:
@@ -105,7 +107,9 @@ def confirmed_alerts_stream(spark: SparkSession, data_dir: str, folder: str | No
     found = BatchFolder(f"{folder}/anomalies")
     drain(spark, batch_anomaly_writer(readings, found, Predecessor.SAME_CAR), f"{folder}/anomaly_progress")
     alerts = threshold_alerts(with_expected_gear(readings))
-    return drain_to_folder(confirmed_alerts(alerts, found.stream(spark, schemas.ANOMALY)), folder)
+    confirmations = Confirmations(spark, folder)
+    drain(spark, confirmations.writer(alerts, found.stream(spark, schemas.ANOMALY)), f"{folder}/progress")
+    return confirmations.read()
 
 
 def _daily_deliveries(spark: SparkSession, data_dir: str, folder: str) -> DailyDeliveries:

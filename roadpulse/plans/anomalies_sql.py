@@ -56,6 +56,22 @@ FROM incidents JOIN sensor_readings USING (car_id)
 WHERE event_time >= incident_start AND event_time < incident_end GROUP BY ALL
 """
 
+ANOMALIES_BY_SETTING = f"""
+WITH settings AS (
+    SELECT 1e0 AS gear_step, speed_factor, 30e0 AS speed_floor, rpm_factor, 500e0 AS rpm_floor
+    FROM (VALUES (1.05e0), (1.1e0), (1.2e0), (1.5e0)) s(speed_factor), (VALUES (1.1e0), (1.2e0), (1.5e0)) r(rpm_factor)
+), compared AS (
+    SELECT *, lag(avg_gear) OVER w AS gear_before, lag(avg_speed) OVER w AS speed_before,
+        lag(avg_rpm) OVER w AS rpm_before
+    FROM ({SLIDING_AVERAGES}) WINDOW w AS ({SAME_CAR})
+)
+SELECT settings.*, count(window_start) AS n_anomalies, count(DISTINCT car_id) AS n_cars
+FROM settings LEFT JOIN compared ON avg_gear - gear_before > gear_step
+    OR (avg_speed > speed_floor AND avg_speed > speed_before * speed_factor)
+    OR (avg_rpm > rpm_floor AND avg_rpm > rpm_before * rpm_factor)
+GROUP BY ALL
+"""
+
 _BATCH_AVERAGES = window_averages(in_windows(_DELIVERED), "batch_date, car_id")
 
 PER_BATCH_ANOMALIES = f"SELECT * FROM {anomalous(_BATCH_AVERAGES, f'PARTITION BY batch_date {FLEET_ORDER}')}"

@@ -8,13 +8,14 @@ from roadpulse import schemas
 from roadpulse.deployment import ENRICHED_TOPIC, Deployment
 from roadpulse.functions.clock import utc_date
 from roadpulse.operators.enrichment import enrich, enrich_as_of
-from roadpulse.operators.messages import decode
-from roadpulse.reports.audits import enrichment_losses, stale_messages
+from roadpulse.operators.messages import decode, enriched_messages
+from roadpulse.reports.audits import enrichment_losses, stale_readings
 from roadpulse.schemas import POSITION
 from roadpulse.sources.dimensions import input_dimensions
 from roadpulse.sources.tables import BatchFolder, read_table, read_tables, replace_dates, stream_table
+from roadpulse.sources.topics import FolderTopic
 from roadpulse.sources.versioned import VersionedTable
-from roadpulse.sources.workspace import job_folder
+from roadpulse.sources.workspace import job_folder, store
 from roadpulse.streaming.enrichment import CAR_STATE, Parking, car_state_writer, enrichment_writer
 from roadpulse.streaming.runner import drain
 
@@ -99,7 +100,26 @@ def enrichment_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_enrichment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the enriched messages that no longer agree with the dimensions and need enriching again."""
-    return stale_messages(read_table(spark, data_dir, "enriched_messages", spread=True), input_dimensions(spark, data_dir))
+    return _stale_readings(spark, data_dir).select(*POSITION, "car_id", "finding")
+
+
+def stale_enrichment_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Enrich the stale messages again and publish them as corrections.
+
+    Returns the corrected rows, each with the record it replaces and what was wrong with that. Messages of cars that
+    the dimensions do not know cannot be corrected.
+    """
+    folder = job_folder(spark, folder, "enrichment-repair")
+    origin = [*POSITION, "finding"]
+    stale = _stale_readings(spark, data_dir).select(*origin, *schemas.READING.names)
+    corrected = store(enrich(stale, input_dimensions(spark, data_dir), origin), f"{folder}/corrected")
+    FolderTopic(f"{folder}/corrections").publish(enriched_messages(corrected.drop(*origin)), "repair")
+    return corrected
+
+
+def _stale_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = read_table(spark, data_dir, "enriched_messages", spread=True)
+    return stale_readings(decode(records, schemas.ENRICHED_READING, POSITION), input_dimensions(spark, data_dir))
 
 
 def _deployment_with_dimensions(spark: SparkSession, data_dir: str, folder: str | None) -> Deployment:

@@ -87,3 +87,11 @@ SELECT msg_partition, msg_offset, car_id,
     END AS finding
 FROM compared WHERE finding IS NOT NULL
 """
+
+CORRECTED_MESSAGES = f"""
+WITH stale AS (
+    SELECT msg_partition, msg_offset, finding, {READING_COLUMNS}
+    FROM {SENT_ENRICHED} JOIN ({STALE_MESSAGES}) USING (msg_partition, msg_offset, car_id)
+)
+SELECT msg_partition, msg_offset, finding, {ENRICHED_COLUMNS} FROM {enriched("stale")}
+"""

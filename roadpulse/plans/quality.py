@@ -1,5 +1,7 @@
 """Jobs that watch the quality of topics, feeds and sensors."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from roadpulse.sources.tables import read_table, read_tables
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of records missing from each topic partition, so that they can be fetched again."""
-    sensor, enriched = (
-        audits.offset_gaps(read_table(spark, data_dir, topic)).select(F.lit(topic).alias("topic"), "*")
-        for topic in ("sensor_messages", "enriched_messages")
-    )
-    return sensor.union(enriched)
+    return _per_topic(spark, data_dir, audits.offset_gaps)
+
+
+def topic_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's hourly volume and busiest minute, to size batches and to spot overloaded partitions."""
+    return _per_topic(spark, data_dir, audits.hourly_load)
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +29,11 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_health.lateness_losses(read_table(spark, data_dir, "sensor_readings"))
 
 
+def faulty_car_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars whose clock runs ahead or behind, which puts their readings into the wrong windows."""
+    return sensor_health.faulty_clocks(read_table(spark, data_dir, "sensor_readings"))
+
+
 def reading_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each car's feed for repeats, clashing ids, missing or impossible values and clock trouble."""
     return sensor_health.feed_quality(read_table(spark, data_dir, "sensor_readings"))
@@ -49,3 +57,11 @@ def daily_speed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_rpm_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose rpm is far from their model's in that gear and speed band, as with a slipping clutch."""
     return sensor_health.rpm_outliers(*read_tables(spark, data_dir, "sensor_readings", "cars"))
+
+
+def _per_topic(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    sensor, enriched = (
+        report(read_table(spark, data_dir, topic)).select(F.lit(topic).alias("topic"), "*")
+        for topic in ("sensor_messages", "enriched_messages")
+    )
+    return sensor.union(enriched)

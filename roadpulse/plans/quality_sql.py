@@ -2,18 +2,32 @@
 
 from roadpulse.plans.shared_sql import ALL_NOMINAL, MODELS_OF_CARS, READING_COLUMNS, SENT_READINGS
 
-OFFSET_GAPS = """
-SELECT topic, msg_partition, lag(msg_offset) OVER w + 1 AS first_missing, msg_offset - 1 AS last_missing,
-    last_missing - first_missing + 1 AS n_missing, lag(msg_time) OVER w AS time_before, msg_time AS time_after
-FROM (
+_BOTH_TOPICS = """(
     SELECT 'sensor_messages' AS topic, * FROM sensor_messages
     UNION ALL
     SELECT 'enriched_messages', * FROM enriched_messages
-)
+)"""
+
+OFFSET_GAPS = f"""
+SELECT topic, msg_partition, lag(msg_offset) OVER w + 1 AS first_missing, msg_offset - 1 AS last_missing,
+    last_missing - first_missing + 1 AS n_missing, lag(msg_time) OVER w AS time_before, msg_time AS time_after
+FROM {_BOTH_TOPICS}
 WINDOW w AS (PARTITION BY topic, msg_partition ORDER BY msg_offset)
 QUALIFY n_missing > 0
 """
 
+HOURLY_LOAD = f"""
+SELECT topic, date_trunc('hour', msg_time) AS hour_start, count(*) AS n_records,
+    CAST(coalesce(sum(octet_length(msg_key)), 0) + coalesce(sum(octet_length(msg_value)), 0) AS BIGINT) AS n_bytes,
+    max(in_minute) AS peak_per_minute, max(in_partition) AS partition_peak_per_minute
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY topic, date_trunc('minute', msg_time)) AS in_minute,
+        count(*) OVER (PARTITION BY topic, date_trunc('minute', msg_time), msg_partition) AS in_partition
+    FROM {_BOTH_TOPICS}
+)
+GROUP BY ALL
+"""
+
 FIELD_CENSUS = f"""
 WITH fields AS (
     SELECT msg_time, key AS field_name,
@@ -45,6 +59,14 @@ LEFT JOIN late ON micros > CAST(allowance_seconds AS BIGINT) * 1000000
 GROUP BY allowance_seconds
 """
 
+FAULTY_CLOCKS = """
+SELECT car_id, CAST(ingest_time AS DATE) AS ingest_date, count(*) AS n_readings,
+    max(epoch_us(event_time) - epoch_us(ingest_time)) / 1e6 AS offset_seconds,
+    if(offset_seconds > 0, 'ahead', 'behind') AS fault
+FROM sensor_readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY car_id, ingest_date HAVING n_readings >= 20 AND abs(offset_seconds) > 2
+"""
+
 FEED_QUALITY = f"""
 SELECT car_id, count(*) AS n_rows, count(*) - count(DISTINCT ({READING_COLUMNS})) AS n_repeats,
     count(DISTINCT event_id) FILTER (n_variants > 1) AS n_clashing_ids,

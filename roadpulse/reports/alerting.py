@@ -1,13 +1,15 @@
-"""How often the alert rule fires, for whom, and what other limits would change."""
+"""How often the rules fire, for whom, and what other limits would change."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, astuple
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import utc_date
-from roadpulse.functions.rules import NOMINAL_RANGES, STANDARD_ALERTS, AlertRule, expected_gear, is_nominal
+from roadpulse.functions.rules import NOMINAL_RANGES, STANDARD_ALERTS, AlertRule, AnomalyRule, expected_gear, is_nominal
+from roadpulse.operators.detection import anomalies
 from roadpulse.operators.enrichment import with_expected_gear
 from roadpulse.operators.joins import join_summary
 from roadpulse.operators.ordering import with_sum_before
@@ -16,6 +18,10 @@ from roadpulse.operators.registry import Dimensions, with_model_id
 SPEED_LIMITS = (100, 110, 120, 130, 140)
 RPM_LIMITS = (5000, 5500, 6000, 6500, 7000)
 GEAR_SLACKS = (0, 1, 2)
+TRIED_ANOMALY_RULES = tuple(
+    AnomalyRule(speed_factor=speed_factor, rpm_factor=rpm_factor)
+    for speed_factor, rpm_factor in product((1.05, 1.1, 1.2, 1.5), (1.1, 1.2, 1.5))
+)
 
 _ALERT_COUNTS = ("n_speeding", "n_over_rev", "n_wrong_gear", "n_alerts")
 # Alert shares are ranked in this many blocks between 0 and 1.
@@ -57,42 +63,62 @@ def sweep_thresholds(
     All that matters of a reading is how many limits of each kind it exceeds, and of a car the most that any
     of its readings does. Both are counted by these levels, and the combinations are tried on the counts.
     """
-    limits = {"speed_limit": speed_limits, "rpm_limit": rpm_limits, "gear_slack": gear_slacks}
+    limits = {"speed_limit": sorted(speed_limits), "rpm_limit": sorted(rpm_limits), "gear_slack": sorted(gear_slacks)}
+    tried = _counts_by_level(readings, limits)
+    for name, choices in limits.items():
+        tried = tried.select("*", F.posexplode(F.lit(choices)).alias(f"{name}_place", name))
+    alerts = F.greatest(*(F.col(f"{name}_level") > F.col(f"{name}_place") for name in limits))
+    return tried.groupBy(*limits).agg(
+        F.zeroifnull(F.sum(F.when(alerts, F.col("n_readings")))).alias("n_alerts"),
+        F.zeroifnull(F.sum(F.when(alerts, F.col("n_cars")))).alias("n_cars"),
+    )
+
+
+def _counts_by_level(readings: DataFrame, limits: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Per combination of levels, the readings that are at it and the cars whose highest levels are."""
     values = F.col("speed"), F.col("rpm"), F.abs(F.col("gear").cast("long") - expected_gear())
     levels = {
-        name: sum(F.when(value > limit, 1).otherwise(0) for limit in limits[name])
-        for name, value in zip(limits, values)
+        f"{name}_level": sum(F.when(value > limit, 1).otherwise(0) for limit in choices)
+        for (name, choices), value in zip(limits.items(), values)
     }
-    per_car = readings.groupBy("car_id", *(level.alias(name) for name, level in levels.items())).count()
-    is_car_row = F.grouping("car_id") == 0
-    counts = (
-        per_car.withColumn("levels", F.concat_ws(",", *limits))
+    per_car_and_level = readings.withColumns(levels).groupBy("car_id", *levels).count()
+    # One row per car, with its highest levels, and one per combination of levels, with its readings.
+    cars_and_levels = (
+        per_car_and_level.withColumn("levels", F.concat_ws(",", *levels))
         .groupingSets([["car_id"], ["levels"]], "car_id", "levels")
         .agg(
-            *(F.max(name).alias(name) for name in limits),
-            F.when(~is_car_row, F.sum("count")).alias("n_readings"),
+            *(F.max(name).alias(name) for name in levels),
+            F.when(F.grouping("car_id") == 1, F.sum("count")).alias("n_readings"),
         )
-        .groupBy(*limits)
-        .agg(F.sum("n_readings").alias("n_readings"), F.count("car_id").alias("n_cars"))
     )
-    # A row that exceeds nothing, so that every combination appears even without readings.
-    counts = counts.union(readings.sparkSession.range(1).select([F.lit(0)] * len(counts.columns)))
+    counts = cars_and_levels.groupBy(*levels).agg(
+        F.sum("n_readings").alias("n_readings"), F.count("car_id").alias("n_cars")
+    )
+    # A row of zeros, so that every combination of limits appears even without readings.
+    return counts.union(readings.sparkSession.range(1).select([F.lit(0)] * len(counts.columns)))
 
-    combinations = [
-        F.struct(*(F.lit(place).alias(name) for name, place in zip(limits, places)))
-        for places in product(*(range(len(choices)) for choices in limits.values()))
-    ]
-    tried = F.col("tried")
-    alerts = F.greatest(*(F.col(name) > tried[name] for name in limits))
-    return (
-        counts.withColumn("tried", F.explode(F.array(*combinations)))
-        .groupBy("tried")
-        .agg(
-            F.zeroifnull(F.sum(F.when(alerts, F.col("n_readings")))).alias("n_alerts"),
-            F.zeroifnull(F.sum(F.when(alerts, F.col("n_cars")))).alias("n_cars"),
-        )
-        .select(*(F.lit(sorted(limits[name]))[tried[name]].alias(name) for name in limits), "n_alerts", "n_cars")
+
+def sweep_anomaly_rules(readings: DataFrame, rules: Sequence[AnomalyRule] = TRIED_ANOMALY_RULES) -> DataFrame:
+    """Anomalous windows and affected cars under each of the rules, from one pass over the windows.
+
+    A rule with the lowest value of every setting flags all that any of them would. Only its windows are tried.
+    """
+    loosest = AnomalyRule(*map(min, zip(*map(astuple, rules))))
+    hits = {f"hits_{place}": rule for place, rule in enumerate(rules)}
+    per_car = (
+        anomalies(readings, rule=loosest)
+        .groupBy("car_id")
+        .agg(*(F.count_if(rule.fires()).alias(name) for name, rule in hits.items()))
     )
+    lines = [
+        F.struct(
+            *(F.lit(float(value)).alias(setting) for setting, value in asdict(rule).items()),
+            F.zeroifnull(F.sum(name)).alias("n_anomalies"),
+            F.count(F.when(F.col(name) > 0, F.col("car_id"))).alias("n_cars"),
+        )
+        for name, rule in hits.items()
+    ]
+    return per_car.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def gear_usage(readings: DataFrame, cars: DataFrame) -> DataFrame:

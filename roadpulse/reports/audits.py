@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from roadpulse import schemas
+from roadpulse.functions.clock import HOUR, MINUTE, period_start
 from roadpulse.functions.payloads import payload_text
 from roadpulse.functions.rules import expected_gear
 from roadpulse.operators.joins import join_summary
-from roadpulse.operators.messages import decode
 from roadpulse.operators.ordering import with_previous
 from roadpulse.operators.registry import Dimensions
 from roadpulse.schemas import POSITION
@@ -63,8 +63,8 @@ def enrichment_losses(readings: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def stale_messages(enriched_records: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Enriched messages that disagree with the dimensions or with the expected-gear rule, and how."""
+def stale_readings(enriched: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Enriched readings that disagree with the dimensions or with the expected-gear rule; ``finding`` says how."""
     catalog = dimensions.catalog()
     vehicle = ["car_id", "brand_name", "model_name", "color_name"]
 
@@ -72,7 +72,7 @@ def stale_messages(enriched_records: DataFrame, dimensions: Dimensions) -> DataF
         known = catalog.select(keys).distinct().withColumn(flag, F.lit(True))
         return join_summary(rows, known, keys, "left", null_safe=True)
 
-    readings = decode(enriched_records, schemas.ENRICHED_READING, POSITION).where(F.col("car_id").isNotNull())
+    readings = enriched.where(F.col("car_id").isNotNull())
     # Only the few messages that fail the strictest comparison go on to learn why.
     suspects = mark(readings, [*vehicle, "driver_id"], "driver_fits").where(
         F.col("driver_fits").isNull() | (F.col("expected_gear") != expected_gear())
@@ -84,7 +84,7 @@ def stale_messages(enriched_records: DataFrame, dimensions: Dimensions) -> DataF
         .otherwise("wrong_expected_gear")
     )
     explained = mark(mark(suspects, vehicle, "vehicle_fits"), ["car_id"], "car_is_known")
-    return explained.select(*POSITION, "car_id", finding.alias("finding"))
+    return explained.select(*enriched.columns, finding.alias("finding"))
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
@@ -108,6 +108,24 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def hourly_load(records: DataFrame) -> DataFrame:
+    """Records and bytes per hour, and the most records that one minute brought, in all and to one partition."""
+    n_bytes = F.zeroifnull(F.octet_length("msg_key")) + F.zeroifnull(F.octet_length("msg_value"))
+    totals = [F.sum(name).alias(name) for name in ("n_records", "n_bytes")]
+    return (
+        records.groupBy(period_start("msg_time", MINUTE).alias("minute_start"), "msg_partition")
+        .agg(F.count("*").alias("n_records"), F.sum(n_bytes).alias("n_bytes"))
+        .groupBy("minute_start")
+        .agg(*totals, F.max("n_records").alias("in_busiest_partition"))
+        .groupBy(period_start("minute_start", HOUR).alias("hour_start"))
+        .agg(
+            *totals,
+            F.max("n_records").alias("peak_per_minute"),
+            F.max("in_busiest_partition").alias("partition_peak_per_minute"),
+        )
+    )
+
+
 def field_census(records: DataFrame) -> DataFrame:
     """Which top-level fields the sensor messages hold, with which JSON kind, how often and when."""
     declared = [

@@ -11,7 +11,7 @@ from roadpulse.functions.rules import NOMINAL_RANGES, any_null, is_nominal
 from roadpulse.operators.ordering import with_max_before
 from roadpulse.operators.quantiles import exact_percentiles
 from roadpulse.operators.registry import with_model_id
-from roadpulse.operators.timeline import find_runs
+from roadpulse.operators.timeline import find_runs, located
 from roadpulse.sources.workspace import materialize
 
 LATENESS_ALLOWANCES = (0, 1, 10, 60, 600, 3600, 86400)
@@ -48,6 +48,25 @@ def lateness_losses(readings: DataFrame, allowances: Sequence[int] = LATENESS_AL
     return per_car.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def faulty_clocks(readings: DataFrame, tolerance_seconds: int = 2, min_readings: int = 20) -> DataFrame:
+    """The days on which a car's clock was off by more than the tolerance, and by how much; ahead is positive.
+
+    The network delays readings by varying amounts, but a wrong clock shifts them all. So the offset is taken from
+    the day's quickest reading. Only a car whose every reading of the day was held up is mistaken for being behind.
+    """
+    offset = F.col("offset_seconds")
+    return (
+        located(readings)
+        .groupBy("car_id", utc_date("ingest_time").alias("ingest_date"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            (F.max(micros_between("ingest_time", "event_time")) / MICROS_PER_SECOND).alias("offset_seconds"),
+        )
+        .where((F.col("n_readings") >= min_readings) & (F.abs(offset) > tolerance_seconds))
+        .withColumn("fault", F.when(offset > 0, "ahead").otherwise("behind"))
+    )
+
+
 def feed_quality(readings: DataFrame, max_delay_seconds: int = 10) -> DataFrame:
     """Per car id: repeats, event ids used for different readings, missing or impossible values, bad clocks."""
     delay = micros_between("event_time", "ingest_time")

@@ -72,16 +72,17 @@ ENRICHED_READING = StructType(
     ]
 )
 
-ANOMALY = StructType(
+WINDOW = StructType(
     [
         StructField("car_id", LongType()),
         StructField("window_start", TimestampType()),
         StructField("window_end", TimestampType()),
         *(StructField(f"avg_{sensor}", DoubleType()) for sensor in SENSORS),
-        *(StructField(f"lag_avg_{sensor}", DoubleType()) for sensor in SENSORS),
     ]
 )
 
+ANOMALY = StructType([*WINDOW, *(StructField(f"lag_avg_{sensor}", DoubleType()) for sensor in SENSORS)])
+
 RECORD_POSITION = StructType(
     [
         StructField("msg_partition", LongType()),

@@ -61,6 +61,13 @@ class Snapshot:
         wanted = {None, *dates}
         return self.where(lambda folder: folder_date(folder) in wanted)
 
+    def dates(self) -> set[str]:
+        """The dates of the rows. Only undated folders have to be read for that."""
+        dates = set(map(folder_date, self.folders))
+        if None in dates:
+            dates |= self.table.dates_of(self.holding([]).read())
+        return dates - {None}
+
 
 class VersionedTable:
     """A table that changes in all-or-nothing steps.

@@ -7,6 +7,7 @@ Windows are cut at the edges of a batch, so which anomalies appear depends on ho
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse import schemas
@@ -39,7 +40,9 @@ def detection_writer(
             found = anomalies(batch, predecessor, anomaly_rule)
             anomaly_topic.publish(anomaly_messages(found), batch_id.name)
 
-    return each_batch(enriched, detect)
+    # Only alerts need their text columns, so all other readings are cached without them.
+    texts = {name: F.when(alert_rule.fires(), F.col(name)) for name, kind in enriched.dtypes if kind == "string"}
+    return each_batch(enriched.withColumns(texts), detect)
 
 
 def detection_debug_writer(

@@ -1,24 +1,19 @@
-"""Sliding windows that span batches: final averages, their anomalies, and alerts confirmed by them."""
+"""Sliding windows that span batches: final averages and their anomalies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from roadpulse import schemas
-from roadpulse.functions.clock import period_number
 from roadpulse.functions.rules import STANDARD_ANOMALIES, AnomalyRule
 from roadpulse.operators.averages import AVERAGES, STANDARD_WINDOWS, SlidingWindows
 from roadpulse.operators.detection import anomalous_windows
 from roadpulse.operators.messages import anomaly_messages
-from roadpulse.operators.timeline import located, time_slice
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.streaming.runner import BatchId, cached, each_batch
 from roadpulse.streaming.watermarks import ALLOWED_LATENESS, SHIFT_SECONDS, true_time, with_watermark
 
-LAST_WINDOW = StructType([field for field in schemas.ANOMALY if not field.name.startswith("lag_")])
-
 
 def closed_windows(
     readings: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS, lateness: str = ALLOWED_LATENESS
@@ -57,7 +52,7 @@ def continuous_anomaly_writer(
 ) -> DataStreamWriter:
     """Publish the closed windows that are anomalous against the same car's previous one.
 
-    A stream cannot look at an earlier row, so ``last_windows`` (``LAST_WINDOW``) carries each car's newest
+    A stream cannot look at an earlier row, so ``last_windows`` (``schemas.WINDOW``) carries each car's newest
     closed window from batch to batch. Windows close in time order, which makes that one row enough. It is
     saved only after publishing, so a repeated batch starts from the same rows as its first attempt.
     """
@@ -70,37 +65,13 @@ def continuous_anomaly_writer(
                 return
             # A carried window comes first for its car, so it has no predecessor and is not flagged again.
             averages = closed.unionByName(carried.read())
-            found = anomalous_windows(averages.withColumn("slice", time_slice("window_start")), rule=rule)
-            anomaly_topic.publish(anomaly_messages(found), batch_id.name)
-            newest = F.max(F.struct("window_start", "window_end", *AVERAGES)).alias("newest")
-            to_carry = averages.groupBy("car_id").agg(newest).select("car_id", "newest.*")
-            last_windows.commit(last_windows.stage(to_carry), replacing=carried, notes=batch_id.note)
-
-    return each_batch(closed_windows(readings, lateness=lateness).select(LAST_WINDOW.names), compare)
+            anomaly_topic.publish(anomaly_messages(anomalous_windows(averages, rule)), batch_id.name)
+            last_windows.commit(last_windows.stage(_newest(averages)), replacing=carried, notes=batch_id.note)
 
+    return each_batch(closed_windows(readings, lateness=lateness).select(schemas.WINDOW.names), compare)
 
-def confirmed_alerts(
-    alerts: DataFrame,
-    anomalies: DataFrame,
-    windows: SlidingWindows = STANDARD_WINDOWS,
-    lateness: str = "1 hour",
-) -> DataFrame:
-    """Join two streams into one row per alert and anomalous window of the same car that holds it.
 
-    Either stream may be ahead: a row is kept until both have moved ``lateness`` past it. The join key adds
-    a window-long period to the car, so a busy car's alerts only meet the windows around them.
-    """
-    length = windows.length_seconds
-    timed_alerts = with_watermark(located(alerts).select(schemas.READING.names), "event_time", lateness)
-    timed_windows = with_watermark(anomalies.select(LAST_WINDOW.names), "window_start", lateness)
-    first_period = period_number("window_start", length)
-    pairs = timed_alerts.withColumn("period", period_number("event_time", length)).join(
-        timed_windows.withColumn("period", F.explode(F.array(first_period, first_period + 1))),
-        ["car_id", "period"],
-    )
-    window_end = F.col("window_start") + F.expr(f"INTERVAL {length} SECONDS")
-    return (
-        pairs.where((F.col("event_time") >= F.col("window_start")) & (F.col("event_time") < window_end))
-        .withColumns({"event_time": true_time("event_time"), "window_start": true_time("window_start")})
-        .select(*schemas.READING.names, "window_start", "window_end", *AVERAGES)
-    )
+def _newest(windows: DataFrame) -> DataFrame:
+    """Each car's window with the latest start."""
+    columns = [F.max_by(name, "window_start").alias(name) for name in windows.columns if name != "car_id"]
+    return windows.groupBy("car_id").agg(*columns)
