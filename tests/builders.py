@@ -88,7 +88,10 @@ class Inbox:
 
     def add(self, *rows: dict) -> None:
         number = len(list(self._folder.iterdir()))
-        pq.write_table(arrow(list(rows), self._schema), self._folder / f"{number}.parquet")
+        # A running stream must not see the file before it is whole.
+        hidden = self._folder / f"_{number}.parquet"
+        pq.write_table(arrow(list(rows), self._schema), hidden)
+        hidden.rename(self._folder / f"{number}.parquet")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, str(self._folder), self._schema)

@@ -51,6 +51,7 @@ STATEMENTS = {
     enrichment.latest_car_state_stream: enrichment_sql.NEWEST_READINGS,
     enrichment.enrichment_loss_report: enrichment_sql.ENRICHMENT_LOSSES,
     enrichment.stale_enrichment_audit: enrichment_sql.STALE_MESSAGES,
+    enrichment.stale_enrichment_repair: enrichment_sql.CORRECTED_MESSAGES,
     alerts.threshold_alert_stream: alerts_sql.TOPIC_ALERTS,
     alerts.archive_alerts: alerts_sql.ARCHIVE_ALERTS,
     alerts.alert_log_ordered: alerts_sql.ALERT_LOG,
@@ -67,6 +68,7 @@ STATEMENTS = {
     anomalies.anomalies_per_car: anomalies_sql.SAME_CAR_ANOMALIES,
     anomalies.anomalies_fleet_order: anomalies_sql.FLEET_ORDER_ANOMALIES,
     anomalies.anomaly_incidents: anomalies_sql.INCIDENTS,
+    anomalies.anomaly_factor_sweep: anomalies_sql.ANOMALIES_BY_SETTING,
     anomalies.anomaly_detection_stream: anomalies_sql.TOPIC_ANOMALIES,
     anomalies.anomalies_per_batch_stream: anomalies_sql.PER_BATCH_ANOMALIES,
     anomalies.closed_window_averages_stream: anomalies_sql.CLOSED_WINDOWS,
@@ -79,8 +81,10 @@ STATEMENTS = {
     archive.archive_retention: archive_sql.MINUTE_SUMMARIES,
     archive.removed_car_purge: archive_sql.PURGE_ACCOUNT,
     quality.topic_offset_audit: quality_sql.OFFSET_GAPS,
+    quality.topic_load_profile: quality_sql.HOURLY_LOAD,
     quality.payload_field_census: quality_sql.FIELD_CENSUS,
     quality.lateness_profile: quality_sql.LATENESS_LOSSES,
+    quality.faulty_car_clocks: quality_sql.FAULTY_CLOCKS,
     quality.reading_quality_profile: quality_sql.FEED_QUALITY,
     quality.approx_noisy_cars: quality_sql.NOISY_CARS,
     quality.stuck_sensor_runs: quality_sql.STUCK_RUNS,
