@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadpulse.deployment import Deployment
 from roadpulse.functions.rules import STANDARD_ALERTS, AlertRule
+from roadpulse.maintenance import archive as maintenance
 from roadpulse.operators import synthesis
 from roadpulse.operators.detection import Predecessor
 from roadpulse.plans import catalog
@@ -73,13 +74,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Stream the sensor topic into the enriched topic."""
     deployment = _deployment(spark, args)
-    _run_stream(deployment, "enrichment", deployment.enrichment(args.debug), args)
+    _run_stream(deployment, "enrichment", deployment.enrichment(args.debug), args.every, args.debug)
 
 
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Stream the enriched topic into the alert and anomaly topics."""
     deployment = _with_rules(_deployment(spark, args), args)
-    _run_stream(deployment, "detection", deployment.detection(args.debug), args)
+    _run_stream(deployment, "detection", deployment.detection(args.debug), args.every, args.debug)
 
 
 def chain(spark: SparkSession, args: Namespace) -> None:
@@ -94,6 +95,36 @@ def live(spark: SparkSession, args: Namespace) -> None:
         _wait_for(queries)
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Stream the sensor topic into the archive, and its faulty messages into the quarantine."""
+    deployment = _deployment(spark, args)
+    _run_stream(deployment, "archiver", deployment.archiver(), args.every)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the archive's small files into a few large ones per date."""
+    maintenance.compact(_deployment(spark, args).archive)
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace the archive's old readings by summaries per car and minute."""
+    deployment = _deployment(spark, args)
+    maintenance.expire(deployment.archive, deployment.summaries, args.keep_days)
+
+
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Take the readings of cars that have left the registry out of the archive, and print how many."""
+    changes = read_table(spark, args.data, "car_changes")
+    maintenance.purge_departed(_deployment(spark, args).archive, changes).orderBy("ingest_date").show()
+
+
+def unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that compact, expire and purge have replaced. Their data is gone once you delete them."""
+    deployment = _deployment(spark, args)
+    for folder in deployment.archive.unused_folders() + deployment.summaries.unused_folders():
+        print(folder)
+
+
 def counts(spark: SparkSession, args: Namespace) -> None:
     """Print how many messages each topic holds for the first registered cars."""
     _deployment(spark, args).counts_per_car().orderBy("car_id").show()
@@ -124,7 +155,7 @@ def parse(argv: Sequence[str] | None) -> Namespace:
 
 
 def _parser() -> ArgumentParser:
-    site, data, files, seed, stream, rules = (ArgumentParser(add_help=False) for _ in range(6))
+    site, data, files, seed, stream, debug, rules = (ArgumentParser(add_help=False) for _ in range(7))
     site.add_argument("--root", required=True, help="folder of the deployment's dimensions, topics and progress")
     site.add_argument("--kafka", metavar="SERVERS", help="keep the topics on Kafka instead of in folders")
     site.add_argument(
@@ -139,7 +170,7 @@ def _parser() -> ArgumentParser:
     files.add_argument("--files", type=int, help="number of files for the car dimension")
     seed.add_argument("--seed", type=int, default=0, help="the same seed gives the same values")
     stream.add_argument("--every", help='keep polling, e.g. "5 seconds"; by default, catch up and stop')
-    stream.add_argument("--debug", action="store_true", help="print rows instead of publishing them")
+    debug.add_argument("--debug", action="store_true", help="print rows instead of publishing them")
     rules.add_argument("--max-speed", type=int, default=STANDARD_ALERTS.max_speed)
     rules.add_argument("--max-rpm", type=int, default=STANDARD_ALERTS.max_rpm)
     rules.add_argument(
@@ -165,10 +196,15 @@ def _parser() -> ArgumentParser:
     add(generate_fleet, site, seed, files).add_argument("--cars", type=int, default=20)
     add(generate_readings, site, seed).add_argument("--seconds", type=int, default=3)
     add(publish, site, data).add_argument("--batch-name", help="publishing under this name again adds nothing")
-    add(enrich, site, stream)
-    add(detect, site, stream, rules)
+    add(enrich, site, stream, debug)
+    add(detect, site, stream, debug, rules)
     add(chain, site, data, rules)
     add(live, site, data, rules).add_argument("--every", default="1 second", help="how often the streams poll")
+    add(archive, site, stream)
+    add(compact, site)
+    add(expire, site).add_argument("--keep-days", type=int, default=3)
+    add(purge, site, data)
+    add(unused_folders, site)
     add(counts, site)
     run_job = add(job, data)
     run_job.add_argument("name", choices=list(catalog.JOBS), metavar="NAME", help="see list-jobs")
@@ -194,10 +230,12 @@ def _with_rules(deployment: Deployment, args: Namespace) -> Deployment:
     return replace(deployment, alert_rule=alert_rule, predecessor=Predecessor(args.predecessor))
 
 
-def _run_stream(deployment: Deployment, name: str, writer: DataStreamWriter, args: Namespace) -> None:
+def _run_stream(
+    deployment: Deployment, name: str, writer: DataStreamWriter, every: str | None, debug: bool = False
+) -> None:
     # A debug run publishes nothing, so it must not move the real stream's progress.
-    progress = work_folder(deployment.spark, f"debug-{name}") if args.debug else deployment.progress(name)
-    with running(deployment.spark, writer, progress, args.every) as query:
+    progress = work_folder(deployment.spark, f"debug-{name}") if debug else deployment.progress(name)
+    with running(deployment.spark, writer, progress, every) as query:
         _wait_for([query])
 
 

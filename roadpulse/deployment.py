@@ -3,13 +3,14 @@
 ::
 
     readings -> publish -> sensors-sample -> enrich -> samples-enriched -> detect -> alert-data
-                                                                                  -> anomaly-alerts
+                                          -> archive and quarantine               -> anomaly-alerts
 """
 
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadpulse import schemas
 from roadpulse.functions.rules import STANDARD_ALERTS, STANDARD_ANOMALIES, AlertRule, AnomalyRule
+from roadpulse.maintenance.archive import open_archive, open_summaries
 from roadpulse.operators.detection import Predecessor
 from roadpulse.operators.messages import car_ids, decode, sensor_messages
 from roadpulse.sources.dimensions import DimensionStore
-from roadpulse.sources.tables import read_table
+from roadpulse.sources.tables import BatchFolder, read_table
 from roadpulse.sources.topics import FolderTopic, KafkaTopic, Topic
+from roadpulse.sources.versioned import VersionedTable
 from roadpulse.streaming.detection import detection_debug_writer, detection_writer
 from roadpulse.streaming.enrichment import enrichment_debug_writer, enrichment_writer
-from roadpulse.streaming.ingestion import publisher_writer
+from roadpulse.streaming.ingestion import archive_writer, publisher_writer
 from roadpulse.streaming.runner import drain, running
 
 SENSOR_TOPIC = "sensors-sample"
@@ -49,6 +52,19 @@ class Deployment:
     def dimensions(self) -> DimensionStore:
         return DimensionStore(self.spark, f"{self.root}/dims")
 
+    @cached_property
+    def archive(self) -> VersionedTable:
+        return open_archive(self.spark, f"{self.root}/archive")
+
+    @cached_property
+    def summaries(self) -> VersionedTable:
+        """What is left of the archive's expired readings."""
+        return open_summaries(self.spark, f"{self.root}/summaries")
+
+    @property
+    def quarantine(self) -> BatchFolder:
+        return BatchFolder(f"{self.root}/quarantine")
+
     def topic(self, name: str) -> Topic:
         if self.kafka_servers:
             return KafkaTopic(self.kafka_servers, name, f"{self.root}/receipts/{name}", self.topic_options)
@@ -71,6 +87,10 @@ class Deployment:
         """The stream that publishes readings as they arrive."""
         return publisher_writer(readings, self.dimensions.cars(), self.topic(SENSOR_TOPIC))
 
+    def archiver(self) -> DataStreamWriter:
+        """The stream from the sensor topic to the archive, and for faulty messages to the quarantine."""
+        return archive_writer(self.topic(SENSOR_TOPIC).stream(self.spark), self.archive, self.quarantine)
+
     def enrichment(self, debug: bool = False) -> DataStreamWriter:
         """The stream from the sensor topic to the enriched topic, or with ``debug`` to the console."""
         records = self.topic(SENSOR_TOPIC).stream(self.spark)

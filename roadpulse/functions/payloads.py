@@ -36,18 +36,22 @@ def payload_text(value: str = "msg_value") -> Column:
     return F.try_validate_utf8(F.col(value).cast("string"))
 
 
-def parse_payload(text: Column, fields: Sequence[StructField]) -> Column:
-    """A struct of the given top-level fields, each null if absent, mistyped or unreadable."""
-    return F.from_json(text, StructType([*fields, StructField(_REJECTED, StringType())]), _STRICT_JSON)
+def parsed_object(fields: Sequence[StructField]) -> Column:
+    """An array with one struct of the payload's top-level fields, or with none if it is no complete JSON object.
 
+    A field that is absent or mistyped is null. Spark rejects a payload with a mistyped field just like a broken one,
+    and salvages fields from both. So rejected payloads are read once more, without any fields to mistype.
+    """
 
-def was_json_object(parsed: Column) -> Column:
-    """Whether the text behind a ``parse_payload`` result was a complete JSON object.
+    def is_complete(parsed: Column) -> Column:
+        rejected = parsed[_REJECTED]
+        return parsed.isNotNull() & (rejected.isNull() | _parse(rejected, [])[_REJECTED].isNull())
 
-    Only rejected payloads are read a second time: without fields to mistype, a complete object passes.
-    """
-    rejected = parsed[_REJECTED]
-    return parsed.isNotNull() & (rejected.isNull() | parse_payload(rejected, [])[_REJECTED].isNull())
+    return F.filter(F.array(_parse(payload_text(), fields)), is_complete)
+
+
+def _parse(text: Column, fields: Sequence[StructField]) -> Column:
+    return F.from_json(text, StructType([*fields, StructField(_REJECTED, StringType())]), _STRICT_JSON)
 
 
 def parse_instant(text: Column) -> Column:

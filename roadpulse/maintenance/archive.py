@@ -21,7 +21,7 @@ MINUTE_SUMMARY = f"car_id bigint, minute_start timestamp, {tallies.SCHEMA}"
 
 def open_archive(spark: SparkSession, path: str) -> VersionedTable:
     """The archive at ``path``, in folders by event date."""
-    return VersionedTable(spark, path, schemas.ARCHIVED_READING, dated_by="event_time")
+    return VersionedTable(spark, path, schemas.ARCHIVED_RECORD, dated_by="event_time")
 
 
 def open_summaries(spark: SparkSession, path: str) -> VersionedTable:
@@ -37,7 +37,7 @@ def append(archive: VersionedTable, readings: DataFrame) -> None:
 def append_hourly(archive: VersionedTable, readings: DataFrame) -> None:
     """Add readings as they arrived, in separate files for each hour of ``ingest_time``, for ``compact``."""
     hourly = readings.withColumn("ingest_hour", period_number("ingest_time", HOUR))
-    archive.commit(archive.stage_undated(hourly, "ingest_hour"))
+    archive.commit(archive.stage_undated(hourly.hint("rebalance", "ingest_hour"), "ingest_hour"))
 
 
 def compact(archive: VersionedTable) -> None:

@@ -25,16 +25,14 @@ def decode(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) ->
 def _decode(records: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     times = [field.name for field in schema if field.dataType == TimestampType()]
     as_written = [StructField(field.name, StringType()) if field.name in times else field for field in schema]
-    # Filters cannot be pushed below a generator. Without it, each condition would parse the JSON again.
-    parsed_once = F.explode(F.array(payloads.parse_payload(payloads.payload_text(), as_written)))
     parsed = F.col("_parsed")
     fields = [
         (payloads.parse_instant(parsed[name]) if name in times else parsed[name]).alias(name)
         for name in schema.names
     ]
-    return records.select(*keep, parsed_once.alias("_parsed")).select(
-        *keep, *fields, payloads.was_json_object(parsed).alias("is_object")
-    )
+    # Filters cannot be pushed below a generator. Without it, each condition would parse the JSON again.
+    objects = records.select(*keep, F.explode_outer(payloads.parsed_object(as_written)).alias("_parsed"))
+    return objects.select(*keep, *fields, parsed.isNotNull().alias("is_object"))
 
 
 def validate(records: DataFrame) -> DataFrame:
@@ -79,7 +77,7 @@ def anomaly_messages(anomalies: DataFrame) -> DataFrame:
 def car_ids(records: DataFrame) -> DataFrame:
     """The ``car_id`` of each message that is keyed by car and second. Only those without a key are parsed."""
     in_key = F.substring_index(F.col("msg_key").cast("string"), "_", 1).try_cast("long")
-    in_value = payloads.parse_payload(payloads.payload_text(), [schemas.READING["car_id"]])["car_id"]
+    in_value = F.get(payloads.parsed_object([schemas.READING["car_id"]]), 0)["car_id"]
     return records.select(F.coalesce(in_key, in_value).alias("car_id"))
 
 

@@ -131,22 +131,19 @@ def _with_totals_before(
     return blocked.withColumn("_in_block", aggregate(value).over(earlier_rows)).join(carried, "_block", "left")
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[Key]) -> DataFrame:
+    """Like ``orderBy``, but a great many equal rows are split over tasks too, by the partition they come from."""
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Key], name: str) -> DataFrame:
     """Sort the rows and number them from 1 without gaps. Runs the sort at once.
 
     The partitions of the result, and the rows within them, follow the numbers.
     """
-    placed = checkpoint(
-        # The partition of origin breaks ties, so that a great many equal rows can be split too.
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_block"),
-            F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1).alias("_place"),
-        )
-    )
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+    placed = checkpoint(sort_evenly(rows, order).withColumns({"_block": F.spark_partition_id(), "_place": place}))
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shuffle partition, however many rows there are.
     offsets = (

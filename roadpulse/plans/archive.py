@@ -40,7 +40,7 @@ def archive_compaction(spark: SparkSession, data_dir: str, folder: str | None =
     if table.snapshot().version == 0:
         archive.append_hourly(table, read_table(spark, data_dir, "sensor_readings"))
     archive.compact(table)
-    return table.read().withColumn("event_date", utc_date("event_time"))
+    return table.read().select(*schemas.ARCHIVED_READING.names, utc_date("event_time").alias("event_date"))
 
 
 def archive_retention(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

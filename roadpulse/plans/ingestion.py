@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from roadpulse import schemas
 from roadpulse.deployment import SENSOR_TOPIC, Deployment
 from roadpulse.functions.clock import utc_date
+from roadpulse.maintenance.archive import open_archive
 from roadpulse.operators import messages
 from roadpulse.operators.synthesis import synthetic_readings
 from roadpulse.schemas import POSITION
 from roadpulse.sources.tables import BatchFolder, read_table, stream_table
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.sources.workspace import job_folder
-from roadpulse.streaming.ingestion import ARCHIVED_RECORD, QUARANTINED_RECORD, archive_writer, dedup_writer
+from roadpulse.streaming.ingestion import QUARANTINED_RECORD, archive_writer, dedup_writer
 from roadpulse.streaming.runner import drain
 
 TEST_TRAFFIC_START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -44,7 +45,7 @@ def sensor_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_archive_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the topic's valid readings by date, quarantine the rest, and tell where each message went."""
     folder = job_folder(spark, folder, "topic-archive")
-    archive = VersionedTable(spark, f"{folder}/archive", ARCHIVED_RECORD, dated_by="event_time")
+    archive = open_archive(spark, f"{folder}/archive")
     quarantine = BatchFolder(f"{folder}/quarantine")
     records = stream_table(spark, data_dir, "sensor_messages", spread=True)
     drain(spark, archive_writer(records, archive, quarantine), f"{folder}/progress")

@@ -92,6 +92,9 @@ RECORD_POSITION = StructType(
 
 POSITION = tuple(RECORD_POSITION.names)
 
+# The position is null for a reading that was not archived from the topic.
+ARCHIVED_RECORD = StructType([*ARCHIVED_READING, *RECORD_POSITION])
+
 TOPIC_RECORD = StructType(
     [
         *RECORD_POSITION,

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.functions.clock import utc_date
 from roadpulse.sources.files import Files
 from roadpulse.sources.tables import BatchFolder
+from roadpulse.sources.workspace import write_parquet
 
 _FILES_PER_CORE = 8
 _MIN_ROWS_PER_FILE = 20_000
@@ -54,5 +55,5 @@ class DailyDeliveries:
         # An archive in order of arrival would otherwise leave each day in too few files to occupy all cores.
         n_files = self._spark.sparkContext.defaultParallelism * _FILES_PER_CORE
         rows_per_file = max(_MIN_ROWS_PER_FILE, readings.count() // n_files)
-        writer = readings.withColumn("ingest_date", utc_date("ingest_time")).write.partitionBy("ingest_date")
-        writer.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(self._waiting)
+        dated = readings.withColumn("ingest_date", utc_date("ingest_time"))
+        write_parquet(dated, self._waiting, "ingest_date", maxRecordsPerFile=rows_per_file)

@@ -11,7 +11,7 @@ from roadpulse.functions.rules import any_null
 from roadpulse.operators.registry import Dimensions, apply_changes
 from roadpulse.sources.files import Files
 from roadpulse.sources.tables import read_tables
-from roadpulse.sources.workspace import store
+from roadpulse.sources.workspace import store, write_parquet
 
 CARS_PER_FILE = 10_000_000
 
@@ -58,14 +58,18 @@ class DimensionStore:
             self.colors_path: _conform(colors, schemas.CAR_COLOR),
         }
         for path, entries in checked.items():
-            store(entries.coalesce(1), path)
+            write_parquet(entries.coalesce(1), path)
 
     def load_cars(self, registry: DataFrame, n_files: int | None = None) -> None:
         """Replace the car dimension by the distinct rows of ``registry``.
 
         Unless ``n_files`` says otherwise it is one file, and one more for every further ten million rows.
         """
-        self._replace_cars(_conform(registry, schemas.CAR).distinct(), n_files)
+        cars = _conform(registry, schemas.CAR).distinct()
+        if self._files.exists(self.cars_path) or self._files.exists(self._standby_path):
+            self._replace_cars(cars, n_files)
+        else:
+            self._write_cars(cars, n_files or _n_files_for(registry))
 
     def load_all(self, data_dir: str) -> None:
         """Replace all three dimensions by the input tables in ``data_dir``."""
@@ -80,15 +84,16 @@ class DimensionStore:
 
     def _replace_cars(self, cars: DataFrame, n_files: int | None) -> None:
         self._finish_copy()
-        self._copy_into_place(store(cars, self._standby_path), n_files)
+        standby = store(cars, self._standby_path)
+        self._write_cars(standby, n_files or _n_files_for(standby))
 
-    def _copy_into_place(self, standby: DataFrame, n_files: int | None = None) -> None:
-        n_files = n_files or max(1, math.ceil(standby.count() / CARS_PER_FILE))
-        store(standby.repartition(n_files), self.cars_path)
+    def _write_cars(self, cars: DataFrame, n_files: int) -> None:
+        write_parquet(cars.repartition(n_files), self.cars_path)
 
     def _finish_copy(self) -> None:
         if self._copy_is_unfinished():
-            self._copy_into_place(self.cars())
+            standby = self.cars()
+            self._write_cars(standby, _n_files_for(standby))
 
     def _copy_is_unfinished(self) -> bool:
         return not self._is_whole(self.cars_path) and self._is_whole(self._standby_path)
@@ -97,6 +102,10 @@ class DimensionStore:
         return self._files.exists(f"{path}/_SUCCESS")
 
 
+def _n_files_for(cars: DataFrame) -> int:
+    return max(1, math.ceil(cars.count() / CARS_PER_FILE))
+
+
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Cast to the declared columns and refuse a null in those that allow none."""
     typed = rows.select([F.col(field.name).cast(field.dataType) for field in schema])

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from roadpulse import schemas
 from roadpulse.sources.files import Files
+from roadpulse.sources.workspace import write_parquet
 
 TABLE_SCHEMAS = {
     "car_models": schemas.CAR_MODEL,
@@ -78,8 +79,7 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def replace_dates(frame: DataFrame, path: str, date_column: str) -> DataFrame:
     """Write one folder per date, replacing only the dates in ``frame``, and return the whole table."""
-    writer = frame.write.partitionBy(date_column).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    write_parquet(frame, path, date_column, partitionOverwriteMode="dynamic")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -94,7 +94,7 @@ class BatchFolder:
         files = Files(frame.sparkSession, self.path)
         hidden, visible = f"{self.path}/_{name}", f"{self.path}/{name}"
         if not files.exists(visible):
-            frame.write.mode("overwrite").parquet(hidden)
+            write_parquet(frame, hidden)
             files.rename(hidden, visible)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:

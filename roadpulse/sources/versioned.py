@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from roadpulse.functions.clock import utc_date
 from roadpulse.sources.files import Files
 from roadpulse.sources.tables import empty_frame
+from roadpulse.sources.workspace import write_parquet
 
 DATE_FOLDER = "event_date"
 # How Spark names the folder of a null date.
@@ -155,7 +156,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, *subfolders: str) -> str:
         write = f"write-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=list(subfolders) or None)
+        write_parquet(rows, f"{self.path}/{write}", *subfolders)
         return write
 
     def _own(self, folders: Iterable[str]) -> Snapshot:

@@ -1,12 +1,21 @@
-"""Work folders and lineage cuts on storage that outlives any executor."""
+"""Writes, work folders and lineage cuts on storage that outlives any executor."""
 
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.session import preferring
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+WRITE_SETTINGS = {
+    # Spark's default format for times is larger, slower and lets no scan skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task whose rows go to only a few date folders need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -30,9 +39,15 @@ def job_folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
     return folder or work_folder(spark, purpose)
 
 
+def write_parquet(frame: DataFrame, path: str, *subfolders: str, **options: str | int) -> None:
+    """Write a frame as a Parquet folder, replacing an earlier one. ``subfolders`` names partition columns."""
+    with preferring(frame.sparkSession, WRITE_SETTINGS):
+        frame.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(subfolders) or None)
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
-    """Write a frame as a Parquet folder, replacing an earlier one, and return what the folder holds."""
-    frame.write.mode("overwrite").parquet(path)
+    """Like ``write_parquet``, and return what the folder then holds."""
+    write_parquet(frame, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

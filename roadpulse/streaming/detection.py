@@ -14,6 +14,7 @@ from roadpulse import schemas
 from roadpulse.functions.rules import STANDARD_ALERTS, STANDARD_ANOMALIES, AlertRule, AnomalyRule
 from roadpulse.operators.detection import Predecessor, anomalies, threshold_alerts
 from roadpulse.operators.messages import alert_messages, anomaly_messages
+from roadpulse.operators.ordering import sort_evenly
 from roadpulse.sources.tables import BatchFolder
 from roadpulse.sources.topics import Topic
 from roadpulse.streaming.runner import BatchId, cached, each_batch
@@ -75,7 +76,7 @@ def alert_writer(
     def write_sorted(alerts: DataFrame, batch_id: BatchId) -> None:
         # A sort first samples its input, which would otherwise decode the batch twice.
         with cached(alerts):
-            output.write(alerts.orderBy(*ALERT_ORDER), batch_id.name)
+            output.write(sort_evenly(alerts, ALERT_ORDER), batch_id.name)
 
     return each_batch(threshold_alerts(enriched, rule), write_sorted)
 

@@ -12,7 +12,6 @@ from roadpulse.sources.topics import Topic
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.streaming.runner import BatchId, cached, each_batch
 
-ARCHIVED_RECORD = StructType([*schemas.ARCHIVED_READING, *schemas.RECORD_POSITION])
 QUARANTINED_RECORD = StructType([*schemas.TOPIC_RECORD, StructField("verdict", StringType())])
 
 
@@ -38,7 +37,7 @@ def archive_writer(records: DataFrame, archive: VersionedTable, quarantine: Batc
     def sort_batch(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch):
             valid = batch.where(is_valid).withColumnRenamed("msg_time", "ingest_time")
-            append_once(archive, valid.select(ARCHIVED_RECORD.names), batch_id)
+            append_once(archive, valid.select(schemas.ARCHIVED_RECORD.names), batch_id)
             quarantine.write(batch.where(~is_valid).select(QUARANTINED_RECORD.names), batch_id.name)
 
     is_valid = F.col("verdict") == messages.VALID

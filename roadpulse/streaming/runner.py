@@ -1,18 +1,21 @@
 """Start, drain and stop streams, and handle their batches safely."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roadpulse.session import preferring
 from roadpulse.sources.tables import read_folder
 from roadpulse.sources.versioned import Snapshot
+from roadpulse.sources.workspace import WRITE_SETTINGS
 
 # What streams start with, unless the session has its own value.
 STREAM_SETTINGS = {
+    **WRITE_SETTINGS,
     # State is kept on disk, because a backlog can hold more of it than fits the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -76,7 +79,8 @@ def start(
     It works off what has arrived and stops, or with ``every`` (such as ``"5 seconds"``) keeps polling.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _starting, _defaults(spark, STREAM_SETTINGS):
+    # A stream copies the session's settings when it starts.
+    with _starting, preferring(spark, STREAM_SETTINGS):
         return writer.option("checkpointLocation", progress_folder).start()
 
 
@@ -113,16 +117,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment: a stream copies the session's settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -51,6 +51,27 @@ def test_running_the_chain_again_changes_no_count(run, deployment, data):
         assert rows_of(deployment.counts_per_car()) == [(1, 2, 2, 1, 1)]
 
 
+def test_the_streamed_archive_can_be_maintained(run, deployment, tmp_path, capsys):
+    readings = [reading(1, 0), reading(2, 0), reading(2, 1, speed=999)]
+    tables = {"cars": [car(1), car(2)], "car_changes": [change(1, 0, 1, removed=True)], "sensor_readings": readings}
+    data = "--data", write_tables(tmp_path / "tables", **tables)
+    run("load-cars", *data)
+    for _ in range(2):
+        run("publish", *data)
+        run("archive")
+    run("compact")
+    assert values_of(deployment.archive.read(), "car_id") == [1, 1, 2, 2]
+    run("purge", *data)
+    run("expire")
+    assert deployment.archive.read().isEmpty()
+    assert rows_of(deployment.summaries.read(), "car_id", "n_readings") == [(2, 2)]
+
+    capsys.readouterr()
+    run("unused-folders")
+    holding_data = {str(file.parent) for file in tmp_path.glob("site/archive/**/*.parquet")}
+    assert set(capsys.readouterr().out.split()) == holding_data
+
+
 def test_debug_runs_print_and_leave_topics_and_progress_alone(spark, run, deployment, capsys):
     run("generate-fleet")
     run("generate-readings")

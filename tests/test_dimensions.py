@@ -65,6 +65,7 @@ def test_a_failed_merge_leaves_the_earlier_dimension_readable(spark, store):
 
 
 def test_a_load_that_stopped_while_copying_is_finished_by_the_next(spark, store):
+    store.load_cars(cars(spark, 9))
     store.load_cars(cars(spark, 1, 2))
     for written in Path(store.cars_path).iterdir():
         written.unlink()

@@ -31,13 +31,13 @@ def test_compaction_leaves_one_file_per_date_and_all_rows(spark, table):
     archive.append_hourly(table, readings)
     with stops_at(VersionedTable, "commit"):
         archive.compact(table)
-    assert rows_of(table.read()) == rows_of(readings)
+    assert rows_of(table.read(), *readings.columns) == rows_of(readings)
 
     archive.compact(table)
     compacted = table.snapshot()
     assert compacted.dates() == {"2024-01-01", "2024-01-02", NO_DATE}
     assert len(compacted.read().inputFiles()) == 3
-    assert rows_of(compacted.read()) == rows_of(readings)
+    assert rows_of(compacted.read(), *readings.columns) == rows_of(readings)
     archive.compact(table)
     assert table.snapshot() == compacted
 
@@ -52,6 +52,13 @@ def test_compaction_rewrites_only_dates_with_new_files(spark, table):
     assert (len(table.read().inputFiles()), table.read().count()) == (2, 3)
 
 
+def test_compaction_keeps_the_positions_of_streamed_readings(spark, table):
+    streamed = frame(spark, [reading(1, 0) | {"msg_partition": 2, "msg_offset": 3}], schemas.ARCHIVED_RECORD)
+    archive.append(table, streamed)
+    archive.compact(table)
+    assert rows_of(table.read()) == rows_of(streamed)
+
+
 def test_compaction_that_loses_rows_is_refused(spark, table, monkeypatch):
     archive.append(table, frame(spark, [reading(1, 0), reading(2, 0)]))
     stage = table.stage
@@ -87,8 +94,8 @@ def test_purged_readings_are_gone_from_the_files(spark, table, tmp_path):
     archive.append(table, frame(spark, [reading(car_id, second) for car_id in (1, 2, None) for second in (0, None)]))
     edits = frame(spark, [change(1, 0, 1, True), change(3, 0, 2, True), change(2, 1, 2)], schemas.CAR_CHANGE)
     assert rows_of(archive.purge_departed(table, edits)) == [(date(2024, 1, 1), 6, 2, 1, 4)]
-    on_disk = {car_id for file in tmp_path.rglob("*.parquet") for car_id in pq.ParquetFile(file).read()["car_id"].to_pylist()}
-    assert on_disk == {2, None}
+    on_disk = [row for file in tmp_path.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {row["car_id"] for row in on_disk} == {2, None}
     assert rows_of(archive.purge_departed(table, edits)) == [(date(2024, 1, 1), 4, 0, 0, 4)]
 
 

@@ -1,5 +1,8 @@
 """Encoding, decoding and validating messages. The corrupted payloads are made up for the tests."""
 
+import json
+import random
+
 import pytest
 
 from roadpulse import schemas
@@ -17,6 +20,8 @@ DECODINGS = [
     (b'[{"gear":3}]', NOTHING),
     (b'{"speed":1,"gear":3', NOTHING),
     (b'{"speed":1,"event_id":"\xff"}', NOTHING),
+    (b'{"event_id":"a\n,"speed":1}', NOTHING),
+    (b'{"speed":1,"event_time":{"a","gear":4}', NOTHING),
     (b'{"gear":"3","Speed":5,"rpm":false}', NOTHING),
     (b'{"gear":3.7,"event_id":5}', ("5", None, None, None, None, None)),
     (b'{"speed":1,"gear":"x","event_id":"k"}', ("k", None, None, 1, None, None)),
@@ -53,6 +58,25 @@ def test_verdict_is_the_first_fault(spark, payload, verdict):
     assert values_of(messages.validate(records), "verdict") == [verdict]
 
 
+def test_damaged_payloads_decode_as_a_strict_parser_reads_them(spark):
+    chance, sound = random.Random(0), json.dumps({"extra": {"rpm": [1, "é"]}, **SOUND}).encode()
+    payloads = [sound[:length] for length in range(len(sound))]
+    for _ in range(5000):
+        place, stray = chance.randrange(len(sound)), chance.choice(b'{[]",:\\ \n\x00\xff09-.e')
+        payloads.append(sound[:place] + bytes([stray]) + sound[place + chance.randrange(3) :])
+
+    def strictly(payload):
+        try:
+            fields = json.loads(payload.decode())
+        except ValueError:
+            return None, None
+        return tuple(fields[name] if type(fields.get(name)) is int else None for name in ("car_id", "rpm"))
+
+    records = frame(spark, [record(*numbered) for numbered in enumerate(payloads)], schemas.TOPIC_RECORD)
+    decoded = rows_of(messages.decode(records, schemas.READING, ["msg_offset"]), "msg_offset", "car_id", "rpm")
+    assert [row[1:] for row in decoded] == list(map(strictly, payloads))
+
+
 def test_sensor_messages_get_a_new_id_and_millisecond_times(spark):
     readings = frame(spark, [reading(1, 1.123999, rpm=None), reading(1, None), reading(2, 0), reading(None, 0)])
     cars = frame(spark, [car(1), car(1, driver_id=101)], schemas.CAR)

@@ -8,7 +8,7 @@ from roadpulse.plans import fleet, learning
 from roadpulse.plans.shared_sql import ALL_NOMINAL, LOCATED_READINGS, MODELS_OF_CARS
 from roadpulse.reports.fleet import active_cars, hourly_car_sketches
 from tests.awkward import DAY
-from tests.builders import at, car, frame, reading, rows_of, values_of, write_tables
+from tests.builders import at, car, frame, reading, rows_of, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 READINGS_BY_MODEL = f"SELECT * FROM sensor_readings JOIN {MODELS_OF_CARS} USING (car_id)"

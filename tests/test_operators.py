@@ -24,7 +24,7 @@ def chance(request):
 
 def test_frames_cover_exactly_their_steps(spark, chance):
     points = [(chance.randrange(-60, 60), chance.randrange(100)) for _ in range(40)]
-    frames = {"here": Frame("sum(value)", 0, 0), "past": Frame("sum(value)", -7, -2), "ahead": Frame("sum(value)", 1, 4)}
+    frames = {"now": Frame("sum(value)", 0, 0), "past": Frame("sum(value)", -7, -2), "ahead": Frame("sum(value)", 1, 4)}
     rows = spark.createDataFrame([*points, (None, 1)], "time bigint, value bigint")
     found = aggregate_frames(rows, [], F.col("time"), frames).dropna(how="all", subset=list(frames))
 

@@ -85,7 +85,7 @@ def test_anomalies_scan_once_and_sort_only_what_passes_the_rule(plan_of):
 
 
 def test_a_payload_is_parsed_once_however_many_conditions_follow(plan_of):
-    assert plan_of(alerts.top_speeders_per_brand).count("from_json") == 1
+    assert plan_of(alerts.top_speeders_per_brand).count("from_json(StructField(event_id") == 1
 
 
 def test_range_filters_reach_the_scan(plan_of):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadpulse import schemas
+from roadpulse.maintenance.archive import open_archive
 from roadpulse.operators.cooldown import WAIT_SCHEMA
 from roadpulse.operators.enrichment import with_expected_gear
 from roadpulse.operators.messages import decode
@@ -105,7 +106,7 @@ def test_a_batchs_alerts_are_written_by_car_and_time(spark, inbox, resume, tmp_p
 
 
 def test_archive_and_quarantine_get_each_message_once(spark, records, resume, tmp_path):
-    archive = VersionedTable(spark, f"{tmp_path}/archive", ingestion.ARCHIVED_RECORD, dated_by="event_time")
+    archive = open_archive(spark, f"{tmp_path}/archive")
     quarantine = BatchFolder(f"{tmp_path}/quarantine")
     writer = ingestion.archive_writer(records.stream(spark), archive, quarantine)
     # The second payload is made-up garbage.
