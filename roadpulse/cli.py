@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command is list_jobs:
         list_jobs()
         return
-    with build_session(f"roadpulse {args.command_name}", args.master) as spark:
+    with build_session(f"roadpulse {args.command_name}", args.master, dict(args.conf)) as spark:
         args.command(spark, args)
 
 
@@ -158,14 +158,8 @@ def _parser() -> ArgumentParser:
     site, data, files, seed, stream, debug, rules = (ArgumentParser(add_help=False) for _ in range(7))
     site.add_argument("--root", required=True, help="folder of the deployment's dimensions, topics and progress")
     site.add_argument("--kafka", metavar="SERVERS", help="keep the topics on Kafka instead of in folders")
-    site.add_argument(
-        "--topic-option",
-        type=_key_and_value,
-        action="append",
-        default=[],
-        metavar="KEY=VALUE",
-        help="option for Spark's Kafka connector or file source; may be repeated",
-    )
+    pairs = {"type": _key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    site.add_argument("--topic-option", **pairs, help="for Spark's Kafka connector or file source; may be repeated")
     data.add_argument("--data", required=True, help="folder of the input tables")
     files.add_argument("--files", type=int, help="number of files for the car dimension")
     seed.add_argument("--seed", type=int, default=0, help="the same seed gives the same values")
@@ -182,6 +176,7 @@ def _parser() -> ArgumentParser:
 
     parser = ArgumentParser(prog="roadpulse", description="Vehicle telemetry on Spark.")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
+    parser.add_argument("--conf", **pairs, help="a Spark setting; may be repeated")
     commands = parser.add_subparsers(dest="command_name", metavar="COMMAND", required=True)
 
     def add(command: Callable[..., None], *shared: ArgumentParser) -> ArgumentParser:

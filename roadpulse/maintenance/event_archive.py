@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from roadpulse import schemas
+from roadpulse.operators.joins import join_summary
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.sources.workspace import materialize
 
@@ -47,8 +48,9 @@ class EventArchive:
         self.events.commit(self.events.stage(after), replacing=before)
 
     def _put_aside(self, readings: DataFrame) -> None:
-        known = self.set_aside.snapshot().holding(self.set_aside.dates_of(readings))
-        self.set_aside.commit(self.set_aside.stage(readings.exceptAll(known.read())))
+        known = self.set_aside.snapshot().holding(self.set_aside.dates_of(readings)).read().distinct()
+        new = join_summary(readings, known, readings.columns, "left_anti", null_safe=True)
+        self.set_aside.commit(self.set_aside.stage(new))
 
 
 def _without_id(readings: DataFrame) -> DataFrame:

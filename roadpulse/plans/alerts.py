@@ -18,7 +18,10 @@ from roadpulse.streaming.runner import drain
 
 
 def threshold_alert_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Raise an alert for every enriched message that is too fast, over-revving or in the wrong gear."""
+    """Raise an alert for every enriched message that is too fast, over-revving or in the wrong gear.
+
+    The alerts keep all columns of their message. Each batch is written in the order of car and time.
+    """
     folder = job_folder(spark, folder, "alerts")
     output = BatchFolder(f"{folder}/output")
     drain(spark, alert_writer(_enriched_stream(spark, data_dir), output), f"{folder}/progress")
@@ -32,13 +35,19 @@ def archive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_log_ordered(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write all alerts of the archive as one numbered log, by car and time, with the reasons for each."""
+    """Write all alerts of the archive as one numbered log, by car and time, with the reasons for each.
+
+    ``line_number`` counts from 1 without gaps, and the files hold the lines in that order.
+    """
     log = alert_log(read_table(spark, data_dir, "sensor_readings"))
     return store(log, f"{job_folder(spark, folder, 'alert-log')}/log")
 
 
 def alert_counts_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep alert counts and peak values per quarter hour, brand and color current for a dashboard."""
+    """Keep alert counts and peak values per quarter hour, brand and color current for a dashboard.
+
+    An alert with several causes counts under each. A late message updates the quarter hour that it belongs to.
+    """
     folder = job_folder(spark, folder, "alert-counts")
     counts = VersionedTable(spark, f"{folder}/counts", ALERT_COUNTS, dated_by="period_start")
     drain(spark, alert_count_writer(_enriched_stream(spark, data_dir), counts), f"{folder}/progress")
@@ -46,7 +55,10 @@ def alert_counts_stream(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Turn the flood of alerts into at most one notification per car in any minute."""
+    """Turn the flood of alerts into at most one notification per car in any minute.
+
+    One row per notification, with the number of the car's alerts that were held back since the one before.
+    """
     folder = job_folder(spark, folder, "notifications")
     output, waits = BatchFolder(f"{folder}/output"), VersionedTable(spark, f"{folder}/waits", WAIT_SCHEMA)
     alerts = threshold_alerts(with_expected_gear(stream_table(spark, data_dir, "sensor_readings")))
@@ -55,28 +67,43 @@ def alert_cooldown_stream(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def alert_rates_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert rates and their causes by model, by brand and for the whole fleet."""
+    """Alert rates and their causes by model, by brand and for the whole fleet.
+
+    ``grain`` tells the three levels apart, since a null name can also be a brand or model without one.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     return alerting.alert_rates(readings, input_dimensions(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alerts the archive would have raised under 75 other settings of the limits."""
+    """How many alerts the archive would have raised under 75 other settings of the limits.
+
+    One row per speed limit, rpm limit and ``gear_slack``, the number of gears by which a car may be off.
+    """
     return alerting.sweep_thresholds(read_table(spark, data_dir, "sensor_readings"))
 
 
 def gear_usage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected gear against the gear really used, per model, to see where the rule misfires."""
+    """The expected gear against the gear really used, per model, to see where the rule misfires.
+
+    One row per model and expected gear, with a count for each gear and the share of readings in another gear.
+    """
     return alerting.gear_usage(*read_tables(spark, data_dir, "sensor_readings", "cars"))
 
 
 def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and rank every driver by the share of their readings that raise an alert."""
+    """Score and rank every driver by the share of their readings that raise an alert.
+
+    Rank 1 is the worst. A driver whose cars sent nothing is listed without share and rank.
+    """
     return alerting.driver_scores(*read_tables(spark, data_dir, "sensor_readings", "cars"))
 
 
 def top_speeders_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day and brand, the three drivers with the most seconds of speeding."""
+    """For every day and brand, the three drivers with the most seconds of speeding.
+
+    A second counts once however many messages it has. Ties go to the higher peak speed, then the lower driver id.
+    """
     records = read_table(spark, data_dir, "enriched_messages", spread=True)
     return alerting.top_speeders(decode(records, schemas.ENRICHED_READING))
 

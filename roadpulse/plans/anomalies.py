@@ -23,22 +23,34 @@ from roadpulse.streaming.windows import closed_windows, continuous_anomaly_write
 
 
 def sliding_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average gear, speed and rpm per car over ten-second windows that slide by one second."""
+    """Average gear, speed and rpm per car over ten-second windows that slide by one second.
+
+    One row per car and window that holds a reading. Nothing is dropped as late, repeated or implausible.
+    """
     return averages.sliding_averages(read_table(spark, data_dir, "sensor_readings"))
 
 
 def rolling_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every reading its car's average gear, speed and rpm over the ten seconds up to it."""
+    """Give every reading its car's average gear, speed and rpm over the ten seconds up to it.
+
+    The span includes both of its ends, so readings at the same instant get the same averages.
+    """
     return averages.rolling_averages(read_table(spark, data_dir, "sensor_readings"))
 
 
 def fleet_window_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole fleet's sliding averages through time, each window beside the one before."""
+    """The whole fleet's sliding averages through time, each window beside the one before.
+
+    Every reading weighs the same, whichever car sent it. ``n_cars`` tells how many cars a window heard from.
+    """
     return averages.fleet_trend(read_table(spark, data_dir, "sensor_readings"))
 
 
 def anomalies_per_car(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sudden rises in the archive's sliding averages against the same car's previous window."""
+    """Sudden rises in the archive's sliding averages against the same car's previous window.
+
+    One row per window that meets ``AnomalyRule``, with its own averages and, as ``lag_*``, those it is compared with.
+    """
     return anomalies(read_table(spark, data_dir, "sensor_readings"), Predecessor.SAME_CAR)
 
 
@@ -48,7 +60,10 @@ def anomalies_fleet_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each car's overlapping anomalous windows into incidents and count the alerts inside."""
+    """Merge each car's overlapping anomalous windows into incidents and count the alerts inside.
+
+    One manoeuvre usually trips several windows in a row. This reports it once, with its start and end.
+    """
     return incidents(read_table(spark, data_dir, "sensor_readings"))
 
 
@@ -58,7 +73,10 @@ def anomaly_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_detection_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Flag sudden rises in the enriched topic, comparing windows in one fleet-wide order."""
+    """Flag sudden rises in the enriched topic, comparing windows in one fleet-wide order.
+
+    In that order a car's first window follows the last window of the next lower car id. See ``Predecessor``.
+    """
     folder = job_folder(spark, folder, "anomalies")
     output = BatchFolder(f"{folder}/output")
     readings = decode(stream_table(spark, data_dir, "enriched_messages", spread=True), schemas.ENRICHED_READING)
@@ -67,7 +85,10 @@ def anomaly_detection_stream(spark: SparkSession, data_dir: str, folder: str | N
 
 
 def anomalies_per_batch_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the archive day by day and look for anomalies in each batch by itself."""
+    """Replay the archive day by day and look for anomalies in each batch by itself.
+
+    This is what detection without state finds. ``batch_date`` is the day on which the readings arrived.
+    """
     folder = job_folder(spark, folder, "batch-anomalies")
     output = BatchFolder(f"{folder}/output")
     deliveries = _daily_deliveries(spark, data_dir, folder)
@@ -79,7 +100,10 @@ def anomalies_per_batch_stream(spark: SparkSession, data_dir: str, folder: str |
 
 
 def closed_window_averages_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the archive day by day and emit each window once it is final; later readings are dropped."""
+    """Replay the archive day by day and emit each window once it is final; later readings are dropped.
+
+    A window is final when any car has reported a time ten seconds past its end. The newest windows stay open.
+    """
     folder = job_folder(spark, folder, "closed-windows")
     deliveries = _daily_deliveries(spark, data_dir, folder)
     windows = closed_windows(deliveries.stream())
@@ -89,7 +113,10 @@ def closed_window_averages_stream(spark: SparkSession, data_dir: str, folder: st
 
 
 def anomalies_stateful_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the archive day by day and compare each final window with its car's previous one."""
+    """Replay the archive day by day and compare each final window with its car's previous one.
+
+    Unlike detection per batch, this sees across the edges of batches and across restarts. Returns what it published.
+    """
     folder = job_folder(spark, folder, "continuous-anomalies")
     topic = FolderTopic(f"{folder}/{ANOMALY_TOPIC}")
     last_windows = VersionedTable(spark, f"{folder}/last_windows", schemas.WINDOW)
@@ -101,7 +128,10 @@ def anomalies_stateful_stream(spark: SparkSession, data_dir: str, folder: str |
 
 
 def confirmed_alerts_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Match the alert stream with the anomaly stream: alerts inside an anomalous window of their car."""
+    """Match the alert stream with the anomaly stream: alerts inside an anomalous window of their car.
+
+    One row per alert and window, so an alert appears up to ten times, or not at all if no anomaly backs it.
+    """
     folder = job_folder(spark, folder, "confirmed-alerts")
     readings = stream_table(spark, data_dir, "sensor_readings")
     found = BatchFolder(f"{folder}/anomalies")

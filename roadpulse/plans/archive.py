@@ -15,7 +15,10 @@ from roadpulse.sources.workspace import job_folder
 
 
 def archive_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Build an archive with one row per event id, then upsert the topic's new and re-sent readings."""
+    """Build an archive with one row per event id, then upsert the topic's new and re-sent readings.
+
+    The row that arrived last wins. ``outcome`` tells whether a row was ``kept``, ``updated`` or ``inserted``.
+    """
     events = EventArchive(spark, job_folder(spark, folder, "event-archive"))
     if events.events.snapshot().version == 0:
         events.load(read_table(spark, data_dir, "sensor_readings"))
@@ -25,7 +28,10 @@ def archive_merge(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def daily_totals_incremental(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Build daily totals per car one delivery at a time; late readings correct the days they belong to."""
+    """Build daily totals per car one delivery at a time; late readings correct the days they belong to.
+
+    One row per car and event date, with the number of deliveries that have added to it and the date of the last.
+    """
     folder = job_folder(spark, folder, "daily-totals")
     totals = DailyTotals(spark, f"{folder}/totals")
     readings = read_table(spark, data_dir, "sensor_readings").drop("event_id")
@@ -35,7 +41,10 @@ def daily_totals_incremental(spark: SparkSession, data_dir: str, folder: str | N
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the readings in hourly files as they arrived, then rewrite these into a few per event date."""
+    """Store the readings in hourly files as they arrived, then rewrite these into a few per event date.
+
+    The new files replace the old only if they hold as many rows. Returns the compacted archive.
+    """
     table = archive.open_archive(spark, f"{job_folder(spark, folder, 'compaction')}/archive")
     if table.snapshot().version == 0:
         archive.append_hourly(table, read_table(spark, data_dir, "sensor_readings"))
@@ -44,7 +53,10 @@ def archive_compaction(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def archive_retention(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep three days of raw readings, and return the per-minute summaries that replace the older ones."""
+    """Keep three days of raw readings, and return the per-minute summaries that replace the older ones.
+
+    The days are counted back from the latest arrival. Readings without a time are kept.
+    """
     folder = job_folder(spark, folder, "retention")
     summaries = archive.open_summaries(spark, f"{folder}/summaries")
     archive.expire(_filled_archive(spark, data_dir, folder), summaries)
@@ -52,7 +64,10 @@ def archive_retention(spark: SparkSession, data_dir: str, folder: str | None = N
 
 
 def removed_car_purge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Erase the archived readings of cars that have left the registry, and account for what was erased."""
+    """Erase the archived readings of cars that have left the registry, and account for what was erased.
+
+    One row per day of arrival, with the archive's rows before and after. A car that has come back is spared.
+    """
     table = _filled_archive(spark, data_dir, job_folder(spark, folder, "purge"))
     return archive.purge_departed(table, read_table(spark, data_dir, "car_changes"))
 

@@ -16,7 +16,10 @@ _SIGNAL = "msg_key binary, car_id bigint, signal_time timestamp, msg_value binar
 
 
 def alert_detection_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Feed the alert and anomaly topics from one read of the enriched topic, and return their messages."""
+    """Feed the alert and anomaly topics from one read of the enriched topic, and return their messages.
+
+    Alerts are keyed by event id, anomalies by car and window start. ``signal_time`` is that event's or window's time.
+    """
     deployment = Deployment(spark, job_folder(spark, folder, "detection"))
     enriched = decode(stream_table(spark, data_dir, "enriched_messages", spread=True), schemas.ENRICHED_READING)
     writer = detection_writer(enriched, deployment.topic(ALERT_TOPIC), deployment.topic(ANOMALY_TOPIC))
@@ -25,7 +28,10 @@ def alert_detection_job(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def telemetry_end_to_end(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Load, publish, enrich and detect in turn, and count every registered car's messages at each stage."""
+    """Load, publish, enrich and detect in turn, and count every registered car's messages at each stage.
+
+    Each stage reads only what the one before has written, so the counts show where a car's readings get lost.
+    """
     deployment = Deployment(spark, job_folder(spark, folder, "chain"))
     deployment.run_chain(data_dir)
     return deployment.counts_per_car()

@@ -12,7 +12,11 @@ from roadpulse.sources.workspace import job_folder, store
 
 
 def dimension_tables_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the model and color lists for enrichment, and list what the two folders then hold."""
+    """Store the model and color lists for enrichment, and list what the two folders then hold.
+
+    Each list becomes one Parquet file with its names exactly as given. A null id is refused before anything is
+    written.
+    """
     dimensions = DimensionStore(spark, job_folder(spark, folder, "dimensions"))
     dimensions.load_lists(*read_tables(spark, data_dir, "car_models", "car_colors"))
     models = dimensions.models().select(F.lit("car_models"), "model_id", "car_brand", "car_model")
@@ -21,14 +25,20 @@ def dimension_tables_load(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def car_dimension_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the registry without its repeated rows as the car dimension."""
+    """Store the registry without its repeated rows as the car dimension.
+
+    Only wholly equal rows count as repeats, so a car id with conflicting rows keeps them all.
+    """
     dimensions = DimensionStore(spark, job_folder(spark, folder, "dimensions"))
     dimensions.load_cars(read_table(spark, data_dir, "cars"))
     return dimensions.cars()
 
 
 def car_dimension_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the car dimension and merge the registry's edits into it: new, changed and removed cars."""
+    """Store the car dimension and merge the registry's edits into it: new, changed and removed cars.
+
+    A car's latest edit decides: it replaces all of the car's rows, or removes them. Returns the stored dimension.
+    """
     dimensions = DimensionStore(spark, job_folder(spark, folder, "dimensions"))
     dimensions.load_cars(read_table(spark, data_dir, "cars"))
     dimensions.merge_changes(read_table(spark, data_dir, "car_changes"))
@@ -36,21 +46,33 @@ def car_dimension_upsert(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def car_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered car with its brand, model name and color name."""
+    """Every registered car with its brand, model name and color name.
+
+    These are the rows that enrichment can match: a car with an unknown model or color is missing here.
+    """
     return input_dimensions(spark, data_dir).catalog()
 
 
 def car_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store which driver, model and color each car had during which period."""
+    """Store which driver, model and color each car had during which period.
+
+    One row per version. A null ``valid_from`` means since ever, and a null ``valid_to`` that it still holds.
+    """
     cars, changes = read_tables(spark, data_dir, "cars", "car_changes")
     return store(history(cars.distinct(), changes), f"{job_folder(spark, folder, 'dimensions')}/car_history")
 
 
 def dimension_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find repeats, conflicting rows and broken links in the dimensions before enrichment relies on them."""
+    """Find repeats, conflicting rows and broken links in the dimensions before enrichment relies on them.
+
+    One row per problem and affected car, model or color. No rows mean that all is well.
+    """
     return dimension_problems(*read_tables(spark, data_dir, "cars", "car_models", "car_colors"))
 
 
 def driver_car_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find car pools: cars that are linked, over any number of steps, by drivers they have shared."""
+    """Find car pools: cars that are linked, over any number of steps, by drivers they have shared.
+
+    One row per car, with the lowest car id of its pool as ``group_id`` and the pool's size in cars and drivers.
+    """
     return car_pools(*read_tables(spark, data_dir, "cars", "car_changes"))

@@ -11,42 +11,66 @@ from roadpulse.streaming.sessions import finished_trips, signal_losses
 
 
 def trip_sessions_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Cut each car's readings into trips at long silences, and emit every trip once it has ended."""
+    """Cut each car's readings into trips at long silences, and emit every trip once it has ended.
+
+    More than five minutes of silence end a trip. Trips that could still go on are not in the result.
+    """
     trips = finished_trips(stream_table(spark, data_dir, "sensor_readings"))
     return drain_to_folder(trips, job_folder(spark, folder, "trips"))
 
 
 def signal_loss_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Report cars that fall silent for more than a minute while moving, even if they never send again."""
+    """Report cars that fall silent for more than a minute while moving, even if they never send again.
+
+    One row per loss, with the time and speed that the car last reported.
+    """
     losses = signal_losses(stream_table(spark, data_dir, "sensor_readings"))
     return drain_to_folder(losses, job_folder(spark, folder, "signal-losses"))
 
 
 def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense consecutive speeding readings into episodes with start, end and peak speed."""
+    """Condense consecutive speeding readings into episodes with start, end and peak speed.
+
+    An episode ends when the car is back within the limit or says nothing for more than ten seconds.
+    """
     return driving.speeding_episodes(read_table(spark, data_dir, "sensor_readings"))
 
 
 def harsh_speed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard braking and hard acceleration between successive readings of a car."""
+    """Hard braking and hard acceleration between successive readings of a car.
+
+    Hard means more than 12 km/h per second, between readings that are half a second to three seconds apart.
+    """
     return driving.harsh_speed_changes(read_table(spark, data_dir, "sensor_readings"))
 
 
 def gear_shift_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gear changes per model, and the speed and rpm at which drivers really shift."""
+    """Gear changes per model, and the speed and rpm at which drivers really shift.
+
+    One row per model and pair of gears. A change across a pause of more than three seconds is not counted.
+    """
     return driving.gear_shifts(*read_tables(spark, data_dir, "sensor_readings", "cars"))
 
 
 def daily_distance_and_idling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each car's daily distance, time in motion and time idling."""
+    """Each car's daily distance, time in motion and time idling.
+
+    A reading holds until the next one, if that follows within ten seconds. Longer silences add nothing.
+    """
     return driving.distance_and_idling(read_table(spark, data_dir, "sensor_readings"))
 
 
 def per_second_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each car's speed and rpm on a regular one-second grid, with short gaps bridged."""
+    """Each car's speed and rpm on a regular one-second grid, with short gaps bridged.
+
+    Seconds in a gap of up to ten are interpolated and have ``n_readings`` 0. Longer gaps stay empty.
+    """
     return signals.resample_per_second(read_table(spark, data_dir, "sensor_readings"))
 
 
 def smoothed_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An exponentially fading speed baseline per car, a smooth alternative to the ten-second window."""
+    """An exponentially fading speed baseline per car, a smooth alternative to the ten-second window.
+
+    One row per car and instant. A reading's weight halves every ten seconds.
+    """
     return signals.smooth_speed(read_table(spark, data_dir, "sensor_readings"))

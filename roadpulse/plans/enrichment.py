@@ -7,7 +7,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from roadpulse import schemas
 from roadpulse.deployment import ENRICHED_TOPIC, Deployment
 from roadpulse.functions.clock import utc_date
-from roadpulse.operators.enrichment import enrich, enrich_as_of
+from roadpulse.operators.as_of import enrich_as_of
+from roadpulse.operators.enrichment import enrich
 from roadpulse.operators.messages import decode, enriched_messages
 from roadpulse.reports.audits import enrichment_losses, stale_readings
 from roadpulse.schemas import POSITION
@@ -21,7 +22,11 @@ from roadpulse.streaming.runner import drain
 
 
 def enrichment_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Stream the sensor topic through enrichment, and return what the enriched topic then holds."""
+    """Stream the sensor topic through enrichment, and return what the enriched topic then holds.
+
+    Each reading gains driver, brand, model, color and expected gear. Readings of cars that the dimensions cannot
+    resolve drop out; ``enrichment_loss_report`` shows such losses.
+    """
     deployment = _deployment_with_dimensions(spark, data_dir, folder)
     output = deployment.topic(ENRICHED_TOPIC)
     records = stream_table(spark, data_dir, "sensor_messages", spread=True)
@@ -56,7 +61,10 @@ def enrichment_restart_after_refresh(
 
 
 def parked_readings_replay(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Park what enrichment cannot match, merge the registry's edits, and tell which messages now match."""
+    """Park what enrichment cannot match, merge the registry's edits, and tell which messages now match.
+
+    One row per message that was ever parked. The enriched columns are null until it is ``recovered``.
+    """
     deployment = _deployment_with_dimensions(spark, data_dir, folder)
     dimensions = deployment.dimensions
     parking = Parking(spark, f"{deployment.root}/parking", deployment.topic(ENRICHED_TOPIC))
@@ -64,27 +72,37 @@ def parked_readings_replay(spark: SparkSession, data_dir: str, folder: str | Non
     drain(spark, parking.enrichment_writer(records, dimensions.read()), deployment.progress("enrichment"))
 
     dimensions.merge_changes(read_table(spark, data_dir, "car_changes"))
-    recovered = parking.replay(dimensions.read()).withColumn("recovered", F.lit(True))
+    parking.replay(dimensions.read())
+    recovered = parking.recovered().withColumn("recovered", F.lit(True))
     still_parked = parking.parked().withColumn("recovered", F.lit(False))
     outcomes = recovered.unionByName(still_parked, allowMissingColumns=True)
     return outcomes.select(*POSITION, "recovered", *schemas.ENRICHED_READING.names)
 
 
 def enrichment_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Enrich the whole reading archive in batch and store it by event date."""
+    """Enrich the whole reading archive in batch and store it by event date.
+
+    A rerun replaces the dates that it has rows for and leaves the others. Returns the whole stored table.
+    """
     enriched = enrich(read_table(spark, data_dir, "sensor_readings"), input_dimensions(spark, data_dir))
     dated = enriched.withColumn("event_date", utc_date("event_time"))
     return replace_dates(dated, f"{job_folder(spark, folder, 'backfill')}/enriched", "event_date")
 
 
 def enrichment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich each archived reading with the driver, model and color that its car had at the time."""
+    """Enrich each archived reading with the driver, model and color that its car had at the time.
+
+    Unlike plain enrichment, this blames the driver who had the car then. ``valid_from`` tells which edit applied.
+    """
     readings, changes = read_tables(spark, data_dir, "sensor_readings", "car_changes")
     return enrich_as_of(readings, input_dimensions(spark, data_dir), changes)
 
 
 def latest_car_state_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep a table of every car's newest enriched reading up to date from the topic."""
+    """Keep a table of every car's newest enriched reading up to date from the topic.
+
+    Newest means by event time, so a straggler never replaces a fresher state.
+    """
     folder = job_folder(spark, folder, "car-states")
     states = VersionedTable(spark, f"{folder}/states", CAR_STATE)
     records = stream_table(spark, data_dir, "enriched_messages", spread=True)
@@ -93,13 +111,20 @@ def latest_car_state_stream(spark: SparkSession, data_dir: str, folder: str | No
 
 
 def enrichment_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which cars' readings enrichment silently drops or multiplies, and why."""
+    """Show which cars' readings enrichment silently drops or multiplies, and why.
+
+    One row per car id whose number of rows changes, with the count before (``n_in``) and after (``n_out``).
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     return enrichment_losses(readings, input_dimensions(spark, data_dir))
 
 
 def stale_enrichment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the enriched messages that no longer agree with the dimensions and need enriching again."""
+    """Find the enriched messages that no longer agree with the dimensions and need enriching again.
+
+    ``finding`` is the first of ``unknown_car``, ``stale_vehicle``, ``stale_driver`` and ``wrong_expected_gear`` that
+    applies.
+    """
     return _stale_readings(spark, data_dir).select(*POSITION, "car_id", "finding")
 
 

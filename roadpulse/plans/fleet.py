@@ -8,21 +8,33 @@ from roadpulse.sources.workspace import job_folder, store
 
 
 def fleet_roll_call(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered car for every day, so that cars that sent nothing show up."""
+    """Every registered car for every day, so that cars that sent nothing show up.
+
+    Days go by arrival. ``last_heard_date`` tells for how long a silent car has been silent.
+    """
     return fleet.roll_call(*read_tables(spark, data_dir, "sensor_readings", "cars"))
 
 
 def peak_cars_on_road(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hour, the greatest number of cars on a trip at once, to size the streams."""
+    """For every hour, the greatest number of cars on a trip at once, to size the streams.
+
+    A trip lasts from its first reading to its last. ``peak_at`` is when the hour first reached its peak.
+    """
     return fleet.hourly_peaks(read_table(spark, data_dir, "sensor_readings"))
 
 
 def approx_active_cars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store a small sketch of each hour's cars, and estimate hours, days and the total from these."""
+    """Store a small sketch of each hour's cars, and estimate hours, days and the total from these.
+
+    The counts of distinct cars are exact for small fleets and within a few percent for any fleet.
+    """
     sketches = fleet.hourly_car_sketches(read_table(spark, data_dir, "sensor_readings"))
     return fleet.active_cars(store(sketches, f"{job_folder(spark, folder, 'active-cars')}/hourly_sketches"))
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's median and upper percentiles of speed and rpm, as a basis for per-model limits."""
+    """Each model's median and upper percentiles of speed and rpm, as a basis for per-model limits.
+
+    One row per model, sensor and percentage. An estimate is a real value, within a tenth of a point of the true rank.
+    """
     return fleet.sensor_percentiles(*read_tables(spark, data_dir, "sensor_readings", "cars"))

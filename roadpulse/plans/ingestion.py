@@ -23,7 +23,10 @@ TEST_TRAFFIC_SECONDS = 3
 
 
 def sensor_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Publish the readings of registered cars as keyed JSON messages, and return these as text."""
+    """Publish the readings of registered cars as keyed JSON messages, and return these as text.
+
+    A message's key, and its new event id, is ``<car_id>_<seconds since 1970>``. Times are sent to the millisecond.
+    """
     deployment = _deployment_with_cars(spark, data_dir, folder)
     deployment.publish(read_table(spark, data_dir, "sensor_readings", spread=True), batch_name="archive")
     return messages.as_text(deployment.topic(SENSOR_TOPIC).read(spark))
@@ -38,12 +41,19 @@ def sensor_test_traffic(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def sensor_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw topic records into typed readings; whatever is broken or mistyped becomes null."""
+    """Turn raw topic records into typed readings; whatever is broken or mistyped becomes null.
+
+    One row per record, with its partition and offset, so that a null can be traced to its payload.
+    """
     return messages.decode(read_table(spark, data_dir, "sensor_messages", spread=True), schemas.READING, POSITION)
 
 
 def topic_archive_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive the topic's valid readings by date, quarantine the rest, and tell where each message went."""
+    """Archive the topic's valid readings by date, quarantine the rest, and tell where each message went.
+
+    One row per message. Its ``verdict`` is ``ok``, or the first fault found, which the quarantine keeps beside the
+    bytes.
+    """
     folder = job_folder(spark, folder, "topic-archive")
     archive = open_archive(spark, f"{folder}/archive")
     quarantine = BatchFolder(f"{folder}/quarantine")
@@ -58,7 +68,10 @@ def topic_archive_stream(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def reading_dedup_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Pass each reading on once, although senders and brokers deliver some of them again."""
+    """Pass each reading on once, although senders and brokers deliver some of them again.
+
+    Rows are the same reading if they agree in everything but their time of arrival; a shared event id is not enough.
+    """
     folder = job_folder(spark, folder, "dedup")
     output = VersionedTable(spark, f"{folder}/output", schemas.READING, dated_by="event_time")
     drain(spark, dedup_writer(stream_table(spark, data_dir, "sensor_readings"), output), f"{folder}/progress")

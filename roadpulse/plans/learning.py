@@ -16,17 +16,26 @@ from roadpulse.streaming.runner import drain_to_folder
 
 
 def robust_gear_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's rpm per km/h in every gear, undisturbed by slipping clutches and sensor faults."""
+    """Each model's rpm per km/h in every gear, undisturbed by slipping clutches and sensor faults.
+
+    One row per model and gear with at least 30 readings at 20 km/h or more.
+    """
     return gearbox.gear_ratios(*read_tables(spark, data_dir, "sensor_readings", "cars"))
 
 
 def rpm_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit rpm against speed for every car and gear; a poor fit points to a worn clutch or a bad sensor."""
+    """Fit rpm against speed for every car and gear; a poor fit points to a worn clutch or a bad sensor.
+
+    One least-squares line per car and gear with at least 30 readings at 20 km/h or more.
+    """
     return gearbox.rpm_lines(read_table(spark, data_dir, "sensor_readings"))
 
 
 def gear_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Learn the gear from model, speed and rpm, and predict it for the archive's last day."""
+    """Learn the gear from model, speed and rpm, and predict it for the archive's last day.
+
+    The last day is not learned from. Its rows come back with the true and the predicted gear, to judge the model by.
+    """
     examples = classifier.examples(*read_tables(spark, data_dir, "sensor_readings", "cars"))
     training, held_out = hold_out_last_date(examples, "event_date")
     model = store(classifier.train(training), f"{job_folder(spark, folder, 'gear-classifier')}/model")
@@ -35,7 +44,10 @@ def gear_classifier(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 
 def speeding_forecast(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Learn the chance of speeding within ten seconds, and forecast it for the archive's last day."""
+    """Learn the chance of speeding within ten seconds, and forecast it for the archive's last day.
+
+    The last day is not learned from. One row per car and second of it, with the forecast and what really followed.
+    """
     folder = job_folder(spark, folder, "speeding-forecast")
     cases = store(forecast.cases(read_table(spark, data_dir, "sensor_readings")), f"{folder}/cases")
     training, held_out = hold_out_last_date(cases, "event_date")
@@ -44,7 +56,10 @@ def speeding_forecast(spark: SparkSession, data_dir: str, folder: str | None = N
 
 
 def driving_style_clusters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Sort the cars into four driving styles, and store each style's mean point."""
+    """Sort the cars into four driving styles, and store each style's mean point.
+
+    A car is placed by its speed, its rpm, and how often it speeds or is in the wrong gear. Style 1 is the slowest.
+    """
     folder = job_folder(spark, folder, "driving-styles")
     profiles = driving_styles.car_profiles(read_table(spark, data_dir, "sensor_readings"))
     styled = driving_styles.with_style(store(profiles, f"{folder}/profiles"))
@@ -53,7 +68,10 @@ def driving_style_clusters(spark: SparkSession, data_dir: str, folder: str | Non
 
 
 def window_outlier_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Learn how sliding averages normally change from second to second, and flag the unusual changes."""
+    """Learn how sliding averages normally change from second to second, and flag the unusual changes.
+
+    Unlike the fixed anomaly rule, this also catches falls, and changes that are odd only in combination.
+    """
     folder = job_folder(spark, folder, "window-outliers")
     readings = read_table(spark, data_dir, "sensor_readings")
     changes = store(window_outliers.window_changes(readings), f"{folder}/changes")
@@ -61,7 +79,10 @@ def window_outlier_model(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def learned_limit_alert_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Learn each model's speed and rpm limits from the archive, and alert on the sensor topic with them."""
+    """Learn each model's speed and rpm limits from the archive, and alert on the sensor topic with them.
+
+    A limit is the model's 99th percentile. Models with fewer than 100 readings keep the standard limits.
+    """
     folder = job_folder(spark, folder, "learned-limits")
     archived, cars = read_tables(spark, data_dir, "sensor_readings", "cars")
     limits = store(learned_limits.train(archived, cars), f"{folder}/limits")

@@ -10,7 +10,10 @@ from roadpulse.sources.tables import read_table, read_tables
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of records missing from each topic partition, so that they can be fetched again."""
+    """The ranges of records missing from each topic partition, so that they can be fetched again.
+
+    One row per gap in the offsets, with the times of the records on either side of it.
+    """
     return _per_topic(spark, data_dir, audits.offset_gaps)
 
 
@@ -20,12 +23,19 @@ def topic_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reveal schema drift in the raw topic: which fields senders write, as what, and since when."""
+    """Reveal schema drift in the raw topic: which fields senders write, as what, and since when.
+
+    One row per top-level field name and JSON kind. ``is_declared`` is false for those that the decoder does not
+    expect.
+    """
     return audits.field_census(read_table(spark, data_dir, "sensor_messages", spread=True))
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many readings each lateness allowance would lose, to choose one for the streams."""
+    """How many readings each lateness allowance would lose, to choose one for the streams.
+
+    One row for each of seven allowances, from none at all to a day.
+    """
     return sensor_health.lateness_losses(read_table(spark, data_dir, "sensor_readings"))
 
 
@@ -35,7 +45,10 @@ def faulty_car_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each car's feed for repeats, clashing ids, missing or impossible values and clock trouble."""
+    """Profile each car's feed for repeats, clashing ids, missing or impossible values and clock trouble.
+
+    One row per car id, with a count for each kind of fault. A reading can have several.
+    """
     return sensor_health.feed_quality(read_table(spark, data_dir, "sensor_readings"))
 
 
@@ -45,17 +58,26 @@ def approx_noisy_cars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a moving car reports exactly the same speed and rpm, as a frozen sensor does."""
+    """Stretches in which a moving car reports exactly the same speed and rpm, as a frozen sensor does.
+
+    One row per stretch of at least ten readings without a pause of more than ten seconds.
+    """
     return sensor_health.stuck_runs(read_table(spark, data_dir, "sensor_readings"))
 
 
 def daily_speed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each model's speed distribution moves from day to day, to spot drifting sensors."""
+    """How far each model's speed distribution moves from day to day, to spot drifting sensors.
+
+    ``drift`` runs from 0, for equal distributions, to 1, for speeds that do not overlap at all.
+    """
     return sensor_health.speed_drift(*read_tables(spark, data_dir, "sensor_readings", "cars"))
 
 
 def model_rpm_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings whose rpm is far from their model's in that gear and speed band, as with a slipping clutch."""
+    """Readings whose rpm is far from their model's in that gear and speed band, as with a slipping clutch.
+
+    Far means more than three quartile ranges outside the quartiles, which come back as ``rpm_q1`` and ``rpm_q3``.
+    """
     return sensor_health.rpm_outliers(*read_tables(spark, data_dir, "sensor_readings", "cars"))
 
 

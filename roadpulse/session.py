@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task whose rows go to only a few date folders need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # A stream runs the same plans for every batch. With these, it compiles their code only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -33,7 +35,10 @@ def build_session(
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in, for the length of a ``with`` block, those settings for which the session has no value of its own."""
+    """Fill in, for the length of a ``with`` block, those settings for which the session has no value of its own.
+
+    Other threads of the session see them come and go, so this is only for settings that Spark reads once per job.
+    """
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -35,10 +35,9 @@ class Files:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._system.rename(self._to_path(source), self._to_path(target)):
-            raise OSError(f"cannot rename {source} to {target}")
+        if self.exists(target) or not self._system.rename(self._to_path(source), self._to_path(target)):
+            error = FileExistsError if self.exists(target) else OSError
+            raise error(f"cannot rename {source} to {target}")
 
     def remove(self, path: str) -> None:
         """Remove a file or folder. Only for paths that the caller itself made in this run."""

@@ -131,12 +131,9 @@ class VersionedTable:
 
         Folders that another job has added meanwhile stay. If it has replaced the same ones, this fails.
         """
-        current = self.snapshot()
-        dropped = set(replacing.folders if replacing else ())
-        if not dropped.issubset(current.folders):
-            raise RuntimeError(f"another job has rewritten the same part of {self.path}")
-        folders = sorted((set(current.folders) - dropped).union(staged.folders if staged else ()))
-        self._publish_version(current.version + 1, folders, {**current.notes, **(notes or {})})
+        added, dropped = (set(part.folders if part else ()) for part in (staged, replacing))
+        while not self._try_commit(added, dropped, notes or {}):
+            pass
         # Readers of the version just replaced may still be at work, so its folders go one commit later.
         self._remove_own(self._replaced)
         self._replaced = dropped
@@ -164,14 +161,28 @@ class VersionedTable:
         self._own_folders.update(staged.folders)
         return staged
 
-    def _publish_version(self, version: int, folders: list[str], notes: dict[str, object]) -> None:
+    def _try_commit(self, added: set[str], dropped: set[str], notes: Mapping[str, object]) -> bool:
+        """Write the next version; false if another job has just taken its number."""
+        current = self.snapshot()
+        if not dropped.issubset(current.folders):
+            raise RuntimeError(f"another job has rewritten the same part of {self.path}")
+        listing = {
+            "version": current.version + 1,
+            "folders": sorted(set(current.folders) - dropped | added),
+            "notes": {**current.notes, **notes},
+        }
         draft = f"{self.path}/_versions/_draft-{uuid.uuid4().hex}"
-        final = f"{self.path}/_versions/{version:010d}.json"
-        self._files.write_text(draft, json.dumps({"version": version, "folders": folders, "notes": notes}))
-        self._files.rename(draft, final)
+        final = f"{self.path}/_versions/{listing['version']:010d}.json"
+        self._files.write_text(draft, json.dumps(listing))
+        try:
+            self._files.rename(draft, final)
+        except FileExistsError:
+            self._files.remove(draft)
+            return False
         self._own_versions.append(final)
         if len(self._own_versions) > KEPT_VERSIONS:
             self._files.remove(self._own_versions.pop(0))
+        return True
 
     def _remove_own(self, folders: set[str]) -> None:
         for folder in folders & self._own_folders:

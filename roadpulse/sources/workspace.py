@@ -9,12 +9,8 @@ from roadpulse.session import preferring
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-WRITE_SETTINGS = {
-    # Spark's default format for times is larger, slower and lets no scan skip row groups by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task whose rows go to only a few date folders need not sort them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
-}
+# Spark's default format for times is larger, slower and lets no scan skip row groups by time.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def shared_folder(spark: SparkSession) -> str:

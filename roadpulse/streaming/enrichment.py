@@ -16,14 +16,13 @@ from roadpulse.operators.timeline import located
 from roadpulse.schemas import POSITION
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.versioned import VersionedTable
-from roadpulse.sources.workspace import store
+from roadpulse.sources.workspace import write_parquet
 from roadpulse.streaming.ingestion import append_once, topic_writer
 from roadpulse.streaming.runner import BatchId, cached, console_writer, each_batch
 
 PARKED_READING = StructType([*schemas.RECORD_POSITION, *schemas.READING])
-CAR_STATE = StructType(
-    [*schemas.ENRICHED_READING, schemas.TOPIC_RECORD["msg_time"], *schemas.RECORD_POSITION]
-)
+RECOVERED_READING = StructType([*schemas.RECORD_POSITION, *schemas.ENRICHED_READING])
+CAR_STATE = StructType([*schemas.ENRICHED_READING, schemas.TOPIC_RECORD["msg_time"], *schemas.RECORD_POSITION])
 
 
 def enriched_readings(records: DataFrame, dimensions: Dimensions, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,12 +48,17 @@ class Parking:
     def __init__(self, spark: SparkSession, folder: str, enriched_topic: Topic):
         self._spark = spark
         self._parked = VersionedTable(spark, f"{folder}/parked", PARKED_READING)
-        self._outbox = f"{folder}/recovered"
+        self._outboxes = f"{folder}/recovered"
         self._topic = enriched_topic
 
     def parked(self) -> DataFrame:
+        """The readings that still wait."""
         return self._parked.read()
 
+    def recovered(self) -> DataFrame:
+        """The readings that replays have enriched so far."""
+        return self._read_outboxes(self._replays())
+
     def enrichment_writer(self, records: DataFrame, dimensions: Dimensions) -> DataStreamWriter:
         """The enrichment stream, parking the readings that it would otherwise drop."""
 
@@ -65,26 +69,29 @@ class Parking:
 
         return each_batch(decode(records, schemas.READING, POSITION), enrich_or_park)
 
-    def replay(self, dimensions: Dimensions) -> DataFrame:
-        """Publish and return the parked readings that match now; the others stay parked.
+    def replay(self, dimensions: Dimensions) -> None:
+        """Publish the parked readings that match now; the others stay parked.
 
         The recovered rows go to an outbox, and one commit both unparks them and names that outbox. A replay
         that stops before publishing it is finished by the next, so nothing is lost or published twice.
         """
-        self._publish_outbox()
+        self._publish_last_outbox()
         before = self._parked.snapshot()
         name = f"replay-{uuid.uuid4().hex}"
-        recovered = store(enrich(before.read(), dimensions, POSITION), f"{self._outbox}/{name}")
+        write_parquet(enrich(before.read(), dimensions, POSITION), f"{self._outboxes}/{name}")
         still_parked = self._parked.stage(unmatched(before.read(), dimensions))
-        self._parked.commit(still_parked, replacing=before, notes={"outbox": name})
-        self._publish_outbox()
-        return recovered
-
-    def _publish_outbox(self) -> None:
-        name = self._parked.snapshot().notes.get("outbox")
-        if name:
-            recovered = self._spark.read.schema(schemas.ENRICHED_READING).parquet(f"{self._outbox}/{name}")
-            self._topic.publish(enriched_messages(recovered), name)
+        self._parked.commit(still_parked, replacing=before, notes={"replays": [*self._replays(), name]})
+        self._publish_last_outbox()
+
+    def _replays(self) -> list[str]:
+        return self._parked.snapshot().notes.get("replays", [])
+
+    def _read_outboxes(self, names: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(RECOVERED_READING).parquet(*(f"{self._outboxes}/{name}" for name in names))
+
+    def _publish_last_outbox(self) -> None:
+        for name in self._replays()[-1:]:
+            self._topic.publish(enriched_messages(self._read_outboxes([name]).drop(*POSITION)), name)
 
 
 def car_state_writer(records: DataFrame, states: VersionedTable) -> DataStreamWriter:

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.operators.as_of import with_last_edit_time
 from roadpulse.operators.enrichment import enrich
 from roadpulse.operators.joins import join_summary
 from roadpulse.operators.registry import Dimensions
 from roadpulse.operators.timeline import with_predecessor
 from roadpulse.plans import alerts, anomalies, catalog, quality
 from tests.awkward import COLORS, MODELS
-from tests.builders import frame
+from tests.builders import at, change, frame, rows_of
 from tests.settings import with_settings
 
 # The jobs that end in a total, or that pass one row per block of an order through a single task.
@@ -100,6 +101,14 @@ def test_a_busy_cars_timeline_is_split(skewed_readings):
     assert share_of_largest_task(with_predecessor(skewed_readings, ["speed"], 3)) < 0.1
 
 
+def test_copies_of_one_reading_are_split_in_the_lookup_of_edits(spark, skewed_readings):
+    readings = skewed_readings.withColumn("event_time", F.lit(at(10)))
+    edits = [change(1, -400, 0), change(2, 10, 0), change(3, 11, 0), change(4, -400, 1)]
+    dated = with_last_edit_time(readings, frame(spark, edits, schemas.CAR_CHANGE), rows_per_lane=5000)
+    assert share_of_largest_task(dated) < 0.1
+    assert rows_of(dated.groupBy("valid_from").count()) == [(None, 159_936), (at(-400), 32), (at(10), 80_032)]
+
+
 def test_a_busy_car_is_split_in_enrichment_without_a_broadcast(spark, skewed_readings):
     cars = spark.range(5000).selectExpr("id AS car_id", "id % 9 AS driver_id", "1L AS car_model", "1L AS color_id")
     lists = frame(spark, MODELS, schemas.CAR_MODEL), frame(spark, COLORS, schemas.CAR_COLOR)

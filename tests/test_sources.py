@@ -68,6 +68,14 @@ def test_two_jobs_cannot_replace_the_same_date(spark, table):
     assert values_of(table.read(), "car_id") == [2]
 
 
+def test_a_commit_that_another_job_overtakes_keeps_the_rows_of_both(spark, table):
+    outdated = table.snapshot()
+    table.commit(table.stage(frame(spark, [reading(1, 0)])))
+    with patch.object(table, "snapshot", side_effect=[outdated, table.snapshot()]):
+        table.commit(table.stage(frame(spark, [reading(2, 0)])))
+    assert values_of(table.read(), "car_id") == [1, 2]
+
+
 def test_files_of_an_earlier_run_are_listed_but_not_removed(spark, table):
     table.commit(table.stage(frame(spark, [reading(1, 0)])))
     later_run = VersionedTable(spark, table.path, table.schema, table.dated_by)

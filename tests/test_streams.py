@@ -147,11 +147,13 @@ def test_parked_readings_are_published_once_when_their_car_is_known(spark, recor
     records.add(*(record(offset, reading(car_id, 0)) for offset, car_id in enumerate([1, 2, 3, None])))
     resume(parking.enrichment_writer(records.stream(spark), dimensions_of(spark, 1)))
     assert values_of(parking.parked(), "car_id") == [2, 3]
+    assert parking.recovered().isEmpty()
     with stops_at(FolderTopic, "publish"):
         parking.replay(dimensions_of(spark, 1, 2))
     for _ in range(2):
         parking.replay(dimensions_of(spark, 1, 2))
     assert published(spark, topic, "car_id") == [1, 2]
+    assert values_of(parking.recovered(), "car_id") == [2]
     assert values_of(parking.parked(), "car_id") == [3]
 
 
