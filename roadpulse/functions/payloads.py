@@ -36,8 +36,8 @@ def payload_text(value: str = "msg_value") -> Column:
     return F.try_validate_utf8(F.col(value).cast("string"))
 
 
-def parsed_object(fields: Sequence[StructField]) -> Column:
-    """An array with one struct of the payload's top-level fields, or with none if it is no complete JSON object.
+def parsed_object(text: Column, fields: Sequence[StructField]) -> Column:
+    """An array with one struct of a payload's top-level fields, or with none if it is no complete JSON object.
 
     A field that is absent or mistyped is null. Spark rejects a payload with a mistyped field just like a broken one,
     and salvages fields from both. So rejected payloads are read once more, without any fields to mistype.
@@ -47,7 +47,7 @@ def parsed_object(fields: Sequence[StructField]) -> Column:
         rejected = parsed[_REJECTED]
         return parsed.isNotNull() & (rejected.isNull() | _parse(rejected, [])[_REJECTED].isNull())
 
-    return F.filter(F.array(_parse(payload_text(), fields)), is_complete)
+    return F.filter(F.array(_parse(text, fields)), is_complete)
 
 
 def _parse(text: Column, fields: Sequence[StructField]) -> Column:

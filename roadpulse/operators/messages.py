@@ -30,9 +30,12 @@ def _decode(records: DataFrame, schema: StructType, keep: Sequence[str]) -> Data
         (payloads.parse_instant(parsed[name]) if name in times else parsed[name]).alias(name)
         for name in schema.names
     ]
-    # Filters cannot be pushed below a generator. Without it, each condition would parse the JSON again.
-    objects = records.select(*keep, F.explode_outer(payloads.parsed_object(as_written)).alias("_parsed"))
-    return objects.select(*keep, *fields, parsed.isNotNull().alias("is_object"))
+    return (
+        records.select(*keep, payloads.payload_text().alias("_text"))
+        # Filters cannot be pushed below a generator. Without it, each condition would parse the JSON again.
+        .select(*keep, F.explode_outer(payloads.parsed_object(F.col("_text"), as_written)).alias("_parsed"))
+        .select(*keep, *fields, parsed.isNotNull().alias("is_object"))
+    )
 
 
 def validate(records: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def anomaly_messages(anomalies: DataFrame) -> DataFrame:
 def car_ids(records: DataFrame) -> DataFrame:
     """The ``car_id`` of each message that is keyed by car and second. Only those without a key are parsed."""
     in_key = F.substring_index(F.col("msg_key").cast("string"), "_", 1).try_cast("long")
-    in_value = F.get(payloads.parsed_object([schemas.READING["car_id"]]), 0)["car_id"]
+    in_value = F.get(payloads.parsed_object(payloads.payload_text(), [schemas.READING["car_id"]]), 0)["car_id"]
     return records.select(F.coalesce(in_key, in_value).alias("car_id"))
 
 

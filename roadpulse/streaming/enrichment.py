@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -100,17 +100,12 @@ def car_state_writer(records: DataFrame, states: VersionedTable) -> DataStreamWr
     The newest of several rows is the same in whatever order and however often they are offered, so a
     repeated batch needs no special care.
     """
-    recency = ["event_time", "msg_time", *POSITION]
-    others = [name for name in CAR_STATE.names if name not in ("car_id", *recency)]
+    newest_first = Window.partitionBy("car_id").orderBy(*map(F.desc, ["event_time", "msg_time", *POSITION]))
 
     def upsert(batch: DataFrame, _: BatchId) -> None:
         before = states.snapshot()
-        newest = (
-            batch.unionByName(before.read())
-            .groupBy("car_id")
-            .agg(F.max(F.struct(*recency, *others)).alias("newest"))
-            .select("car_id", "newest.*")
-        )
-        states.commit(states.stage(newest), replacing=before)
+        ranked = batch.unionByName(before.read()).withColumn("rank", F.row_number().over(newest_first))
+        # Spark applies this limit in every partition before the shuffle, so a busy car is no burden.
+        states.commit(states.stage(ranked.where("rank = 1").drop("rank")), replacing=before)
 
     return each_batch(located(decode(records, schemas.ENRICHED_READING, ["msg_time", *POSITION])), upsert)
