@@ -4,16 +4,16 @@ import signal
 import threading
 import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadpulse.deployment import Deployment
-from roadpulse.functions.rules import STANDARD_ALERTS, AlertRule
+from roadpulse.functions.rules import AlertRule, AnomalyRule
 from roadpulse.maintenance import archive as maintenance
 from roadpulse.operators import synthesis
 from roadpulse.operators.detection import Predecessor
@@ -74,13 +74,21 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Stream the sensor topic into the enriched topic."""
     deployment = _deployment(spark, args)
-    _run_stream(deployment, "enrichment", deployment.enrichment(args.debug), args.every, args.debug)
+    if args.debug:
+        _debug(spark, deployment.enrichment(debug=True), args.every)
+    else:
+        _run(deployment, {"enrichment": deployment.enrichment()}, args.every)
 
 
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Stream the enriched topic into the alert and anomaly topics."""
     deployment = _with_rules(_deployment(spark, args), args)
-    _run_stream(deployment, "detection", deployment.detection(args.debug), args.every, args.debug)
+    if args.debug:
+        _debug(spark, deployment.detection(debug=True), args.every)
+    elif args.across_batches:
+        _run(deployment, deployment.detection_across_batches(), args.every)
+    else:
+        _run(deployment, {"detection": deployment.detection()}, args.every)
 
 
 def chain(spark: SparkSession, args: Namespace) -> None:
@@ -91,14 +99,19 @@ def chain(spark: SparkSession, args: Namespace) -> None:
 def live(spark: SparkSession, args: Namespace) -> None:
     """Publish arriving readings, enrich and detect side by side until stopped."""
     deployment = _with_rules(_deployment(spark, args), args)
-    with deployment.live(stream_table(spark, args.data, "sensor_readings"), args.every) as queries:
-        _wait_for(queries)
+    _run(deployment, deployment.live_streams(stream_table(spark, args.data, "sensor_readings")), args.every)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Stream the sensor topic into the archive, and its faulty messages into the quarantine."""
     deployment = _deployment(spark, args)
-    _run_stream(deployment, "archiver", deployment.archiver(), args.every)
+    _run(deployment, {"archiver": deployment.archiver()}, args.every)
+
+
+def salvage(spark: SparkSession, args: Namespace) -> None:
+    """Add to the archive what can be recovered from the quarantine."""
+    deployment = _deployment(spark, args)
+    _run(deployment, {"salvager": deployment.salvager()}, args.every)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -165,8 +178,9 @@ def _parser() -> ArgumentParser:
     seed.add_argument("--seed", type=int, default=0, help="the same seed gives the same values")
     stream.add_argument("--every", help='keep polling, e.g. "5 seconds"; by default, catch up and stop')
     debug.add_argument("--debug", action="store_true", help="print rows instead of publishing them")
-    rules.add_argument("--max-speed", type=int, default=STANDARD_ALERTS.max_speed)
-    rules.add_argument("--max-rpm", type=int, default=STANDARD_ALERTS.max_rpm)
+    for setting in fields(AlertRule) + fields(AnomalyRule):
+        flag = f"--{setting.name.replace('_', '-')}"
+        rules.add_argument(flag, type=setting.type, default=setting.default, help="default: %(default)s")
     rules.add_argument(
         "--predecessor",
         choices=[choice.value for choice in Predecessor],
@@ -192,10 +206,13 @@ def _parser() -> ArgumentParser:
     add(generate_readings, site, seed).add_argument("--seconds", type=int, default=3)
     add(publish, site, data).add_argument("--batch-name", help="publishing under this name again adds nothing")
     add(enrich, site, stream, debug)
-    add(detect, site, stream, debug, rules)
+    add(detect, site, stream, debug, rules).add_argument(
+        "--across-batches", action="store_true", help="keep each car's windows open until they are final"
+    )
     add(chain, site, data, rules)
     add(live, site, data, rules).add_argument("--every", default="1 second", help="how often the streams poll")
     add(archive, site, stream)
+    add(salvage, site, stream)
     add(compact, site)
     add(expire, site).add_argument("--keep-days", type=int, default=3)
     add(purge, site, data)
@@ -221,27 +238,35 @@ def _deployment(spark: SparkSession, args: Namespace) -> Deployment:
 
 
 def _with_rules(deployment: Deployment, args: Namespace) -> Deployment:
-    alert_rule = AlertRule(args.max_speed, args.max_rpm)
-    return replace(deployment, alert_rule=alert_rule, predecessor=Predecessor(args.predecessor))
+    alert_rule, anomaly_rule = (
+        rule(**{setting.name: getattr(args, setting.name) for setting in fields(rule)})
+        for rule in (AlertRule, AnomalyRule)
+    )
+    predecessor = Predecessor(args.predecessor)
+    return replace(deployment, alert_rule=alert_rule, anomaly_rule=anomaly_rule, predecessor=predecessor)
+
+
+def _run(deployment: Deployment, writers: Mapping[str, DataStreamWriter], every: str | None) -> None:
+    with deployment.side_by_side(writers, every) as queries:
+        _wait_for(queries)
 
 
-def _run_stream(
-    deployment: Deployment, name: str, writer: DataStreamWriter, every: str | None, debug: bool = False
-) -> None:
-    # A debug run publishes nothing, so it must not move the real stream's progress.
-    progress = work_folder(deployment.spark, f"debug-{name}") if debug else deployment.progress(name)
-    with running(deployment.spark, writer, progress, every) as query:
+def _debug(spark: SparkSession, writer: DataStreamWriter, every: str | None) -> None:
+    """A debug run publishes nothing, so it must not move the real stream's progress."""
+    with running(spark, writer, work_folder(spark, "debug"), every) as query:
         _wait_for([query])
 
 
 def _wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until a stream ends or the process is told to stop. A stream's failure is raised."""
+    """Wait until all streams have ended or the process is told to stop. The first failure is raised."""
     with _stop_request() as stop:
-        while not stop.is_set() and all(query.isActive for query in queries):
+        is_running = True
+        while is_running and not stop.is_set():
             time.sleep(_POLL_SECONDS)
-    for query in queries:
-        if failure := query.exception():
-            raise failure
+            is_running = any(query.isActive for query in queries)
+            for query in queries:
+                if failure := query.exception():
+                    raise failure
 
 
 @contextmanager

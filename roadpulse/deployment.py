@@ -19,17 +19,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from roadpulse import schemas
 from roadpulse.functions.rules import STANDARD_ALERTS, STANDARD_ANOMALIES, AlertRule, AnomalyRule
 from roadpulse.maintenance.archive import open_archive, open_summaries
-from roadpulse.operators.detection import Predecessor
-from roadpulse.operators.messages import car_ids, decode, sensor_messages
+from roadpulse.operators.detection import Predecessor, threshold_alerts
+from roadpulse.operators.messages import alert_messages, car_ids, decode, sensor_messages
 from roadpulse.sources.dimensions import DimensionStore
 from roadpulse.sources.tables import BatchFolder, read_table
 from roadpulse.sources.topics import FolderTopic, KafkaTopic, Topic
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.streaming.detection import detection_debug_writer, detection_writer
 from roadpulse.streaming.enrichment import enrichment_debug_writer, enrichment_writer
-from roadpulse.streaming.ingestion import archive_writer, publisher_writer
+from roadpulse.streaming.ingestion import (
+    QUARANTINED_RECORD,
+    archive_writer,
+    publisher_writer,
+    salvage_writer,
+    topic_writer,
+)
 from roadpulse.streaming.runner import drain, running
+from roadpulse.streaming.windows import continuous_anomaly_writer
 
+# Names of the four topics.
 SENSOR_TOPIC = "sensors-sample"
 ENRICHED_TOPIC = "samples-enriched"
 ALERT_TOPIC = "alert-data"
@@ -91,6 +99,10 @@ class Deployment:
         """The stream from the sensor topic to the archive, and for faulty messages to the quarantine."""
         return archive_writer(self.topic(SENSOR_TOPIC).stream(self.spark), self.archive, self.quarantine)
 
+    def salvager(self) -> DataStreamWriter:
+        """The stream that adds to the archive what it can recover from the quarantine."""
+        return salvage_writer(self.quarantine.stream(self.spark, QUARANTINED_RECORD), self.archive)
+
     def enrichment(self, debug: bool = False) -> DataStreamWriter:
         """The stream from the sensor topic to the enriched topic, or with ``debug`` to the console."""
         records = self.topic(SENSOR_TOPIC).stream(self.spark)
@@ -110,6 +122,17 @@ class Deployment:
         outputs = self.topic(ALERT_TOPIC), self.topic(ANOMALY_TOPIC)
         return detection_writer(self.enriched_stream(), *outputs, *rules)
 
+    def detection_across_batches(self) -> dict[str, DataStreamWriter]:
+        """Two streams, by name, to run instead of ``detection``. Their windows span batches and stay within a car."""
+        alerts = alert_messages(threshold_alerts(self.enriched_stream(), self.alert_rule))
+        last_windows = VersionedTable(self.spark, f"{self.root}/last_windows", schemas.WINDOW)
+        return {
+            "alerts": topic_writer(alerts, self.topic(ALERT_TOPIC)),
+            "anomalies": continuous_anomaly_writer(
+                self.enriched_stream(), self.topic(ANOMALY_TOPIC), last_windows, self.anomaly_rule
+            ),
+        }
+
     def catch_up(self) -> None:
         """Enrich and then inspect everything that was published since the last run."""
         drain(self.spark, self.enrichment(), self.progress("enrichment"))
@@ -121,14 +144,15 @@ class Deployment:
         self.publish(read_table(self.spark, data_dir, "sensor_readings", spread=True), batch_name="archive")
         self.catch_up()
 
+    def live_streams(self, readings: DataFrame) -> dict[str, DataStreamWriter]:
+        """The streams, by name and in order, that take arriving readings all the way to alerts and anomalies."""
+        return {"publisher": self.publisher(readings), "enrichment": self.enrichment(), "detection": self.detection()}
+
     @contextmanager
-    def live(self, readings: DataFrame, every: str = "0 seconds") -> Iterator[list[StreamingQuery]]:
-        """Run publisher, enrichment and detection side by side; the queries come in this order."""
-        writers = {
-            "publisher": self.publisher(readings),
-            "enrichment": self.enrichment(),
-            "detection": self.detection(),
-        }
+    def side_by_side(
+        self, writers: Mapping[str, DataStreamWriter], every: str | None = "0 seconds"
+    ) -> Iterator[list[StreamingQuery]]:
+        """Run the named streams, each with its own progress, for the length of a ``with`` block."""
         with ExitStack() as streams:
             yield [
                 streams.enter_context(running(self.spark, writer, self.progress(name), every))

@@ -25,14 +25,18 @@ def enrich_as_of(readings: DataFrame, dimensions: Dimensions, changes: DataFrame
     ``valid_from`` is the time of the edit that made this row, or null before the car's first edit. Readings
     sent while the car was out of the registry drop out.
     """
+    matched = with_car_as_of(located(readings).select(schemas.READING.names), dimensions.cars, changes)
+    enriched = with_expected_gear(dimensions.with_names(matched))
+    return enriched.select(*schemas.ENRICHED_READING.names, "valid_from")
+
+
+def with_car_as_of(rows: DataFrame, cars: DataFrame, changes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with the registry rows that their car had at ``event_time``, and add ``valid_from``."""
     edits = last_changes(changes, per=["car_id", "changed_at"]).where(~F.col("removed"))
     versions = edits.select(*schemas.CAR.names, F.col("changed_at").alias("valid_from")).unionByName(
-        dimensions.cars, allowMissingColumns=True
+        cars, allowMissingColumns=True
     )
-    dated = with_last_edit_time(located(readings).select(schemas.READING.names), changes)
-    matched = join_summary(dated, versions, ["car_id", "valid_from"], null_safe=True)
-    enriched = with_expected_gear(dimensions.with_names(matched))
-    return enriched.select(*schemas.ENRICHED_READING.names, "valid_from")
+    return join_summary(with_last_edit_time(rows, changes), versions, ["car_id", "valid_from"], how, null_safe=True)
 
 
 def with_last_edit_time(readings: DataFrame, changes: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:

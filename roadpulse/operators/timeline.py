@@ -126,20 +126,25 @@ def find_runs(
     return runs.where(keep).select("car_id", "run_start", "run_end", *constant, *measures)
 
 
-def active_spans(readings: DataFrame, max_gap_seconds: int) -> DataFrame:
+def active_spans(readings: DataFrame, max_gap_seconds: int, measures: Measures | None = None) -> DataFrame:
     """Each car's stretches, ``run_start`` to ``run_end``, without a silence of over ``max_gap_seconds``.
 
     Readings within one gap-long period always belong together, so each period shrinks to one row before
     anything is shuffled.
     """
+    measures = measures or {}
     periods = (
         located(readings)
         .groupBy("car_id", period_number("event_time", max_gap_seconds))
-        .agg(F.min("event_time").alias("run_start"), F.max("event_time").alias("run_end"))
+        .agg(
+            F.min("event_time").alias("run_start"),
+            F.max("event_time").alias("run_end"),
+            *(merge(column).alias(column) for column, merge in measures.items()),
+        )
     )
     along_car = Window.partitionBy("car_id").orderBy("run_start")
     spans = periods.withColumn("_continues", _continues(along_car, max_gap_seconds))
-    return _merge_spans(spans, along_car, [], {}).drop("_run")
+    return _merge_spans(spans, along_car, [], measures).drop("_run")
 
 
 def _continues(window: WindowSpec, max_gap_seconds: int, constant: Sequence[str] = ()) -> Column:

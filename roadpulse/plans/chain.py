@@ -47,7 +47,7 @@ def live_concurrent_run(spark: SparkSession, data_dir: str, folder: str | None =
     deployment.dimensions.load_all(data_dir)
     readings = read_table(spark, data_dir, "sensor_readings").drop("event_id")
     deliveries = DailyDeliveries(readings, f"{deployment.root}/deliveries")
-    with deployment.live(deliveries.stream()) as (publisher, enrichment, detection):
+    with deployment.side_by_side(deployment.live_streams(deliveries.stream())) as (publisher, enrichment, detection):
         deliveries.feed(publisher)
         enrichment.processAllAvailable()
         detection.processAllAvailable()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.operators import signals
 from roadpulse.reports import driving
 from roadpulse.sources.tables import read_table, read_tables, stream_table
-from roadpulse.sources.workspace import job_folder
+from roadpulse.sources.workspace import job_folder, store
 from roadpulse.streaming.runner import drain_to_folder
 from roadpulse.streaming.sessions import finished_trips, signal_losses
 
@@ -19,6 +19,16 @@ def trip_sessions_stream(spark: SparkSession, data_dir: str, folder: str | None
     return drain_to_folder(trips, job_folder(spark, folder, "trips"))
 
 
+def trip_logbook(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """List every trip in the archive with its alerts and the driver who had the car when it began.
+
+    Cars change hands, so the registry's edits decide. A trip of a car that was not registered then has no driver.
+    """
+    readings, cars, changes = read_tables(spark, data_dir, "sensor_readings", "cars", "car_changes")
+    trips = store(driving.trips(readings), f"{job_folder(spark, folder, 'logbook')}/trips")
+    return driving.with_trip_driver(trips, cars, changes)
+
+
 def signal_loss_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Report cars that fall silent for more than a minute while moving, even if they never send again.
 

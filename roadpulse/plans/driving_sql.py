@@ -1,5 +1,6 @@
 """What the jobs in ``driving`` return, in SQL for DuckDB."""
 
+from roadpulse.plans.dimensions_sql import CAR_VERSIONS
 from roadpulse.plans.shared_sql import ALL_NOMINAL, LOCATED_READINGS, MODELS_OF_CARS, STREAM_CUTOFF, TRIPS
 
 _TIMELINE = "WINDOW w AS (PARTITION BY car_id ORDER BY event_time)"
@@ -12,7 +13,13 @@ def _moments(condition: str) -> str:
     )"""
 
 
-FINISHED_TRIPS = f"SELECT * FROM {TRIPS} WHERE trip_end + INTERVAL 300 SECOND <= {STREAM_CUTOFF}"
+FINISHED_TRIPS = f"SELECT * EXCLUDE (n_alerts) FROM {TRIPS} WHERE trip_end + INTERVAL 300 SECOND <= {STREAM_CUTOFF}"
+
+TRIPS_WITH_DRIVERS = f"""
+SELECT DISTINCT t.car_id, trip_start, trip_end, n_readings, n_alerts, max_speed, driver_id
+FROM {TRIPS} t LEFT JOIN ({CAR_VERSIONS}) v ON t.car_id = v.car_id
+    AND (valid_from IS NULL OR valid_from <= trip_start) AND (valid_to IS NULL OR trip_start < valid_to)
+"""
 
 SIGNAL_LOSSES = f"""
 SELECT car_id, event_time AS last_seen, speed AS last_speed FROM {_moments("true")} {_TIMELINE}

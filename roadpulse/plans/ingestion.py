@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from roadpulse import schemas
 from roadpulse.deployment import SENSOR_TOPIC, Deployment
 from roadpulse.functions.clock import utc_date
-from roadpulse.maintenance.archive import open_archive
 from roadpulse.operators import messages
+from roadpulse.operators.salvage import salvage
 from roadpulse.operators.synthesis import synthetic_readings
 from roadpulse.schemas import POSITION
-from roadpulse.sources.tables import BatchFolder, read_table, stream_table
+from roadpulse.sources.tables import read_table, stream_table
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.sources.workspace import job_folder
 from roadpulse.streaming.ingestion import QUARANTINED_RECORD, archive_writer, dedup_writer
@@ -54,19 +54,24 @@ def topic_archive_stream(spark: SparkSession, data_dir: str, folder: str | None
     One row per message. Its ``verdict`` is ``ok``, or the first fault found, which the quarantine keeps beside the
     bytes.
     """
-    folder = job_folder(spark, folder, "topic-archive")
-    archive = open_archive(spark, f"{folder}/archive")
-    quarantine = BatchFolder(f"{folder}/quarantine")
-    records = stream_table(spark, data_dir, "sensor_messages", spread=True)
-    drain(spark, archive_writer(records, archive, quarantine), f"{folder}/progress")
-
-    archived = archive.read().select(
+    deployment = _deployment_with_archive(spark, data_dir, folder)
+    archived = deployment.archive.read().select(
         *POSITION, F.lit(messages.VALID).alias("verdict"), utc_date("event_time").alias("event_date")
     )
-    rejected = quarantine.read(spark, QUARANTINED_RECORD).select(*POSITION, "verdict")
+    rejected = deployment.quarantine.read(spark, QUARANTINED_RECORD).select(*POSITION, "verdict")
     return archived.unionByName(rejected, allowMissingColumns=True)
 
 
+def quarantine_salvage_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Recover the quarantined messages whose mistakes leave no doubt, and add them to the archive after all.
+
+    Returns the recovered readings, each with its record's position and the verdict that had kept it out.
+    """
+    deployment = _deployment_with_archive(spark, data_dir, folder)
+    drain(spark, deployment.salvager(), deployment.progress("salvager"))
+    return salvage(deployment.quarantine.read(spark, QUARANTINED_RECORD), keep=[*POSITION, "verdict"])
+
+
 def reading_dedup_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pass each reading on once, although senders and brokers deliver some of them again.
 
@@ -82,3 +87,10 @@ def _deployment_with_cars(spark: SparkSession, data_dir: str, folder: str | None
     deployment = Deployment(spark, job_folder(spark, folder, "publisher"))
     deployment.dimensions.load_cars(read_table(spark, data_dir, "cars"))
     return deployment
+
+
+def _deployment_with_archive(spark: SparkSession, data_dir: str, folder: str | None) -> Deployment:
+    deployment = Deployment(spark, job_folder(spark, folder, "topic-archive"))
+    records = stream_table(spark, data_dir, "sensor_messages", spread=True)
+    drain(spark, archive_writer(records, deployment.archive, deployment.quarantine), deployment.progress("archiver"))
+    return deployment

@@ -1,6 +1,6 @@
 """What the jobs in ``ingestion`` return, in SQL for DuckDB."""
 
-from roadpulse.plans.shared_sql import ALL_NOMINAL, PUBLISHED_READINGS, READING_COLUMNS, SENT_READINGS
+from roadpulse.plans.shared_sql import ALL_NOMINAL, PUBLISHED_READINGS, READING_COLUMNS, SENT_READINGS, epoch_second
 
 PUBLISHED_MESSAGES = f"""
 SELECT event_id AS msg_key,
@@ -32,4 +32,33 @@ SELECT msg_partition, msg_offset,
 FROM {SENT_READINGS}
 """
 
+_LENIENT_FIELDS = ", ".join(
+    f"coalesce(min(text) FILTER (key = '{name}'), min(text) FILTER (lower(key) = '{name}')) AS {name}_text"
+    for name in READING_COLUMNS.split(", ")
+)
+
+SALVAGED_READINGS = rf"""
+WITH rejected AS (
+    SELECT msg_partition, msg_offset, verdict, try_cast(try(decode(msg_value)) AS JSON) AS sent,
+        CASE WHEN json_array_length(sent) = 1 THEN sent -> 0 ELSE sent END AS payload
+    FROM ({MESSAGE_VERDICTS}) JOIN sensor_messages USING (msg_partition, msg_offset) WHERE verdict <> 'ok'
+), texts AS (
+    SELECT msg_partition, msg_offset, verdict, {_LENIENT_FIELDS}, '^(-?\d+)(\.0+)?$' AS whole
+    FROM (SELECT *, value ->> '$' AS text FROM rejected, json_each(payload)) GROUP BY ALL
+), readings AS (
+    SELECT *, regexp_extract(event_id_text, '^(-?\d+)_(\d{{1,10}})$', ['car', 'second']) AS in_id,
+        coalesce(try_cast(event_time_text AS TIMESTAMPTZ), to_timestamp(try_cast(in_id['second'] AS BIGINT)))
+            AS event_time,
+        coalesce(try_cast(regexp_extract(car_id_text, whole, 1) AS BIGINT), try_cast(in_id['car'] AS BIGINT))
+            AS car_id,
+        try_cast(regexp_extract(speed_text, whole, 1) AS INTEGER) AS speed,
+        try_cast(regexp_extract(rpm_text, whole, 1) AS INTEGER) AS rpm,
+        try_cast(regexp_extract(gear_text, whole, 1) AS INTEGER) AS gear,
+        coalesce(event_id_text, car_id || '_' || {epoch_second("event_time")}) AS event_id
+    FROM texts
+)
+SELECT msg_partition, msg_offset, verdict, {READING_COLUMNS}
+FROM readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL AND {ALL_NOMINAL}
+"""
+
 DISTINCT_READINGS = f"SELECT DISTINCT {READING_COLUMNS} FROM sensor_readings"

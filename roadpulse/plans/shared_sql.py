@@ -118,7 +118,8 @@ def anomalies(readings: str, predecessor: str) -> str:
 
 TRIPS = f"""(
     SELECT car_id, min(event_time) AS trip_start, max(event_time) AS trip_end, count(*) AS n_readings,
-        avg(speed) AS avg_speed, max(speed) AS max_speed, max(rpm) AS max_rpm
+        avg(speed) AS avg_speed, max(speed) AS max_speed, max(rpm) AS max_rpm,
+        count(*) FILTER ({READING_ALERTS}) AS n_alerts
     FROM (
         SELECT *, count(*) FILTER (starts) OVER (PARTITION BY car_id ORDER BY event_time) AS trip
         FROM (

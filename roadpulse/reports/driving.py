@@ -1,12 +1,14 @@
-"""How the cars are driven: speeding, harsh manoeuvres, gear shifts, distance and idling."""
+"""How the cars are driven: trips, speeding, harsh manoeuvres, gear shifts, distance and idling."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, utc_date
-from roadpulse.functions.rules import STANDARD_ALERTS, AlertRule, is_nominal
+from roadpulse.functions.rules import STANDARD_ALERTS, TRIP_GAP_SECONDS, AlertRule, is_nominal
+from roadpulse.operators.as_of import with_car_as_of
+from roadpulse.operators.enrichment import with_expected_gear
 from roadpulse.operators.registry import with_model_id
-from roadpulse.operators.timeline import find_runs, located, moments, with_predecessor, with_successor
+from roadpulse.operators.timeline import active_spans, find_runs, located, moments, with_predecessor, with_successor
 from roadpulse.schemas import SENSORS
 
 # Successive readings tell of a manoeuvre only if they are this close; any closer, and noise dominates a rate.
@@ -14,6 +16,25 @@ MAX_STEP_SECONDS = 3
 MIN_STEP_MICROS = 500_000
 
 
+def trips(readings: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS, rule: AlertRule = STANDARD_ALERTS) -> DataFrame:
+    """Each car's trips with their numbers of readings and alerts and their top speed."""
+    points = with_expected_gear(readings).withColumns(
+        {"n_readings": F.lit(1), "n_alerts": rule.fires().cast("int"), "max_speed": F.col("speed")}
+    )
+    spans = active_spans(points, gap_seconds, {"n_readings": F.sum, "n_alerts": F.sum, "max_speed": F.max})
+    return spans.withColumnsRenamed({"run_start": "trip_start", "run_end": "trip_end"})
+
+
+def with_trip_driver(trip_rows: DataFrame, cars: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the ``driver_id`` that the registry had for the car when the trip began; null if it had none.
+
+    Where the registry named several drivers, the trip appears once for each. ``trip_rows`` is read several times.
+    """
+    started = trip_rows.withColumn("event_time", F.col("trip_start"))
+    drivers = cars.select("car_id", "driver_id").distinct()
+    return with_car_as_of(started, drivers, changes, "left").select(*trip_rows.columns, "driver_id")
+
+
 def speeding_episodes(
     readings: DataFrame, max_gap_seconds: int = 10, rule: AlertRule = STANDARD_ALERTS
 ) -> DataFrame:

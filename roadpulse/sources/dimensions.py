@@ -11,10 +11,13 @@ from roadpulse.functions.rules import any_null
 from roadpulse.operators.registry import Dimensions, apply_changes
 from roadpulse.sources.files import Files
 from roadpulse.sources.tables import read_tables
-from roadpulse.sources.workspace import store, write_parquet
+from roadpulse.sources.workspace import write_parquet
 
 CARS_PER_FILE = 10_000_000
 
+# A folder of cars counts as whole by its _SUCCESS file, which some clusters switch off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def input_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
     """The dimensions straight from the input tables, for batch jobs that need no stored copy."""
@@ -44,8 +47,7 @@ class DimensionStore:
         return self._spark.read.schema(schemas.CAR_COLOR).parquet(self.colors_path)
 
     def cars(self) -> DataFrame:
-        path = self._standby_path if self._copy_is_unfinished() else self.cars_path
-        return self._spark.read.schema(schemas.CAR).parquet(path)
+        return self._read_cars(self._standby_path if self._copy_is_unfinished() else self.cars_path)
 
     def read(self) -> Dimensions:
         """All three dimensions as they are stored now. Read them again after a load or merge."""
@@ -84,11 +86,15 @@ class DimensionStore:
 
     def _replace_cars(self, cars: DataFrame, n_files: int | None) -> None:
         self._finish_copy()
-        standby = store(cars, self._standby_path)
+        write_parquet(cars, self._standby_path, **_MARK_SUCCESS)
+        standby = self._read_cars(self._standby_path)
         self._write_cars(standby, n_files or _n_files_for(standby))
 
+    def _read_cars(self, path: str) -> DataFrame:
+        return self._spark.read.schema(schemas.CAR).parquet(path)
+
     def _write_cars(self, cars: DataFrame, n_files: int) -> None:
-        write_parquet(cars.repartition(n_files), self.cars_path)
+        write_parquet(cars.repartition(n_files), self.cars_path, **_MARK_SUCCESS)
 
     def _finish_copy(self) -> None:
         if self._copy_is_unfinished():

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from roadpulse import schemas
 from roadpulse.operators import messages
+from roadpulse.operators.salvage import salvage
 from roadpulse.sources.tables import BatchFolder
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.versioned import VersionedTable
@@ -46,6 +47,12 @@ def archive_writer(records: DataFrame, archive: VersionedTable, quarantine: Batc
     return each_batch(messages.validate(records).withColumns(bytes_if_faulty), sort_batch)
 
 
+def salvage_writer(quarantined: DataFrame, archive: VersionedTable) -> DataStreamWriter:
+    """Append to the archive what can be recovered from a stream of quarantined records."""
+    recovered = salvage(quarantined, keep=["msg_time", *schemas.POSITION]).withColumnRenamed("msg_time", "ingest_time")
+    return each_batch(recovered, lambda batch, batch_id: append_once(archive, batch, batch_id))
+
+
 def dedup_writer(readings: DataFrame, output: VersionedTable) -> DataStreamWriter:
     """Append each distinct reading to ``output`` once, however far apart its copies arrive.
 

@@ -45,6 +45,16 @@ def test_the_stages_one_by_one(run, deployment, data):
     assert rows_of(deployment.counts_per_car()) == [(1, 2, 2, 2, 1), (2, 1, 1, 1, 0)]
 
 
+def test_detection_across_batches_compares_with_an_earlier_run(run, deployment, data, tmp_path):
+    deployment.dimensions.load_all(data[1])
+    for second, speed in ((0, 60), (100, 65)):
+        readings = [reading(1, second, speed), reading(1, second + 30, speed)]
+        run("publish", "--data", write_tables(tmp_path / f"at-{second}", sensor_readings=readings))
+        run("enrich")
+        run("detect", "--across-batches", "--max-speed", "60", "--speed-factor", "1.05")
+    assert rows_of(deployment.counts_per_car()) == [(1, 4, 4, 2, 1)]
+
+
 def test_running_the_chain_again_changes_no_count(run, deployment, data):
     for _ in range(2):
         run("chain", *data)
@@ -59,6 +69,7 @@ def test_the_streamed_archive_can_be_maintained(run, deployment, tmp_path, capsy
     for _ in range(2):
         run("publish", *data)
         run("archive")
+        run("salvage")
     run("compact")
     assert values_of(deployment.archive.read(), "car_id") == [1, 1, 2, 2]
     run("purge", *data)

@@ -42,6 +42,7 @@ STATEMENTS = {
     ingestion.sensor_publish: ingestion_sql.PUBLISHED_MESSAGES,
     ingestion.sensor_message_decode: ingestion_sql.DECODED_MESSAGES,
     ingestion.topic_archive_stream: ingestion_sql.MESSAGE_VERDICTS,
+    ingestion.quarantine_salvage_stream: ingestion_sql.SALVAGED_READINGS,
     ingestion.reading_dedup_stream: ingestion_sql.DISTINCT_READINGS,
     enrichment.enrichment_stream: enrichment_sql.ENRICHED_MESSAGES,
     enrichment.enrichment_restart_after_refresh: enrichment_sql.ENRICHED_IN_TWO_RUNS,
@@ -91,6 +92,7 @@ STATEMENTS = {
     quality.daily_speed_drift: quality_sql.SPEED_DRIFT,
     quality.model_rpm_outliers: quality_sql.RPM_OUTLIERS,
     driving.trip_sessions_stream: driving_sql.FINISHED_TRIPS,
+    driving.trip_logbook: driving_sql.TRIPS_WITH_DRIVERS,
     driving.signal_loss_stream: driving_sql.SIGNAL_LOSSES,
     driving.speeding_episodes: driving_sql.SPEEDING_EPISODES,
     driving.harsh_speed_changes: driving_sql.HARSH_SPEED_CHANGES,

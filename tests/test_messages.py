@@ -7,6 +7,7 @@ import pytest
 
 from roadpulse import schemas
 from roadpulse.operators import messages
+from roadpulse.operators.salvage import salvage
 from tests.builders import at, car, frame, reading, record, rows_of, values_of
 
 NOTHING = (None,) * 6
@@ -77,6 +78,21 @@ def test_damaged_payloads_decode_as_a_strict_parser_reads_them(spark):
     assert [row[1:] for row in decoded] == list(map(strictly, payloads))
 
 
+def test_salvage_undoes_only_mistakes_that_leave_no_doubt(spark):
+    renamed = {name.title(): value for name, value in SOUND.items()}
+    recoverable = [
+        json.dumps([SOUND]).encode(),
+        renamed | {"Rpm": "7999", "gear": 7.0},
+        SOUND | {"event_id": "1_1704067200", "car_id": "fault", "event_time": "no fix"},
+        SOUND | {"event_id": None},
+    ]
+    doubtful = [json.dumps([SOUND, SOUND]).encode(), SOUND | {"speed": 1.5}, SOUND | {"car_id": None}, b"{", None]
+    records = frame(spark, [record(*numbered) for numbered in enumerate(recoverable + doubtful)], schemas.TOPIC_RECORD)
+    event_ids = ["a", "a", "1_1704067200", "1_1704067200"]
+    expected = [(offset, event_id, at(0), 1, 0, 7999, 7) for offset, event_id in enumerate(event_ids)]
+    assert rows_of(salvage(records, ["msg_offset"])) == expected
+
+
 def test_sensor_messages_get_a_new_id_and_millisecond_times(spark):
     readings = frame(spark, [reading(1, 1.123999, rpm=None), reading(1, None), reading(2, 0), reading(None, 0)])
     cars = frame(spark, [car(1), car(1, driver_id=101)], schemas.CAR)
