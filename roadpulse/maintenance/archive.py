@@ -75,7 +75,8 @@ def expire(
         return
     last_expired = (today - timedelta(days=keep_days)).isoformat()
     known_dates = set(map(folder_date, snapshot.folders)) - {None, NO_DATE}
-    source = snapshot.holding(day for day in known_dates if day <= last_expired)
+    # Dates sort as text, except that those after the year 9999 begin with a plus sign.
+    source = snapshot.holding(day for day in known_dates if day <= last_expired and not day.startswith("+"))
     if not source.folders:
         return
 

@@ -33,6 +33,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in, for the length of a ``with`` block, those settings for which the session has no value of its own.

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.session import preferring
+from roadpulse.session import is_local, preferring
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="roadpulse-"))
     return context.getCheckpointDir()

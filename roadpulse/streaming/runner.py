@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadpulse.session import preferring
+from roadpulse.session import is_local, preferring
 from roadpulse.sources.tables import read_folder
 from roadpulse.sources.versioned import Snapshot
 from roadpulse.sources.workspace import WRITE_SETTINGS
@@ -79,8 +79,12 @@ def start(
     It works off what has arrived and stops, or with ``every`` (such as ``"5 seconds"``) keeps polling.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    settings = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Every partition saves its own state in every batch, and Spark's default of 200 is meant for clusters.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings when it starts.
-    with _starting, preferring(spark, STREAM_SETTINGS):
+    with _starting, preferring(spark, settings):
         return writer.option("checkpointLocation", progress_folder).start()
 
 

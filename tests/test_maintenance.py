@@ -4,6 +4,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.maintenance import archive
@@ -90,6 +91,12 @@ def test_readings_for_an_expired_date_are_added_to_its_summaries(spark, table, s
     assert table.read().isEmpty()
 
 
+def test_a_reading_from_a_clock_far_in_the_future_does_not_expire(spark, table, summaries):
+    archive.append(table, frame(spark, [reading(1, 0)]).withColumn("event_time", F.timestamp_seconds(F.lit(10**12))))
+    archive.expire(table, summaries)
+    assert table.read().count() == 1
+
+
 def test_purged_readings_are_gone_from_the_files(spark, table, tmp_path):
     archive.append(table, frame(spark, [reading(car_id, second) for car_id in (1, 2, None) for second in (0, None)]))
     edits = frame(spark, [change(1, 0, 1, True), change(3, 0, 2, True), change(2, 1, 2)], schemas.CAR_CHANGE)
