@@ -13,6 +13,9 @@ class Files:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_local_disk(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._to_path(path))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadpulse.session import is_local, preferring
+from roadpulse.sources.files import Files
 from roadpulse.sources.tables import read_folder
 from roadpulse.sources.versioned import Snapshot
 from roadpulse.sources.workspace import WRITE_SETTINGS
@@ -28,6 +29,14 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
+# On a local disk Hadoop keeps checksums itself, and the default file manager starts processes for each rename.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _starting = threading.Lock()
 
 
@@ -79,15 +88,19 @@ def start(
     It works off what has arrived and stops, or with ``every`` (such as ``"5 seconds"``) keeps polling.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    settings = dict(STREAM_SETTINGS)
-    if is_local(spark):
-        # Every partition saves its own state in every batch, and Spark's default of 200 is meant for clusters.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings when it starts.
-    with _starting, preferring(spark, settings):
+    with _starting, preferring(spark, _settings_for(spark, progress_folder)):
         return writer.option("checkpointLocation", progress_folder).start()
 
 
+def _settings_for(spark: SparkSession, progress_folder: str) -> dict[str, str]:
+    if not (is_local(spark) and Files(spark, progress_folder).is_local_disk()):
+        return STREAM_SETTINGS
+    # Every partition saves its own state in every batch, and Spark's default of 200 is meant for clusters.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {**STREAM_SETTINGS, **_LOCAL_DISK_SETTINGS, **partitions}
+
+
 @contextmanager
 def running(
     spark: SparkSession, writer: DataStreamWriter, progress_folder: str, every: str | None = "0 seconds"
