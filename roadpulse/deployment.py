@@ -3,7 +3,8 @@
 ::
 
     readings -> publish -> sensors-sample -> enrich -> samples-enriched -> detect -> alert-data
-                                          -> archive and quarantine               -> anomaly-alerts
+                                 |                                                -> anomaly-alerts
+                                 +-> archive and quarantine
 """
 
 import uuid

@@ -7,7 +7,7 @@ average with a threshold comes out the same on every run.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
@@ -43,12 +43,12 @@ class SlidingWindows:
         """An aggregate, in SQL, over a window or over one of its neighbours."""
         return Frame(aggregate, slides_later, slides_later + self.length_seconds // self.slide_seconds - 1)
 
-    def aggregate(self, readings: DataFrame, frames: Mapping[str, Frame], within: Sequence[str] = ()) -> DataFrame:
-        """``n_readings`` and the frames, per car and window that holds a reading.
+    def averages(self) -> dict[str, Frame]:
+        """The frames of a window's ``AVERAGES``."""
+        return {name: self.frame(average) for name, average in AVERAGES.items()}
 
-        A null ``car_id`` counts as one car. ``within`` names columns that keep groups of readings apart.
-        """
-        keys = [*within, "car_id"]
+    def aggregate(self, readings: DataFrame, keys: Sequence[str], frames: Mapping[str, Frame]) -> DataFrame:
+        """``n_readings`` and the frames, per group and window that holds a reading. Null is a key like any other."""
         frames = {"n_readings": self.frame("count(*)"), **frames}
         start = F.col("step") * self.slide_seconds
         return (
@@ -68,7 +68,7 @@ STANDARD_WINDOWS = SlidingWindows()
 
 def sliding_averages(readings: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS) -> DataFrame:
     """Count and average each car's readings in every window that holds at least one."""
-    return windows.aggregate(readings, {name: windows.frame(average) for name, average in AVERAGES.items()})
+    return windows.aggregate(readings, ["car_id"], windows.averages())
 
 
 def adjacent_averages(
@@ -76,24 +76,26 @@ def adjacent_averages(
 ) -> DataFrame:
     """``sliding_averages`` beside the ``LAGGED_AVERAGES`` of the window one slide earlier, empty or not.
 
-    ``n_before`` and ``n_after`` count the readings of the windows one slide earlier and later.
+    ``n_before`` and ``n_after`` count the readings of the windows one slide earlier and later. ``within`` names
+    columns that keep groups of readings apart.
     """
     frames = {
-        **{name: windows.frame(average) for name, average in AVERAGES.items()},
+        **windows.averages(),
         **{name: windows.frame(AVERAGES[source], -1) for name, source in LAGGED_AVERAGES.items()},
         "n_before": windows.frame("count(*)", -1),
         "n_after": windows.frame("count(*)", 1),
     }
-    return windows.aggregate(readings, frames, within)
+    return windows.aggregate(readings, [*within, "car_id"], frames)
 
 
 def fleet_trend(readings: DataFrame, windows: SlidingWindows = STANDARD_WINDOWS) -> DataFrame:
     """The sliding averages of all cars together, each window beside the last non-empty one before it."""
+    # Only the count of cars needs rows per car. The averages shrink to the size of the calendar before their shuffle.
+    cars = windows.aggregate(readings, ["car_id"], {}).groupBy("window_start").agg(F.count("car_id").alias("n_cars"))
     fleet = (
-        windows.aggregate(readings, {name: windows.frame(total) for name, total in _TOTALS.items()})
-        .groupBy("window_start", "window_end")
-        .agg(F.count("car_id").alias("n_cars"), *(F.sum(name).alias(name) for name in _TOTALS))
-        .select("window_start", "window_end", "n_readings", "n_cars", *_averages_of_totals())
+        windows.aggregate(readings, [], windows.averages())
+        .join(cars, "window_start")
+        .select("window_start", "window_end", "n_readings", "n_cars", *AVERAGES)
     )
     return with_previous(fleet, [[period_number("window_start", DAY)], []], ["window_start"], LAGGED_AVERAGES)
 
@@ -112,16 +114,13 @@ def rolling_averages(readings: DataFrame, span_seconds: int = 10) -> DataFrame:
     in_span = {
         name: F.sum(name).over(through_now) - F.zeroifnull(F.sum(name).over(before_span)) for name in _TOTALS
     }
+    averages = [F.try_divide(f"sum_{sensor}", f"n_{sensor}").alias(f"avg_{sensor}") for sensor in SENSORS]
     spans = (
         with_margins(instants, seconds_before=span_seconds)
         .withColumn("micros", F.unix_micros("event_time"))
         .withColumns(in_span)
         .where("is_own")
-        .select("car_id", "event_time", "n_readings", *_averages_of_totals())
+        .select("car_id", "event_time", "n_readings", *averages)
     )
     joined = readings.join(spans, ["car_id", "event_time"])
     return joined.select(*schemas.READING.names, "n_readings", *AVERAGES)
-
-
-def _averages_of_totals() -> list[Column]:
-    return [F.try_divide(f"sum_{sensor}", f"n_{sensor}").alias(f"avg_{sensor}") for sensor in SENSORS]

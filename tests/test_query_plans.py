@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.operators.as_of import with_last_edit_time
+from roadpulse.operators.averages import rolling_averages
 from roadpulse.operators.enrichment import enrich
 from roadpulse.operators.joins import join_summary
 from roadpulse.operators.registry import Dimensions
 from roadpulse.operators.timeline import with_predecessor
 from roadpulse.plans import alerts, anomalies, catalog, quality
+from roadpulse.reports.sensor_health import lateness_losses
 from tests.awkward import COLORS, MODELS
 from tests.builders import at, change, frame, rows_of
 from tests.settings import with_settings
@@ -115,6 +117,16 @@ def test_a_busy_car_is_split_in_enrichment_without_a_broadcast(spark, skewed_rea
     assert share_of_largest_task(enrich(skewed_readings, Dimensions(cars.distinct(), *lists))) < 0.1
 
 
+@pytest.mark.parametrize(("report", "instant"), [(rolling_averages, "event_time"), (lateness_losses, "ingest_time")])
+def test_a_crowded_instant_is_split_in_joins_on_time(skewed_readings, capsys, report, instant):
+    scattered = F.timestamp_micros(F.abs(F.xxhash64("event_id") % 10**11))
+    readings = skewed_readings.withColumns({"event_time": scattered, "ingest_time": scattered})
+    result = report(readings.withColumn(instant, F.when(F.col("car_id") == 0, F.lit(at(0))).otherwise(scattered)))
+    result.toArrow()
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_busy_key_is_split_in_a_join_with_its_own_summary(skewed_readings):
     summary = skewed_readings.groupBy("car_id").count()
     assert share_of_largest_task(join_summary(skewed_readings, summary, ["car_id"])) < 0.1
