@@ -3,6 +3,9 @@
 They go through Hadoop, so a path may be anything that Spark itself can read.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,10 @@ class Files:
     def is_local_disk(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system's scheme, for calls that would otherwise take it for a local one."""
+        return self._system.makeQualified(self._to_path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._to_path(path))
 
@@ -55,8 +62,14 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a new file; fails if there is one."""
+        with self.writing(path) as append:
+            append(text.encode())
+
+    @contextmanager
+    def writing(self, path: str) -> Iterator[Callable[[bytes], None]]:
+        """A function that appends bytes to a new file; fails if there is one."""
         stream = self._system.create(self._to_path(path), False)
         try:
-            stream.write(text.encode())
+            yield stream.write
         finally:
             stream.close()
