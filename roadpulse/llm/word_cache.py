@@ -1,0 +1,86 @@
+"""Encode many texts with a ``tokenizers`` vocabulary without encoding the same word again and again."""
+
+import json
+import re
+import struct
+from collections.abc import Callable
+from pathlib import Path
+
+from tokenizers import Tokenizer
+
+from roadpulse.llm.vocabulary import spell
+
+# A tokenizer with these steps lower-cases, drops white space and cuts runs of letters from all else.
+_LOWER_CASING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTING = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Latin-1 letters, which normalising only lower-cases, followed by ASCII digits and punctuation.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-@\[-`{-~]*+)")
+
+_MAX_CACHED_WORDS = 600_000
+_MAX_CACHED_WORD_BYTES = 64
+
+
+class TokenizerFile:
+    """Any vocabulary of the ``tokenizers`` library. It is read where the job starts and travels with the tasks."""
+
+    def __init__(self, path: str):
+        self._definition = Path(path).read_text(encoding="utf-8")
+        settings = json.loads(self._definition)
+        self._encodes_word_by_word = (
+            (settings["normalizer"] or {}).get("normalizers") == _LOWER_CASING
+            and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTING
+            and all(re.fullmatch(r"<\S+>", own["content"]) and not own["single_word"] for own in settings["added_tokens"])
+        )
+
+    def encoder(self) -> Callable[[bytes], bytes]:
+        """A function from UTF-8 text to its ids as little-endian uint32, without added tokens, truncation or padding.
+
+        Where a word's ids provably do not depend on its neighbours, words are cached. Otherwise texts go in whole.
+        """
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if not self._encodes_word_by_word:
+            return lambda text: _encode(tokenizer, text.decode())
+        ids_of = _WordCache(tokenizer).__getitem__
+        return lambda text: b"".join(map(ids_of, text.split()))
+
+
+class _WordCache(dict):
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._merge = tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if not (plain := _PLAIN_WORD.fullmatch(text)):
+            ids = _encode(self._tokenizer, text)
+        elif (letters := plain[1].lower()) != text:
+            ids = self[letters.encode()] + self[plain[2].encode()]
+        else:
+            ids = _pack([token.id for token in self._merge(text if text.isascii() else spell(text))])
+        if len(word) <= _MAX_CACHED_WORD_BYTES:
+            if len(self) >= _MAX_CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _pack(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
