@@ -41,9 +41,9 @@ class Words:
         self._starts, self._lengths = edges[::2].copy(), edges[1::2] - edges[::2]
         self._bounds = np.searchsorted(self._starts, bounds_of([len(text) + 1 for text in texts]))
 
-    def hashes(self, first_bytes: int | None = None) -> Ragged:
-        """For each text the hashes of its words, or of their stems of ``first_bytes`` bytes."""
-        lengths = self._lengths if first_bytes is None else np.minimum(self._lengths, first_bytes)
+    def hashes(self) -> Ragged:
+        """For each text the hashes of its words."""
+        lengths = self._lengths
         sums = mix(self._eight_bytes(self._starts, lengths))
         longer = np.flatnonzero(lengths > 8)
         further = ranges(np.ones_like(longer), (lengths[longer] - 1) // 8)
@@ -52,6 +52,11 @@ class Words:
         sums[longer] += np.add.reduceat(mix(chunks + skipped.view(np.uint64)), further.bounds[:-1])
         return Ragged(mix(sums + lengths.view(np.uint64) * GOLDEN_64), self._bounds)
 
+    def stem_hashes(self, stem_bytes: Sequence[int]) -> list[np.ndarray]:
+        """For each number below eight, the hashes of so many first bytes of all words."""
+        heads = self._eight_bytes(self._starts, self._lengths)
+        return [mix(heads & _FIRST_BYTES[n_bytes] | np.uint64(n_bytes << 56)) for n_bytes in stem_bytes]
+
     def _eight_bytes(self, starts: np.ndarray, available: np.ndarray) -> np.ndarray:
         at_every_byte = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
         return at_every_byte[starts] & _FIRST_BYTES.take(available, mode="clip")

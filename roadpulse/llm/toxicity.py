@@ -2,8 +2,8 @@
 
 The method is that of Kiryo, Niu, du Plessis and Sugiyama, "Positive-unlabeled learning with non-negative risk
 estimator" (NeurIPS 2017). Unlabelled text is a mixture with a known toxic share, the prior. So the loss on clean text
-is the loss on unlabelled text minus the prior times that on toxic text. If this estimate falls below zero, the
-model has begun to memorise its examples, and the next step undoes that instead of descending further.
+is the loss on unlabelled text minus the prior times that on toxic text. A model that memorises its examples would
+drive this estimate below zero, so it is clamped there.
 """
 
 from dataclasses import dataclass, replace
@@ -21,21 +21,29 @@ from roadpulse.llm.training import draw, fetch_examples, sigmoid, softplus
 
 THRESHOLD = 0.3
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 5, 6, 7)
 _CUE_BITS = 12
+# A cue occurs in so many toxic texts, beyond chance by this log likelihood ratio, and is toxic in this share of uses.
 _MIN_CUE_TEXTS = 2
-_MIN_CUE_EVIDENCE = 4.0
-_MIN_PRECISION = 0.5
-_LASSO = 0.05
+_MIN_CUE_EVIDENCE = 6.0
+_MIN_CUE_PRECISION = 0.25
+# So many repeats of a term in one text count, in choosing cues and in scoring.
+_REPEATS_AS_EVIDENCE = 3
+_REPEATS_IN_SCORE = 8
+# Counts are divided by the root of a text's length plus a base, and are unchanged where that sum is the unit.
+_BASE_WORDS, _UNIT_WORDS = 100, 400
+
+_LASSO = 0.03
 _STEPS = 300
-_STEP_SIZE = 0.1
+_STEP_SIZE = 0.5
+_MOMENTUM = 0.9
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A linear classifier over cues: hashed words and word stems that toxic texts hold unusually often.
 
-    No weight is negative, so harmless text around an insult cannot hide it.
+    No weight is negative, so no friendly word can cancel an insult.
     """
 
     cues: np.ndarray
@@ -98,52 +106,70 @@ def _score(model: ToxicityModel) -> Column:
     return text_columns(lambda texts: {"score": model.scores(texts)}, "score double")["score"]
 
 
-def _terms(texts: list[str]) -> Ragged:
+def _terms(texts: list[str]) -> tuple[Ragged, np.ndarray]:
+    """The hashes of each text's words and of their stems, and its number of words."""
     words = Words([text.lower().encode() for text in texts], SPACE_AND_PUNCTUATION)
-    whole, stems = words.hashes(), words.hashes(_STEM_BYTES)
-    return Ragged(np.column_stack([whole.values, ~stems.values]).ravel(), 2 * whole.bounds)
+    whole = words.hashes()
+    terms = np.column_stack([whole.values, *words.stem_hashes(_STEM_BYTES)])
+    return Ragged(terms.ravel(), terms.shape[1] * whole.bounds), whole.sizes
 
 
-def _features(texts: list[str], cues: np.ndarray) -> SparseRows:
-    terms = _terms(texts)
-    places, is_cue = locate(cues, terms.values)
-    found = np.flatnonzero(is_cue)
-    counts = SparseRows.count(Ragged(places[found], np.searchsorted(found, terms.bounds)), _CUE_BITS)
-    return replace(counts, values=np.log1p(counts.values))
+def _count_cues(terms: Ragged, cues: np.ndarray) -> SparseRows:
+    # The last two bytes of a hash rule out most terms far more cheaply than a search.
+    is_possible = np.zeros(1 << 16, np.bool_)
+    is_possible[cues.astype(np.uint16)] = True
+    possible = np.flatnonzero(is_possible.take(terms.values.astype(np.uint16)))
+    places, is_cue = locate(cues, terms.values[possible])
+    return SparseRows.count(Ragged(places[is_cue], np.searchsorted(possible[is_cue], terms.bounds)), _CUE_BITS)
 
 
-def _text_frequencies(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    return tally(np.concatenate([tally(own)[0] for block in text_blocks(texts) for own in _terms(block).lists()]))
+def _features(texts: list[str], cues: np.ndarray) -> SparseRows:
+    """The counts of the cues, damped in long texts, which hold a few by chance."""
+    terms, n_words = _terms(texts)
+    counts = _count_cues(terms, cues)
+    damping = np.repeat(np.sqrt(_UNIT_WORDS / (n_words + _BASE_WORDS)), np.diff(counts.bounds))
+    return replace(counts, values=np.minimum(counts.values, _REPEATS_IN_SCORE) * damping)
 
 
 def _select_cues(toxic: Texts, unlabelled: Texts, prior: float) -> np.ndarray:
-    terms, in_toxic = _text_frequencies(toxic)
-    seen, counts = _text_frequencies(unlabelled)
-    places, is_seen = locate(seen, terms)
-    in_unlabelled = np.where(is_seen, np.append(counts, 0)[places], 0)
-    expected = (in_unlabelled + 1) * len(toxic) / len(unlabelled)
-    evidence = in_toxic * np.log(in_toxic / expected) - (in_toxic - expected)
-    precision = prior * in_toxic / expected
-    eligible = np.flatnonzero((in_toxic >= _MIN_CUE_TEXTS) & (precision > _MIN_PRECISION) & (evidence >= _MIN_CUE_EVIDENCE))
+    """The terms that toxic texts use most clearly more often than unlabelled ones, sorted."""
+    in_texts = [tally(own)[0] for block in text_blocks(toxic) for own in _terms(block)[0].lists()]
+    terms, n_texts = tally(np.concatenate(in_texts))
+    terms = terms[n_texts >= _MIN_CUE_TEXTS]
+    observed = _count_uses(toxic, terms)
+    expected = (_count_uses(unlabelled, terms) + 1) * len(toxic) / len(unlabelled)
+    evidence = np.where(observed > expected, observed * np.log(observed / expected) - (observed - expected), 0)
+    eligible = np.flatnonzero((evidence >= _MIN_CUE_EVIDENCE) & (prior * observed / expected >= _MIN_CUE_PRECISION))
     return np.sort(terms[eligible[np.argsort(-evidence[eligible], kind="stable")[: 1 << _CUE_BITS]]])
 
 
+def _count_uses(texts: Texts, terms: np.ndarray) -> np.ndarray:
+    uses = np.zeros(len(terms), np.float32)
+    for block in text_blocks(texts):
+        for own in _terms(block)[0].lists():
+            distinct, counts = tally(own)
+            places, is_known = locate(terms, distinct)
+            uses[places[is_known]] += np.minimum(counts[is_known], _REPEATS_AS_EVIDENCE)
+    return uses
+
+
 def _minimize_risk(toxic: SparseRows, unlabelled: SparseRows, prior: float) -> tuple[np.ndarray, float]:
+    """Projected gradient descent on ``prior * toxic risk + max(0, clean risk)`` and a lasso penalty, over the prior.
+
+    The toxic risk has the logistic loss, so that no kind of toxic text is given up. The clean risk has the bounded
+    sigmoid loss, so that the chance excess of toxic text among the unlabelled weighs little.
+    """
     n_toxic, n_unlabelled = len(toxic.bounds) - 1, len(unlabelled.bounds) - 1
-    point, velocity = np.zeros(toxic.n_columns + 1), np.zeros(toxic.n_columns + 1)
-    weights = point[:-1]
-    point[-1] = np.log(prior)
+    point = np.append(np.zeros(toxic.n_columns), np.log(prior))
+    weights, velocity = point[:-1], np.zeros_like(point)
     for _ in range(_STEPS):
-        on_toxic, on_unlabelled = toxic.times(weights) + point[-1], unlabelled.times(weights) + point[-1]
-        clean_risk = softplus(on_unlabelled).mean() - prior * softplus(on_toxic).mean()
-        toxic_slopes, unlabelled_slopes = -prior * sigmoid(on_toxic) / n_toxic, sigmoid(on_unlabelled) / n_unlabelled
-        if clean_risk >= 0:
-            toxic_slopes -= prior * sigmoid(-on_toxic) / n_toxic
-        else:
-            toxic_slopes, unlabelled_slopes = -toxic_slopes, -unlabelled_slopes
-        gradient = toxic.transposed_times(toxic_slopes) + unlabelled.transposed_times(unlabelled_slopes)
-        gradient = np.append(gradient + _LASSO * prior / n_toxic, toxic_slopes.sum() + unlabelled_slopes.sum())
-        velocity = 0.9 * velocity - _STEP_SIZE * gradient / prior
+        on_toxic, on_unlabelled = (sigmoid(rows.times(weights) + point[-1]) for rows in (toxic, unlabelled))
+        has_clean_risk = on_unlabelled.mean() - prior * on_toxic.mean() >= 0
+        toxic_slopes = -(1 - on_toxic) * (1 + has_clean_risk * on_toxic) / n_toxic
+        unlabelled_slopes = has_clean_risk * on_unlabelled * (1 - on_unlabelled) / (prior * n_unlabelled)
+        by_weight = toxic.transposed_times(toxic_slopes) + unlabelled.transposed_times(unlabelled_slopes)
+        gradient = np.append(by_weight + _LASSO / n_toxic, toxic_slopes.sum() + unlabelled_slopes.sum())
+        velocity = _MOMENTUM * velocity - _STEP_SIZE * gradient
         point += velocity
         np.maximum(weights, 0, out=weights)
     return weights, float(point[-1])
