@@ -67,7 +67,7 @@ def generate_readings(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the archived readings of registered cars on the sensor topic."""
-    readings = read_table(spark, args.data, "sensor_readings", spread=True)
+    readings = read_table(spark, args.data, "sensor_readings")
     _deployment(spark, args).publish(readings, args.batch_name)
 
 
@@ -174,7 +174,7 @@ def _parser() -> ArgumentParser:
     pairs = {"type": _key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     site.add_argument("--topic-option", **pairs, help="for Spark's Kafka connector or file source; may be repeated")
     data.add_argument("--data", required=True, help="folder of the input tables")
-    files.add_argument("--files", type=int, help="number of files for the car dimension")
+    files.add_argument("--files", type=int, default=1, help="number of files for the car dimension")
     seed.add_argument("--seed", type=int, default=0, help="the same seed gives the same values")
     stream.add_argument("--every", help='keep polling, e.g. "5 seconds"; by default, catch up and stop')
     debug.add_argument("--debug", action="store_true", help="print rows instead of publishing them")

@@ -142,7 +142,7 @@ class Deployment:
     def run_chain(self, data_dir: str) -> None:
         """Take the input tables through all stages in turn. Doing so again adds no message."""
         self.dimensions.load_all(data_dir)
-        self.publish(read_table(self.spark, data_dir, "sensor_readings", spread=True), batch_name="archive")
+        self.publish(read_table(self.spark, data_dir, "sensor_readings"), batch_name="archive")
         self.catch_up()
 
     def live_streams(self, readings: DataFrame) -> dict[str, DataStreamWriter]:

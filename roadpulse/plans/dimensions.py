@@ -24,24 +24,24 @@ def dimension_tables_load(spark: SparkSession, data_dir: str, folder: str | None
     return models.union(colors).toDF("dimension", "entry_id", "brand_name", "entry_name")
 
 
-def car_dimension_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def car_dimension_load(spark: SparkSession, data_dir: str, folder: str | None = None, n_files: int = 1) -> DataFrame:
     """Store the registry without its repeated rows as the car dimension.
 
     Only wholly equal rows count as repeats, so a car id with conflicting rows keeps them all.
     """
     dimensions = DimensionStore(spark, job_folder(spark, folder, "dimensions"))
-    dimensions.load_cars(read_table(spark, data_dir, "cars"))
+    dimensions.load_cars(read_table(spark, data_dir, "cars"), n_files)
     return dimensions.cars()
 
 
-def car_dimension_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def car_dimension_upsert(spark: SparkSession, data_dir: str, folder: str | None = None, n_files: int = 1) -> DataFrame:
     """Store the car dimension and merge the registry's edits into it: new, changed and removed cars.
 
     A car's latest edit decides: it replaces all of the car's rows, or removes them. Returns the stored dimension.
     """
     dimensions = DimensionStore(spark, job_folder(spark, folder, "dimensions"))
-    dimensions.load_cars(read_table(spark, data_dir, "cars"))
-    dimensions.merge_changes(read_table(spark, data_dir, "car_changes"))
+    dimensions.load_cars(read_table(spark, data_dir, "cars"), n_files)
+    dimensions.merge_changes(read_table(spark, data_dir, "car_changes"), n_files)
     return dimensions.cars()
 
 

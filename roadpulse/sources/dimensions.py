@@ -1,7 +1,5 @@
 """The three stored dimensions: cars, models and colors, each a plain Parquet folder."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,8 +11,6 @@ from roadpulse.sources.files import Files
 from roadpulse.sources.tables import read_tables
 from roadpulse.sources.workspace import write_parquet
 
-CARS_PER_FILE = 10_000_000
-
 # A folder of cars counts as whole by its _SUCCESS file, which some clusters switch off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -62,33 +58,32 @@ class DimensionStore:
         for path, entries in checked.items():
             write_parquet(entries.coalesce(1), path)
 
-    def load_cars(self, registry: DataFrame, n_files: int | None = None) -> None:
+    def load_cars(self, registry: DataFrame, n_files: int = 1) -> None:
         """Replace the car dimension by the distinct rows of ``registry``.
 
-        Unless ``n_files`` says otherwise it is one file, and one more for every further ten million rows.
+        Each file is written by one task, so a very large registry needs a greater ``n_files``.
         """
         cars = _conform(registry, schemas.CAR).distinct()
         if self._files.exists(self.cars_path) or self._files.exists(self._standby_path):
             self._replace_cars(cars, n_files)
         else:
-            self._write_cars(cars, n_files or _n_files_for(registry))
+            self._write_cars(cars, n_files)
 
-    def load_all(self, data_dir: str) -> None:
+    def load_all(self, data_dir: str, n_files: int = 1) -> None:
         """Replace all three dimensions by the input tables in ``data_dir``."""
         registry, models, colors = read_tables(self._spark, data_dir, "cars", "car_models", "car_colors")
         self.load_lists(models, colors)
-        self.load_cars(registry)
+        self.load_cars(registry, n_files)
 
-    def merge_changes(self, changes: DataFrame, n_files: int | None = None) -> None:
+    def merge_changes(self, changes: DataFrame, n_files: int = 1) -> None:
         """Insert, update and delete cars according to each one's last registry edit."""
-        self._finish_copy()
+        self._finish_copy(n_files)
         self._replace_cars(apply_changes(self.cars(), changes), n_files)
 
-    def _replace_cars(self, cars: DataFrame, n_files: int | None) -> None:
-        self._finish_copy()
+    def _replace_cars(self, cars: DataFrame, n_files: int) -> None:
+        self._finish_copy(n_files)
         write_parquet(cars, self._standby_path, **_MARK_SUCCESS)
-        standby = self._read_cars(self._standby_path)
-        self._write_cars(standby, n_files or _n_files_for(standby))
+        self._write_cars(self._read_cars(self._standby_path), n_files)
 
     def _read_cars(self, path: str) -> DataFrame:
         return self._spark.read.schema(schemas.CAR).parquet(path)
@@ -96,10 +91,9 @@ class DimensionStore:
     def _write_cars(self, cars: DataFrame, n_files: int) -> None:
         write_parquet(cars.repartition(n_files), self.cars_path, **_MARK_SUCCESS)
 
-    def _finish_copy(self) -> None:
+    def _finish_copy(self, n_files: int) -> None:
         if self._copy_is_unfinished():
-            standby = self.cars()
-            self._write_cars(standby, _n_files_for(standby))
+            self._write_cars(self.cars(), n_files)
 
     def _copy_is_unfinished(self) -> bool:
         return not self._is_whole(self.cars_path) and self._is_whole(self._standby_path)
@@ -108,10 +102,6 @@ class DimensionStore:
         return self._files.exists(f"{path}/_SUCCESS")
 
 
-def _n_files_for(cars: DataFrame) -> int:
-    return max(1, math.ceil(cars.count() / CARS_PER_FILE))
-
-
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Cast to the declared columns and refuse a null in those that allow none."""
     typed = rows.select([F.col(field.name).cast(field.dataType) for field in schema])

@@ -16,9 +16,6 @@ class Files:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def is_local_disk(self) -> bool:
-        return self._system.getUri().getScheme() == "file"
-
     def qualified(self, path: str) -> str:
         """The path with its file system's scheme, for calls that would otherwise take it for a local one."""
         return self._system.makeQualified(self._to_path(path)).toString()

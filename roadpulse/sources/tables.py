@@ -20,21 +20,13 @@ TABLE_SCHEMAS = {
     "enriched_messages": schemas.TOPIC_RECORD,
 }
 
-# Spark gives a scan task about this much of a file at least.
-_SCANNED_BYTES_PER_TASK = 4 << 20
-# So much Parquet holds thousands of messages, whose JSON is already worth a task of its own.
-_SPREAD_BYTES_PER_TASK = 128 << 10
+# Spark would otherwise pass over a new file whose date lies a week before that of the newest.
+_ANY_FILE_AGE = "36500d"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
-
-    Ask for ``spread`` before work that is costly per row, such as reading or writing JSON. A table whose scan
-    would leave cores idle is then dealt out over them. A larger table is never shuffled for this.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread(table, path) if spread else table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -42,18 +34,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Like ``read_table``, as a stream whose first batch is all that the table holds."""
-    path = f"{data_dir}/{name}.parquet"
-    stream = stream_parquet(spark, path, TABLE_SCHEMAS[name])
-    return _spread(stream, path) if spread else stream
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    size = Files(spark, path).size(path)
-    n_tasks = min(spark.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK)
-    return rows.repartition(n_tasks) if n_tasks > 1 + size // _SCANNED_BYTES_PER_TASK else rows
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, as a stream of all that the table holds and of every file that is added to it later."""
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name], maxFileAge=_ANY_FILE_AGE)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
