@@ -93,7 +93,7 @@ def detect(spark: SparkSession, args: Namespace) -> None:
 
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Load the dimensions, publish the archive, enrich and detect, one after the other."""
-    _with_rules(_deployment(spark, args), args).run_chain(args.data)
+    _with_rules(_deployment(spark, args), args).run_chain(args.data, args.files)
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
@@ -209,7 +209,7 @@ def _parser() -> ArgumentParser:
     add(detect, site, stream, debug, rules).add_argument(
         "--across-batches", action="store_true", help="keep each car's windows open until they are final"
     )
-    add(chain, site, data, rules)
+    add(chain, site, data, files, rules)
     add(live, site, data, rules).add_argument("--every", default="1 second", help="how often the streams poll")
     add(archive, site, stream)
     add(salvage, site, stream)

@@ -23,7 +23,7 @@ from roadpulse.maintenance.archive import open_archive, open_summaries
 from roadpulse.operators.detection import Predecessor, threshold_alerts
 from roadpulse.operators.messages import alert_messages, car_ids, decode, sensor_messages
 from roadpulse.sources.dimensions import DimensionStore
-from roadpulse.sources.tables import BatchFolder, read_table
+from roadpulse.sources.tables import BatchFolder, stream_table
 from roadpulse.sources.topics import FolderTopic, KafkaTopic, Topic
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.streaming.detection import detection_debug_writer, detection_writer
@@ -139,10 +139,15 @@ class Deployment:
         drain(self.spark, self.enrichment(), self.progress("enrichment"))
         drain(self.spark, self.detection(), self.progress("detection"))
 
-    def run_chain(self, data_dir: str) -> None:
-        """Take the input tables through all stages in turn. Doing so again adds no message."""
-        self.dimensions.load_all(data_dir)
-        self.publish(read_table(self.spark, data_dir, "sensor_readings"), batch_name="archive")
+    def publish_new(self, data_dir: str) -> None:
+        """Publish the files of the reading archive in ``data_dir`` that no earlier run has published."""
+        readings = stream_table(self.spark, data_dir, "sensor_readings")
+        drain(self.spark, self.publisher(readings), self.progress("publisher"))
+
+    def run_chain(self, data_dir: str, n_car_files: int = 1) -> None:
+        """Take the input tables through all stages in turn. Doing so again adds only the readings of new files."""
+        self.dimensions.load_all(data_dir, n_car_files)
+        self.publish_new(data_dir)
         self.catch_up()
 
     def live_streams(self, readings: DataFrame) -> dict[str, DataStreamWriter]:

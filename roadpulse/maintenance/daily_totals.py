@@ -20,14 +20,15 @@ class DailyTotals:
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, _STORED, dated_by="day_start")
 
-    def add_delivery(self, delivery_date: date, readings: DataFrame) -> None:
+    def add_delivery(self, delivery_date: date, readings: DataFrame, name: str | None = None) -> None:
         """Merge a delivery into the days it has readings for, however long ago they are.
 
-        The table notes the delivery in the same commit, so offering it again changes nothing.
+        The same commit notes the delivery's name, by default its date, so offering it again changes nothing.
         """
+        name = name or delivery_date.isoformat()
         snapshot = self._table.snapshot()
         delivered = snapshot.notes.get("deliveries", [])
-        if delivery_date.isoformat() in delivered:
+        if name in delivered:
             return
         by_day = located(readings).withColumn("day_start", period_start("event_time", DAY))
         before = snapshot.holding(self._table.dates_of(by_day))
@@ -42,7 +43,7 @@ class DailyTotals:
                 F.max("last_delivery").alias("last_delivery"),
             )
         )
-        notes = {"deliveries": [*delivered, delivery_date.isoformat()]}
+        notes = {"deliveries": [*delivered, name]}
         self._table.commit(self._table.stage(totals), replacing=before, notes=notes)
 
     def read(self) -> DataFrame:

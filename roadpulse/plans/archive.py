@@ -35,8 +35,8 @@ def daily_totals_incremental(spark: SparkSession, data_dir: str, folder: str | N
     folder = job_folder(spark, folder, "daily-totals")
     totals = DailyTotals(spark, f"{folder}/totals")
     readings = read_table(spark, data_dir, "sensor_readings").drop("event_id")
-    for delivery_date, delivery in DailyDeliveries(readings, f"{folder}/deliveries"):
-        totals.add_delivery(delivery_date, delivery)
+    for delivery in DailyDeliveries(readings, f"{folder}/deliveries"):
+        totals.add_delivery(*delivery)
     return totals.read()
 
 

@@ -1,8 +1,10 @@
 """Jobs that enrich readings, and that check what enrichment did."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from roadpulse import schemas
 from roadpulse.deployment import ENRICHED_TOPIC, Deployment
@@ -131,15 +133,16 @@ def stale_enrichment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_enrichment_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Enrich the stale messages again and publish them as corrections.
 
-    Returns the corrected rows, each with the record it replaces and what was wrong with that. Messages of cars that
-    the dimensions do not know cannot be corrected.
+    Returns all corrections published so far. Each names the record it replaces and what was wrong with that, and no
+    record is corrected twice. Messages of cars that the dimensions do not know cannot be corrected.
     """
-    folder = job_folder(spark, folder, "enrichment-repair")
-    origin = [*POSITION, "finding"]
-    stale = _stale_readings(spark, data_dir).select(*origin, *schemas.READING.names)
-    corrected = store(enrich(stale, input_dimensions(spark, data_dir), origin), f"{folder}/corrected")
-    FolderTopic(f"{folder}/corrections").publish(enriched_messages(corrected.drop(*origin)), "repair")
-    return corrected
+    topic = FolderTopic(f"{job_folder(spark, folder, 'enrichment-repair')}/corrections")
+    origin = StructType([*schemas.RECORD_POSITION, StructField("finding", StringType())])
+    stale = _stale_readings(spark, data_dir).select(*origin.names, *schemas.READING.names)
+    uncorrected = stale.join(decode(topic.read(spark), schemas.RECORD_POSITION), list(POSITION), "left_anti")
+    corrections = enrich(uncorrected, input_dimensions(spark, data_dir), origin.names)
+    topic.publish(enriched_messages(corrections), f"repair-{uuid.uuid4().hex}")
+    return decode(topic.read(spark), StructType([*origin, *schemas.ENRICHED_READING]))
 
 
 def _stale_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Jobs that get readings onto the sensor topic and off it again."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,6 @@ from roadpulse.deployment import SENSOR_TOPIC, Deployment
 from roadpulse.functions.clock import utc_date
 from roadpulse.operators import messages
 from roadpulse.operators.salvage import salvage
-from roadpulse.operators.synthesis import synthetic_readings
 from roadpulse.schemas import POSITION
 from roadpulse.sources.tables import read_table, stream_table
 from roadpulse.sources.versioned import VersionedTable
@@ -18,25 +15,16 @@ from roadpulse.sources.workspace import job_folder
 from roadpulse.streaming.ingestion import QUARANTINED_RECORD, archive_writer, dedup_writer
 from roadpulse.streaming.runner import drain
 
-TEST_TRAFFIC_START = datetime(2025, 1, 1, tzinfo=UTC)
-TEST_TRAFFIC_SECONDS = 3
-
 
 def sensor_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the readings of registered cars as keyed JSON messages, and return these as text.
 
     A message's key, and its new event id, is ``<car_id>_<seconds since 1970>``. Times are sent to the millisecond.
+    A later run on the same folder publishes the files that the archive has gained.
     """
-    deployment = _deployment_with_cars(spark, data_dir, folder)
-    deployment.publish(read_table(spark, data_dir, "sensor_readings"), batch_name="archive")
-    return messages.as_text(deployment.topic(SENSOR_TOPIC).read(spark))
-
-
-def sensor_test_traffic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Publish a few seconds of generated readings for every registered car, to try out a deployment."""
-    deployment = _deployment_with_cars(spark, data_dir, folder)
-    readings = synthetic_readings(deployment.dimensions.cars(), TEST_TRAFFIC_START, TEST_TRAFFIC_SECONDS)
-    deployment.publish(readings, batch_name="test-traffic")
+    deployment = Deployment(spark, job_folder(spark, folder, "publisher"))
+    deployment.dimensions.load_cars(read_table(spark, data_dir, "cars"))
+    deployment.publish_new(data_dir)
     return messages.as_text(deployment.topic(SENSOR_TOPIC).read(spark))
 
 
@@ -83,12 +71,6 @@ def reading_dedup_stream(spark: SparkSession, data_dir: str, folder: str | None
     return output.read()
 
 
-def _deployment_with_cars(spark: SparkSession, data_dir: str, folder: str | None) -> Deployment:
-    deployment = Deployment(spark, job_folder(spark, folder, "publisher"))
-    deployment.dimensions.load_cars(read_table(spark, data_dir, "cars"))
-    return deployment
-
-
 def _deployment_with_archive(spark: SparkSession, data_dir: str, folder: str | None) -> Deployment:
     deployment = Deployment(spark, job_folder(spark, folder, "topic-archive"))
     records = stream_table(spark, data_dir, "sensor_messages")

@@ -2,23 +2,33 @@
 
 from collections.abc import Iterator
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.clock import utc_date
 from roadpulse.sources.files import Files
-from roadpulse.sources.tables import BatchFolder
-from roadpulse.sources.workspace import write_parquet
+from roadpulse.sources.tables import BatchFolder, read_folder
 
 _FILES_PER_CORE = 8
 _MIN_ROWS_PER_FILE = 20_000
 
 
+class Delivery(NamedTuple):
+    """Readings that arrived on one UTC date. No other delivery has the same name."""
+
+    ingest_date: date
+    readings: DataFrame
+    name: str
+
+
 class DailyDeliveries:
     """Archived readings split below ``folder`` into one delivery per UTC date of ``ingest_time``.
 
-    The split is made once: a later instance on the same folder goes on with what is still waiting.
+    A later instance on the same folder goes on with what is still waiting, and then with the rows that the archive
+    has gained since. If a date that was already split has gained rows, these are a further delivery of that date.
     """
 
     def __init__(self, readings: DataFrame, folder: str):
@@ -27,15 +37,13 @@ class DailyDeliveries:
         self._files = Files(self._spark, folder)
         self._waiting = f"{folder}/waiting"
         self._inbox = f"{folder}/inbox"
-        if not self._files.exists(self._inbox):
-            self._split(readings)
-            self._files.make_folder(self._inbox)
+        self._split_new(readings, known=read_folder(self._spark, folder, self._schema))
 
-    def __iter__(self) -> Iterator[tuple[date, DataFrame]]:
-        """The waiting deliveries with their dates, oldest first, for jobs that take them as tables."""
-        for name in self._files.names(self._waiting):
+    def __iter__(self) -> Iterator[Delivery]:
+        """The waiting deliveries in order, for jobs that take them as tables."""
+        for name in self._waiting_names():
             readings = self._spark.read.schema(self._schema).parquet(f"{self._waiting}/{name}")
-            yield date.fromisoformat(name.removeprefix("ingest_date=")), readings
+            yield Delivery(date.fromisoformat(name.partition("=")[2]), readings, name)
 
     def stream(self) -> DataFrame:
         """The readings as ``feed`` delivers them."""
@@ -47,13 +55,33 @@ class DailyDeliveries:
         A delivery may consist of any number of files. They reach the inbox together and form one batch.
         """
         query.processAllAvailable()
-        for name in self._files.names(self._waiting)[:count]:
-            self._files.rename(f"{self._waiting}/{name}", f"{self._inbox}/{name}")
+        for name in self._waiting_names()[:count]:
+            self._files.rename(f"{self._waiting}/{name}", f"{self._inbox}/{name.replace('/', '-')}")
             query.processAllAvailable()
 
-    def _split(self, readings: DataFrame) -> None:
+    def _waiting_names(self) -> list[str]:
+        splits = self._files.names(self._waiting)
+        return [f"{split}/{day}" for split in splits for day in self._files.names(f"{self._waiting}/{split}")]
+
+    def _split_new(self, readings: DataFrame, known: DataFrame) -> None:
+        """Add one split with the rows that no earlier one holds. Only dates that have changed are compared by row."""
+        day, offered, taken = utc_date("ingest_time"), _daily_checksums(readings), _daily_checksums(known)
+        changed = [number for number, checksum in offered.items() if checksum != taken.get(number)]
+        if not changed:
+            return
+        is_known = F.unix_date(day).isin(list(taken))
+        has_grown = F.unix_date(day).isin([number for number in changed if number in taken])
+        new = readings.where(~is_known).union(readings.where(has_grown).exceptAll(known.where(has_grown)))
         # An archive in order of arrival would otherwise leave each day in too few files to occupy all cores.
         n_files = self._spark.sparkContext.defaultParallelism * _FILES_PER_CORE
-        rows_per_file = max(_MIN_ROWS_PER_FILE, readings.count() // n_files)
-        dated = readings.withColumn("ingest_date", utc_date("ingest_time"))
-        write_parquet(dated, self._waiting, "ingest_date", maxRecordsPerFile=rows_per_file)
+        rows_per_file = max(_MIN_ROWS_PER_FILE, sum(offered[number].n_rows for number in changed) // n_files)
+        name = f"split-{len(self._files.names(self._waiting)):06d}"
+        dated = new.withColumn("ingest_date", day)
+        BatchFolder(self._waiting).write(dated, name, "ingest_date", maxRecordsPerFile=rows_per_file)
+
+
+def _daily_checksums(readings: DataFrame) -> dict[int, Row]:
+    """For each day of arrival, counted from 1970, the number of rows and a checksum of their arrival times."""
+    days = readings.groupBy(F.unix_date(utc_date("ingest_time")).alias("day"))
+    checksum = F.sum(F.hash("ingest_time") % 65_536)
+    return {row.day: row for row in days.agg(F.count("*").alias("n_rows"), checksum).collect()}

@@ -72,12 +72,12 @@ class BatchFolder:
 
     path: str
 
-    def write(self, frame: DataFrame, name: str) -> None:
-        """Add the batch, unless one of that name is already there."""
+    def write(self, frame: DataFrame, name: str, *subfolders: str, **options: str | int) -> None:
+        """Add the batch, unless one of that name is already there. The rest is as for ``write_parquet``."""
         files = Files(frame.sparkSession, self.path)
         hidden, visible = f"{self.path}/_{name}", f"{self.path}/{name}"
         if not files.exists(visible):
-            write_parquet(frame, hidden)
+            write_parquet(frame, hidden, *subfolders, **options)
             files.rename(hidden, visible)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:

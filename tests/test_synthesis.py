@@ -9,8 +9,9 @@ from roadpulse.functions.rules import NOMINAL_RANGES
 from roadpulse.operators import synthesis
 from roadpulse.operators.detection import threshold_alerts
 from roadpulse.operators.enrichment import enrich
+from roadpulse.operators.messages import sensor_messages
 from roadpulse.operators.registry import Dimensions
-from roadpulse.plans.ingestion import TEST_TRAFFIC_SECONDS, TEST_TRAFFIC_START, sensor_test_traffic
+from roadpulse.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.builders import START, rows_of
 
@@ -45,9 +46,10 @@ def test_uniform_readings_alert_as_often_as_the_odds_say(spark):
     assert threshold_alerts(enriched).count() / 100_000 == pytest.approx(1 - passing, abs=0.003)
 
 
-def test_test_traffic_has_one_message_per_registered_car_and_second(spark, data_dirs):
+def test_made_up_traffic_has_one_message_per_registered_car_and_second(spark, data_dirs):
     car_ids = {row["car_id"] for row in awkward_tables()["cars"]}
-    seconds = [int(TEST_TRAFFIC_START.timestamp()) + tick for tick in range(TEST_TRAFFIC_SECONDS)]
-    messages = rows_of(sensor_test_traffic(spark, data_dirs["awkward"]))
+    seconds = [int(START.timestamp()) + tick for tick in range(3)]
+    cars = read_table(spark, data_dirs["awkward"], "cars")
+    messages = rows_of(sensor_messages(synthesis.synthetic_readings(cars, START, 3), cars))
     assert [key for key, _ in messages] == sorted(f"{car_id}_{second}" for car_id in car_ids for second in seconds)
     assert all(json.loads(value)["event_id"] == key for key, value in messages)
