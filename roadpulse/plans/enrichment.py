@@ -15,6 +15,7 @@ from roadpulse.operators.messages import decode, enriched_messages
 from roadpulse.reports.audits import enrichment_losses, stale_readings
 from roadpulse.schemas import POSITION
 from roadpulse.sources.dimensions import input_dimensions
+from roadpulse.sources.files import Files
 from roadpulse.sources.tables import BatchFolder, read_table, read_tables, replace_dates, stream_table
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.sources.versioned import VersionedTable
@@ -42,23 +43,29 @@ def enrichment_restart_after_refresh(
 ) -> DataFrame:
     """Enrich the topic's first day, stop, merge the registry's edits, and resume with the other days.
 
-    Every message carries the record it came from and the run that enriched it.
+    Every message carries the record it came from and the run that enriched it. Wherever the job is stopped, it
+    goes on in the same run with the same dimension. Records that the topic gains later belong to the second run.
     """
-    deployment = _deployment_with_dimensions(spark, data_dir, folder)
+    deployment = Deployment(spark, job_folder(spark, folder, "enrichment"))
     inbox, output = BatchFolder(f"{deployment.root}/inbox"), deployment.topic(ENRICHED_TOPIC)
+    files, first_run_finished = Files(spark, deployment.root), f"{deployment.root}/first-run-finished"
     lineage = StructType([StructField("run_number", IntegerType()), *schemas.RECORD_POSITION])
 
-    def run(number: int, arrivals: DataFrame) -> None:
-        inbox.write(arrivals, f"before-run-{number}")
+    def run(number: int, records: DataFrame) -> None:
+        arrivals = records.join(inbox.read(spark, schemas.RECORD_POSITION), list(POSITION), "left_anti")
+        inbox.write(arrivals, f"run-{number}-{uuid.uuid4().hex}")
         stream = inbox.stream(spark, schemas.TOPIC_RECORD).withColumn("run_number", F.lit(number))
         writer = enrichment_writer(stream, deployment.dimensions.read(), output, keep=lineage.names)
         drain(spark, writer, deployment.progress("enrichment"))
 
-    records = read_table(spark, data_dir, "sensor_messages")
-    first_day = records.agg(utc_date(F.min("msg_time"))).first()[0]
-    run(1, records.where(utc_date("msg_time") == first_day))
+    topic = read_table(spark, data_dir, "sensor_messages")
+    if not files.exists(first_run_finished):
+        deployment.dimensions.load_all(data_dir)
+        run(1, topic.where(utc_date("msg_time") == topic.agg(utc_date(F.min("msg_time"))).first()[0]))
+        files.write_text(first_run_finished, "")
+    # Merging the same edits again changes nothing, so this step needs no mark of its own.
     deployment.dimensions.merge_changes(read_table(spark, data_dir, "car_changes"))
-    run(2, records.where(utc_date("msg_time") != first_day))
+    run(2, topic)
     return decode(output.read(spark), StructType([*lineage, *schemas.ENRICHED_READING]))
 
 
