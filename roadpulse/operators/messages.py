@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from roadpulse import schemas
 from roadpulse.functions import payloads
+from roadpulse.functions.json_limits import within_parser_limits
 from roadpulse.functions.rules import any_null, is_nominal
 
 VALID = "ok"
@@ -31,7 +32,7 @@ def _decode(records: DataFrame, schema: StructType, keep: Sequence[str]) -> Data
         for name in schema.names
     ]
     return (
-        records.select(*keep, payloads.payload_text().alias("_text"))
+        records.select(*keep, within_parser_limits(payloads.payload_text()).alias("_text"))
         # Filters cannot be pushed below a generator. Without it, each condition would parse the JSON again.
         .select(*keep, F.explode_outer(payloads.parsed_object(F.col("_text"), as_written)).alias("_parsed"))
         .select(*keep, *fields, parsed.isNotNull().alias("is_object"))
@@ -80,7 +81,8 @@ def anomaly_messages(anomalies: DataFrame) -> DataFrame:
 def car_ids(records: DataFrame) -> DataFrame:
     """The ``car_id`` of each message that is keyed by car and second. Only those without a key are parsed."""
     in_key = F.substring_index(F.col("msg_key").cast("string"), "_", 1).try_cast("long")
-    in_value = F.get(payloads.parsed_object(payloads.payload_text(), [schemas.READING["car_id"]]), 0)["car_id"]
+    text = within_parser_limits(payloads.payload_text())
+    in_value = F.get(payloads.parsed_object(text, [schemas.READING["car_id"]]), 0)["car_id"]
     return records.select(F.coalesce(in_key, in_value).alias("car_id"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import NumericType
 
 from roadpulse import schemas
 from roadpulse.functions.clock import HOUR, MINUTE, period_start
+from roadpulse.functions.json_limits import within_parser_limits
 from roadpulse.functions.payloads import payload_text
 from roadpulse.functions.rules import expected_gear
 from roadpulse.operators.joins import join_summary
@@ -132,7 +133,8 @@ def field_census(records: DataFrame) -> DataFrame:
         f"{'number' if isinstance(field.dataType, NumericType) else 'string'} {field.name}"
         for field in schemas.READING
     ]
-    fields = F.try_variant_get(F.try_parse_json(payload_text()), "$", "map<string, variant>")
+    text = within_parser_limits(payload_text(), long_numbers_as_text=False)
+    fields = F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
     return (
         records.select("msg_time", F.explode(fields).alias("field_name", "value"))
         .groupBy("field_name", F.substring(F.schema_of_variant("value"), 1, 3).alias("type_prefix"))

@@ -8,6 +8,7 @@ import pytest
 from roadpulse import schemas
 from roadpulse.operators import messages
 from roadpulse.operators.salvage import salvage
+from roadpulse.reports.audits import field_census
 from tests.builders import at, car, frame, reading, record, rows_of, values_of
 
 NOTHING = (None,) * 6
@@ -59,6 +60,25 @@ def test_verdict_is_the_first_fault(spark, payload, verdict):
     assert values_of(messages.validate(records), "verdict") == [verdict]
 
 
+def test_values_beyond_the_parsers_limits_cost_no_other_field(spark):
+    digits, deep = "7" * 1100, '[{"a]":' * 600 + "1" + "}]" * 600
+    decodings = [
+        (f'{{"speed":9,"rpm":{digits},"gear":-0.{digits}e1 ,"car_id":3}}', (None, 3, 9, None)),
+        (f'{{"extra":{deep},"speed":9,"event_id":{digits}}}', (digits, None, 9, None)),
+        (f'{{"event_id":"\\":{digits},{"[" * 1100}","speed":9}}', (f'":{digits},{"[" * 1100}', None, 9, None)),
+        *((f'{{"speed":9,"rpm":{digits[:n]},"x":{"[" * n}{"]" * n}}}', (None, None, 9, None)) for n in range(998, 1003)),
+        (f'{{"speed":9,"extra":{deep[:-1]}}}', (None,) * 4),
+        (f'{{"speed":9,"rpm":0{digits}}}', (None,) * 4),
+        (f'{{"speed":9,{digits}:1}}', (None,) * 4),
+    ]
+    sent = [record(offset, payload.encode()) for offset, (payload, _) in enumerate(decodings)]
+    decoded = messages.decode(frame(spark, sent, schemas.TOPIC_RECORD), schemas.READING, ["msg_offset"])
+    found = rows_of(decoded, "msg_offset", "event_id", "car_id", "speed", "rpm")
+    assert [row[1:] for row in found] == [expected for _, expected in decodings]
+    kinds = rows_of(field_census(frame(spark, sent[1:2], schemas.TOPIC_RECORD)), "field_name", "json_kind")
+    assert kinds == [("event_id", "number"), ("extra", "array"), ("speed", "number")]
+
+
 def test_damaged_payloads_decode_as_a_strict_parser_reads_them(spark):
     chance, sound = random.Random(0), json.dumps({"extra": {"rpm": [1, "é"]}, **SOUND}).encode()
     payloads = [sound[:length] for length in range(len(sound))]
