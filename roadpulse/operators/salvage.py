@@ -2,14 +2,18 @@
 
 Only mistakes that leave no doubt are undone: an object wrapped in an array, a name in the wrong case, a quoted
 number. And since an event id spells out car and second, it can stand in for either, and be rebuilt from both.
+A message that contradicts itself is never recovered.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.functions.json_limits import within_parser_limits
 from roadpulse.functions.payloads import car_second_key, parse_instant, payload_text
 from roadpulse.functions.rules import is_nominal
 from roadpulse.operators.timeline import located
@@ -22,19 +26,27 @@ _CAR_AND_SECOND = r"^(-?\d+)_(\d{1,10})$"
 def salvage(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The complete and plausible readings in a table or stream of records, with their ``keep`` columns.
 
-    A time taken from the event id is exact only to the second. A sensor value is never guessed.
+    A time taken from the event id is exact only to the second. A sensor value is never guessed. The id stands in only
+    for a car or time without a single digit, and must agree with any other. All spellings of a name must agree too.
     """
-    payload = F.try_parse_json(payload_text())
+    payload = F.try_parse_json(within_parser_limits(payload_text()))
     wrapped = F.try_variant_get(payload, "$", f"array<{_OBJECT}>")
     fields = F.coalesce(F.try_variant_get(payload, "$", _OBJECT), F.when(F.size(wrapped) == 1, F.get(wrapped, 0)))
     event_id = _text("event_id")
     car_in_id, second_in_id = (F.regexp_extract(event_id, _CAR_AND_SECOND, part).try_cast("long") for part in (1, 2))
+    car_id, time = _whole_number("car_id"), parse_instant(_text("event_time"))
+    doubts = [
+        *(F.size(_texts(name)) > 1 for name in schemas.READING.names),
+        _contradicts("car_id", car_id, car_in_id),
+        _contradicts("event_time", F.unix_seconds(time), second_in_id),
+    ]
     # As in ``decode``, the generator keeps the filters below from parsing the payload again.
-    readings = records.select(*keep, F.explode(F.array(fields)).alias("_fields")).select(
+    parsed = records.select(*keep, F.explode(F.array(fields)).alias("_fields"))
+    readings = parsed.where(~reduce(operator.or_, doubts)).select(
         *keep,
         event_id.alias("event_id"),
-        F.coalesce(parse_instant(_text("event_time")), F.timestamp_seconds(second_in_id)).alias("event_time"),
-        F.coalesce(_whole_number("car_id"), car_in_id).alias("car_id"),
+        F.coalesce(time, F.timestamp_seconds(second_in_id)).alias("event_time"),
+        F.coalesce(car_id, car_in_id).alias("car_id"),
         *(_whole_number(sensor).alias(sensor) for sensor in schemas.SENSORS),
     )
     return (
@@ -45,10 +57,19 @@ def salvage(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _text(name: str) -> Column:
-    """A field's value under its own name, or else under that name in any case."""
+def _texts(name: str) -> Column:
+    """The distinct values given under a name in any case."""
     in_any_case = F.map_filter("_fields", lambda key, _: F.lower(key) == name)
-    return F.coalesce(F.try_element_at("_fields", F.lit(name)), F.array_min(F.map_values(in_any_case)))
+    return F.array_distinct(F.array_compact(F.map_values(in_any_case)))
+
+
+def _text(name: str) -> Column:
+    return F.get(_texts(name), 0)
+
+
+def _contradicts(name: str, value: Column, in_id: Column) -> Column:
+    """Whether a field has a digit but not the value that the event id gives it."""
+    return _text(name).rlike(r"\d").eqNullSafe(True) & in_id.isNotNull() & ~value.eqNullSafe(in_id)
 
 
 def _whole_number(name: str) -> Column:

@@ -7,7 +7,6 @@ from roadpulse import schemas
 from roadpulse.deployment import SENSOR_TOPIC, Deployment
 from roadpulse.functions.clock import utc_date
 from roadpulse.operators import messages
-from roadpulse.operators.salvage import salvage
 from roadpulse.schemas import POSITION
 from roadpulse.sources.tables import read_table, stream_table
 from roadpulse.sources.versioned import VersionedTable
@@ -53,11 +52,12 @@ def topic_archive_stream(spark: SparkSession, data_dir: str, folder: str | None
 def quarantine_salvage_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Recover the quarantined messages whose mistakes leave no doubt, and add them to the archive after all.
 
-    Returns the recovered readings, each with its record's position and the verdict that had kept it out.
+    Returns what the archive gained, each reading with its record's position and the verdict that had kept it out.
     """
     deployment = _deployment_with_archive(spark, data_dir, folder)
     drain(spark, deployment.salvager(), deployment.progress("salvager"))
-    return salvage(deployment.quarantine.read(spark, QUARANTINED_RECORD), keep=[*POSITION, "verdict"])
+    rejected = deployment.quarantine.read(spark, QUARANTINED_RECORD).select(*POSITION, "verdict")
+    return deployment.archive.read().join(rejected, list(POSITION)).select(*rejected.columns, *schemas.READING.names)
 
 
 def reading_dedup_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -32,10 +32,9 @@ SELECT msg_partition, msg_offset,
 FROM {SENT_READINGS}
 """
 
-_LENIENT_FIELDS = ", ".join(
-    f"coalesce(min(text) FILTER (key = '{name}'), min(text) FILTER (lower(key) = '{name}')) AS {name}_text"
-    for name in READING_COLUMNS.split(", ")
-)
+_FIELDS = READING_COLUMNS.split(", ")
+_LENIENT_FIELDS = ", ".join(f"min(text) FILTER (lower(key) = '{name}') AS {name}_text" for name in _FIELDS)
+_SPELLINGS_AGREE = " AND ".join(f"count(DISTINCT text) FILTER (lower(key) = '{name}') <= 1" for name in _FIELDS)
 
 SALVAGED_READINGS = rf"""
 WITH rejected AS (
@@ -44,7 +43,8 @@ WITH rejected AS (
     FROM ({MESSAGE_VERDICTS}) JOIN sensor_messages USING (msg_partition, msg_offset) WHERE verdict <> 'ok'
 ), texts AS (
     SELECT msg_partition, msg_offset, verdict, {_LENIENT_FIELDS}, '^(-?\d+)(\.0+)?$' AS whole
-    FROM (SELECT *, value ->> '$' AS text FROM rejected, json_each(payload)) GROUP BY ALL
+    FROM (SELECT *, value ->> '$' AS text FROM rejected, json_each(payload))
+    GROUP BY ALL HAVING {_SPELLINGS_AGREE}
 ), readings AS (
     SELECT *, regexp_extract(event_id_text, '^(-?\d+)_(\d{{1,10}})$', ['car', 'second']) AS in_id,
         coalesce(try_cast(event_time_text AS TIMESTAMPTZ), to_timestamp(try_cast(in_id['second'] AS BIGINT)))
@@ -59,6 +59,11 @@ WITH rejected AS (
 )
 SELECT msg_partition, msg_offset, verdict, {READING_COLUMNS}
 FROM readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL AND {ALL_NOMINAL}
+    AND (in_id['car'] <> '' AND regexp_matches(car_id_text, '\d')
+        AND regexp_extract(car_id_text, whole, 1) <> in_id['car']) IS NOT TRUE
+    AND (in_id['second'] <> '' AND regexp_matches(event_time_text, '\d')
+        AND {epoch_second("try_cast(event_time_text AS TIMESTAMPTZ)")}
+            IS DISTINCT FROM try_cast(in_id['second'] AS BIGINT)) IS NOT TRUE
 """
 
 DISTINCT_READINGS = f"SELECT DISTINCT {READING_COLUMNS} FROM sensor_readings"

@@ -106,7 +106,17 @@ def test_salvage_undoes_only_mistakes_that_leave_no_doubt(spark):
         SOUND | {"event_id": "1_1704067200", "car_id": "fault", "event_time": "no fix"},
         SOUND | {"event_id": None},
     ]
-    doubtful = [json.dumps([SOUND, SOUND]).encode(), SOUND | {"speed": 1.5}, SOUND | {"car_id": None}, b"{", None]
+    doubtful = [
+        json.dumps([SOUND, SOUND]).encode(),
+        SOUND | {"speed": 1.5},
+        SOUND | {"car_id": None},
+        SOUND | {"speed": None, "Speed": 50, "SPEED": 130},
+        SOUND | {"event_id": "1_1704067200", "car_id": "2"},
+        SOUND | {"event_id": "1_1704067200", "event_time": "2024-06-01T00:00:00"},
+        SOUND | {"event_id": "1_1704067201", "gear": "7"},
+        b"{",
+        None,
+    ]
     records = frame(spark, [record(*numbered) for numbered in enumerate(recoverable + doubtful)], schemas.TOPIC_RECORD)
     event_ids = ["a", "a", "1_1704067200", "1_1704067200"]
     expected = [(offset, event_id, at(0), 1, 0, 7999, 7) for offset, event_id in enumerate(event_ids)]
