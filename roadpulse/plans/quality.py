@@ -40,7 +40,7 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def faulty_car_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cars whose clock runs ahead or behind, which puts their readings into the wrong windows."""
+    """Cars whose clock runs ahead or behind or was reset, which puts their readings into the wrong windows."""
     return sensor_health.faulty_clocks(read_table(spark, data_dir, "sensor_readings"))
 
 

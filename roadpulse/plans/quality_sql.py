@@ -60,11 +60,20 @@ GROUP BY allowance_seconds
 """
 
 FAULTY_CLOCKS = """
-SELECT car_id, CAST(ingest_time AS DATE) AS ingest_date, count(*) AS n_readings,
-    max(epoch_us(event_time) - epoch_us(ingest_time)) / 1e6 AS offset_seconds,
-    if(offset_seconds > 0, 'ahead', 'behind') AS fault
-FROM sensor_readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL
-GROUP BY car_id, ingest_date HAVING n_readings >= 20 AND abs(offset_seconds) > 2
+WITH offsets AS (
+    SELECT car_id, CAST(ingest_time AS DATE) AS ingest_date,
+        CAST(ceil((epoch_us(event_time) - epoch_us(ingest_time)) / 1e6) AS BIGINT) AS seconds, count(*) AS n
+    FROM sensor_readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+), days AS (
+    SELECT car_id, ingest_date, seconds < -365 * 86400 AS is_reset, CAST(sum(n) AS BIGINT) AS n_readings,
+        last(seconds ORDER BY n, seconds) AS offset_seconds
+    FROM offsets GROUP BY car_id, ingest_date, is_reset HAVING is_reset OR n_readings >= 20
+)
+SELECT * EXCLUDE (is_reset),
+    CASE WHEN is_reset THEN 'reset' WHEN offset_seconds > 0 THEN 'ahead' ELSE 'behind' END AS fault
+FROM days d
+WHERE is_reset OR offset_seconds > 2 OR offset_seconds < -2
+    AND (SELECT count(*) FROM days WHERE car_id = d.car_id AND abs(offset_seconds - d.offset_seconds) <= 1) > 1
 """
 
 FEED_QUALITY = f"""

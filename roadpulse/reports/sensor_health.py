@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
-from roadpulse.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between, period_number, utc_date
+from roadpulse.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, micros_between, period_number, utc_date
 from roadpulse.functions.rules import NOMINAL_RANGES, any_null, is_nominal
 from roadpulse.operators.ordering import with_max_before
 from roadpulse.operators.quantiles import exact_percentiles
@@ -16,6 +16,8 @@ from roadpulse.sources.workspace import materialize
 
 LATENESS_ALLOWANCES = (0, 1, 10, 60, 600, 3600, 86400)
 SPEED_BAND_KMH = 10
+# No delivery takes this long.
+RESET_SECONDS = 365 * DAY
 
 
 def lateness_losses(readings: DataFrame, allowances: Sequence[int] = LATENESS_ALLOWANCES) -> DataFrame:
@@ -49,21 +51,33 @@ def lateness_losses(readings: DataFrame, allowances: Sequence[int] = LATENESS_AL
 
 
 def faulty_clocks(readings: DataFrame, tolerance_seconds: int = 2, min_readings: int = 20) -> DataFrame:
-    """The days on which a car's clock was off by more than the tolerance, and by how much; ahead is positive.
+    """The days on which a car's clock was ``ahead``, ``behind`` or ``reset``, and by how much; ahead is positive.
 
-    The network delays readings by varying amounts, but a wrong clock shifts them all. So the offset is taken from
-    the day's quickest reading. Only a car whose every reading of the day was held up is mistaken for being behind.
+    Readings that seem over a year old come from a reset clock, however few they are. Of the others, the most common
+    offset in whole seconds stands for the day, so no stray reading decides. A held-up delivery looks just like a slow
+    clock, but its delay does not recur. So a clock counts as behind only if it is as far behind on another day.
     """
-    offset = F.col("offset_seconds")
+    offset, is_reset = F.col("offset_seconds"), F.col("is_reset")
+    day = ["car_id", "ingest_date", "is_reset"]
+    by_offset = Window.partitionBy("car_id").orderBy(offset)
+    recurs = F.count("*").over(by_offset.rangeBetween(-1, 1)) > 1
+    fault = (
+        F.when(is_reset, "reset")
+        .when(offset > tolerance_seconds, "ahead")
+        .when((offset < -tolerance_seconds) & recurs, "behind")
+    )
     return (
         located(readings)
-        .groupBy("car_id", utc_date("ingest_time").alias("ingest_date"))
-        .agg(
-            F.count("*").alias("n_readings"),
-            (F.max(micros_between("ingest_time", "event_time")) / MICROS_PER_SECOND).alias("offset_seconds"),
-        )
-        .where((F.col("n_readings") >= min_readings) & (F.abs(offset) > tolerance_seconds))
-        .withColumn("fault", F.when(offset > 0, "ahead").otherwise("behind"))
+        .withColumn("offset_seconds", F.ceil(micros_between("ingest_time", "event_time") / MICROS_PER_SECOND))
+        .withColumns({"ingest_date": utc_date("ingest_time"), "is_reset": offset < -RESET_SECONDS})
+        .groupBy(*day, offset)
+        .count()
+        .groupBy(*day)
+        .agg(F.sum("count").alias("n_readings"), F.max_by(offset, F.struct("count", offset)).alias("offset_seconds"))
+        .where(is_reset | (F.col("n_readings") >= min_readings))
+        .withColumn("fault", fault)
+        .where(F.col("fault").isNotNull())
+        .drop("is_reset")
     )
 
 
