@@ -128,7 +128,11 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Take the readings of cars that have left the registry out of the archive, and print how many."""
     changes = read_table(spark, args.data, "car_changes")
-    maintenance.purge_departed(_deployment(spark, args).archive, changes).orderBy("ingest_date").show()
+    try:
+        maintenance.purge_departed(_deployment(spark, args).archive, changes).orderBy("ingest_date").show()
+    except maintenance.ErasureIncomplete as incomplete:
+        incomplete.account.orderBy("ingest_date").show()
+        raise
 
 
 def unused_folders(spark: SparkSession, args: Namespace) -> None:

@@ -13,12 +13,21 @@ from roadpulse import schemas
 from roadpulse.functions.clock import DAY, HOUR, MINUTE, period_number, period_start, utc_date
 from roadpulse.maintenance import tallies
 from roadpulse.operators.registry import departed_cars
-from roadpulse.sources.versioned import NO_DATE, VersionedTable, folder_date
+from roadpulse.sources.versioned import NO_DATE, UNFINISHED_FILES, VersionedTable, folder_date
 from roadpulse.sources.workspace import materialize
 
 MINUTE_SUMMARY = f"car_id bigint, minute_start timestamp, {tallies.SCHEMA}"
 
 
+class ErasureIncomplete(RuntimeError):
+    """The readings have left the archive as ``account`` says, but ``folders`` beside it may still hold them."""
+
+    def __init__(self, folders: list[str], account: DataFrame):
+        super().__init__("\n".join(["readings of departed cars are on disk until you delete:", *folders]))
+        self.folders = folders
+        self.account = account
+
+
 def open_archive(spark: SparkSession, path: str) -> VersionedTable:
     """The archive at ``path``, in folders by event date."""
     return VersionedTable(spark, path, schemas.ARCHIVED_RECORD, dated_by="event_time")
@@ -106,7 +115,11 @@ def minute_summaries(summaries: VersionedTable) -> DataFrame:
 
 
 def purge_departed(archive: VersionedTable, changes: DataFrame) -> DataFrame:
-    """Erase all readings of the cars that have left the registry, and account for it per arrival date."""
+    """Erase all readings of the cars that have left the registry, and account for it per arrival date.
+
+    Earlier runs' files are taken out of the archive but never deleted. While any of them may still hold such a
+    reading, this raises ``ErasureIncomplete``. Delete the folders that it names, and purge again.
+    """
     departed = materialize(departed_cars(changes), "departed-cars")
     snapshot = archive.snapshot()
     before = materialize(_census(snapshot.read(), departed), "purge-census")
@@ -126,7 +139,24 @@ def purge_departed(archive: VersionedTable, changes: DataFrame) -> DataFrame:
         F.count_distinct("departed_id").alias("n_cars_deleted"),
     )
     left = after.groupBy("ingest_date").agg(F.sum("count").alias("n_after"))
-    return erased.join(left, "ingest_date", "left").fillna({"n_after": 0})
+    account = erased.join(left, "ingest_date", "left").fillna({"n_after": 0})
+    if leftovers := _unused_folders_holding(archive, departed):
+        raise ErasureIncomplete(leftovers, account)
+    return account
+
+
+def _unused_folders_holding(archive: VersionedTable, cars: DataFrame) -> list[str]:
+    """The folders outside the archive's current version that hold these cars, or are too broken to tell."""
+    unused = archive.unused_folders()
+    readable = [folder for folder in unused if not folder.endswith(UNFINISHED_FILES)]
+    if not readable:
+        return unused
+    rows = archive.spark.read.schema("car_id bigint").option("recursiveFileLookup", True).parquet(*readable)
+    below_table = F.regexp_extract("_metadata.file_path", r".*(/write-.*/)[^/]*$", 1).alias("folder")
+    holding = rows.select("car_id", below_table).join(cars, "car_id", "left_semi").select("folder").distinct()
+    paths = [archive.path + row.folder for row in holding.collect()]
+    clean = {folder for folder in readable if not any(path.startswith(f"{folder}/") for path in paths)}
+    return [folder for folder in unused if folder not in clean]
 
 
 def _census(readings: DataFrame, departed: DataFrame) -> DataFrame:

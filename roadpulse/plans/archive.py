@@ -67,6 +67,7 @@ def removed_car_purge(spark: SparkSession, data_dir: str, folder: str | None = N
     """Erase the archived readings of cars that have left the registry, and account for what was erased.
 
     One row per day of arrival, with the archive's rows before and after. A car that has come back is spared.
+    Fails, and names the folders to delete, while files of an earlier run still hold such readings.
     """
     table = _filled_archive(spark, data_dir, job_folder(spark, folder, "purge"))
     return archive.purge_departed(table, read_table(spark, data_dir, "car_changes"))

@@ -29,6 +29,8 @@ from roadpulse.sources.workspace import write_parquet
 DATE_FOLDER = "event_date"
 # How Spark names the folder of a null date.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# Where Spark keeps the files of a write until it is complete.
+UNFINISHED_FILES = "_temporary"
 KEPT_VERSIONS = 100
 
 
@@ -149,6 +151,8 @@ class VersionedTable:
         for write in self._files.names(self.path):
             parts = [f"{write}/{name}" for name in self._files.names(f"{self.path}/{write}")]
             found += parts if all(map(folder_date, parts)) else [write]
+            if self._files.exists(f"{self.path}/{write}/{UNFINISHED_FILES}"):
+                found.append(f"{write}/{UNFINISHED_FILES}")
         return [f"{self.path}/{folder}" for folder in found if folder not in live]
 
     def _write(self, rows: DataFrame, *subfolders: str) -> str:

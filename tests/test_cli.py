@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from roadpulse import cli, schemas
 from roadpulse.deployment import ALERT_TOPIC, ENRICHED_TOPIC, SENSOR_TOPIC, Deployment
+from roadpulse.maintenance.archive import ErasureIncomplete
 from roadpulse.plans import catalog
 from roadpulse.sources.topics import FolderTopic
 from tests.awkward import COLORS, MODELS
@@ -72,7 +73,8 @@ def test_the_streamed_archive_can_be_maintained(run, deployment, tmp_path, capsy
         run("salvage")
     run("compact")
     assert values_of(deployment.archive.read(), "car_id") == [1, 1, 2, 2]
-    run("purge", *data)
+    with pytest.raises(ErasureIncomplete):
+        run("purge", *data)
     run("expire")
     assert deployment.archive.read().isEmpty()
     assert rows_of(deployment.summaries.read(), "car_id", "n_readings") == [(2, 2)]
