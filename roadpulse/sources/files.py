@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These stores rename a folder by copying its files one by one.
+_OBJECT_STORES = {"cos", "cosn", "gs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs"}
+
 
 class Files:
     """The file system that holds ``path``."""
@@ -41,7 +44,9 @@ class Files:
         self._system.mkdirs(self._to_path(folder))
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is still free."""
+        """Give a file or folder a name that is still free, in one step."""
+        if self.qualified(source).partition(":")[0] in _OBJECT_STORES and not self.is_file(source):
+            raise OSError(f"{source} is on a store without atomic renames, where half a batch could pass for a whole")
         if self.exists(target) or not self._system.rename(self._to_path(source), self._to_path(target)):
             error = FileExistsError if self.exists(target) else OSError
             raise error(f"cannot rename {source} to {target}")

@@ -11,6 +11,9 @@ from roadpulse import schemas
 from roadpulse.sources.files import Files
 from roadpulse.sources.tables import BatchFolder
 
+# monotonically_increasing_id() counts the rows of a task within a range of this size.
+_OFFSETS_PER_BATCH = 1 << 33
+
 
 class Topic(Protocol):
     """A log of keyed messages. Records are read with the columns of ``schemas.TOPIC_RECORD``."""
@@ -29,7 +32,8 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files.
 
-    Its records have no partition or offset. Columns published beside key and value are kept in the files.
+    A record's partition is the task that wrote it. Offsets rise from batch to batch, with gaps, as long as only one
+    job publishes at a time. Columns published beside key and value are kept in the files.
     ``options`` are those of Spark's file stream source, such as ``maxBytesPerTrigger``.
     """
 
@@ -43,8 +47,11 @@ class FolderTopic:
         return BatchFolder(self.path).stream(spark, schemas.TOPIC_RECORD, **self.options)
 
     def publish(self, messages: DataFrame, batch_name: str) -> None:
+        n_batches = len(Files(messages.sparkSession, self.path).names(self.path))
         records = messages.withColumns(
             {
+                "msg_partition": F.spark_partition_id().cast("long"),
+                "msg_offset": F.monotonically_increasing_id() % _OFFSETS_PER_BATCH + n_batches * _OFFSETS_PER_BATCH,
                 "msg_key": F.col("msg_key").cast("binary"),
                 "msg_value": F.col("msg_value").cast("binary"),
                 "msg_time": F.current_timestamp(),

@@ -43,6 +43,11 @@ def test_a_batch_appears_whole_and_once(spark, tmp_path):
     assert values_of(output.read(spark, "id bigint"), "id") == [0, 1, 2]
 
 
+def test_a_store_without_atomic_renames_is_refused(spark, tmp_path):
+    with patch.object(Files, "qualified", return_value="s3a://made-up/path"), pytest.raises(OSError, match="atomic"):
+        BatchFolder(str(tmp_path)).write(spark.range(3), "first")
+
+
 def test_staged_rows_are_unseen_until_committed(spark, table):
     staged = table.stage(frame(spark, [reading(1, 0), reading(2, None)]))
     assert table.read().isEmpty()
@@ -90,6 +95,7 @@ def test_folder_topic_takes_a_named_batch_once(spark, tmp_path, message):
     for name in ("first", "first", "second"):
         topic.publish(message, name)
     assert rows_of(topic.read(spark), "msg_key", "msg_value") == [(b"k", b"v")] * 2
+    assert len(set(rows_of(topic.read(spark).dropna(), *schemas.POSITION))) == 2
 
 
 def test_kafka_topic_subscribes_from_the_earliest_record(spark, tmp_path):
