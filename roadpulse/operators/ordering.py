@@ -14,15 +14,15 @@ from roadpulse.sources.workspace import checkpoint
 
 Key = Column | str
 
-# Blocks of 2**22 neighbouring values cover any 64-bit id in three levels.
-_ID_BLOCK_BITS = 22
+# Three levels cover any 64-bit id. The finest blocks are the smallest, since ids in use lie close together.
+_ID_BLOCK_BITS = (16, 40)
 # monotonically_increasing_id() keeps the place within the partition in its lower 33 bits.
 _PLACE_BITS = 33
 
 
 def id_levels(id_column: str, *within: Key) -> list[list[Key]]:
-    """Levels for ``with_previous`` over a 64-bit id. No block has more than 2**22 blocks below it."""
-    blocks = [F.shiftright(id_column, bits) for bits in (_ID_BLOCK_BITS, 2 * _ID_BLOCK_BITS)]
+    """Levels for ``with_previous`` over a 64-bit id. No block has more than 2**24 blocks below it."""
+    blocks = [F.shiftright(id_column, bits) for bits in _ID_BLOCK_BITS]
     return [*([*within, block] for block in blocks), list(within)]
 
 
@@ -74,20 +74,30 @@ def link_runs(
     columns: Mapping[str, str],
     keep: Column | None = None,
 ) -> DataFrame:
-    """Give the first row of each run the values of the last row of the run before. See ``with_previous``."""
+    """Give the first row of each run the values of the last row of the run before. See ``with_previous``.
+
+    Only the first and the last row of each block of the first level go on to the further levels.
+    """
     keep = F.lit(True) if keep is None else keep
     opens, closes = F.col("_opens"), F.col("_closes")
     # Rows that are settled stay apart and merely travel along.
     settled_in = F.when(~opens & ~closes, runs.spread_by)
-    rows = rows.withColumns({"_opens": runs.opens, "_closes": runs.closes})
-    for keys in levels:
-        block = Window.partitionBy(*keys, settled_in).orderBy(*order)
-        previous = {
-            name: F.when(opens, F.lag(source).over(block)).otherwise(F.col(name)) for name, source in columns.items()
-        }
-        edges = {"_opens": opens & _is_first(block), "_closes": closes & _is_last(block)}
-        rows = rows.where(keep | opens | closes).withColumns({**previous, **edges})
-    return rows.where(keep).drop("_opens", "_closes")
+
+    def link(rows: DataFrame, levels: Sequence[Sequence[Key]], keep: Column) -> DataFrame:
+        for keys in levels:
+            block = Window.partitionBy(*keys, settled_in).orderBy(*order)
+            lagged = {name: F.lag(source).over(block) for name, source in columns.items()}
+            previous = {name: F.when(opens, value).otherwise(F.col(name)) for name, value in lagged.items()}
+            edges = {"_opens": opens & _is_first(block), "_closes": closes & _is_last(block)}
+            rows = rows.where(keep | opens | closes).withColumns({**previous, **edges})
+        return rows
+
+    linked = link(rows.withColumns({"_opens": runs.opens, "_closes": runs.closes}), levels[:1], keep)
+    if levels[1:]:
+        was_open = F.col("_was_open")
+        edge_rows = link(linked.where(opens | closes).withColumn("_was_open", opens), levels[1:], keep & was_open)
+        linked = linked.where(~opens).union(edge_rows.where(was_open).drop("_was_open"))
+    return linked.where(keep).drop("_opens", "_closes")
 
 
 def _is_first(block: WindowSpec) -> Column:

@@ -9,8 +9,8 @@ from roadpulse.functions.clock import MICROS_PER_SECOND, period_number, period_s
 from roadpulse.functions.rules import is_nominal
 from roadpulse.operators.timeline import along_slice, located, with_successor
 
-# Weights are taken relative to the start of a slice, within which they grow by at most 2**30.
-_HALF_LIVES_PER_SLICE = 30
+# Weights are taken relative to the start of a slice, within which they grow by at most 2**6.
+_HALF_LIVES_PER_SLICE = 6
 # After this many half-lives a weight is 0 in double precision.
 _HALF_LIVES_TO_ZERO = 1075
 

@@ -1,7 +1,7 @@
 """Work along each car's timeline without sending a whole car through one task.
 
 One car id can hold a large share of all readings: unconfigured units all report under the same one. So
-timelines are cut into slices of a few minutes, and windows are partitioned by car and slice. What a slice
+timelines are cut into short slices, and windows are partitioned by car and slice. What a slice
 needs from its neighbours is either copied into it as a margin, or settled afterwards on summaries whose
 number depends on the time covered and not on the number of readings.
 """
@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import MICROS_PER_SECOND, micros_between, period_number
 
+# Slices for edits and summaries, and the shorter ones in which single readings are sorted.
 SLICE_SECONDS = 300
+READING_SLICE_SECONDS = 30
+# A slice is at least so many times as long as its margins, which limits the copying.
+_SLICE_PER_MARGIN = 5
 
 # For each column, the aggregate that merges its values. It must be repeatable on its own results.
 Measures = Mapping[str, Callable[[str], Column]]
@@ -46,10 +50,11 @@ def with_margins(rows: DataFrame, seconds_before: int = 0, seconds_after: int =
     ``is_own`` is false for the copies. Drop them once the window functions are computed.
     """
     second = F.unix_seconds("event_time")
-    first = F.floor((second - seconds_after) / SLICE_SECONDS)
-    last = F.floor((second + seconds_before) / SLICE_SECONDS)
+    length = max(READING_SLICE_SECONDS, _SLICE_PER_MARGIN * (seconds_before + seconds_after))
+    first = F.floor((second - seconds_after) / length)
+    last = F.floor((second + seconds_before) / length)
     sliced = rows.withColumn("slice", F.explode(F.sequence(first, last)))
-    return sliced.withColumn("is_own", F.col("slice") == time_slice("event_time"))
+    return sliced.withColumn("is_own", F.col("slice") == period_number("event_time", length))
 
 
 def with_predecessor(rows: DataFrame, columns: Sequence[str], within_seconds: int) -> DataFrame:
@@ -102,8 +107,9 @@ def find_runs(
     """
     keep = F.lit(True) if keep is None else keep
     in_slice = along_slice("run_start", *constant)
+    time = F.col("event_time")
     spans = points.withColumns(
-        {"slice": time_slice("event_time"), "run_start": F.col("event_time"), "run_end": F.col("event_time")}
+        {"slice": period_number(time, READING_SLICE_SECONDS), "run_start": time, "run_end": time}
     ).withColumns(
         {
             "_opens": F.row_number().over(in_slice) == 1,

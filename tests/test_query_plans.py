@@ -103,6 +103,21 @@ def test_a_busy_cars_timeline_is_split(skewed_readings):
     assert share_of_largest_task(with_predecessor(skewed_readings, ["speed"], 3)) < 0.1
 
 
+def test_five_crowded_minutes_of_one_car_are_split(skewed_readings):
+    crowded = {"car_id": F.lit(0), "event_time": F.timestamp_micros(F.unix_seconds("event_time") * 1250)}
+    assert share_of_largest_task(with_predecessor(skewed_readings.withColumns(crowded), ["speed"], 3)) < 0.25
+
+
+def test_only_each_cars_edge_windows_go_on_to_the_fleet_order(spark, data_dirs, capsys):
+    result = anomalies.anomalies_fleet_order(spark, data_dirs["sample"])
+    result.toArrow()
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    settled_branch = final_plan.partition("Union")[2].partition("FileScan")[0]
+    assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 1)
+    assert settled_branch.count("Exchange hashpartitioning") == 2
+
+
 def test_copies_of_one_reading_are_split_in_the_lookup_of_edits(spark, skewed_readings):
     readings = skewed_readings.withColumn("event_time", F.lit(at(10)))
     edits = [change(1, -400, 0), change(2, 10, 0), change(3, 11, 0), change(4, -400, 1)]
