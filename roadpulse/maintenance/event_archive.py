@@ -41,7 +41,9 @@ class EventArchive:
         self._put_aside(_without_id(readings))
 
         snapshot = self.events.snapshot()
-        changes = materialize(_changes(snapshot.read(), _winners(readings)), "archive-changes")
+        # Spark knows the size of the written arrivals, and broadcasts their ids if they are few.
+        rivals = snapshot.read().join(readings, "event_id", "left_semi")
+        changes = materialize(_changes(rivals, _winners(readings)), "archive-changes")
         corrected = changes.where(F.col("outcome") == "updated").select("event_id", "replaced.event_time")
         before = snapshot.holding(self.events.dates_of(corrected))
         after = before.read().join(corrected, "event_id", "left_anti").unionByName(changes.drop("replaced"))

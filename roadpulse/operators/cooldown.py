@@ -8,13 +8,13 @@ notification before it, which leads to three steps:
 2. Per car: follow these summaries from stretch to stretch to learn the last notification before each.
 3. Per stretch: with that time known, pick the notifications.
 
-The steps scan sorted rows of whole numbers and hold one waiting time's worth of one car in memory.
+The steps scan sorted rows of whole numbers. The first and the last work on all stretches of a batch at once.
 """
 
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +28,15 @@ from roadpulse.operators.timeline import located
 # The scans travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WAIT_SCHEMA = "car_id bigint, notified_at timestamp, n_pending bigint"
+WAIT_SCHEMA = "car_id bigint, notified_at timestamp, n_pending bigint, n_late bigint"
 
-WAITS_PER_STRETCH = 60
+WAITS_PER_STRETCH = 5
 _LONG_AGO = -(2**62)
-_ROWS_PER_BATCH = 10_000
 
-# The rows of a stretch, one array for each period of one waiting time: (period, rows of two values).
-Periods = Iterator[tuple[int, np.ndarray]]
-Stretches = Iterator[tuple[int, int, Periods]]
+# The steps take and give tables of these columns. Each table that they take holds whole stretches.
+_COLUMNS = ["car_id", "stretch", "period", "time", "value"]
+_STRETCH, _PERIOD, _TIME, _VALUE = range(1, 5)
+Tables = Iterator[np.ndarray]
 
 
 def apply_cooldown(alerts: DataFrame, waits: DataFrame, wait_seconds: int = 60) -> DataFrame:
@@ -82,94 +82,107 @@ def notifications(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("notified_at").isNotNull())
 
 
-def updated_waits(decided: DataFrame, waits: DataFrame) -> DataFrame:
-    """Per car, its last notification and the number of alerts suppressed since."""
+def updated_waits(alerts: DataFrame, decided: DataFrame, waits: DataFrame) -> DataFrame:
+    """Per car, its last notification, the alerts suppressed since, and all that ever came too late to count."""
     n_pending = F.when(F.col("notified_at").isNull(), F.col("n_suppressed")).otherwise(0)
+    late = alerts.join(waits, "car_id").where(F.col("event_time") < F.col("notified_at"))
+    earlier = waits.union(late.withColumn("n_late", F.lit(1)).select(waits.columns))
     return (
-        decided.unionByName(waits.select("car_id", "notified_at"), allowMissingColumns=True)
+        decided.unionByName(earlier, allowMissingColumns=True)
         .groupBy("car_id")
-        .agg(F.max("notified_at").alias("notified_at"), F.sum(n_pending).alias("n_pending"))
+        .agg(
+            F.max("notified_at").alias("notified_at"),
+            F.sum(n_pending).alias("n_pending"),
+            F.zeroifnull(F.sum("n_late")).alias("n_late"),
+        )
     )
 
 
-def _summarise(wait: int, stretches: Stretches) -> Iterator[tuple[int, ...]]:
+def _summarise(wait: int, tables: Tables) -> Tables:
     """Step 1: rows of (first, last) notification. Of firsts that lead to the same last, only the latest."""
-    for car_id, stretch, periods in stretches:
-        firsts = lasts = np.empty(0, np.int64)
-        may_be_waiting = True
-        for period, rows in periods:
-            times = rows[:, 0]
-            due = np.searchsorted(times, lasts + wait)
-            lasts = np.where(due < len(times), times.take(due, mode="clip"), lasts)
-            if may_be_waiting:
-                # A wait begun earlier ends in the stretch's first period; after that, any alert notifies.
-                may_be_waiting = period == stretch * WAITS_PER_STRETCH
-                candidates = times if may_be_waiting else times[:1]
-                firsts, lasts = np.append(firsts, candidates), np.append(lasts, candidates)
-        is_latest = np.append(lasts[:-1] != lasts[1:], True)
-        for first, last in zip(firsts[is_latest], lasts[is_latest]):
-            yield car_id, stretch, 0, first, last
-
-
-def _follow(wait: int, stretches: Stretches) -> Iterator[tuple[int, ...]]:
+    for alerts in tables:
+        begins = _begins_stretch(alerts)
+        stretch = np.cumsum(begins) - 1
+        clock = _on_one_clock(alerts, stretch, wait)
+        due = np.searchsorted(clock, clock + wait)
+        last = np.where(np.append(stretch, -1)[due] == stretch, due, np.arange(len(alerts)))
+        while (last != last[last]).any():
+            last = last[last]
+        # A wait begun earlier ends in the stretch's first period; the first alert after that is sure to notify.
+        in_first_period = alerts[:, _PERIOD] == alerts[:, _STRETCH] * WAITS_PER_STRETCH
+        firsts = np.flatnonzero(begins | np.roll(in_first_period, 1))
+        firsts = firsts[np.diff(last[firsts], append=-1) != 0]
+        summaries = alerts[firsts]
+        summaries[:, _VALUE] = alerts[last[firsts], _TIME]
+        yield summaries
+
+
+def _follow(wait: int, tables: Tables) -> Tables:
     """Step 2: for every stretch a row that sorts before its alerts and holds the notification before it."""
     current_car, previous = None, _LONG_AGO
-    for car_id, stretch, periods in stretches:
-        if car_id != current_car:
-            current_car, previous = car_id, _LONG_AGO
-        yield car_id, stretch, _LONG_AGO, previous, 0
-        _, summary = next(periods)
-        due = np.searchsorted(summary[:, 0], previous + wait)
-        if due < len(summary):
-            previous = summary[due, 1]
+    for summaries in tables:
+        openings = []
+        for (car_id, stretch), rows in groupby(summaries.tolist(), lambda row: row[:_PERIOD]):
+            if car_id != current_car:
+                current_car, previous = car_id, _LONG_AGO
+            if stretch != _LONG_AGO:
+                openings.append((car_id, stretch, _LONG_AGO, previous, 0))
+            previous = next((row[_VALUE] for row in rows if row[_TIME] >= previous + wait), previous)
+        yield np.array(openings, np.int64).reshape(-1, len(_COLUMNS))
+
+
+def _pick(wait: int, tables: Tables) -> Tables:
+    """Step 3: each notification with the alerts suppressed before it, then those left over at the end."""
+    for rows in tables:
+        is_opening = rows[:, _PERIOD] == _LONG_AGO
+        stretch = np.cumsum(is_opening) - 1
+        clock = _on_one_clock(rows, stretch, wait)
+        previous = clock[is_opening]
+        alerts, stretch, clock = rows[~is_opening], stretch[~is_opening], clock[~is_opening]
+        ends = np.cumsum(np.bincount(stretch))
 
+        notifies = np.zeros(len(alerts), np.bool_)
+        due, limits = np.searchsorted(clock, previous + wait), ends
+        while (in_stretch := due < limits).any():
+            notifies[due[in_stretch]] = True
+            due, limits = np.searchsorted(clock, clock[due[in_stretch]] + wait), limits[in_stretch]
 
-def _pick(wait: int, stretches: Stretches) -> Iterator[tuple[int, ...]]:
-    """Step 3: each notification with the alerts suppressed before it, then those left over at the end."""
-    for car_id, stretch, periods in stretches:
-        period, opening = next(periods)
-        previous, n_suppressed = opening[0, 0], 0
-        for period, rows in periods:
-            times, counts = rows[:, 0], rows[:, 1]
-            fresh, due = np.searchsorted(times, (previous + 1, previous + wait))
-            n_suppressed += counts[fresh:due].sum()
-            if due < len(times):
-                previous = times[due]
-                yield car_id, stretch, period, previous, n_suppressed
-                n_suppressed = counts[due + 1 :].sum()
-        if n_suppressed:
-            yield car_id, stretch, period, _LONG_AGO, n_suppressed
-
-
-def _scan(
-    rows: DataFrame, partition_by: list[str], step: Callable[[Stretches], Iterator[tuple[int, ...]]]
-) -> DataFrame:
-    """Run a step over sorted rows of (car_id, stretch, period, time, value); it yields rows like them."""
-    columns = ["car_id", "stretch", "period", "time", "value"]
+        suppressed = np.where(~notifies & (clock > previous[stretch]), alerts[:, _VALUE], 0)
+        reported = np.union1d(np.flatnonzero(notifies), ends - 1)
+        picked = alerts[reported]
+        picked[~notifies[reported], _TIME] = _LONG_AGO
+        picked[:, _VALUE] = np.diff(np.cumsum(suppressed)[reported], prepend=0)
+        yield picked[notifies[reported] | (picked[:, _VALUE] > 0)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = step(_stretches(batches))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(np.array(chunk, np.int64).T), names=columns)
 
-    ordered = rows.toDF(*columns).repartition(*partition_by).sortWithinPartitions(*columns[:4])
-    return ordered.mapInArrow(run, ", ".join(f"{column} bigint" for column in columns))
+def _on_one_clock(rows: np.ndarray, stretch: np.ndarray, wait: int) -> np.ndarray:
+    """Lay the times of numbered stretches end to end, so far apart that no wait reaches from one into the next."""
+    length = WAITS_PER_STRETCH * wait
+    return stretch * (length + 3 * wait) + np.clip(rows[:, _TIME] - rows[:, _STRETCH] * length, -wait, length)
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Stretches:
-    """Regroup sorted Arrow batches by car and stretch, and within these by period."""
+def _begins_stretch(rows: np.ndarray) -> np.ndarray:
+    return np.append(True, (rows[1:, :_PERIOD] != rows[:-1, :_PERIOD]).any(axis=1))
 
-    def pieces() -> Iterator[tuple[list[int], np.ndarray]]:
-        for batch in filter(len, batches):
-            table = np.column_stack([column.to_numpy() for column in batch.columns])
-            cuts = np.flatnonzero((table[1:, :3] != table[:-1, :3]).any(axis=1)) + 1
-            bounds = [0, *cuts.tolist(), len(table)]
-            for key, begin, end in zip(table[bounds[:-1], :3].tolist(), bounds, bounds[1:]):
-                yield key, table[begin:end, 3:]
 
-    def periods(of_stretch: Iterator[tuple[list[int], np.ndarray]]) -> Periods:
-        for period, parts in groupby(of_stretch, lambda piece: piece[0][2]):
-            yield period, np.concatenate([rows for _, rows in parts])
+def _scan(rows: DataFrame, partition_by: list[str], step: Callable[[Tables], Tables]) -> DataFrame:
+    """Run a step over the sorted rows."""
 
-    for (car_id, stretch), of_stretch in groupby(pieces(), lambda piece: piece[0][:2]):
-        yield car_id, stretch, periods(of_stretch)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in step(_whole_stretches(batches)):
+            yield pa.record_batch(list(table.T), names=_COLUMNS)
+
+    ordered = rows.toDF(*_COLUMNS).repartition(*partition_by).sortWithinPartitions(*_COLUMNS[:_VALUE])
+    return ordered.mapInArrow(run, ", ".join(f"{column} bigint" for column in _COLUMNS))
+
+
+def _whole_stretches(batches: Iterator[pa.RecordBatch]) -> Tables:
+    waiting = []
+    for batch in filter(len, batches):
+        table = np.column_stack([column.to_numpy() for column in batch.columns])
+        if cut := np.flatnonzero(_begins_stretch(table))[-1]:
+            yield np.concatenate([*waiting, table[:cut]])
+            waiting = []
+        waiting.append(table[cut:])
+    if waiting:
+        yield np.concatenate(waiting)

@@ -13,6 +13,7 @@ from roadpulse.sources.tables import BatchFolder, read_table, read_tables, strea
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.sources.workspace import job_folder, store
 from roadpulse.streaming.alerts import ALERT_COUNTS, NOTIFICATION, alert_count_writer, notification_writer
+from roadpulse.streaming.car_table import CarTable
 from roadpulse.streaming.detection import alert_writer
 from roadpulse.streaming.runner import drain
 
@@ -60,7 +61,7 @@ def alert_cooldown_stream(spark: SparkSession, data_dir: str, folder: str | None
     One row per notification, with the number of the car's alerts that were held back since the one before.
     """
     folder = job_folder(spark, folder, "notifications")
-    output, waits = BatchFolder(f"{folder}/output"), VersionedTable(spark, f"{folder}/waits", WAIT_SCHEMA)
+    output, waits = BatchFolder(f"{folder}/output"), CarTable(spark, f"{folder}/waits", WAIT_SCHEMA)
     alerts = threshold_alerts(with_expected_gear(stream_table(spark, data_dir, "sensor_readings")))
     drain(spark, notification_writer(alerts, output, waits), f"{folder}/progress")
     return output.read(spark, NOTIFICATION)

@@ -18,8 +18,8 @@ from roadpulse.sources.dimensions import input_dimensions
 from roadpulse.sources.files import Files
 from roadpulse.sources.tables import BatchFolder, read_table, read_tables, replace_dates, stream_table
 from roadpulse.sources.topics import FolderTopic
-from roadpulse.sources.versioned import VersionedTable
 from roadpulse.sources.workspace import job_folder, store
+from roadpulse.streaming.car_table import CarTable
 from roadpulse.streaming.enrichment import CAR_STATE, Parking, car_state_writer, enrichment_writer
 from roadpulse.streaming.runner import drain
 
@@ -113,7 +113,7 @@ def latest_car_state_stream(spark: SparkSession, data_dir: str, folder: str | No
     Newest means by event time, so a straggler never replaces a fresher state.
     """
     folder = job_folder(spark, folder, "car-states")
-    states = VersionedTable(spark, f"{folder}/states", CAR_STATE)
+    states = CarTable(spark, f"{folder}/states", CAR_STATE)
     records = stream_table(spark, data_dir, "enriched_messages")
     drain(spark, car_state_writer(records, states), f"{folder}/progress")
     return states.read().select(schemas.ENRICHED_READING.names)

@@ -10,6 +10,7 @@ from roadpulse.operators import cooldown
 from roadpulse.operators.detection import threshold_alerts
 from roadpulse.sources.tables import BatchFolder
 from roadpulse.sources.versioned import VersionedTable
+from roadpulse.streaming.car_table import CarTable
 from roadpulse.streaming.runner import BatchId, cached, each_batch
 
 ALERT_COUNTS = """
@@ -56,21 +57,21 @@ def alert_count_writer(
 
 
 def notification_writer(
-    alerts: DataFrame, output: BatchFolder, waits: VersionedTable, wait_seconds: int = MINUTE
+    alerts: DataFrame, output: BatchFolder, waits: CarTable, wait_seconds: int = MINUTE
 ) -> DataStreamWriter:
     """Write at most one notification (``NOTIFICATION``) per car in any ``wait_seconds``.
 
-    ``waits`` (``cooldown.WAIT_SCHEMA``) carries each car's last notification across batches and restarts.
-    A stateful operator keyed by car would do the same, but pass all alerts of a busy car through one task.
+    ``waits`` (``cooldown.WAIT_SCHEMA``) carries each car's last notification across batches and restarts, and counts
+    the alerts that came too late to be considered. A stateful operator keyed by car would do the same, but pass all
+    alerts of a busy car through one task.
     """
 
     def notify(batch: DataFrame, batch_id: BatchId) -> None:
-        before = waits.snapshot()
-        if batch_id.is_in(before):
+        if waits.has(batch_id):
             return
-        with cached(cooldown.apply_cooldown(batch, before.read(), wait_seconds)) as decided:
+        before = waits.of_cars_in(batch)
+        with cached(cooldown.apply_cooldown(batch, before, wait_seconds)) as decided:
             output.write(cooldown.notifications(decided), batch_id.name)
-            after = waits.stage(cooldown.updated_waits(decided, before.read()))
-            waits.commit(after, replacing=before, notes=batch_id.note)
+            waits.update(cooldown.updated_waits(batch, decided, before), batch_id)
 
     return each_batch(alerts.select("car_id", "event_time"), notify)

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from roadpulse.schemas import POSITION
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.sources.workspace import write_parquet
+from roadpulse.streaming.car_table import CarTable
 from roadpulse.streaming.ingestion import append_once, topic_writer
 from roadpulse.streaming.runner import BatchId, cached, console_writer, each_batch
 
@@ -94,18 +95,18 @@ class Parking:
             self._topic.publish(enriched_messages(self._read_outboxes([name]).drop(*POSITION)), name)
 
 
-def car_state_writer(records: DataFrame, states: VersionedTable) -> DataStreamWriter:
+def car_state_writer(records: DataFrame, states: CarTable) -> DataStreamWriter:
     """Keep ``states`` (``CAR_STATE``) at each car's enriched reading with the greatest event time.
 
-    The newest of several rows is the same in whatever order and however often they are offered, so a
-    repeated batch needs no special care.
+    Spark's state holds each car's newest row, and a batch writes only the cars that it has news of. Every task finds
+    its own newest rows before the shuffle, so a busy car is no burden. A repeated batch writes the same rows again.
     """
-    newest_first = Window.partitionBy("car_id").orderBy(*map(F.desc, ["event_time", "msg_time", *POSITION]))
-
-    def upsert(batch: DataFrame, _: BatchId) -> None:
-        before = states.snapshot()
-        ranked = batch.unionByName(before.read()).withColumn("rank", F.row_number().over(newest_first))
-        # Spark applies this limit in every partition before the shuffle, so a busy car is no burden.
-        states.commit(states.stage(ranked.where("rank = 1").drop("rank")), replacing=before)
-
-    return each_batch(located(decode(records, schemas.ENRICHED_READING, ["msg_time", *POSITION])), upsert)
+    precedence = ["event_time", "msg_time", *POSITION]
+    others = [name for name in CAR_STATE.names if name not in ("car_id", *precedence)]
+    newest = (
+        located(decode(records, schemas.ENRICHED_READING, ["msg_time", *POSITION]))
+        .groupBy("car_id")
+        .agg(F.max(F.struct(*precedence, *others)).alias("newest"))
+        .select("car_id", "newest.*")
+    )
+    return each_batch(newest, states.update).outputMode("update")

@@ -16,6 +16,7 @@ from roadpulse.sources.tables import BatchFolder
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.streaming import alerts, detection, enrichment, ingestion, sessions, windows
+from roadpulse.streaming.car_table import CarTable
 from roadpulse.streaming.confirmation import Confirmations
 from roadpulse.streaming.runner import STREAM_SETTINGS, drain, drain_to_folder, each_batch, running
 from tests.awkward import COLORS, DAY, MODELS
@@ -131,7 +132,7 @@ def test_no_repeat_gets_through_however_late(spark, inbox, resume, tmp_path):
 
 
 def test_an_older_reading_does_not_change_a_cars_state(spark, records, resume, tmp_path):
-    states = VersionedTable(spark, f"{tmp_path}/states", enrichment.CAR_STATE)
+    states = CarTable(spark, f"{tmp_path}/states", enrichment.CAR_STATE)
     writer = enrichment.car_state_writer(records.stream(spark), states)
     records.add(record(0, reading(1, 10, speed=10)), record(1, reading(2, 10, speed=20)))
     with stops_at(VersionedTable, "commit", after=True):
@@ -171,7 +172,7 @@ def test_alert_counts_take_late_and_repeated_batches(spark, resume, tmp_path):
 
 
 def test_waiting_times_last_across_batches_and_failures(spark, inbox, resume, tmp_path):
-    output, waits = BatchFolder(f"{tmp_path}/output"), VersionedTable(spark, f"{tmp_path}/waits", WAIT_SCHEMA)
+    output, waits = BatchFolder(f"{tmp_path}/output"), CarTable(spark, f"{tmp_path}/waits", WAIT_SCHEMA)
     writer = alerts.notification_writer(inbox.stream(spark), output, waits)
     inbox.add(reading(1, 0), reading(1, 30))
     with stops_at(VersionedTable, "commit"):
@@ -179,9 +180,10 @@ def test_waiting_times_last_across_batches_and_failures(spark, inbox, resume, tm
     inbox.add(reading(1, 59), reading(2, 59))
     with stops_at(VersionedTable, "commit", call=2, after=True):
         resume(writer)
-    inbox.add(reading(1, 60), reading(2, 60))
+    inbox.add(reading(1, 60), reading(2, 60), reading(2, 58), reading(2, -900), reading(2, 59))
     resume(writer)
     assert rows_of(output.read(spark, alerts.NOTIFICATION)) == [(1, at(0), 0), (1, at(60), 2), (2, at(59), 0)]
+    assert rows_of(waits.read()) == [(1, at(60), 0, 0), (2, at(59), 1, 2)]
 
 
 def test_a_late_reading_counts_only_in_windows_that_are_still_open(spark, inbox, tmp_path):
