@@ -66,7 +66,7 @@ def reading_dedup_stream(spark: SparkSession, data_dir: str, folder: str | None
     Rows are the same reading if they agree in everything but their time of arrival; a shared event id is not enough.
     """
     folder = job_folder(spark, folder, "dedup")
-    output = VersionedTable(spark, f"{folder}/output", schemas.READING, dated_by="event_time")
+    output = VersionedTable(spark, f"{folder}/output", schemas.READING)
     drain(spark, dedup_writer(stream_table(spark, data_dir, "sensor_readings"), output), f"{folder}/progress")
     return output.read()
 

@@ -56,16 +56,15 @@ def salvage_writer(quarantined: DataFrame, archive: VersionedTable) -> DataStrea
 def dedup_writer(readings: DataFrame, output: VersionedTable) -> DataStreamWriter:
     """Append each distinct reading to ``output`` once, however far apart its copies arrive.
 
-    No watermark can bound that memory, and a state store would have to hold a second copy of every reading
-    ever seen. The output itself serves as the state: a batch is checked against the event dates it touches.
+    No watermark can bound how far that is, so Spark's state store keeps every reading, on disk. A batch looks up
+    only its own rows there.
     """
 
     def append_new(batch: DataFrame, batch_id: BatchId) -> None:
-        stored = output.snapshot()
-        if stored.folders:
-            fresh = batch.subtract(stored.holding(output.dates_of(batch)).read())
+        if batch_id.is_in(output.snapshot()):
+            # A repeated batch must still run, or its readings would not reach the state.
+            batch.count()
         else:
-            fresh = batch.distinct()
-        append_once(output, fresh, batch_id)
+            append_once(output, batch, batch_id)
 
-    return each_batch(readings.select(schemas.READING.names), append_new)
+    return each_batch(readings.select(schemas.READING.names).dropDuplicates(), append_new)
