@@ -126,11 +126,10 @@ class Deployment:
     def detection_across_batches(self) -> dict[str, DataStreamWriter]:
         """Two streams, by name, to run instead of ``detection``. Their windows span batches and stay within a car."""
         alerts = alert_messages(threshold_alerts(self.enriched_stream(), self.alert_rule))
-        last_windows = VersionedTable(self.spark, f"{self.root}/last_windows", schemas.WINDOW)
         return {
             "alerts": topic_writer(alerts, self.topic(ALERT_TOPIC)),
             "anomalies": continuous_anomaly_writer(
-                self.enriched_stream(), self.topic(ANOMALY_TOPIC), last_windows, self.anomaly_rule
+                self.enriched_stream(), self.topic(ANOMALY_TOPIC), f"{self.root}/windows", self.anomaly_rule
             ),
         }
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
@@ -11,7 +11,7 @@ from roadpulse.functions.clock import HOUR
 from roadpulse.functions.rules import STANDARD_ALERTS, STANDARD_ANOMALIES, AlertRule, AnomalyRule
 from roadpulse.operators.averages import LAGGED_AVERAGES, STANDARD_WINDOWS, SlidingWindows, adjacent_averages
 from roadpulse.operators.enrichment import with_expected_gear
-from roadpulse.operators.ordering import Runs, id_levels, link_runs, number_rows, with_previous
+from roadpulse.operators.ordering import Runs, id_levels, link_runs, number_rows
 from roadpulse.operators.timeline import find_runs, located, time_slice
 
 
@@ -49,13 +49,23 @@ def anomalies(
 
     ``within`` names columns whose groups are treated as if each were the whole input.
     """
-    averages = adjacent_averages(readings, windows, within)
-    # Only a window that follows a silence has to look further back than its direct neighbour.
-    unbroken = Runs(
-        opens=F.col("n_before") == 0,
-        closes=F.col("n_after") == 0,
-        spread_by=F.xxhash64("car_id", time_slice("window_start")),
-    )
+    opens, closes = F.col("n_before") == 0, F.col("n_after") == 0
+    return anomalies_across_gaps(adjacent_averages(readings, windows, within), opens, closes, rule, predecessor, within)
+
+
+def anomalies_across_gaps(
+    averages: DataFrame,
+    opens: Column,
+    closes: Column,
+    rule: AnomalyRule = STANDARD_ANOMALIES,
+    predecessor: Predecessor = Predecessor.SAME_CAR,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """The anomalies among ``adjacent_averages``.
+
+    Only a window that ``opens`` an unbroken run looks further back than its neighbour, to the last that ``closes`` one.
+    """
+    unbroken = Runs(opens, closes, spread_by=F.xxhash64("car_id", time_slice("window_start")))
     levels = [[*within, "car_id"]]
     if predecessor is Predecessor.FLEET_ORDER:
         levels += id_levels("car_id", *within)
@@ -63,13 +73,6 @@ def anomalies(
     return flagged.select(*within, *schemas.ANOMALY.names)
 
 
-def anomalous_windows(averages: DataFrame, rule: AnomalyRule = STANDARD_ANOMALIES) -> DataFrame:
-    """Of finished window averages, those that rose sharply against the same car's previous one."""
-    levels = [["car_id", time_slice("window_start")], ["car_id"]]
-    flagged = with_previous(averages, levels, ["window_start"], LAGGED_AVERAGES, keep=rule.fires())
-    return flagged.select(schemas.ANOMALY.names)
-
-
 def incidents(
     readings: DataFrame,
     anomaly_rule: AnomalyRule = STANDARD_ANOMALIES,

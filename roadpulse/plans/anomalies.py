@@ -12,14 +12,13 @@ from roadpulse.operators.enrichment import with_expected_gear
 from roadpulse.operators.messages import decode
 from roadpulse.reports.alerting import sweep_anomaly_rules
 from roadpulse.sources.deliveries import DailyDeliveries
-from roadpulse.sources.tables import BatchFolder, read_folder, read_table, stream_table
+from roadpulse.sources.tables import BatchFolder, read_table, stream_table
 from roadpulse.sources.topics import FolderTopic
-from roadpulse.sources.versioned import VersionedTable
 from roadpulse.sources.workspace import job_folder
 from roadpulse.streaming.confirmation import Confirmations
 from roadpulse.streaming.detection import batch_anomaly_writer
-from roadpulse.streaming.runner import drain, folder_writer, running
-from roadpulse.streaming.windows import closed_windows, continuous_anomaly_writer
+from roadpulse.streaming.runner import drain, running
+from roadpulse.streaming.windows import CLOSED_WINDOW, closed_window_writer, continuous_anomaly_writer
 
 
 def sliding_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +105,11 @@ def closed_window_averages_stream(spark: SparkSession, data_dir: str, folder: st
     """
     folder = job_folder(spark, folder, "closed-windows")
     deliveries = _daily_deliveries(spark, data_dir, folder)
-    windows = closed_windows(deliveries.stream())
-    with running(spark, folder_writer(windows, f"{folder}/output"), f"{folder}/progress") as query:
+    output = BatchFolder(f"{folder}/output")
+    writer = closed_window_writer(deliveries.stream(), output, f"{folder}/windows")
+    with running(spark, writer, f"{folder}/progress") as query:
         deliveries.feed(query)
-    return read_folder(spark, f"{folder}/output", windows.schema)
+    return output.read(spark, CLOSED_WINDOW)
 
 
 def anomalies_stateful_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -119,9 +119,8 @@ def anomalies_stateful_stream(spark: SparkSession, data_dir: str, folder: str |
     """
     folder = job_folder(spark, folder, "continuous-anomalies")
     topic = FolderTopic(f"{folder}/{ANOMALY_TOPIC}")
-    last_windows = VersionedTable(spark, f"{folder}/last_windows", schemas.WINDOW)
     deliveries = _daily_deliveries(spark, data_dir, folder)
-    writer = continuous_anomaly_writer(deliveries.stream(), topic, last_windows)
+    writer = continuous_anomaly_writer(deliveries.stream(), topic, f"{folder}/windows")
     with running(spark, writer, f"{folder}/progress") as query:
         deliveries.feed(query)
     return decode(topic.read(spark), schemas.ANOMALY)

@@ -59,6 +59,9 @@ READING = StructType(
     ]
 )
 
+# What windows need of a reading.
+MEASUREMENT = READING[1:]
+
 ARCHIVED_READING = StructType([*READING, StructField("ingest_time", TimestampType())])
 
 ENRICHED_READING = StructType(

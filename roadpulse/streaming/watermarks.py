@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 
 from roadpulse.functions.clock import DAY, MICROS_PER_SECOND, plus_micros
 
-ALLOWED_LATENESS = "10 seconds"
+LATENESS_SECONDS = 10
+ALLOWED_LATENESS = f"{LATENESS_SECONDS} seconds"
 
 SHIFT_SECONDS = 730_485 * DAY
 

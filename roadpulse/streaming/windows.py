@@ -1,18 +1,32 @@
-"""Sliding windows that span batches: final averages and their anomalies."""
+"""Sliding windows that span batches: final averages and their anomalies.
 
-from pyspark.sql import DataFrame
+A window closes when any car has reported a time that lies the allowed lateness past its end. In a large batch nearly
+all windows open and close at once, so the writers here compute them like a table's, and carry to the next batch only
+the last few seconds of readings. ``closed_windows`` gives the same averages as a stream, through Spark's state store.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadpulse import schemas
 from roadpulse.functions.rules import STANDARD_ANOMALIES, AnomalyRule
-from roadpulse.operators.averages import AVERAGES, STANDARD_WINDOWS, SlidingWindows
-from roadpulse.operators.detection import anomalous_windows
+from roadpulse.operators.averages import AVERAGES, STANDARD_WINDOWS, SlidingWindows, adjacent_averages, sliding_averages
+from roadpulse.operators.detection import anomalies_across_gaps
 from roadpulse.operators.messages import anomaly_messages
+from roadpulse.sources.tables import BatchFolder
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.versioned import VersionedTable
+from roadpulse.streaming.car_table import CarTable
 from roadpulse.streaming.runner import BatchId, cached, each_batch
-from roadpulse.streaming.watermarks import ALLOWED_LATENESS, SHIFT_SECONDS, true_time, with_watermark
+from roadpulse.streaming.watermarks import ALLOWED_LATENESS, LATENESS_SECONDS, SHIFT_SECONDS, true_time, with_watermark
+
+CLOSED_WINDOW = StructType([*schemas.WINDOW[:3], StructField("n_readings", LongType()), *schemas.WINDOW[3:]])
+
+_LONG_AGO = -(2**62)
 
 
 def closed_windows(
@@ -43,32 +57,81 @@ def closed_windows(
     )
 
 
+def closed_window_writer(
+    readings: DataFrame,
+    output: BatchFolder,
+    state_folder: str,
+    windows: SlidingWindows = STANDARD_WINDOWS,
+    lateness_seconds: int = LATENESS_SECONDS,
+) -> DataStreamWriter:
+    """Append each car's sliding averages (``CLOSED_WINDOW``) once, in the batch that closes their window."""
+
+    def write(pending: DataFrame, ends: range, batch_id: BatchId) -> None:
+        output.write(sliding_averages(pending, windows).where(_ends_in(ends)), batch_id.name)
+
+    return _closing_writer(readings, state_folder, windows, lateness_seconds, write)
+
+
 def continuous_anomaly_writer(
     readings: DataFrame,
     anomaly_topic: Topic,
-    last_windows: VersionedTable,
+    state_folder: str,
     rule: AnomalyRule = STANDARD_ANOMALIES,
-    lateness: str = ALLOWED_LATENESS,
+    lateness_seconds: int = LATENESS_SECONDS,
 ) -> DataStreamWriter:
     """Publish the closed windows that are anomalous against the same car's previous one.
 
-    A stream cannot look at an earlier row, so ``last_windows`` (``schemas.WINDOW``) carries each car's newest
-    closed window from batch to batch. Windows close in time order, which makes that one row enough. It is
-    saved only after publishing, so a repeated batch starts from the same rows as its first attempt.
+    Windows close in time order, so each car's newest closed window is all that later batches need of it. It is saved
+    only after publishing, so a batch that has to publish again starts from the same rows as its first attempt.
     """
+    last_windows = CarTable(readings.sparkSession, f"{state_folder}/last_windows", schemas.WINDOW)
+    opens, closes, end = F.col("opens"), F.col("closes"), F.unix_seconds("window_end")
+
+    def compare(pending: DataFrame, ends: range, batch_id: BatchId) -> None:
+        # Late readings may have changed the averages before the first window, so it takes those that were saved.
+        edges = {
+            "opens": (F.col("n_before") == 0) | (end == ends[0]),
+            "closes": (F.col("n_after") == 0) | (end == ends[-1]),
+        }
+        closing = adjacent_averages(pending).where(_ends_in(ends)).withColumns(edges)
+        with cached(closing.where(rule.fires() | opens | closes)) as notable:
+            carried = last_windows.of_cars_in(pending).withColumns({"opens": F.lit(False), "closes": F.lit(True)})
+            found = anomalies_across_gaps(notable.unionByName(carried, allowMissingColumns=True), opens, closes, rule)
+            anomaly_topic.publish(anomaly_messages(found), batch_id.name)
+            last_windows.update(_newest(notable.where(closes).select(schemas.WINDOW.names)), batch_id)
+
+    return _closing_writer(readings, state_folder, STANDARD_WINDOWS, lateness_seconds, compare)
+
+
+def _closing_writer(
+    readings: DataFrame,
+    state_folder: str,
+    windows: SlidingWindows,
+    lateness_seconds: int,
+    close: Callable[[DataFrame, range, BatchId], None],
+) -> DataStreamWriter:
+    """Call ``close`` with the seconds at which a batch's closing windows end, and with all readings of those windows."""
+    unfinished = VersionedTable(readings.sparkSession, f"{state_folder}/open_readings", schemas.MEASUREMENT)
+    second = F.unix_seconds("event_time")
+
+    def advance(batch: DataFrame, batch_id: BatchId) -> None:
+        before = unfinished.snapshot()
+        if batch_id.is_in(before) or (newest := batch.agg(F.max(second)).first()[0]) is None:
+            return
+        closed_until = before.notes.get("closed_until", _LONG_AGO)
+        cutoff = max(closed_until, newest - lateness_seconds)
+        pending = batch.union(before.read())
+        if cutoff > closed_until:
+            close(pending, range(closed_until + 1, cutoff + 1), batch_id)
+        still_open = unfinished.stage(pending.where(second > cutoff - windows.length_seconds))
+        unfinished.commit(still_open, replacing=before, notes={**batch_id.note, "closed_until": cutoff})
+
+    return each_batch(readings.select(schemas.MEASUREMENT.names), advance)
+
 
-    def compare(closed: DataFrame, batch_id: BatchId) -> None:
-        carried = last_windows.snapshot()
-        with cached(closed):
-            # Counting also makes the aggregation save its state, which it must do even for a repeated batch.
-            if closed.count() == 0 or batch_id.is_in(carried):
-                return
-            # A carried window comes first for its car, so it has no predecessor and is not flagged again.
-            averages = closed.unionByName(carried.read())
-            anomaly_topic.publish(anomaly_messages(anomalous_windows(averages, rule)), batch_id.name)
-            last_windows.commit(last_windows.stage(_newest(averages)), replacing=carried, notes=batch_id.note)
-
-    return each_batch(closed_windows(readings, lateness=lateness).select(schemas.WINDOW.names), compare)
+def _ends_in(seconds: range) -> Column:
+    end = F.unix_seconds("window_end")
+    return (end >= seconds.start) & (end < seconds.stop)
 
 
 def _newest(windows: DataFrame) -> DataFrame:

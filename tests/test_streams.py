@@ -195,14 +195,31 @@ def test_a_late_reading_counts_only_in_windows_that_are_still_open(spark, inbox,
     assert values_of(closed.where("car_id = 2"), "window_end") == [at(end) for end in range(16, 26)]
 
 
-@pytest.mark.parametrize("after", [False, True])
-def test_a_window_meets_its_predecessor_from_before_a_failure(spark, inbox, resume, tmp_path, after):
-    topic, carried = FolderTopic(f"{tmp_path}/topic"), VersionedTable(spark, f"{tmp_path}/last", schemas.WINDOW)
-    writer = windows.continuous_anomaly_writer(inbox.stream(spark), topic, carried)
+def test_the_writer_closes_the_same_windows_as_a_watermark_despite_failures(spark, inbox, resume, tmp_path):
+    output = BatchFolder(f"{tmp_path}/output")
+    writer = windows.closed_window_writer(inbox.stream(spark), output, f"{tmp_path}/state")
+    batches = [
+        [reading(1, 0, 50), reading(None, 14, None), reading(2, 15.9), reading(2, None)],
+        [reading(1, -5, 70), reading(1, -4, 90), reading(1, 3, 10)],
+        [reading(1, 0, 100), reading(2, 60)],
+    ]
+    for batch, after in zip(batches, [False, True, False]):
+        inbox.add(*batch)
+        with stops_at(VersionedTable, "commit", after=after):
+            resume(writer)
+        resume(writer)
+        by_watermark = drain_to_folder(windows.closed_windows(inbox.stream(spark)), f"{tmp_path}/job")
+        assert rows_of(output.read(spark, windows.CLOSED_WINDOW)) == rows_of(by_watermark)
+
+
+@pytest.mark.parametrize(("call", "after"), [(1, False), (1, True), (2, True)])
+def test_a_window_meets_its_predecessor_from_before_a_failure(spark, inbox, resume, tmp_path, call, after):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    writer = windows.continuous_anomaly_writer(inbox.stream(spark), topic, f"{tmp_path}/state")
     inbox.add(reading(None, 0, 40), reading(2, 30))
     resume(writer)
     inbox.add(reading(None, 100, 80), reading(2, 130))
-    with stops_at(VersionedTable, "commit", after=after):
+    with stops_at(VersionedTable, "commit", call, after):
         resume(writer)
     inbox.add(reading(None, 200, 85), reading(None, 300, 100), reading(2, 330))
     resume(writer)
