@@ -15,9 +15,9 @@ from roadpulse.sources.deliveries import DailyDeliveries
 from roadpulse.sources.tables import BatchFolder, read_table, stream_table
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.sources.workspace import job_folder
-from roadpulse.streaming.confirmation import Confirmations
+from roadpulse.streaming.confirmation import confirmed_alerts, prompt_anomaly_writer
 from roadpulse.streaming.detection import batch_anomaly_writer
-from roadpulse.streaming.runner import drain, running
+from roadpulse.streaming.runner import drain, drain_to_folder, running
 from roadpulse.streaming.windows import CLOSED_WINDOW, closed_window_writer, continuous_anomaly_writer
 
 
@@ -134,11 +134,9 @@ def confirmed_alerts_stream(spark: SparkSession, data_dir: str, folder: str | No
     folder = job_folder(spark, folder, "confirmed-alerts")
     readings = stream_table(spark, data_dir, "sensor_readings")
     found = BatchFolder(f"{folder}/anomalies")
-    drain(spark, batch_anomaly_writer(readings, found, Predecessor.SAME_CAR), f"{folder}/anomaly_progress")
+    drain(spark, prompt_anomaly_writer(readings, found, f"{folder}/windows"), f"{folder}/anomaly_progress")
     alerts = threshold_alerts(with_expected_gear(readings))
-    confirmations = Confirmations(spark, folder)
-    drain(spark, confirmations.writer(alerts, found.stream(spark, schemas.ANOMALY)), f"{folder}/progress")
-    return confirmations.read()
+    return drain_to_folder(confirmed_alerts(alerts, found.stream(spark, schemas.ANOMALY)), folder)
 
 
 def _daily_deliveries(spark: SparkSession, data_dir: str, folder: str) -> DailyDeliveries:

@@ -1,69 +1,78 @@
-"""Match the alert stream with the anomaly stream.
+"""Match the alert stream with a stream of anomalies that does not wait for windows to close."""
 
-What the two streams have delivered is kept in a table by event date, and each batch is joined with the dates it
-touches. Spark's own stream-to-stream join would need a limit on how far one stream may trail the other, and could
-not split the alerts of one busy key over several tasks.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField, StructType, TimestampType
 
 from roadpulse import schemas
-from roadpulse.functions.clock import period_number, period_start, plus_micros
+from roadpulse.functions.clock import period_number, plus_micros
+from roadpulse.functions.rules import STANDARD_ANOMALIES, AnomalyRule
+from roadpulse.operators.averages import STANDARD_WINDOWS
+from roadpulse.operators.detection import anomalies
+from roadpulse.operators.joins import join_summary
 from roadpulse.operators.timeline import located
 from roadpulse.sources.tables import BatchFolder
-from roadpulse.sources.versioned import VersionedTable
+from roadpulse.streaming.car_table import CarTable
 from roadpulse.streaming.runner import BatchId, each_batch
+from roadpulse.streaming.watermarks import LATENESS_SECONDS
 
-# The join key adds a period of this length to the car, so an alert meets only the windows around it.
-_PERIOD_SECONDS = 10
-
-CONFIRMED_ALERT = StructType([*schemas.READING, *(field for field in schemas.WINDOW if field.name != "car_id")])
-_SIGNAL = StructType([*CONFIRMED_ALERT, StructField("period", TimestampType())])
+# The alerts of one car and period are dealt into so many lanes, and each lane gets a copy of the windows.
+LANES = 4
 
+_WINDOW_SECONDS = STANDARD_WINDOWS.length_seconds
 
-class Confirmations:
-    """Below ``folder``, one row for each alert and anomalous window of the same car that holds it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._output = BatchFolder(f"{folder}/output")
-        self._signals = VersionedTable(spark, f"{folder}/signals", _SIGNAL, dated_by="period")
+def prompt_anomaly_writer(
+    readings: DataFrame,
+    output: BatchFolder,
+    state_folder: str,
+    rule: AnomalyRule = STANDARD_ANOMALIES,
+    lateness_seconds: int = LATENESS_SECONDS,
+) -> DataStreamWriter:
+    """Append each car's anomalous windows as soon as they show, the newest included.
 
-    def read(self) -> DataFrame:
-        return self._output.read(self._spark, CONFIRMED_ALERT)
+    Each car's latest readings are carried across batches: enough for its last window, and for all windows of a
+    reading that is up to ``lateness_seconds`` older than the car's newest. Earlier windows are not judged again.
+    A window that several batches find anomalous is appended by each of them.
+    """
+    recent = CarTable(readings.sparkSession, f"{state_folder}/recent_readings", schemas.MEASUREMENT)
+    second = F.unix_seconds("event_time")
 
-    def writer(self, alerts: DataFrame, anomalies: DataFrame) -> DataStreamWriter:
-        """Append each match once, in the batch that brings the later of its two halves."""
-        return each_batch(_as_signals(alerts, anomalies), self._match)
+    def with_horizon(rows: DataFrame, seen: DataFrame) -> DataFrame:
+        horizons = seen.groupBy("car_id").agg((F.max(second) - _WINDOW_SECONDS - lateness_seconds).alias("horizon"))
+        return join_summary(rows, horizons, ["car_id"], "left")
 
-    def _match(self, batch: DataFrame, batch_id: BatchId) -> None:
-        stored = self._signals.snapshot()
-        if batch_id.is_in(stored):
+    def detect(batch: DataFrame, batch_id: BatchId) -> None:
+        if recent.has(batch_id):
             return
-        arrived = self._signals.stage(batch)
-        new, old = arrived.read(), stored.holding(arrived.dates()).read()
-        matches = _join(alerts_in=new, windows_in=new.union(old)).union(_join(alerts_in=old, windows_in=new))
-        self._output.write(matches, batch_id.name)
-        self._signals.commit(arrived, notes=batch_id.note)
+        carried = recent.of_cars_in(batch)
+        known = batch.unionByName(carried)
+        is_complete = F.col("horizon").isNull() | (F.unix_seconds("window_start") > F.col("horizon"))
+        found = with_horizon(anomalies(known, rule=rule), carried).where(is_complete)
+        output.write(found.drop("horizon"), batch_id.name)
+        recent.update(with_horizon(known, known).where(second >= F.col("horizon")).drop("horizon"), batch_id)
 
+    return each_batch(located(readings).select(schemas.MEASUREMENT.names), detect)
 
-def _as_signals(alerts: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Both streams as one. An alert has one row, and a window one for each period that it reaches into."""
-    periods = F.sequence(
-        period_number("window_start", _PERIOD_SECONDS), period_number(plus_micros("window_end", -1), _PERIOD_SECONDS)
-    )
-    window_rows = anomalies.select(*schemas.WINDOW.names, F.explode(periods).alias("period")).withColumn(
-        "period", F.timestamp_seconds(F.col("period") * _PERIOD_SECONDS)
-    )
-    period = period_start("event_time", _PERIOD_SECONDS).alias("period")
-    return located(alerts).select(*schemas.READING.names, period).unionByName(window_rows, allowMissingColumns=True)
 
+def confirmed_alerts(alerts: DataFrame, anomalous_windows: DataFrame, lanes: int = LANES) -> DataFrame:
+    """Of two streams, one row for each alert and anomalous window of the same car that holds it.
 
-def _join(alerts_in: DataFrame, windows_in: DataFrame) -> DataFrame:
-    alerts = alerts_in.where(F.col("event_time").isNotNull()).select(*schemas.READING.names, "period")
-    windows = windows_in.where(F.col("window_start").isNotNull()).select(*schemas.WINDOW.names, "period")
+    The join has no watermark, so either stream may trail the other by any time, and Spark's state store keeps both.
+    A window counts once, as it first came. A busy car is split by period and lane; ``lanes`` must stay the same
+    across restarts.
+    """
+    lane = F.pmod(F.xxhash64(*schemas.READING.names, F.spark_partition_id()), F.lit(lanes)).cast("int")
+    dealt_alerts = located(alerts).select(
+        *schemas.READING.names, period_number("event_time", _WINDOW_SECONDS).alias("period"), lane.alias("lane")
+    )
+    first, last = (period_number(time, _WINDOW_SECONDS) for time in ("window_start", plus_micros("window_end", -1)))
+    copied_windows = (
+        anomalous_windows.select(schemas.WINDOW.names)
+        .dropDuplicates(["car_id", "window_start"])
+        .withColumn("period", F.explode(F.sequence(first, last)))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    )
     is_inside = (F.col("event_time") >= F.col("window_start")) & (F.col("event_time") < F.col("window_end"))
-    return alerts.join(windows, ["car_id", "period"]).where(is_inside).select(CONFIRMED_ALERT.names)
+    matches = dealt_alerts.join(copied_windows, ["car_id", "period", "lane"]).where(is_inside)
+    return matches.select(*schemas.READING.names, *schemas.WINDOW.names[1:])

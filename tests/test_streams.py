@@ -12,12 +12,13 @@ from roadpulse.operators.enrichment import with_expected_gear
 from roadpulse.operators.messages import decode
 from roadpulse.operators.registry import Dimensions
 from roadpulse.sources.deliveries import DailyDeliveries
+from roadpulse.sources.files import Files
 from roadpulse.sources.tables import BatchFolder
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.streaming import alerts, detection, enrichment, ingestion, sessions, windows
 from roadpulse.streaming.car_table import CarTable
-from roadpulse.streaming.confirmation import Confirmations
+from roadpulse.streaming.confirmation import confirmed_alerts
 from roadpulse.streaming.runner import STREAM_SETTINGS, drain, drain_to_folder, each_batch, running
 from tests.awkward import COLORS, DAY, MODELS
 from tests.builders import Inbox, at, car, frame, reading, record, rows_of, values_of
@@ -251,15 +252,16 @@ def test_alerts_are_confirmed_whichever_stream_is_ahead(spark, inbox, resume, tm
     def window(car_id, start):
         return {"car_id": car_id, "window_start": at(start), "window_end": at(start + 10)}
 
-    anomalies, confirmations = Inbox(tmp_path / "anomalies", schemas.ANOMALY), Confirmations(spark, f"{tmp_path}/job")
-    writer = confirmations.writer(inbox.stream(spark), anomalies.stream(spark))
+    anomalies, output = Inbox(tmp_path / "anomalies", schemas.ANOMALY), BatchFolder(f"{tmp_path}/output")
+    confirmed = confirmed_alerts(inbox.stream(spark), anomalies.stream(spark))
+    writer = each_batch(confirmed, lambda batch, batch_id: output.write(batch, batch_id.name))
     inbox.add(reading(1, DAY + 4), reading(1, DAY + 5), reading(3, 9 * DAY))
     anomalies.add(window(2, DAY - 5), window(3, 9 * DAY))
     resume(writer)
     inbox.add(reading(2, DAY - 5), reading(2, DAY), reading(2, DAY - 6))
-    anomalies.add(window(1, DAY - 5))
-    with stops_at(VersionedTable, "commit"):
+    anomalies.add(window(1, DAY - 5), window(3, 9 * DAY))
+    with stops_at(Files, "rename"):
         resume(writer)
     resume(writer)
     expected = [(1, at(DAY + 4)), (2, at(DAY - 5)), (2, at(DAY)), (3, at(9 * DAY))]
-    assert rows_of(confirmations.read(), "car_id", "event_time") == expected
+    assert rows_of(output.read(spark, confirmed.schema), "car_id", "event_time") == expected
