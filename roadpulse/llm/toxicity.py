@@ -25,13 +25,12 @@ _STEM_BYTES = (4, 5, 6, 7)
 _CUE_BITS = 12
 # A cue occurs in so many toxic texts, beyond chance by this log likelihood ratio, and is toxic in this share of uses.
 _MIN_CUE_TEXTS = 2
-_MIN_CUE_EVIDENCE = 6.0
+_MIN_CUE_EVIDENCE = 4.0
 _MIN_CUE_PRECISION = 0.25
-# So many repeats of a term in one text count, in choosing cues and in scoring.
-_REPEATS_AS_EVIDENCE = 3
-_REPEATS_IN_SCORE = 8
-# Counts are divided by the root of a text's length plus a base, and are unchanged where that sum is the unit.
-_BASE_WORDS, _UNIT_WORDS = 100, 400
+# A term's density is its count, up to a limit, over the root of the text's length plus a base, in units of words.
+_MAX_REPEATS, _BASE_WORDS, _UNIT_WORDS = 8, 100, 400
+# In choosing cues, the first density counts as one use, and none counts as more than the second.
+_DENSITY_OF_ONE_USE, _MAX_DENSITY = 2.0, 3.5
 
 _LASSO = 0.03
 _STEPS = 300
@@ -124,11 +123,14 @@ def _count_cues(terms: Ragged, cues: np.ndarray) -> SparseRows:
 
 
 def _features(texts: list[str], cues: np.ndarray) -> SparseRows:
-    """The counts of the cues, damped in long texts, which hold a few by chance."""
     terms, n_words = _terms(texts)
     counts = _count_cues(terms, cues)
-    damping = np.repeat(np.sqrt(_UNIT_WORDS / (n_words + _BASE_WORDS)), np.diff(counts.bounds))
-    return replace(counts, values=np.minimum(counts.values, _REPEATS_IN_SCORE) * damping)
+    return replace(counts, values=_density(counts.values, np.repeat(n_words, np.diff(counts.bounds))))
+
+
+def _density(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Counts damped in long texts, which hold a few of any term by chance."""
+    return np.minimum(counts, _MAX_REPEATS) * np.sqrt(_UNIT_WORDS / (n_words + _BASE_WORDS))
 
 
 def _select_cues(toxic: Texts, unlabelled: Texts, prior: float) -> np.ndarray:
@@ -144,12 +146,14 @@ def _select_cues(toxic: Texts, unlabelled: Texts, prior: float) -> np.ndarray:
 
 
 def _count_uses(texts: Texts, terms: np.ndarray) -> np.ndarray:
-    uses = np.zeros(len(terms), np.float32)
-    for block in text_blocks(texts):
-        for own in _terms(block)[0].lists():
+    """Squared densities, so that a term that a text dwells on outweighs many passing mentions."""
+    uses = np.zeros(len(terms))
+    for block_terms, n_words in map(_terms, text_blocks(texts)):
+        for own, length in zip(block_terms.lists(), n_words):
             distinct, counts = tally(own)
             places, is_known = locate(terms, distinct)
-            uses[places[is_known]] += np.minimum(counts[is_known], _REPEATS_AS_EVIDENCE)
+            densities = np.minimum(_density(counts[is_known], length), _MAX_DENSITY)
+            uses[places[is_known]] += (densities / _DENSITY_OF_ONE_USE) ** 2
     return uses
 
 
