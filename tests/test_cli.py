@@ -4,6 +4,7 @@ import os
 import signal
 import threading
 import time
+from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,6 +39,18 @@ def data(tmp_path):
     return "--data", write_tables(tmp_path / "tables", sensor_readings=readings, **tables)
 
 
+@contextmanager
+def console_output(spark):
+    """Collect what the JVM prints, which pytest does not see."""
+    java, console = spark._jvm.java, getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    printed = java.io.ByteArrayOutputStream()
+    console.setOutDirect(java.io.PrintStream(printed, True))
+    try:
+        yield printed
+    finally:
+        console.setOutDirect(java.lang.System.out)
+
+
 def test_the_stages_one_by_one(run, deployment, data):
     for name in ("load-lists", "load-cars", "merge-cars", "publish"):
         run(name, *data)
@@ -88,7 +101,9 @@ def test_the_streamed_archive_can_be_maintained(run, deployment, tmp_path, capsy
 def test_debug_runs_print_and_leave_topics_and_progress_alone(spark, run, deployment, capsys):
     run("generate-fleet")
     run("generate-readings")
-    run("enrich", "--debug")
+    with console_output(spark) as console:
+        run("enrich", "--debug")
+    assert "brand_name" in console.toString() and "only showing top 20 rows" in console.toString()
     assert deployment.topic(ENRICHED_TOPIC).read(spark).isEmpty()
     run("enrich")
     assert [deployment.topic(name).read(spark).count() for name in (SENSOR_TOPIC, ENRICHED_TOPIC)] == [60, 60]

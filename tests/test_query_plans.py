@@ -1,6 +1,7 @@
 """The plans keep the shape that lets them scale. Small tables give the right rows with any plan."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +17,11 @@ from roadpulse.plans import alerts, anomalies, catalog, quality
 from roadpulse.reports.sensor_health import lateness_losses
 from tests.awkward import COLORS, MODELS
 from tests.builders import at, change, frame, rows_of
+from tests.event_log import event_log
 from tests.settings import with_settings
 
+UNSCALABLE_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+
 # The jobs that end in a total, or that pass one row per block of an order through a single task.
 WITH_SMALL_SERIAL_STEP = {"anomaly_factor_sweep", "driver_scorecard", "lateness_profile", "peak_cars_on_road"}
 
@@ -64,10 +68,22 @@ def share_of_largest_task(rows):
 @pytest.mark.parametrize("name", [name for name in catalog.JOBS if not catalog.takes_folder(name)])
 def test_no_job_pairs_all_rows_or_sends_them_through_one_task(plan_of, name):
     plan = plan_of(catalog.JOBS[name])
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}.intersection(operators(plan))
+    assert not UNSCALABLE_OPERATORS.intersection(operators(plan))
     assert ("SinglePartition" in plan) == (name in WITH_SMALL_SERIAL_STEP)
 
 
+def test_nor_does_any_step_of_a_stream_or_of_a_job_that_stores_tables(spark, data_dirs, tmp_path):
+    storing = [job for name, job in catalog.JOBS.items() if catalog.takes_folder(name)]
+    with event_log(spark, tmp_path) as log, ThreadPoolExecutor(max_workers=5) as pool:
+        list(pool.map(lambda job: job(spark, data_dirs["sample"]), storing))
+    for node in log.plan_nodes():
+        assert node["nodeName"] not in UNSCALABLE_OPERATORS
+        if node["simpleString"].startswith("Exchange SinglePartition, ENSURE_REQUIREMENTS"):
+            while re.match("Exchange|WholeStageCodegen|InputAdapter|Project", node["nodeName"]):
+                (node,) = node["children"]
+            assert node["nodeName"].endswith("Aggregate"), node["simpleString"]
+
+
 def test_sliding_averages_take_one_shuffle_and_no_sort(plan_of):
     plan = plan_of(anomalies.sliding_averages)
     assert operators(plan).count("Exchange") == 1
