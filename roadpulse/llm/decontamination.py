@@ -25,8 +25,8 @@ def benchmark_matches(
         phrases = work.step(windows.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id()))
         owners = windows.join(phrases, "words").select("phrase", "item_id", F.size("words").alias("length"))
         matches = index.search(phrases, slack).join(owners, "phrase")
-        end = F.col("start") + F.col("length")
-        return result_table(matches.select("doc", "start", end.alias("end"), "item_id", "distance"), "benchmark-matches")
+        end = (F.col("start") + F.col("length")).alias("end")
+        return result_table(matches.select("doc", "start", end, "item_id", "distance"), "benchmark-matches")
 
 
 def contamination(

@@ -71,7 +71,8 @@ class PositionalIndex:
         The list of a phrase's rarest term, shifted by the term's offset, gives the candidates. The second rarest
         removes nearly all false ones, so the long lists of common words are probed only around true matches.
         """
-        words = phrases.select("phrase", F.size("words").alias("n_terms"), F.posexplode("words").alias("offset", "word"))
+        sized = phrases.withColumn("n_terms", F.size("words"))
+        words = sized.select("phrase", "n_terms", F.posexplode("words").alias("offset", "word"))
         with WorkTables(self.spark, "phrase-search") as work:
             terms = work.step(words.select("phrase", "n_terms", "offset", F.xxhash64("word").alias("term")))
             hint = "broadcast" if terms.count() * (2 * slack + 1) <= max_broadcast_terms else "merge"

@@ -67,7 +67,8 @@ class UrlRules:
     def _possible_entries(self, host: str, path: str) -> list[str]:
         """Every entry that would fit, the strongest last."""
         labels = host.split(".")
-        rules = {".".join(labels[-count:]) + path[:length] for count in self.label_counts for length in self.path_lengths}
+        domains = (".".join(labels[-count:]) for count in self.label_counts)
+        rules = {domain + path[:length] for domain in domains for length in self.path_lengths}
         entries = (verdict + rule for rule in rules for verdict in (ALLOW, BLOCK))
         return sorted(entries, key=lambda entry: (len(entry), entry))
 

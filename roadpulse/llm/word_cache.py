@@ -41,7 +41,8 @@ class TokenizerFile:
         self._encodes_word_by_word = (
             (settings["normalizer"] or {}).get("normalizers") == _LOWER_CASING
             and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTING
-            and all(re.fullmatch(r"<\S+>", own["content"]) and not own["single_word"] for own in settings["added_tokens"])
+            and all(re.fullmatch(r"<\S+>", token["content"]) for token in settings["added_tokens"])
+            and not any(token["single_word"] for token in settings["added_tokens"])
         )
 
     def encoder(self) -> Callable[[bytes], bytes]:

@@ -35,7 +35,8 @@ def benchmark(spark, items):
 
 def test_the_report_equals_a_plain_scan(spark):
     words = ITEM.split()
-    planted = [ITEM, ITEM.upper().replace(" ", "-\n"), f"{ITEM} gap {ITEM}", " ".join(words[3:13]), " ".join(words[3:12])]
+    planted = [ITEM, ITEM.upper().replace(" ", "-\n"), f"{ITEM} gap {ITEM}"]
+    planted += [" ".join(words[3:13]), " ".join(words[3:12])]
     halves = [(700, " ".join(words[:5])), (700, "x " * 5 + " ".join(words[5:10]))]
     rows = [*odd_rows(), *enumerate(planted, 600), *halves, (None, ITEM)]
     report = contamination(documents(spark, rows, "doc", "term", "n_words"), benchmark(spark, ITEMS))

@@ -52,7 +52,8 @@ def results(spark, data_dirs, tmp_path_factory):
 @pytest.fixture(scope="module")
 def beside_documents(results, data_dirs):
     """A job's result on the sample, joined with the documents and their labels, by ascending id."""
-    corpus, labels = (pd.read_parquet(f"{data_dirs['large_sample']}/{name}.parquet") for name in ("documents", "labels"))
+    folder = data_dirs["large_sample"]
+    corpus, labels = (pd.read_parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     labelled = corpus.merge(labels, "left", "doc_id").sort_values("doc_id")
     return lambda job: labelled.merge(results[job, "sample"].result().to_pandas(), "left", "doc_id", validate="1:1")
 
@@ -146,7 +147,8 @@ def test_each_stage_drops_its_own_cases_from_odd_rows(spark, tmp_path):
         "decontamination": [(805, f"{prose(24, 80)} {item}")],
     }
     rows = [*dict.fromkeys(long_enough), (802, clean), *(row for own in dropped_by.values() for row in own)]
-    docs = documents(spark, rows, "score", "kept", "component_id", "n_hit", "ids").withColumn("lang", F.lit(None).cast("string"))
+    docs = documents(spark, rows, "score", "kept", "component_id", "n_hit", "ids")
+    docs = docs.withColumn("lang", F.lit(None).cast("string"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder), name)
         for row in dropped_by[name]:

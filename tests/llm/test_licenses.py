@@ -23,7 +23,8 @@ def test_every_template_is_found_in_prose_and_told_from_its_relatives(scanner):
 
 
 def test_layout_case_spelling_and_a_few_words_do_not_matter(scanner):
-    words = LICENSE_TEMPLATES[0][1].replace("THE AUTHORS", "EXAMPLE LTD").replace("license", "licence").swapcase().split()
+    adapted = LICENSE_TEMPLATES[0][1].replace("THE AUTHORS", "EXAMPLE LTD").replace("license", "licence")
+    words = adapted.swapcase().split()
     commented = "\n".join("# " + "  ".join(words[first : first + 7]) for first in range(0, len(words), 7))
     (match,) = scanner.scan(f"# Copyright 2020 Example Ltd\n{commented}\nimport os")
     assert match.license == "MIT"
@@ -31,7 +32,7 @@ def test_layout_case_spelling_and_a_few_words_do_not_matter(scanner):
 
 
 def test_talk_about_licences_is_no_licence(scanner):
-    assert scanner.scan("The MIT License is short. It was released under the name of a school; all rights matter.") == []
+    assert scanner.scan("The MIT License is short. It was released under the school's name; all rights matter.") == []
 
 
 def test_the_size_bounds_never_hide_the_best_passage():
@@ -59,4 +60,5 @@ def test_each_row_gets_its_best_match_and_all_others(spark):
     scanned = with_licenses(documents(spark, [*odd_rows(), noticed, noticed], "license", "matches"))
     found = [(row.doc_id, row.license, row.dice, list(map(tuple, row.matches))) for row in scanned.collect()]
     both = [("LicenseRef-All-Rights-Reserved", 1.0, 0, 20), ("MIT", 1.0, 21, 52)]
-    assert ordered(found) == ordered([(doc_id, None, None, []) for doc_id, _ in odd_rows()] + [(600, "MIT", 1.0, both)] * 2)
+    unlicensed = [(doc_id, None, None, []) for doc_id, _ in odd_rows()]
+    assert ordered(found) == ordered(unlicensed + [(600, "MIT", 1.0, both)] * 2)
