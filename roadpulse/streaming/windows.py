@@ -110,7 +110,7 @@ def _closing_writer(
     lateness_seconds: int,
     close: Callable[[DataFrame, range, BatchId], None],
 ) -> DataStreamWriter:
-    """Call ``close`` with the seconds at which a batch's closing windows end, and with all readings of those windows."""
+    """Call ``close`` with the seconds at which a batch's closing windows end, and all readings of those windows."""
     unfinished = VersionedTable(readings.sparkSession, f"{state_folder}/open_readings", schemas.MEASUREMENT)
     second = F.unix_seconds("event_time")
 

@@ -62,11 +62,12 @@ def test_verdict_is_the_first_fault(spark, payload, verdict):
 
 def test_values_beyond_the_parsers_limits_cost_no_other_field(spark):
     digits, deep = "7" * 1100, '[{"a]":' * 600 + "1" + "}]" * 600
+    near_limit = range(998, 1003)
     decodings = [
         (f'{{"speed":9,"rpm":{digits},"gear":-0.{digits}e1 ,"car_id":3}}', (None, 3, 9, None)),
         (f'{{"extra":{deep},"speed":9,"event_id":{digits}}}', (digits, None, 9, None)),
         (f'{{"event_id":"\\":{digits},{"[" * 1100}","speed":9}}', (f'":{digits},{"[" * 1100}', None, 9, None)),
-        *((f'{{"speed":9,"rpm":{digits[:n]},"x":{"[" * n}{"]" * n}}}', (None, None, 9, None)) for n in range(998, 1003)),
+        *((f'{{"speed":9,"rpm":{digits[:n]},"x":{"[" * n}{"]" * n}}}', (None, None, 9, None)) for n in near_limit),
         (f'{{"speed":9,"extra":{deep[:-1]}}}', (None,) * 4),
         (f'{{"speed":9,"rpm":0{digits}}}', (None,) * 4),
         (f'{{"speed":9,{digits}:1}}', (None,) * 4),
