@@ -1,8 +1,9 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. Every operator reads whole texts, takes a
-null text for an empty one, and judges each row by itself, so a repeated row gets its result again. Operators that
-add columns replace input columns of the same name; the others ignore all columns that they do not need.
+A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. Every operator reads whole texts however
+long, takes a null text for an empty one, and gives a repeated row its result again. Operators that add columns
+replace input columns of the same name; the others ignore all columns that they do not need. An empty table gives an
+empty result with the usual columns.
 """
 
 import sys

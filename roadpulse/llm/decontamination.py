@@ -38,6 +38,7 @@ def contamination(
     distinct ids of the items found, as sorted strings). A null text has no words, in either table. Rows with a null
     or repeated ``doc_id`` are searched each by itself, and other columns are ignored. An item with a null id still
     hits words, but is not listed. An empty benchmark hits nothing.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     with WorkTables(documents.sparkSession, "corpus-index") as work:
         index = PositionalIndex.build(documents, work.new_path())

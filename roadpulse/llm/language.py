@@ -59,7 +59,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A tie goes to the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and so
     is every text if the model has learned no language. Repeated rows are judged alike, and columns of these names
-    are replaced.
+    are replaced. Texts of any length are read whole, and an empty table gives no rows.
     """
     names, log_priors = np.array(model.languages, object), model.log_priors
     matrix = documents.sparkSession.sparkContext.broadcast(model.log_probabilities)

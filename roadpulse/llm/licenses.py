@@ -109,7 +109,8 @@ def with_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -
     """Add the best match's ``license`` and ``dice``, and all ``matches`` with their places in the text.
 
     Without a match, as in a null or empty text, the first two are null and the list is empty. Repeated rows are
-    scanned alike, and columns of these names are replaced.
+    scanned alike, and columns of these names are replaced. Ties go as in ``LicenseScanner.scan``.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     scanner = scanner or LicenseScanner()
 

@@ -93,6 +93,7 @@ def with_quality(documents: DataFrame, model: QualityModel, rule: QualityRule =
     - ``kept``: not failed, and ``quality_score``, the chance that it is good, reaches the rule's minimum.
 
     A value exactly at a limit passes. Repeated rows are judged alike, and columns of these names are replaced.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     return documents.withColumns(_quality_columns(model, rule))
 

@@ -30,9 +30,9 @@ class Ragged(NamedTuple):
         return [self.values[start:end] for start, end in zip(bounds, bounds[1:])]
 
     def sums(self) -> np.ndarray:
-        """The sum of each list; 0 for an empty one."""
+        """The sum of each list; 0 for an empty one. Fractions are added in double precision."""
         filled = self.sizes > 0
-        sums = np.zeros(len(filled), np.result_type(self.values, np.int64))
+        sums = np.zeros(len(filled), np.float64 if self.values.dtype.kind == "f" else self.values.dtype)
         sums[filled] = np.add.reduceat(self.values, self.bounds[:-1][filled], dtype=sums.dtype)
         return sums
 

@@ -32,6 +32,7 @@ def with_token_counts(documents: DataFrame, vocabulary: ByteLevelVocabulary) ->
 
     Spark splits the words. Those among ``whole_tokens`` count 1; the others are merged once per Arrow batch.
     Repeated rows are counted alike, and columns of these names are replaced.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     proven = pa.array(whole_tokens(vocabulary), pa.string())
 
@@ -52,4 +53,4 @@ def _count_batch(words: pa.ListArray, proven: pa.Array, merger: WordMerger) -> p
     needs_merging = pc.indices_nonzero(pc.invert(pc.is_in(coded.dictionary, proven))).to_numpy()
     sizes = np.ones(len(coded.dictionary), np.int32)
     sizes[needs_merging] = [len(merger.ids(word)) for word in coded.dictionary.take(needs_merging).to_numpy(False)]
-    return pa.array(Ragged(sizes[coded.indices.to_numpy()], bounds_of(words.value_lengths())).sums())
+    return pa.array(Ragged(sizes[coded.indices.to_numpy()], bounds_of(words.value_lengths())).sums(), pa.int64())

@@ -45,7 +45,7 @@ class TokenShards:
 
         A null or empty text is the end id alone. Null ids come first; rows with the same id are all kept, in the
         order of their texts' hashes. Other columns are ignored. A shard closes with the document that brings it to
-        ``shard_tokens`` ids, so no document is ever split.
+        ``shard_tokens`` ids, so even the longest document is never split. An empty table gives an empty store.
         """
         tokenizer = TokenizerFile(tokenizer_path)
         order = ["doc_id", F.xxhash64("text")]

@@ -90,7 +90,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float =
     """Add ``score``, from 0 to 1, and ``predicted``, 1 from the threshold on and otherwise 0.
 
     A null or empty text gets the model's lowest score, like any text without a cue. Repeated rows are scored alike,
-    and columns of these names are replaced.
+    and columns of these names are replaced. Texts of any length are read whole, and an empty table gives no rows.
     """
     score = _score(model)
     return documents.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

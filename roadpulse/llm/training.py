@@ -31,14 +31,16 @@ def draw(labelled: DataFrame, max_rows: int) -> DataFrame:
 def fetch_examples(documents: DataFrame, drawn: DataFrame, max_chars: int) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The whole texts and the labels of drawn documents, shuffled, with at most ``max_chars`` characters in all.
 
-    Copies count once. A text that would take more than a tenth of the room is passed over.
+    Copies count once, and so does an id. A text that would take more than a tenth of the room is passed over.
     """
     shuffled = Window.orderBy(F.xxhash64("text"), "label").rowsBetween(Window.unboundedPreceding, 0)
     examples = (
         documents.select("doc_id", "text")
         .where(F.zeroifnull(F.octet_length("text")) <= max_chars // 10)
         .join(F.broadcast(drawn), "doc_id")
-        .select(whole_text().alias("text"), "label")
+        .groupBy("doc_id", "label")
+        .agg(F.max(whole_text()).alias("text"))
+        .drop("doc_id")
         .distinct()
         .withColumn("n_chars", F.sum(F.length("text")).over(shuffled))
         .where(F.col("n_chars") <= max_chars)

@@ -80,6 +80,7 @@ def with_url_verdict(pages: DataFrame, rules: UrlRules, blocklist: UrlRules | No
     up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. The longest fitting rule decides.
     If there is none, ``rule`` is null and the blocklist decides; ``listed_as`` is its entry that fits, if any.
     What neither covers is allowed. Repeated rows are judged alike, and columns of these names are replaced.
+    URLs of any length are read whole, and an empty table gives no rows.
     """
     host, path = (F.regexp_extract(whole_text("url"), _URL, part) for part in (1, 2))
     located = pages.withColumns({"host": lower_ascii(host), "path": path})
