@@ -46,10 +46,11 @@ def with_last_edit_time(readings: DataFrame, changes: DataFrame, rows_per_lane:
     """
     sliced = readings.withColumn("slice", time_slice("event_time"))
     edits = changes.select("car_id", time_slice("changed_at").alias("slice"), "changed_at").distinct()
-    marks = edits.unionByName(_edits_before_slices(sliced, edits)).withColumn("event_time", F.col("changed_at"))
-
     lanes = sliced.groupBy(*_SLICE).agg(F.ceil(F.count("*") / rows_per_lane).alias("n_lanes"))
-    crowded = materialize(lanes.where(F.col("n_lanes") > 1), "crowded-slices")
+    slices = materialize(lanes, "slices-in-use")
+    marks = edits.unionByName(_edits_before_slices(slices, edits)).withColumn("event_time", F.col("changed_at"))
+
+    crowded = materialize(slices.where(F.col("n_lanes") > 1), "crowded-slices")
     n_lanes = F.coalesce("n_lanes", F.lit(1))
     in_one_lane = sliced.join(crowded, _SLICE, "left").withColumn("lane", F.spark_partition_id() % n_lanes)
     in_all_lanes = marks.join(crowded, _SLICE, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
@@ -67,11 +68,11 @@ def with_last_edit_time(readings: DataFrame, changes: DataFrame, rows_per_lane:
     )
 
 
-def _edits_before_slices(sliced: DataFrame, edits: DataFrame) -> DataFrame:
+def _edits_before_slices(slices: DataFrame, edits: DataFrame) -> DataFrame:
     """For every slice of a car's timeline that is in use, the time of the last edit before it."""
     earlier_slices = Window.partitionBy("car_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        edits.unionByName(sliced.select(_SLICE), allowMissingColumns=True)
+        edits.unionByName(slices.select(_SLICE), allowMissingColumns=True)
         .groupBy(*_SLICE)
         .agg(F.max("changed_at").alias("last_edit"))
         .select(*_SLICE, F.max("last_edit").over(earlier_slices).alias("changed_at"))

@@ -67,7 +67,7 @@ def closed_window_writer(
     """Append each car's sliding averages (``CLOSED_WINDOW``) once, in the batch that closes their window."""
 
     def write(pending: DataFrame, ends: range, batch_id: BatchId) -> None:
-        output.write(sliding_averages(pending, windows).where(_ends_in(ends)), batch_id.name)
+        output.write(sliding_averages(pending, windows).where(_within("window_end", ends)), batch_id.name)
 
     return _closing_writer(readings, state_folder, windows, lateness_seconds, write)
 
@@ -85,15 +85,15 @@ def continuous_anomaly_writer(
     only after publishing, so a batch that has to publish again starts from the same rows as its first attempt.
     """
     last_windows = CarTable(readings.sparkSession, f"{state_folder}/last_windows", schemas.WINDOW)
-    opens, closes, end = F.col("opens"), F.col("closes"), F.unix_seconds("window_end")
+    opens, closes = F.col("opens"), F.col("closes")
 
     def compare(pending: DataFrame, ends: range, batch_id: BatchId) -> None:
         # Late readings may have changed the averages before the first window, so it takes those that were saved.
         edges = {
-            "opens": (F.col("n_before") == 0) | (end == ends[0]),
-            "closes": (F.col("n_after") == 0) | (end == ends[-1]),
+            "opens": (F.col("n_before") == 0) | _within("window_end", ends[:1]),
+            "closes": (F.col("n_after") == 0) | _within("window_end", ends[-1:]),
         }
-        closing = adjacent_averages(pending).where(_ends_in(ends)).withColumns(edges)
+        closing = adjacent_averages(pending).where(_within("window_end", ends)).withColumns(edges)
         with cached(closing.where(rule.fires() | opens | closes)) as notable:
             carried = last_windows.of_cars_in(pending).withColumns({"opens": F.lit(False), "closes": F.lit(True)})
             found = anomalies_across_gaps(notable.unionByName(carried, allowMissingColumns=True), opens, closes, rule)
@@ -112,26 +112,28 @@ def _closing_writer(
 ) -> DataStreamWriter:
     """Call ``close`` with the seconds at which a batch's closing windows end, and all readings of those windows."""
     unfinished = VersionedTable(readings.sparkSession, f"{state_folder}/open_readings", schemas.MEASUREMENT)
-    second = F.unix_seconds("event_time")
 
     def advance(batch: DataFrame, batch_id: BatchId) -> None:
         before = unfinished.snapshot()
-        if batch_id.is_in(before) or (newest := batch.agg(F.max(second)).first()[0]) is None:
+        if batch_id.is_in(before) or (newest := batch.agg(F.unix_seconds(F.max("event_time"))).first()[0]) is None:
             return
         closed_until = before.notes.get("closed_until", _LONG_AGO)
         cutoff = max(closed_until, newest - lateness_seconds)
         pending = batch.union(before.read())
         if cutoff > closed_until:
             close(pending, range(closed_until + 1, cutoff + 1), batch_id)
-        still_open = unfinished.stage(pending.where(second > cutoff - windows.length_seconds))
+        in_open_windows = range(cutoff - windows.length_seconds + 1, cutoff + lateness_seconds + 1)
+        still_open = unfinished.stage(pending.where(_within("event_time", in_open_windows)))
         unfinished.commit(still_open, replacing=before, notes={**batch_id.note, "closed_until": cutoff})
 
     return each_batch(readings.select(schemas.MEASUREMENT.names), advance)
 
 
-def _ends_in(seconds: range) -> Column:
-    end = F.unix_seconds("window_end")
-    return (end >= seconds.start) & (end < seconds.stop)
+def _within(time: str, seconds: range) -> Column:
+    # Numbers would be compiled into the generated code, anew for every batch. Arrays are passed to it as values.
+    second = F.array(F.unix_seconds(time))
+    start, stop = (F.array(F.lit(bound).cast("long")) for bound in (seconds.start, seconds.stop))
+    return (second >= start) & (second < stop)
 
 
 def _newest(windows: DataFrame) -> DataFrame:
