@@ -1,10 +1,11 @@
 """Connected components by repeated contraction.
 
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each
-pass renames the nodes at random and merges every node into its lowest-named neighbour. A constant share of
-the nodes vanishes per pass, so even a very long chain takes only logarithmically many passes.
+pass renames the nodes at random and merges every node into the lowest-named one that a task's edges connect it
+to. A constant share of the nodes vanishes per pass, so even a very long chain takes only logarithmically many passes.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -14,23 +15,28 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.batches import larger_batches
 from roadpulse.sources.workspace import materialize
 
 # The combiner travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The more edges a task looks at together, the fewer passes it takes.
+EDGES_PER_TASK = 500_000
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+
+def with_component(rows: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add ``component``, an arbitrary number that is equal for rows whose ``node`` is connected.
 
     ``edges`` has two columns of 64-bit ids without nulls. The passes run at once, each from a written table.
     """
     merges = []
     edges = _proper_edges(edges)
-    while not edges.isEmpty():
+    while n_edges := edges.count():
         # On a single 64-bit value xxhash64 is one-to-one, so renaming never joins two nodes.
         renamed = edges.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
-        merge = materialize(_lowest_neighbours(renamed), "component-merges")
+        gathered = renamed.coalesce(math.ceil(n_edges / edges_per_task))
+        merge = materialize(_lowest_neighbours(gathered, edges_per_task), "component-merges")
         merges.append(merge)
         edges = _proper_edges(_apply_merge(_apply_merge(renamed, "a", merge), "b", merge))
 
@@ -52,8 +58,10 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.select(*ends).where(F.col("a") != F.col("b")).distinct(), "component-edges")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    reached = edges.mapInArrow(_lowest_within_batch, "node bigint, into bigint")
+def _lowest_neighbours(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    reached = edges.mapInArrow(
+        lambda batches: _lowest_within_batch(larger_batches(batches, edges_per_task)), "node bigint, into bigint"
+    )
     return reached.groupBy("node").agg(F.min("into").alias("into"))
 
 

@@ -103,5 +103,6 @@ def test_components_of_long_chains_stars_and_lone_nodes(spark):
     nodes, edges = spark.range(-600, 304), spark.createDataFrame(links, "a bigint, b bigint")
     # Small batches keep a single task from solving the whole graph in the first pass.
     with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
-        members = with_component(nodes, "id", edges).groupBy("component").agg(F.min("id"), F.max("id"), F.count("*"))
+        components = with_component(nodes, "id", edges, edges_per_task=40)
+        members = components.groupBy("component").agg(F.min("id"), F.max("id"), F.count("*"))
         assert rows_of(members.drop("component")) == [(group[0], group[-1], len(group)) for group in groups]
