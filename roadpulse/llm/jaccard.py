@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.segment_search import SegmentSearch, in_segments
+from roadpulse.llm.segment_search import SegmentSearch
 from roadpulse.llm.shingles import ShingleSets, Similarity
 from roadpulse.llm.work_tables import WorkTables, result_table
 from roadpulse.operators.components import with_component
@@ -33,8 +33,8 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     """Every link between different sets. Their number grows with the square of a group of near copies."""
     with WorkTables(documents.sparkSession, "jaccard-join") as work:
         sets = ShingleSets(documents, similarity, work)
-        search = SegmentSearch(work.step(in_segments(sets.linkable)), similarity, work)
-        links = search.links(search.all_visits(at_home=True), spanning=False)
+        search = SegmentSearch(sets.linkable.withColumn("group", F.col("node")), similarity, work)
+        links = search.links(search.all_visits(), spanning=False)
         for end in "group", "other_group":
             links = links.join(sets.nodes.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_id")), end)
         ends = "group_id", "other_group_id"
@@ -52,8 +52,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that it reaches by links.
 
     The groups are exactly those of ``jaccard_join``, but documents that are already connected are not compared, so
-    a huge group of near copies costs about linear time. Rows with the same id are separate documents. A null id is
-    the ``component_id`` only of a group that has no other.
+    a huge group of near copies costs about linear time, plus its size for each document that narrowly misses it.
+    Rows with the same id are separate documents. A null id is the ``component_id`` only of a group that has no other.
     """
     with WorkTables(documents.sparkSession, "near-duplicates") as work:
         rows = _grouped_rows(documents, similarity, work)
@@ -78,13 +78,13 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _grouped_rows(documents: DataFrame, similarity: Similarity, work: WorkTables) -> DataFrame:
     """The rows of ``ShingleSets`` with ``component_id`` and ``component``, a number that is null without words."""
     sets = ShingleSets(documents, similarity, work)
-    alone = work.step(in_segments(sets.linkable))
+    alone = sets.linkable.withColumn("group", F.col("node"))
 
     # The likely links come first, so that the exhaustive search can pass over all that they connect.
     likely = SegmentSearch(alone, similarity, work)
     grouped = work.step(_merge_groups(alone, likely.links(likely.likely_visits(), spanning=True)))
     remaining = SegmentSearch(grouped, similarity, work)
-    links = remaining.links(remaining.all_visits(at_home=False), spanning=True)
+    links = remaining.links(remaining.all_visits(), spanning=True)
     groups = _merge_groups(grouped.select("node", "group"), links)
 
     members = work.step(groups.join(sets.nodes.select("node", "doc_id"), "node"))

@@ -7,7 +7,7 @@ shingle of it. The filter only routes; each visit counts the overlap of whole se
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.divide_skip import InvertedLists
@@ -17,38 +17,29 @@ from roadpulse.llm.work_tables import WorkTables
 from roadpulse.operators.joins import join_summary
 
 # A segment has at most 2**SEGMENT_SET_BITS sets and, unless it is one set, 2**SEGMENT_SHINGLE_BITS shingles.
-SEGMENT_SET_BITS = 10
+SEGMENT_SET_BITS = 8
 SEGMENT_SHINGLE_BITS = 19
-# The visitors of a segment are dealt into lanes of about so many shingles, and each lane gets a copy of the segment.
+# The visitors of a segment are dealt into lanes of about this size at most, and each lane gets a copy of the segment.
+LANE_SETS = 512
 LANE_SHINGLES = 1 << 20
 
 # The group of a segment's sets if they are not all in the same one.
 _SEVERAL_GROUPS = -1
+# monotonically_increasing_id() counts the rows of a partition within a range of this size.
+_PLACES_PER_PART = 1 << 33
 _LINK_COLUMNS = ("group", "other_group", "n_shared", "n_union")
 
 
-def in_segments(sets: DataFrame) -> DataFrame:
-    """Add ``segment``, and a ``group`` of its own, to each set.
-
-    Sets of like size with the same lowest shingle become neighbours, as near copies mostly are.
-    """
-    size_bits = F.ceil(F.log2("n_shingles")).cast("int")
-    order = [size_bits, F.array_min("shingles"), F.col("node")]
-    set_bits = F.greatest(F.lit(0), F.least(F.lit(SEGMENT_SET_BITS), SEGMENT_SHINGLE_BITS - size_bits))
-    placed = sets.repartitionByRange(*order).sortWithinPartitions(*order)
-    run = F.call_function("shiftright", F.monotonically_increasing_id(), set_bits)
-    return placed.withColumns({"segment": run * 64 + size_bits, "group": F.col("node")})
-
-
 class SegmentSearch:
-    """Searches among ``sets``, which have ``node``, ``n_shingles``, ``shingles``, ``segment`` and ``group``.
+    """Searches among ``sets``, which have ``node``, ``n_shingles``, ``shingles`` and ``group``.
 
     Sets of the same ``group`` are known to be connected and are not compared. A visit is a row of ``node``,
-    ``n_shingles`` and the ``segment`` in which that set is looked up.
+    ``n_shingles``, the ``segment`` in which that set is looked up, and ``looks_ahead``. Unless it does, the set is
+    compared only with those before it in the order of size and node, so that a pair is compared once.
     """
 
     def __init__(self, sets: DataFrame, similarity: Similarity, work: WorkTables):
-        self._sets = sets
+        self._sets = _in_segments(sets, work)
         self._similarity = similarity
         self._work = work
 
@@ -64,20 +55,13 @@ class SegmentSearch:
             .groupBy("shingle", "segment")
             .agg(F.count("*").alias("n_sets"), F.max(typical).alias("delegate"))
         )
-        hubs = (
-            delegates.groupBy("shingle")
-            .agg(F.max(F.struct("n_sets", "segment"))["segment"].alias("hub"), F.count("*").alias("n_segments"))
-            .where(F.col("n_segments") > 1)
-        )
-        abroad = join_summary(delegates, hubs, ["shingle"]).where(F.col("hub") != F.col("segment"))
-        at_home = self._sets.select("node", "n_shingles", "segment")
-        return at_home.union(abroad.select("delegate.node", "delegate.n_shingles", "hub").distinct())
-
-    def all_visits(self, at_home: bool) -> DataFrame:
-        """Visits by which every set meets all no larger sets of other groups that it could link with.
+        hub = F.max(F.struct("n_sets", "segment")).over(Window.partitionBy("shingle"))["segment"]
+        abroad = delegates.withColumn("hub", hub).where(F.col("hub") != F.col("segment"))
+        at_home = self._sets.select("node", "n_shingles", "segment", F.lit(False).alias("looks_ahead"))
+        return at_home.union(abroad.select("delegate.node", "delegate.n_shingles", "hub", F.lit(True)).distinct())
 
-        Without ``at_home``, those to a set's own segment are left out.
-        """
+    def all_visits(self) -> DataFrame:
+        """Visits by which every set meets all no larger sets of other groups that it could link with."""
         size, smallest, similarity = F.col("n_shingles"), F.col("smallest"), self._similarity
         one_group = F.when(F.min("group") == F.max("group"), F.min("group")).otherwise(_SEVERAL_GROUPS)
         routes = self._work.step(
@@ -95,9 +79,10 @@ class SegmentSearch:
             .where(is_foreign & could_link)
             .drop("smallest")
             .join(routes, ["shingle", "hosts"])
-            .where(could_link & (F.lit(at_home) | (F.col("target") != F.col("segment"))))
+            .where(could_link)
+            .select("node", "n_shingles", F.col("target").alias("segment"))
         )
-        return visits.select("node", "n_shingles", F.col("target").alias("segment")).distinct()
+        return visits.distinct().withColumn("looks_ahead", F.lit(False))
 
     def links(self, visits: DataFrame, spanning: bool) -> DataFrame:
         """The links that the visits find: ``group``, ``other_group``, ``n_shared`` and ``n_union``.
@@ -105,21 +90,23 @@ class SegmentSearch:
         With ``spanning``, a task skips the sets that its own links have already connected to the visitor.
         """
         visits, similarity = self._work.step(visits), self._similarity
-        lanes = visits.groupBy("segment").agg(F.ceil(F.sum("n_shingles") / LANE_SHINGLES).alias("n_lanes"))
-        sets = self._sets.withColumn("home", F.col("segment"))
+        n_lanes = F.ceil(F.greatest(F.count("*") / LANE_SETS, F.sum("n_shingles") / LANE_SHINGLES))
+        lanes = self._work.step(visits.groupBy("segment").agg(n_lanes.alias("n_lanes")))
         visitors = (
-            join_summary(visits.drop("n_shingles"), lanes, ["segment"])
-            .join(sets.drop("segment"), "node")
-            .withColumns({"lane": F.pmod(F.xxhash64("node"), "n_lanes"), "is_visitor": F.lit(True)})
+            visits.drop("n_shingles")
+            .join(lanes, "segment")
+            .join(self._sets.drop("segment"), "node")
+            .withColumn("lane", F.pmod(F.xxhash64("node"), "n_lanes"))
         )
         every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
-        residents = sets.join(lanes, "segment").withColumns({"lane": every_lane, "is_visitor": F.lit(False)})
+        residents = self._sets.join(lanes, "segment").withColumn("lane", every_lane)
 
         def search(lane: pa.Table) -> pa.Table:
             return _search_lane(lane, similarity, spanning)
 
         schema = ", ".join(f"`{name}` long" for name in _LINK_COLUMNS)
-        return visitors.unionByName(residents).groupBy("segment", "lane").applyInArrow(search, schema)
+        together = visitors.unionByName(residents, allowMissingColumns=True)
+        return together.groupBy("segment", "lane").applyInArrow(search, schema)
 
     def _prefixes(self, required: Column) -> DataFrame:
         """Each set's rarest shingles: so many that an overlap of ``required`` must include one of them."""
@@ -128,9 +115,27 @@ class SegmentSearch:
         return self._sets.withColumn("n_shared", F.size("shingles")).select("*", rarest).drop("shingles")
 
 
+def _in_segments(sets: DataFrame, work: WorkTables) -> DataFrame:
+    """Add ``segment`` to each set.
+
+    Sets of like size with the same lowest shingle become neighbours, as near copies mostly are. Among them a large
+    ``group`` fills segments by itself, which its members then need not visit.
+    """
+    size_bits = F.ceil(F.log2("n_shingles")).cast("int")
+    order = [size_bits, F.array_min("shingles"), F.col("group"), F.col("node")]
+    place = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id() % _PLACES_PER_PART}
+    placed = work.step(sets.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place))
+    # One row per shuffle partition, however many sets there are.
+    parts = placed.groupBy("part").count().select("part", F.sum("count").over(Window.orderBy("part")) - F.col("count"))
+    set_bits = F.greatest(F.lit(0), F.least(F.lit(SEGMENT_SET_BITS), SEGMENT_SHINGLE_BITS - size_bits))
+    run = F.call_function("shiftright", F.col("n_before") + F.col("place"), set_bits)
+    numbered = placed.join(F.broadcast(parts.toDF("part", "n_before")), "part")
+    return work.step(numbered.select(*sets.columns, (run * 64 + size_bits).alias("segment")))
+
+
 def _search_lane(lane: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
     lane = lane.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
-    is_visitor = lane["is_visitor"].to_numpy()
+    is_visitor = lane["looks_ahead"].is_valid().to_numpy()
     residents, visitors = lane.filter(~is_visitor), lane.filter(is_visitor)
     resident_sets, queries = (Ragged.from_arrow(side["shingles"].combine_chunks()) for side in (residents, visitors))
     nodes, sizes, groups = (residents[name].to_numpy() for name in ("node", "n_shingles", "group"))
@@ -144,7 +149,7 @@ def _search_lane(lane: pa.Table, similarity: Similarity, spanning: bool) -> pa.T
         size, name = visitor["n_shingles"], np.searchsorted(names, visitor["group"])
         required = similarity.required_overlap(sizes + size)
         wanted = (required <= np.minimum(n_shared, len(shingles))) & (merged[resident_names] != merged[name])
-        if not spanning or visitor["home"] == visitor["segment"]:
+        if not visitor["looks_ahead"]:
             wanted &= (sizes < size) | ((sizes == size) & (nodes < visitor["node"]))
         for member, overlap in index.search(shingles, required, wanted):
             links.append((visitor["group"], groups[member], overlap, size + sizes[member] - overlap))

@@ -67,7 +67,7 @@ class ShingleSets:
             .dropDuplicates(["digest"])
             .join(contenders.select("digest", "node"), "digest")
         )
-        self.linkable = self._shared_parts(work.step(whole_sets.drop("digest")))
+        self.linkable = work.step(self._shared_parts(work.step(whole_sets.drop("digest"))))
 
     def _shingle_columns(self, share: float) -> dict[str, Column]:
         """The size and digest of each text's whole set, and its shingles within this share of the hash range."""
