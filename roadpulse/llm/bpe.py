@@ -23,6 +23,9 @@ from roadpulse.llm.work_tables import bucketed_table, result_table
 COMMON_WORDS = 1 << 18
 COMMON_WORD_BYTES = 32
 
+# With several buckets for each input partition, few blocks have to share one. Spark allows no more than the maximum.
+_BUCKETS_PER_PARTITION = 3
+_MAX_BUCKETS = 100_000
 _WORDS_PER_OUTPUT_BATCH = 1 << 17
 _WORDS_PER_REPLY_BATCH = 1 << 19
 
@@ -37,12 +40,14 @@ def encode(documents: DataFrame, vocabulary: ByteLevelVocabulary, common_words:
     words = documents.select(F.col("doc_id").cast("long"), split_words(whole_text(), vocabulary).alias("words"))
     packed = words.mapInArrow(_pack_blocks, "doc_ids array<long>, sizes binary, slots binary, words array<string>")
     numbered = packed.withColumn("block", F.monotonically_increasing_id())
-    blocks = bucketed_table(numbered, "word-blocks", "block", max(1, documents.rdd.getNumPartitions()))
+    n_buckets = min(_MAX_BUCKETS, 1 + _BUCKETS_PER_PARTITION * documents.rdd.getNumPartitions())
+    blocks = bucketed_table(numbered, "word-blocks", "block", n_buckets)
     listed = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     word_table = result_table(_word_table(listed, vocabulary), "word-table")
     replies = (
         _join_ids(listed, word_table, common_words)
         .mapInArrow(_pack_replies, "block long, slots binary, sizes binary, ids binary")
+        .repartition(n_buckets, "block")
         .groupBy("block")
         .agg(F.collect_list(F.struct("slots", "sizes", "ids")).alias("replies"))
     )
