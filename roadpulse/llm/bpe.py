@@ -63,8 +63,12 @@ def decode(encoded: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
     """
     pieces = vocabulary.pieces()
     piece_table = pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": list(pieces.values())})
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), ids.alias("ids"))
+    # One row for each distinct id of a document, the first of which also carries the document.
+    rows = F.inline(F.arrays_zip(F.array_distinct(ids), F.array(document))).alias("id", "document")
     return (
-        encoded.select(F.col("doc_id").cast("long"), F.posexplode_outer("ids").alias("position", "id"))
+        encoded.select(rows)
         .join(F.broadcast(encoded.sparkSession.createDataFrame(piece_table)), "id", "left")
         .mapInArrow(_concatenate_pieces, "doc_id long, id_bytes binary, text string")
     )
@@ -178,32 +182,31 @@ def _ids_by_slot(replies: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens in _whole_documents(batches):
-        positions = tokens["position"].fill_null(0).to_numpy()
-        firsts = np.flatnonzero(positions == 0)
-        bounds = np.append(firsts, len(tokens))
-        if not np.array_equal(positions, ranges(np.zeros_like(firsts), np.diff(bounds)).values):
-            raise RuntimeError("the join with the vocabulary has changed the order of the tokens")
-        doc_ids = tokens["doc_id"].take(firsts)
-        if tokens["piece"].null_count:
-            is_known = tokens["piece"].is_valid()
-            tokens, bounds = tokens.filter(is_known), bounds_of(is_known.to_numpy(False))[bounds]
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), tokens["piece"]), b"")
-        ids = Ragged(tokens["id"].to_numpy().astype("<u4"), bounds)
+    for joined in _whole_documents(batches):
+        doc_ids, lists = joined["document"].drop_null().flatten()
+        ids, bounds = lists.flatten(), bounds_of(lists.value_lengths())
+        places = pc.index_in(ids, joined["id"])
+        if places.null_count:
+            raise RuntimeError("the join with the vocabulary has parted a document from its pieces")
+        pieces = joined["piece"].take(places)
+        if pieces.null_count:
+            is_known = pieces.is_valid()
+            ids, pieces, bounds = ids.filter(is_known), pieces.drop_null(), bounds_of(is_known.to_numpy(False))[bounds]
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), pieces), b"")
         yield pa.record_batch(
             {
                 "doc_id": doc_ids,
-                "id_bytes": [own.tobytes() for own in ids.lists()],
+                "id_bytes": [own.tobytes() for own in Ragged(ids.to_numpy().astype("<u4"), bounds).lists()],
                 "text": [text.decode(errors="replace") for text in texts.to_pylist()],
             }
         )
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of tokens anew, so that no document spans two batches."""
+    """Cut the joined rows into batches anew, so that no document spans two."""
     waiting = []
     for batch in batches:
-        firsts = np.flatnonzero(batch["position"].fill_null(0).to_numpy() == 0)
+        firsts = np.flatnonzero(batch["document"].is_valid().to_numpy(False))
         if len(firsts) and (waiting or firsts[-1]):
             yield pa.concat_batches([*waiting, batch.slice(0, firsts[-1])])
             waiting, batch = [], batch.slice(firsts[-1])
