@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.batches import larger_batches
 from roadpulse.llm.columns import whole_text
 from roadpulse.llm.ragged import Ragged, bounds_of, ranges, tally
 from roadpulse.llm.vocabulary import ByteLevelVocabulary, split_words
@@ -34,8 +35,10 @@ def encode(documents: DataFrame, vocabulary: ByteLevelVocabulary, common_words:
     """For each row its ``doc_id`` and ``ids``, as the ``tokenizers`` library gives them.
 
     A null or empty text has no ids. Rows with a null or repeated ``doc_id`` are encoded like any other, and other
-    columns are ignored. Every distinct word of the corpus is merged once. The blocks and the word table are written
-    at once. ``common_words`` says how many words are joined by broadcast; it does not affect the result.
+    columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
+
+    Every distinct word of the corpus is merged once. The blocks and the word table are written at once.
+    ``common_words`` says how many words are joined by broadcast; it does not affect the result.
     """
     words = documents.select(F.col("doc_id").cast("long"), split_words(whole_text(), vocabulary).alias("words"))
     packed = words.mapInArrow(_pack_blocks, "doc_ids array<long>, sizes binary, slots binary, words array<string>")
@@ -131,7 +134,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pack_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather rows of block, slot and ids into one compressed reply per block, before they are shuffled."""
-    for words in _larger_batches(batches, _WORDS_PER_REPLY_BATCH):
+    for words in larger_batches(batches, _WORDS_PER_REPLY_BATCH):
         words = words.take(np.lexsort([words["slot"], words["block"]]))
         blocks, counts = tally(words["block"].to_numpy())
         parts = [words.slice(start, count) for start, count in zip(bounds_of(counts), counts)]
@@ -145,18 +148,6 @@ def _pack_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _larger_batches(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
-    waiting, n_rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_rows += len(batch)
-        if n_rows >= min_rows:
-            yield pa.concat_batches(waiting)
-            waiting, n_rows = [], 0
-    if n_rows:
-        yield pa.concat_batches(waiting)
-
-
 def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the slot at each position of a block by the ids of its word."""
     for block in (block for batch in batches for block in batch.to_struct_array()):
