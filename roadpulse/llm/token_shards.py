@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.batch_encoding import TokenizerFile
 from roadpulse.llm.columns import whole_text
 from roadpulse.llm.grammar import GRAMMAR_PARTS, Grammar
 from roadpulse.llm.ragged import Ragged, bounds_of
-from roadpulse.llm.word_cache import TokenizerFile
 
 SHARD_TOKENS = 1 << 20
 
@@ -53,7 +53,7 @@ class TokenShards:
             documents.select(F.col("doc_id").cast("long"), "text")
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
-            .withColumn("text", whole_text().cast("binary"))
+            .withColumn("text", whole_text())
             .mapInArrow(lambda batches: _compress(_encode(batches, tokenizer, end_id), shard_tokens), _SHARD)
         )
         index = {
@@ -87,8 +87,8 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile, end_id:
     encoder, end = None, end_id.to_bytes(4, "little")
     for batch in batches:
         encoder = encoder or tokenizer.encoder()
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            yield doc_id, encoder(text.as_py()) + end
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(batch["text"])):
+            yield doc_id, ids + end
 
 
 def _compress(documents: Iterator[Document], shard_tokens: int) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadpulse.llm import bpe
+from roadpulse.llm.batch_encoding import TokenizerFile
 from roadpulse.llm.grammar import Grammar
 from roadpulse.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
 from roadpulse.llm.token_counts import whole_tokens, with_token_counts
 from roadpulse.llm.token_shards import TokenShards
 from roadpulse.llm.vocabulary import ByteLevelVocabulary, spell, split_words, tokenizer_file
-from roadpulse.llm.word_cache import TokenizerFile
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, ordered, prose
 from tests.settings import with_settings
 
@@ -102,11 +103,11 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
 
 
 @pytest.mark.parametrize("name", [WORD_VOCABULARY, BYTE_VOCABULARY])
-def test_cached_words_give_the_librarys_ids(name):
+def test_batches_encoded_by_word_give_the_librarys_ids(name):
     encoder, tokenizer = TokenizerFile(tokenizer_file(name)).encoder(), Tokenizer.from_file(tokenizer_file(name))
     latin = " ".join(f"{chr(point)}b B{chr(point)}" for point in range(0x250))
-    for text in [latin, *(text or "" for _, text in odd_rows() + scrambled_rows(3000))]:
-        assert encoder(text.encode()) == as_bytes(ids_of(tokenizer, text))
+    for texts in [""], [latin, *(text or "" for _, text in odd_rows() + scrambled_rows(3000))]:
+        assert list(encoder(pa.array(texts))) == [as_bytes(ids_of(tokenizer, text)) for text in texts]
 
 
 @settings(deadline=None, database=None)
