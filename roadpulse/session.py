@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of messages is already worth a task, if cores are idle.
+    "spark.sql.files.openCostInBytes": "1m",
     # A task whose rows go to only a few date folders need not sort them first.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     # A stream runs the same plans for every batch. With these, it compiles their code only once.

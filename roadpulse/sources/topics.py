@@ -13,6 +13,8 @@ from roadpulse.sources.tables import BatchFolder
 
 # monotonically_increasing_id() counts the rows of a task within a range of this size.
 _OFFSETS_PER_BATCH = 1 << 33
+# Parsing JSON costs much per byte, so the tasks of a reader should be able to share the file of one writer.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20}
 
 
 class Topic(Protocol):
@@ -57,7 +59,7 @@ class FolderTopic:
                 "msg_time": F.current_timestamp(),
             }
         )
-        BatchFolder(self.path).write(records, batch_name)
+        BatchFolder(self.path).write(records, batch_name, **_SMALL_ROW_GROUPS)
 
 
 @dataclass(frozen=True)

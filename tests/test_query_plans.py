@@ -74,7 +74,8 @@ def test_no_job_pairs_all_rows_or_sends_them_through_one_task(plan_of, name):
 
 def test_nor_does_any_step_of_a_stream_or_of_a_job_that_stores_tables(spark, data_dirs, tmp_path):
     storing = [job for name, job in catalog.JOBS.items() if catalog.takes_folder(name)]
-    with event_log(spark, tmp_path) as log, ThreadPoolExecutor(max_workers=5) as pool:
+    without_plan_texts = with_settings(spark, {"spark.sql.maxPlanStringLength": "100"})
+    with without_plan_texts, event_log(spark, tmp_path) as log, ThreadPoolExecutor(max_workers=5) as pool:
         list(pool.map(lambda job: job(spark, data_dirs["sample"]), storing))
     for node in log.plan_nodes():
         assert node["nodeName"] not in UNSCALABLE_OPERATORS
