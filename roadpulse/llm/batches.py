@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadpulse.llm.columns import whole_text
+from roadpulse.llm.memory import releasing_memory
 
 # The arrays made from a block are some fifty times its size. At this size they stay in the processor's cache.
 BLOCK_CHARS = 1 << 17
@@ -36,9 +37,11 @@ def text_columns(compute: Callable[[list[str]], Mapping[str, ArrayLike]], schema
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf(schema)
-    def compute_batch(texts: pa.Array) -> pa.Array:
-        blocks = (pa.record_batch(dict(compute(block)), schema=fields) for block in text_blocks(texts))
-        return pa.concat_arrays([block.to_struct_array() for block in blocks])
+    @releasing_memory
+    def compute_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            blocks = (pa.record_batch(dict(compute(block)), schema=fields) for block in text_blocks(texts))
+            yield pa.concat_arrays([block.to_struct_array() for block in blocks])
 
-    computed = compute_batch(whole_text())
+    computed = compute_batches(whole_text())
     return {name: computed[name] for name in fields.names}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.batches import larger_batches
 from roadpulse.llm.columns import whole_text
+from roadpulse.llm.memory import releasing_memory
 from roadpulse.llm.ragged import Ragged, bounds_of, ranges, tally
 from roadpulse.llm.vocabulary import ByteLevelVocabulary, split_words
 from roadpulse.llm.work_tables import bucketed_table, result_table
@@ -79,6 +80,7 @@ def decode(encoded: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
 
 def _word_table(listed: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
     @F.arrow_udf("array<int>")
+    @releasing_memory
     def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merger = None
         for words in batches:
@@ -114,6 +116,7 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i4").ravel()
 
 
+@releasing_memory
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make one block of each batch. Frequent words get the low slots, which compress best."""
     for batch in batches:
@@ -132,6 +135,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@releasing_memory
 def _pack_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather rows of block, slot and ids into one compressed reply per block, before they are shuffled."""
     for words in larger_batches(batches, _WORDS_PER_REPLY_BATCH):
@@ -148,6 +152,7 @@ def _pack_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+@releasing_memory
 def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the slot at each position of a block by the ids of its word."""
     for block in (block for batch in batches for block in batch.to_struct_array()):
@@ -172,6 +177,7 @@ def _ids_by_slot(replies: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.nd
     return ids, bounds_of(sizes)[arrival], sizes[arrival]
 
 
+@releasing_memory
 def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for joined in _whole_documents(batches):
         doc_ids, lists = joined["document"].drop_null().flatten()

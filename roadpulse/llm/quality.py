@@ -1,6 +1,8 @@
 """Quality filtering: fixed rules on length and repetition, then a calibrated logistic regression."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import Texts, text_blocks, text_columns
 from roadpulse.llm.hashing import WHITE_SPACE, Words, character_ngrams, windows
+from roadpulse.llm.memory import release_memory
 from roadpulse.llm.ragged import Ragged, locate, tally
 from roadpulse.llm.sparse import SparseRows, buckets
 from roadpulse.llm.training import draw, fetch_examples, minimize, sigmoid, softplus
@@ -56,25 +59,25 @@ class QualityModel:
         characters. Rows with a null id or label are left out.
         """
         drawn = draw(labels.select("doc_id", F.col("quality").alias("label")), max_examples)
-        texts, quality = fetch_examples(documents, drawn, max_chars)
-        return cls.fit(texts, quality > 0)
+        model = cls.fit(*fetch_examples(documents, drawn, max_chars))
+        release_memory()
+        return model
 
     @classmethod
-    def fit(cls, texts: Texts, is_good: np.ndarray) -> Self:
+    def fit(cls, good: Texts, bad: Texts) -> Self:
         """Fit on three quarters of each class, and calibrate on the rest by Platt's method.
 
         Without examples of both classes there is nothing to tell apart, and every text scores 1.
         """
-        if is_good.all() or not is_good.any():
+        if not (len(good) and len(bad)):
             return cls(np.zeros((_N_FAMILIES, 1 << _BITS), np.float32), np.inf)
-        calibrates = np.zeros(len(is_good), np.bool_)
-        for members in np.flatnonzero(is_good), np.flatnonzero(~is_good):
-            calibrates[members[: int(len(members) * _CALIBRATION_SHARE)]] = True
-        model = cls(*_regress(texts.filter(~calibrates), is_good[~calibrates]))
-        if len(set(is_good[calibrates])) < 2:
+        n_good, n_bad = (int(len(texts) * _CALIBRATION_SHARE) for texts in (good, bad))
+        model = cls(*_regress(good[n_good:], bad[n_bad:]))
+        if not (n_good and n_bad):
             return model
-        margins = np.concatenate([model.margins(block) for block in text_blocks(texts.filter(calibrates))])
-        slope, shift = _platt_scaling(margins, is_good[calibrates])
+        blocks, is_good = _labelled_blocks(good[:n_good], bad[:n_bad])
+        margins = np.concatenate([model.margins(block) for block in blocks])
+        slope, shift = _platt_scaling(margins, is_good)
         return replace(model, weights=slope * model.weights, bias=slope * model.bias + shift)
 
     def margins(self, texts: list[str], words: Ragged | None = None) -> np.ndarray:
@@ -155,8 +158,13 @@ def _margins(features: list[SparseRows], weights: np.ndarray, bias: float) -> np
     return bias + sum(family.times(own) for family, own in zip(features, weights))
 
 
-def _regress(texts: Texts, is_good: np.ndarray) -> tuple[np.ndarray, float]:
-    features = [SparseRows.stack(list(parts)) for parts in zip(*map(_features, text_blocks(texts)))]
+def _labelled_blocks(good: Texts, bad: Texts) -> tuple[Iterator[list[str]], np.ndarray]:
+    return chain(text_blocks(good), text_blocks(bad)), np.repeat([True, False], [len(good), len(bad)])
+
+
+def _regress(good: Texts, bad: Texts) -> tuple[np.ndarray, float]:
+    blocks, is_good = _labelled_blocks(good, bad)
+    features = [SparseRows.stack(list(parts)) for parts in zip(*map(_features, blocks))]
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]

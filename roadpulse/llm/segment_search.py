@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.divide_skip import InvertedLists
+from roadpulse.llm.memory import release_memory
 from roadpulse.llm.ragged import Ragged, tally
 from roadpulse.llm.shingles import Similarity
 from roadpulse.llm.work_tables import WorkTables
@@ -102,7 +103,9 @@ class SegmentSearch:
         residents = self._sets.join(lanes, "segment").withColumn("lane", every_lane)
 
         def search(lane: pa.Table) -> pa.Table:
-            return _search_lane(lane, similarity, spanning)
+            found = _search_lane(lane, similarity, spanning)
+            release_memory()
+            return found
 
         schema = ", ".join(f"`{name}` long" for name in _LINK_COLUMNS)
         together = visitors.unionByName(residents, allowMissingColumns=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import Texts, text_blocks, text_columns
 from roadpulse.llm.hashing import SPACE_AND_PUNCTUATION, Words
+from roadpulse.llm.memory import release_memory
 from roadpulse.llm.ragged import Ragged, locate, tally
 from roadpulse.llm.sparse import SparseRows
 from roadpulse.llm.training import draw, fetch_examples, sigmoid
@@ -66,8 +67,9 @@ class ToxicityModel:
         """
         toxic = draw(confirmed.select("doc_id", F.lit(1).alias("label")), max_confirmed)
         unlabelled = draw(documents.select("doc_id", F.lit(0).alias("label")), max_unlabelled)
-        texts, labels = fetch_examples(documents, toxic.union(unlabelled), max_chars)
-        return cls.fit(texts.filter(labels == 1), texts.filter(labels == 0), prior)
+        model = cls.fit(*fetch_examples(documents, toxic.union(unlabelled), max_chars), prior)
+        release_memory()
+        return model
 
     @classmethod
     def fit(cls, toxic: Texts, unlabelled: Texts, prior: float) -> Self:
@@ -135,9 +137,7 @@ def _density(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 def _select_cues(toxic: Texts, unlabelled: Texts, prior: float) -> np.ndarray:
     """The terms that toxic texts use most clearly more often than unlabelled ones, sorted."""
-    in_texts = [tally(own)[0] for block in text_blocks(toxic) for own in _terms(block)[0].lists()]
-    terms, n_texts = tally(np.concatenate(in_texts))
-    terms = terms[n_texts >= _MIN_CUE_TEXTS]
+    terms = _recurring_terms(toxic)
     observed = _count_uses(toxic, terms)
     expected = (_count_uses(unlabelled, terms) + 1) * len(toxic) / len(unlabelled)
     evidence = np.where(observed > expected, observed * np.log(observed / expected) - (observed - expected), 0)
@@ -145,6 +145,14 @@ def _select_cues(toxic: Texts, unlabelled: Texts, prior: float) -> np.ndarray:
     return np.sort(terms[eligible[np.argsort(-evidence[eligible], kind="stable")[: 1 << _CUE_BITS]]])
 
 
+def _recurring_terms(texts: Texts) -> np.ndarray:
+    """The terms that are in enough of the texts to be cues."""
+    in_texts = np.concatenate([tally(own)[0] for block in text_blocks(texts) for own in _terms(block)[0].lists()])
+    in_texts.sort()
+    later = in_texts[_MIN_CUE_TEXTS - 1 :]
+    return tally(later[later == in_texts[: len(later)]])[0]
+
+
 def _count_uses(texts: Texts, terms: np.ndarray) -> np.ndarray:
     """Squared densities, so that a term that a text dwells on outweighs many passing mentions."""
     uses = np.zeros(len(terms))

@@ -28,8 +28,8 @@ def draw(labelled: DataFrame, max_rows: int) -> DataFrame:
     return rows.where(lot / _LOTS <= share).distinct().orderBy(lot, "label").limit(max_rows)
 
 
-def fetch_examples(documents: DataFrame, drawn: DataFrame, max_chars: int) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """The whole texts and the labels of drawn documents, shuffled, with at most ``max_chars`` characters in all.
+def fetch_examples(documents: DataFrame, drawn: DataFrame, max_chars: int) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
+    """The whole drawn texts with a positive label, and the others, each shuffled; ``max_chars`` characters at most.
 
     Copies count once, and so does an id. A text that would take more than a tenth of the room is passed over.
     """
@@ -44,9 +44,11 @@ def fetch_examples(documents: DataFrame, drawn: DataFrame, max_chars: int) -> tu
         .distinct()
         .withColumn("n_chars", F.sum(F.length("text")).over(shuffled))
         .where(F.col("n_chars") <= max_chars)
+        .sortWithinPartitions(F.desc("label"), "n_chars")
         .toArrow()
     )
-    return examples["text"], examples["label"].to_numpy()
+    n_positive = np.count_nonzero(examples["label"].to_numpy() > 0)
+    return examples["text"][:n_positive], examples["text"][n_positive:]
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -69,14 +69,15 @@ def test_unseen_junk_goes_and_unseen_prose_stays_unchanged(spark, quality_model)
 def test_quality_scores_are_calibrated_under_noisy_labels():
     chance = np.random.default_rng(0)
     texts = [(junk if seed % 2 else prose)(seed, 40) for seed in range(2400)]
-    model = QualityModel.fit(pa.array(texts[:2000]), chance.random(2000) < np.resize([0.8, 0.3], 2000))
+    seen, is_good = pa.array(texts[:2000]), chance.random(2000) < np.resize([0.8, 0.3], 2000)
+    model = QualityModel.fit(seen.filter(is_good), seen.filter(~is_good))
     scores = sigmoid(model.margins(texts[2000:]))
     assert [scores[::2].mean(), scores[1::2].mean()] == pytest.approx([0.8, 0.3], abs=0.07)
 
 
 def test_without_both_kinds_of_example_nothing_is_rejected():
     texts, nothing = pa.array(["a b"]), pa.array([], pa.string())
-    assert sigmoid(QualityModel.fit(texts, np.array([False])).margins(["a b", ""])).tolist() == [1, 1]
+    assert sigmoid(QualityModel.fit(nothing, texts).margins(["a b", ""])).tolist() == [1, 1]
     assert ToxicityModel.fit(nothing, texts, 0.1).scores(["a b", ""]).tolist() == [0, 0]
 
 
@@ -86,8 +87,8 @@ def test_the_training_sample_is_bounded_and_independent_of_partitions(training):
     drawn = draw(labelled, 50)
     assert len(drawn.collect()) == 50
     assert drawn.collect() == draw(labelled.repartition(5), 50).collect()
-    texts, _ = fetch_examples(corpus, drawn, max_chars=20_000)
-    assert 18_000 < len("".join(texts.to_pylist())) <= 20_000
+    good, bad = fetch_examples(corpus, drawn, max_chars=20_000)
+    assert 18_000 < len("".join(good.to_pylist() + bad.to_pylist())) <= 20_000
 
 
 def test_toxicity_is_learned_without_one_clean_label(spark, toxicity_model):
