@@ -8,11 +8,13 @@ from roadpulse.deployment import SENSOR_TOPIC, Deployment
 from roadpulse.functions.clock import utc_date
 from roadpulse.operators import messages
 from roadpulse.schemas import POSITION
-from roadpulse.sources.tables import read_table, stream_table
+from roadpulse.sources.deliveries import DailyDeliveries
+from roadpulse.sources.tables import BatchFolder, read_table, stream_table
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.sources.workspace import job_folder
 from roadpulse.streaming.ingestion import QUARANTINED_RECORD, archive_writer, dedup_writer
-from roadpulse.streaming.runner import drain
+from roadpulse.streaming.rekeying import REKEYED_RECORD, rekeying_writer
+from roadpulse.streaming.runner import drain, running
 
 
 def sensor_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -71,6 +73,18 @@ def reading_dedup_stream(spark: SparkSession, data_dir: str, folder: str | None
     return output.read()
 
 
+def topic_rekey_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Copy the sensor topic day by day into one keyed by car, so that each car's messages come in order."""
+    folder = job_folder(spark, folder, "rekeying")
+    arrivals = read_table(spark, data_dir, "sensor_messages").withColumnRenamed("msg_time", "ingest_time")
+    deliveries, topic = DailyDeliveries(arrivals, f"{folder}/deliveries"), BatchFolder(f"{folder}/topic")
+    records = deliveries.stream().withColumnRenamed("ingest_time", "msg_time")
+    with running(spark, rekeying_writer(records, topic, f"{folder}/offsets"), f"{folder}/progress") as query:
+        deliveries.feed(query)
+    readable = {"msg_key": F.col("msg_key").cast("string"), "msg_value": F.octet_length("msg_value").cast("long")}
+    return topic.read(spark, REKEYED_RECORD).withColumns(readable).withColumnRenamed("msg_value", "n_bytes")
+
+
 def _deployment_with_archive(spark: SparkSession, data_dir: str, folder: str | None) -> Deployment:
     deployment = Deployment(spark, job_folder(spark, folder, "topic-archive"))
     records = stream_table(spark, data_dir, "sensor_messages")

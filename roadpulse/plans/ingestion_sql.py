@@ -67,3 +67,14 @@ FROM readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL AND {ALL_NOMIN
 """
 
 DISTINCT_READINGS = f"SELECT DISTINCT {READING_COLUMNS} FROM sensor_readings"
+
+REKEYED_RECORDS = f"""
+SELECT target AS msg_partition,
+    row_number() OVER (PARTITION BY target ORDER BY source_time, source_partition, source_offset) - 1 AS msg_offset,
+    CAST(car_id AS VARCHAR) AS msg_key, octet_length(msg_value) AS n_bytes, source_partition, source_offset, source_time
+FROM (
+    SELECT car_id, msg_value, msg_partition AS source_partition, msg_offset AS source_offset, msg_time AS source_time,
+        (coalesce(car_id, msg_partition) % 32 + 32) % 32 AS target
+    FROM {SENT_READINGS}
+)
+"""

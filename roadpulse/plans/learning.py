@@ -8,6 +8,7 @@ from roadpulse.models import driving_styles, gearbox, learned_limits, window_out
 from roadpulse.models import gear_classifier as classifier
 from roadpulse.models import speeding_forecast as forecast
 from roadpulse.models.holdout import hold_out_last_date
+from roadpulse.models.model_inference import infer_models
 from roadpulse.operators.messages import decode
 from roadpulse.schemas import POSITION
 from roadpulse.sources.tables import read_table, read_tables, stream_table
@@ -89,3 +90,8 @@ def learned_limit_alert_stream(spark: SparkSession, data_dir: str, folder: str |
     live = decode(stream_table(spark, data_dir, "sensor_messages"), schemas.READING, POSITION)
     columns = [*POSITION, "model_id", *schemas.READING.names, "speed_limit", "rpm_limit"]
     return drain_to_folder(learned_limits.alerts(limits, live, cars).select(columns), folder)
+
+
+def car_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a model for the cars whose registry rows give none, an unknown one or several."""
+    return infer_models(*(read_table(spark, data_dir, name) for name in ("sensor_readings", "cars", "car_models")))

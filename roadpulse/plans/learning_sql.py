@@ -57,3 +57,20 @@ SELECT msg_partition, msg_offset, model_id, {READING_COLUMNS},
 FROM {SENT_READINGS} JOIN {MODELS_OF_CARS} USING (car_id) LEFT JOIN learned USING (model_id)
 WHERE speed > speed_limit OR rpm > rpm_limit
 """
+
+INFERRED_MODELS = """
+WITH usable AS (
+    SELECT *, count(*) OVER (PARTITION BY car_id) AS n_readings FROM sensor_readings
+    WHERE car_id IS NOT NULL AND speed BETWEEN 20 AND 199 AND rpm BETWEEN 1 AND 7999 AND gear BETWEEN 1 AND 7
+), settled AS (
+    SELECT car_id, min(model_id) AS model_id FROM cars LEFT JOIN car_models ON car_models.model_id = cars.car_model
+    GROUP BY car_id HAVING count(DISTINCT car_models.model_id) = 1 AND count(car_models.model_id) = count(*)
+), ratios AS (
+    SELECT model_id, gear, sum(rpm) / sum(speed) AS ratio FROM usable JOIN settled USING (car_id) GROUP BY ALL
+), fits AS (
+    SELECT car_id, model_id, avg(abs(rpm - speed * ratio)) AS misfit FROM usable JOIN ratios USING (gear)
+    GROUP BY car_id, model_id, n_readings HAVING count(*) = n_readings
+)
+SELECT * FROM (SELECT DISTINCT car_id, n_readings FROM usable ANTI JOIN settled USING (car_id) WHERE n_readings >= 30)
+LEFT JOIN fits USING (car_id) QUALIFY row_number() OVER (PARTITION BY car_id ORDER BY misfit, model_id) = 1
+"""

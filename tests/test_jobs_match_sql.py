@@ -105,6 +105,8 @@ STATEMENTS = {
     learning.rpm_regression: learning_sql.RPM_LINES,
     learning.window_outlier_model: learning_sql.UNUSUAL_WINDOW_CHANGES,
     learning.learned_limit_alert_stream: learning_sql.LEARNED_LIMIT_ALERTS,
+    learning.car_model_inference: learning_sql.INFERRED_MODELS,
+    ingestion.topic_rekey_stream: ingestion_sql.REKEYED_RECORDS,
     # With so few cars the sketches are exact.
     fleet.approx_active_cars: fleet_sql.EXACT_ACTIVE_CARS,
     chain.alert_detection_job: chain_sql.SIGNAL_KEYS,

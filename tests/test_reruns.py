@@ -122,3 +122,13 @@ def test_a_stopped_purge_fails_until_the_files_it_names_are_deleted(spark, tmp_p
         shutil.rmtree(folder)
     assert rows_of(archive.removed_car_purge(spark, *folders), "n_after") == [(1,), (1,)]
     assert cars_on_disk() == {2}
+
+
+def test_a_rekeyed_topic_continues_its_offsets_after_a_stop(spark, tmp_path):
+    topic, *folders = growing_table(tmp_path, "sensor_messages")
+    topic.add(record(7, reading(33, 0), second=5), record(8, reading(1, 0)))
+    with stops_at(VersionedTable, "commit"):
+        ingestion.topic_rekey_stream(spark, *folders)
+    topic.add(record(9, reading(-31, 0)))
+    rekeyed = ingestion.topic_rekey_stream(spark, *folders)
+    assert rows_of(rekeyed, "msg_partition", "msg_offset", "source_offset") == [(1, 0, 8), (1, 1, 7), (1, 2, 9)]
