@@ -59,7 +59,7 @@ class QualityModel:
         characters. Rows with a null id or label are left out.
         """
         drawn = draw(labels.select("doc_id", F.col("quality").alias("label")), max_examples)
-        model = cls.fit(*fetch_examples(documents, drawn, max_chars))
+        model = cls.fit(*(examples.texts for examples in fetch_examples(documents, drawn, max_chars)))
         release_memory()
         return model
 

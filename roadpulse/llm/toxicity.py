@@ -18,7 +18,7 @@ from roadpulse.llm.hashing import SPACE_AND_PUNCTUATION, Words
 from roadpulse.llm.memory import release_memory
 from roadpulse.llm.ragged import Ragged, locate, tally
 from roadpulse.llm.sparse import SparseRows
-from roadpulse.llm.training import draw, fetch_examples, sigmoid
+from roadpulse.llm.training import Examples, draw, fetch_examples, sigmoid
 
 THRESHOLD = 0.3
 
@@ -64,10 +64,11 @@ class ToxicityModel:
 
         ``prior`` is the share of toxic documents in the corpus. The fit runs in one process, on a sample of at most
         ``max_confirmed`` and ``max_unlabelled`` whole texts and ``max_chars`` characters. Null ids are left out.
+        Exact and near copies count once, so a much-copied text does not crowd out what the others teach.
         """
         toxic = draw(confirmed.select("doc_id", F.lit(1).alias("label")), max_confirmed)
         unlabelled = draw(documents.select("doc_id", F.lit(0).alias("label")), max_unlabelled)
-        model = cls.fit(*fetch_examples(documents, toxic.union(unlabelled), max_chars), prior)
+        model = cls.fit(*_without_copies(*fetch_examples(documents, toxic.union(unlabelled), max_chars), prior))
         release_memory()
         return model
 
@@ -107,6 +108,16 @@ def _score(model: ToxicityModel) -> Column:
     return text_columns(lambda texts: {"score": model.scores(texts)}, "score double")["score"]
 
 
+def _without_copies(toxic: Examples, unlabelled: Examples, prior: float) -> tuple[Texts, Texts, float]:
+    """One text for each group of copies, and the prior among these texts.
+
+    If toxic texts are copied more than others, they are a smaller share of what remains. The prior is lowered to
+    match but never raised: too low a one costs little, while too high a one lets clean texts pass for toxic.
+    """
+    toxic, unlabelled = toxic.without_near_copies(), unlabelled.without_near_copies()
+    return toxic.texts, unlabelled.texts, prior * min(1.0, toxic.texts_per_document / unlabelled.texts_per_document)
+
+
 def _terms(texts: list[str]) -> tuple[Ragged, np.ndarray]:
     """The hashes of each text's words and of their stems, and its number of words."""
     words = Words([text.lower().encode() for text in texts], SPACE_AND_PUNCTUATION)

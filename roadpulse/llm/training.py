@@ -2,16 +2,44 @@
 
 from collections import deque
 from collections.abc import Callable
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.llm.batches import Texts, text_blocks
 from roadpulse.llm.columns import whole_text
+from roadpulse.llm.hashing import Words, windows
+from roadpulse.llm.ragged import tally
 
 _LOTS = 1 << 62
 _REMEMBERED_STEPS = 6
+# A text's sketch is so many of the lowest hashes of its shingles, each of so many words.
+_SKETCH_SIZE, _SHINGLE_WORDS = 16, 5
+
+
+class Examples(NamedTuple):
+    """Training texts, and the number of drawn documents that they stand for, copies included."""
+
+    texts: Texts
+    n_documents: int
+
+    @property
+    def texts_per_document(self) -> float:
+        return len(self.texts) / self.n_documents if self.n_documents else 1.0
+
+    def without_near_copies(self) -> Self:
+        """Let the earlier texts stand for each text that shares more than half of its sketch with them."""
+        seen, is_new = set(), []
+        for block in text_blocks(self.texts):
+            words = Words([text.lower().encode() for text in block]).hashes()
+            for shingles in windows(words, _SHINGLE_WORDS, keep_short=True).lists():
+                sketch = set(tally(shingles)[0][:_SKETCH_SIZE].tolist())
+                is_new.append(2 * len(sketch & seen) <= len(sketch))
+                seen |= sketch
+        return self._replace(texts=self.texts.filter(pa.array(is_new, pa.bool_())))
 
 
 def is_held_out() -> Column:
@@ -28,7 +56,7 @@ def draw(labelled: DataFrame, max_rows: int) -> DataFrame:
     return rows.where(lot / _LOTS <= share).distinct().orderBy(lot, "label").limit(max_rows)
 
 
-def fetch_examples(documents: DataFrame, drawn: DataFrame, max_chars: int) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
+def fetch_examples(documents: DataFrame, drawn: DataFrame, max_chars: int) -> tuple[Examples, Examples]:
     """The whole drawn texts with a positive label, and the others, each shuffled; ``max_chars`` characters at most.
 
     Copies count once, and so does an id. A text that would take more than a tenth of the room is passed over.
@@ -40,15 +68,16 @@ def fetch_examples(documents: DataFrame, drawn: DataFrame, max_chars: int) -> tu
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max(whole_text()).alias("text"))
-        .drop("doc_id")
-        .distinct()
+        .groupBy("label", "text")
+        .agg(F.count("*").alias("n_copies"))
         .withColumn("n_chars", F.sum(F.length("text")).over(shuffled))
         .where(F.col("n_chars") <= max_chars)
         .sortWithinPartitions(F.desc("label"), "n_chars")
         .toArrow()
     )
     n_positive = np.count_nonzero(examples["label"].to_numpy() > 0)
-    return examples["text"][:n_positive], examples["text"][n_positive:]
+    parts = examples[:n_positive], examples[n_positive:]
+    return tuple(Examples(part["text"], int(part["n_copies"].to_numpy().sum())) for part in parts)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

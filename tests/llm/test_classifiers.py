@@ -10,7 +10,7 @@ import pytest
 from roadpulse.llm.language import MAX_LANGUAGES, LanguageModel, with_language
 from roadpulse.llm.quality import QualityModel, QualityRule, drop_low_quality, with_quality
 from roadpulse.llm.toxicity import ToxicityModel, drop_toxic, with_toxicity
-from roadpulse.llm.training import draw, fetch_examples, sigmoid
+from roadpulse.llm.training import Examples, draw, fetch_examples, sigmoid
 from tests.llm.corpora import SYLLABLES, documents, insulting, junk, labelled_corpus, odd_rows, ordered, prose
 
 EXAMPLE = "lang string, text string"
@@ -88,7 +88,7 @@ def test_the_training_sample_is_bounded_and_independent_of_partitions(training):
     assert len(drawn.collect()) == 50
     assert drawn.collect() == draw(labelled.repartition(5), 50).collect()
     good, bad = fetch_examples(corpus, drawn, max_chars=20_000)
-    assert 18_000 < len("".join(good.to_pylist() + bad.to_pylist())) <= 20_000
+    assert 18_000 < len("".join(good.texts.to_pylist() + bad.texts.to_pylist())) <= 20_000
 
 
 def test_toxicity_is_learned_without_one_clean_label(spark, toxicity_model):
@@ -98,6 +98,23 @@ def test_toxicity_is_learned_without_one_clean_label(spark, toxicity_model):
     assert ordered(kept.collect()) == ordered((*row, "extra") for row in clean)
 
 
+def test_near_copies_count_once_among_the_examples():
+    first, other = prose(1, 200), prose(2, 200)
+    examples = Examples(pa.array([first, "", f"{first} kalo", "a b", first.upper(), other]), 8).without_near_copies()
+    assert (examples.texts.to_pylist(), examples.texts_per_document) == ([first, "", "a b", other], 0.5)
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_clean_texts_stay_when_a_third_of_the_corpus_copies_one_insult(spark, ending):
+    rows, labels = labelled_corpus()
+    copies = [(doc_id, insulting(7, 150) + ending.format(doc_id)) for doc_id in range(1000, 1300)]
+    confirmed = [doc_id for doc_id, _, toxic in labels if toxic] + [doc_id for doc_id, _ in copies]
+    corpus = documents(spark, rows + copies)
+    model = ToxicityModel.train(corpus, corpus.where(corpus.doc_id.isin(confirmed)), prior=0.4)
+    assert model.scores([prose(seed, 100) for seed in range(100, 140)]).max() < 0.1
+    assert model.scores([copies[0][1], *(insulting(seed, 100) for seed in range(40))]).min() > 0.5
+
+
 def test_every_odd_row_gets_a_toxicity_score_and_the_threshold_counts(spark, toxicity_model):
     lowest = float(toxicity_model.scores([""])[0])
     scored = with_toxicity(documents(spark, odd_rows(), "score", "predicted"), toxicity_model, lowest).collect()
