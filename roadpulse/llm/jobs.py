@@ -7,7 +7,8 @@ from roadpulse.llm import bpe
 from roadpulse.llm.decontamination import contamination
 from roadpulse.llm.jaccard import near_duplicate_groups
 from roadpulse.llm.language import LanguageModel, with_language
-from roadpulse.llm.licenses import with_licenses
+from roadpulse.llm.license_templates import LICENSE_TEMPLATES
+from roadpulse.llm.licenses import LicenseScanner, read_templates, with_licenses
 from roadpulse.llm.quality import QualityModel, with_quality
 from roadpulse.llm.token_counts import with_token_counts
 from roadpulse.llm.token_shards import TokenShards
@@ -95,9 +96,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence texts and notices in each document."""
-    return with_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "license", "dice", "matches")
+def license_findings(spark: SparkSession, data_dir: str, template_folder: str | None = None) -> DataFrame:
+    """The licence texts and notices in each document. ``template_folder`` may hold further licences, one per file."""
+    further = read_templates(spark, template_folder) if template_folder else []
+    scanned = with_licenses(read_table(spark, data_dir, "documents"), LicenseScanner([*LICENSE_TEMPLATES, *further]))
+    return scanned.select("doc_id", "license", "dice", "matches")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,19 +7,22 @@ number at least. These bounds rule out nearly all templates for a document, and
 
 import re
 import unicodedata
-from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, pairwise
+from itertools import chain, compress, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import text_columns
 from roadpulse.llm.license_templates import LICENSE_TEMPLATES
+from roadpulse.llm.ragged import bounds_of
 
 MIN_DICE = 0.85
+# Every task holds all templates in memory.
+MAX_TEMPLATE_BYTES = 8 << 20
 
 _WORD = re.compile(r"[^\W_]+")
 _SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.MULTILINE)
@@ -59,24 +62,24 @@ class LicenseScanner:
         sizes = np.array([bigrams.total() for _, bigrams in self._templates])
         self._smallest = np.ceil(sizes * min_dice / (2 - min_dice) - _ROUNDING).astype(int)
         self._largest = np.floor(sizes * (2 - min_dice) / min_dice + _ROUNDING).astype(int)
-        # For each bigram, how often every template has it.
-        self._counts = {
-            bigram: np.array([other[bigram] for _, other in self._templates], np.int32)
-            for _, bigrams in self._templates
-            for bigram in bigrams
-        }
+        # For each bigram, the number of every template, as often as that template has it.
+        self._holders = {}
+        for template, (_, bigrams) in enumerate(self._templates):
+            for bigram in bigrams.elements():
+                self._holders.setdefault(bigram, []).append(template)
 
     def scan(self, text: str) -> list[Match]:
         """The matches in a text, in its order.
 
         Of overlapping ones the closest stays; on a tie the longest, then the earliest, then the first by name.
         """
-        known = self._counts.keys() & pairwise(normalized_words(text))
-        candidates = np.flatnonzero(sum(map(self._counts.get, known)) >= self._smallest)
+        known = self._holders.keys() & pairwise(normalized_words(text))
+        holders = np.fromiter(chain.from_iterable(map(self._holders.get, known)), np.intp)
+        candidates = np.flatnonzero(np.bincount(holders, minlength=len(self._templates)) >= self._smallest)
         if not len(candidates):
             return []
         sentences = {found.span(): words for found in _SENTENCE.finditer(text) if (words := normalized_words(found[0]))}
-        spans, bounds = list(sentences), list(accumulate(map(len, sentences.values()), initial=0))
+        spans, bounds = list(sentences), bounds_of([len(words) for words in sentences.values()])
         bigrams = list(pairwise(word for words in sentences.values() for word in words))
         matches = (
             Match(self._templates[template][0], dice, spans[first][0], spans[last - 1][1])
@@ -90,19 +93,35 @@ class LicenseScanner:
                 chosen.append(match)
         return sorted(chosen, key=lambda match: match.start)
 
-    def _passages(self, template: int, bigrams: list[tuple], bounds: list[int]) -> Iterator[tuple[int, int, float]]:
+    def _passages(self, template: int, bigrams: list[tuple], bounds: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """The runs of sentences that match a template. ``bounds`` has the word at which each sentence begins."""
         wanted = self._templates[template][1]
-        size, smallest, largest = wanted.total(), int(self._smallest[template]), int(self._largest[template])
-        hits_before = list(accumulate(map(wanted.__contains__, bigrams), initial=0))
-        for first, start in enumerate(bounds[:-1]):
-            for last in range(bisect_left(bounds, start + smallest + 1), bisect_right(bounds, start + largest + 1)):
-                end = bounds[last] - 1
-                mean_size = (end - start + size) / 2
-                if (hits_before[end] - hits_before[start]) / mean_size >= self._min_dice:
-                    dice = (Counter(bigrams[start:end]) & wanted).total() / mean_size
-                    if dice >= self._min_dice:
-                        yield first, last, dice
+        size, smallest, largest = wanted.total(), self._smallest[template], self._largest[template]
+        places, counts_after = _occurrences(bigrams, wanted)
+        lows, highs = np.searchsorted(places, [bounds[:-1], bounds[:-1] + largest])
+        for first in np.flatnonzero(highs - lows >= smallest).tolist():
+            start, reach = bounds[first], slice(lows[first], highs[first])
+            lasts = np.arange(*np.searchsorted(bounds, [start + smallest + 1, start + largest + 2]))
+            ends = bounds[lasts] - 1
+            n_shared = bounds_of(counts_after[reach] < start)[np.searchsorted(places[reach], ends)]
+            dice = 2 * n_shared / (ends - start + size)
+            for close in np.flatnonzero(dice >= self._min_dice):
+                yield first, int(lasts[close]), float(dice[close])
+
+
+def read_templates(spark: SparkSession, folder: str, max_bytes: int = MAX_TEMPLATE_BYTES) -> list[tuple[str, str]]:
+    """Templates from a folder with one text file per licence, such as the SPDX list's, each named as its file is.
+
+    A ``.txt`` at the end of a name is left out. A folder of more than ``max_bytes`` is refused.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    n_bytes = files.agg(F.zeroifnull(F.sum("length"))).first()[0]
+    if n_bytes > max_bytes:
+        raise ValueError(f"the templates take {n_bytes} bytes, more than the {max_bytes} allowed")
+    return sorted(
+        (file.path.rpartition("/")[2].removesuffix(".txt"), file.content.decode(errors="replace"))
+        for file in files.select("path", "content").collect()
+    )
 
 
 def with_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:
@@ -126,5 +145,20 @@ def with_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -
     return documents.withColumns(text_columns(scan, _SCHEMA))
 
 
+def _occurrences(bigrams: list[tuple], wanted: Counter) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a template's bigrams in a text, and for each the place after which a passage must begin for it.
+
+    A bigram that the template has ``k`` times is shared only the first ``k`` times that a passage has it. So an
+    occurrence counts if the one ``k`` before it lies outside, and one running sum serves all passages of one start.
+    """
+    places = list(compress(count(), map(wanted.__contains__, bigrams)))
+    seen, counts_after = defaultdict(list), []
+    for place in places:
+        earlier, allowed = seen[bigrams[place]], wanted[bigrams[place]]
+        counts_after.append(earlier[-allowed] if len(earlier) >= allowed else -1)
+        earlier.append(place)
+    return np.array(places, np.int64), np.array(counts_after, np.int64)
+
+
 def _best_first(match: Match) -> tuple:
     return -match.dice, match.start - match.end, match.start, match.license

@@ -6,8 +6,9 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from roadpulse.llm.jobs import license_findings
 from roadpulse.llm.license_templates import LICENSE_TEMPLATES
-from roadpulse.llm.licenses import LicenseScanner, with_licenses
+from roadpulse.llm.licenses import LicenseScanner, read_templates, with_licenses
 from tests.llm.corpora import documents, odd_rows, ordered, prose
 
 
@@ -55,6 +56,28 @@ def test_a_tie_goes_to_the_first_name_and_no_templates_find_nothing():
     assert LicenseScanner([("a", "")]).scan("free for all") == []
 
 
+def test_long_licences_from_a_folder_are_found_whole_and_told_from_their_revisions(spark, tmp_path):
+    clauses = [f"{prose(seed, 10)}." for seed in range(600)]
+    first, revised = "\n".join(clauses[:560]), "\n".join(clauses[:520] + clauses[560:])
+    folder = tmp_path / "licences"
+    folder.mkdir()
+    (folder / "Long-1.0.txt").write_text(first)
+    (folder / "Long-1.1").write_text(revised)
+    before = f"{prose(1000, 40)}.\n"
+    rows = [(1, before + first), (2, revised), (3, "\n".join(clauses[:280])), (4, "Released under the MIT License.")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    findings = license_findings(spark, str(tmp_path), str(folder))
+    assert {row.doc_id: list(map(tuple, row.matches)) for row in findings.collect()} == {
+        1: [("Long-1.0", 1.0, len(before), len(before + first))],
+        2: [("Long-1.1", 1.0, 0, len(revised))],
+        3: [],
+        4: [("MIT", 1.0, 0, 31)],
+    }
+    with pytest.raises(ValueError, match="allowed"):
+        read_templates(spark, str(folder), max_bytes=len(first))
+
+
 def test_each_row_gets_its_best_match_and_all_others(spark):
     noticed = (600, "All rights reserved. Released under the MIT License.")
     scanned = with_licenses(documents(spark, [*odd_rows(), noticed, noticed], "license", "matches"))
