@@ -14,7 +14,7 @@ from roadpulse.llm.token_counts import with_token_counts
 from roadpulse.llm.token_shards import TokenShards
 from roadpulse.llm.toxicity import ToxicityModel, with_toxicity
 from roadpulse.llm.training import is_held_out
-from roadpulse.llm.url_filter import ALLOW, BLOCK, UrlRules, with_url_verdict
+from roadpulse.llm.url_filter import ALLOW, BLOCK, UrlRules, read_hosts, with_url_verdict
 from roadpulse.llm.vocabulary import ByteLevelVocabulary, tokenizer_file
 from roadpulse.sources.workspace import job_folder
 
@@ -30,15 +30,11 @@ URL_RULES = [
     ("example.com", "/de/", BLOCK),
     ("org", "/fr/", ALLOW),
 ]
-# Adult, advertising, gambling and spam sites, blocked wherever the policy says nothing.
+# Adult, advertising, gambling and spam sites, blocked under each of their domains wherever the policy says nothing.
 BLOCKED_HOSTS = [
-    "ads-track.example.com",
-    "adult-x.example.com",
-    "casino-win.example.net",
-    "cheap-pills.example.com",
-    "cheap-pills.example.net",
-    "free-bets.example.net",
-    "spam-farm.example.org",
+    f"{site}.{domain}"
+    for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    for domain in ("example.com", "example.net", "example.org")
 ]
 
 
@@ -108,11 +104,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the crawl policy and the blocklist let each page in."""
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist_path: str | None = None) -> DataFrame:
+    """Whether the crawl policy and the blocklist let each page in. ``blocklist_path`` replaces ``BLOCKED_HOSTS``."""
     rules = UrlRules.build(spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
-    blocklist = UrlRules.blocking(spark.createDataFrame(BLOCKED_HOSTS, "string"))
-    return with_url_verdict(read_table(spark, data_dir, "pages").select("page_id", "url"), rules, blocklist).drop("url")
+    hosts = read_hosts(spark, blocklist_path) if blocklist_path else spark.createDataFrame(BLOCKED_HOSTS, "string")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return with_url_verdict(pages, rules, UrlRules.blocking(hosts)).drop("url")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:

@@ -59,7 +59,8 @@ WITH rules(rule_host, rule_path, verdict) AS (
 ), blocked(listed) AS (
     SELECT unnest({BLOCKED_HOSTS})
 ), located AS (
-    SELECT page_id, {_LOWER_TEXT} AS host, coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    SELECT page_id, {_LOWER_TEXT} AS host, coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path,
+        rtrim(regexp_replace(string_split(host, '@')[-1], ':[0-9]*$', ''), '.') AS server
     FROM (SELECT *, regexp_extract(url, '://([^/?#]*)', 1) AS text FROM pages)
 )
 SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
@@ -67,6 +68,6 @@ SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host ||
     arg_max(listed, length(listed)) AS listed_as
 FROM located
 LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-LEFT JOIN blocked ON ends_with('.' || host, '.' || listed)
+LEFT JOIN blocked ON ends_with('.' || server, '.' || listed)
 GROUP BY page_id, host, path
 """

@@ -5,7 +5,7 @@ from itertools import compress
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.columns import lower_ascii, whole_text
@@ -73,19 +73,34 @@ class UrlRules:
         return sorted(entries, key=lambda entry: (len(entry), entry))
 
 
+def read_hosts(spark: SparkSession, path: str) -> DataFrame:
+    """The ``host`` names in text files: one per line, or any number after an address, as in a hosts file.
+
+    A ``#`` begins a comment.
+    """
+    fields = F.regexp_extract_all(F.substring_index("value", "#", 1), F.lit(r"\S+"), 0)
+    names = F.when(F.size(fields) > 1, F.slice(fields, 2, F.size(fields))).otherwise(fields)
+    return spark.read.text(path).select(F.explode(names).alias("host")).select(_server(F.col("host")).alias("host"))
+
+
 def with_url_verdict(pages: DataFrame, rules: UrlRules, blocklist: UrlRules | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``listed_as`` for the column ``url``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and the path goes on
     up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. The longest fitting rule decides.
     If there is none, ``rule`` is null and the blocklist decides; ``listed_as`` is its entry that fits, if any.
+    The blocklist sees the host without a user name, a port and a final dot, so that none of them gets round it.
     What neither covers is allowed. Repeated rows are judged alike, and columns of these names are replaced.
     URLs of any length are read whole, and an empty table gives no rows.
     """
     host, path = (F.regexp_extract(whole_text("url"), _URL, part) for part in (1, 2))
     located = pages.withColumns({"host": lower_ascii(host), "path": path})
-    parts = F.col("host"), F.col("path")
-    rule, ruled = rules.best_fit(*parts)
-    listed_as, listed = blocklist.best_fit(*parts) if blocklist else [F.lit(None).cast("string")] * 2
+    host, path = F.col("host"), F.col("path")
+    rule, ruled = rules.best_fit(host, path)
+    listed_as, listed = blocklist.best_fit(_server(host), path) if blocklist else [F.lit(None).cast("string")] * 2
     verdict = F.coalesce(ruled, listed, F.lit(ALLOW))
     return located.withColumns({"rule": rule, "verdict": verdict, "listed_as": listed_as})
+
+
+def _server(host: Column) -> Column:
+    return F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*\z", ""), F.lit("."))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import digest_array
 from roadpulse.llm.digest_array import DigestArray
-from roadpulse.llm.jobs import URL_RULES
-from roadpulse.llm.url_filter import UrlRules, with_url_verdict
+from roadpulse.llm.jobs import URL_RULES, url_verdicts
+from roadpulse.llm.url_filter import UrlRules, read_hosts, with_url_verdict
 from tests.llm.corpora import ordered
 
 RULE = "host string, path string, verdict string"
@@ -26,6 +26,9 @@ VERDICTS = [
     ("x://É.org/fr/a://b.net/", "É.org", "/fr/a://b.net/", "org/fr/", "allow"),
     ("x://example.com:80/de/", "example.com:80", "/de/", None, "allow"),
     ("x://www.spam.org", "www.spam.org", "", None, "block"),
+    ("x://spam.org:8080/a", "spam.org:8080", "/a", None, "block"),
+    ("x://guest@Spam.org.", "guest@spam.org.", "", None, "block"),
+    ("x://spam.org@example.org/", "spam.org@example.org", "/", None, "allow"),
     ("x://www.spam.org/fr/", "www.spam.org", "/fr/", "org/fr/", "allow"),
     (f"x://{'a.' * 50_000}net/{'b/' * 50_000}", "a." * 50_000 + "net", "/" + "b/" * 50_000, "net/", "block"),
 ]
@@ -50,6 +53,17 @@ def test_blocking_wins_a_tie_and_no_rules_allow_everything(spark):
         assert judged.select("rule", "verdict").first() == expected
 
 
+def test_a_blocklist_is_read_from_plain_lists_and_hosts_files(spark, tmp_path):
+    blocklist = tmp_path / "blocklist.txt"
+    blocklist.write_text("# about e.test\n\na.test\r\n0.0.0.0\tb.test c.test. # and d.test\n")
+    assert sorted(row.host for row in read_hosts(spark, str(blocklist)).collect()) == ["a.test", "b.test", "c.test"]
+
+    crawled = [(number, f"http://www.{name}.test/") for number, name in enumerate("abcde")]
+    spark.createDataFrame(crawled, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    judged = url_verdicts(spark, str(tmp_path), str(blocklist)).orderBy("page_id")
+    assert [row.verdict for row in judged.collect()] == ["block"] * 3 + ["allow"] * 2
+
+
 def test_unsound_rules_and_oversized_lists_are_refused(spark):
     with pytest.raises(ValueError, match="2 rules"):
         UrlRules.build(spark.createDataFrame([("a", "b", "block"), ("a", "/", "maybe")], RULE))
