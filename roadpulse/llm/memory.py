@@ -4,10 +4,12 @@ Spark keeps its Python workers for later tasks, and their allocators keep what e
 this, idle workers hold on to memory that a later stage needs in the JVM.
 """
 
+import gc
 from collections.abc import Callable, Iterator
 from functools import wraps
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 
 def release_memory() -> None:
@@ -15,6 +17,16 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Have Spark drop the broadcasts and shuffles that no frame refers to any more, here and on every executor.
+
+    Its cleaner learns of them only through a garbage collection, which it starts by itself just twice an hour.
+    """
+    gc.collect()
+    release_memory()
+    spark._jvm.System.gc()
+
+
 def releasing_memory(process: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Make a function over a task's batches call ``release_memory`` when it is through."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import Texts, text_blocks, text_columns
 from roadpulse.llm.hashing import WHITE_SPACE, Words, character_ngrams, windows
-from roadpulse.llm.memory import release_memory
+from roadpulse.llm.memory import release_finished_work
 from roadpulse.llm.ragged import Ragged, locate, tally
 from roadpulse.llm.sparse import SparseRows, buckets
 from roadpulse.llm.training import draw, fetch_examples, minimize, sigmoid, softplus
@@ -60,7 +60,7 @@ class QualityModel:
         """
         drawn = draw(labels.select("doc_id", F.col("quality").alias("label")), max_examples)
         model = cls.fit(*(examples.texts for examples in fetch_examples(documents, drawn, max_chars)))
-        release_memory()
+        release_finished_work(documents.sparkSession)
         return model
 
     @classmethod

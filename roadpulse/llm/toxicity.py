@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import Texts, text_blocks, text_columns
 from roadpulse.llm.hashing import SPACE_AND_PUNCTUATION, Words
-from roadpulse.llm.memory import release_memory
+from roadpulse.llm.memory import release_finished_work
 from roadpulse.llm.ragged import Ragged, locate, tally
 from roadpulse.llm.sparse import SparseRows
 from roadpulse.llm.training import Examples, draw, fetch_examples, sigmoid
@@ -69,7 +69,7 @@ class ToxicityModel:
         toxic = draw(confirmed.select("doc_id", F.lit(1).alias("label")), max_confirmed)
         unlabelled = draw(documents.select("doc_id", F.lit(0).alias("label")), max_unlabelled)
         model = cls.fit(*_without_copies(*fetch_examples(documents, toxic.union(unlabelled), max_chars), prior))
-        release_memory()
+        release_finished_work(documents.sparkSession)
         return model
 
     @classmethod

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.batches import Texts, text_blocks
 from roadpulse.llm.columns import whole_text
 from roadpulse.llm.hashing import Words, windows
+from roadpulse.llm.memory import release_finished_work
 from roadpulse.llm.ragged import tally
 
 _LOTS = 1 << 62
@@ -61,6 +62,7 @@ def fetch_examples(documents: DataFrame, drawn: DataFrame, max_chars: int) -> tu
 
     Copies count once, and so does an id. A text that would take more than a tenth of the room is passed over.
     """
+    release_finished_work(documents.sparkSession)
     shuffled = Window.orderBy(F.xxhash64("text"), "label").rowsBetween(Window.unboundedPreceding, 0)
     examples = (
         documents.select("doc_id", "text")

@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.llm.memory import release_finished_work
 from roadpulse.session import preferring
 from roadpulse.sources.files import Files
 from roadpulse.sources.workspace import store, work_folder
@@ -25,6 +26,7 @@ class WorkTables:
 
     def __exit__(self, *error: object) -> None:
         Files(self._spark, self._folder).remove(self._folder)
+        release_finished_work(self._spark)
 
     def new_path(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"
