@@ -23,13 +23,16 @@ from roadpulse.llm.training import Examples, draw, fetch_examples, sigmoid
 THRESHOLD = 0.3
 
 _STEM_BYTES = (4, 5, 6, 7)
+_TERMS_PER_WORD = 1 + len(_STEM_BYTES)
 _CUE_BITS = 12
 # A cue occurs in so many toxic texts, beyond chance by this log likelihood ratio, and is toxic in this share of uses.
 _MIN_CUE_TEXTS = 2
 _MIN_CUE_EVIDENCE = 4.0
 _MIN_CUE_PRECISION = 0.25
-# A term's density is its count, up to a limit, over the root of the text's length plus a base, in units of words.
-_MAX_REPEATS, _BASE_WORDS, _UNIT_WORDS = 8, 100, 400
+# A term's density is its count over the root of the text's length plus a base, in units of words.
+_BASE_WORDS, _UNIT_WORDS = 100, 400
+# A longer text teaches what its average passage of so many words does, and scores as its worst one does.
+_PASSAGE_WORDS = 2000
 # In choosing cues, the first density counts as one use, and none counts as more than the second.
 _DENSITY_OF_ONE_USE, _MAX_DENSITY = 2.0, 3.5
 
@@ -86,7 +89,15 @@ class ToxicityModel:
         return cls(cues, *_minimize_risk(toxic_rows, unlabelled_rows, prior))
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return sigmoid(self.bias + _features(texts, self.cues).times(self.weights))
+        """The score of each text's worst passage, so that no amount of other text dilutes it."""
+        terms, n_words = _terms(texts)
+        found, words = _find_cues(terms, self.cues)
+        weights = self.weights[found.values]
+        totals = Ragged(weights, found.bounds).sums()
+        for text in np.flatnonzero(n_words > _PASSAGE_WORDS):
+            own = slice(*found.bounds[text : text + 2])
+            totals[text] = _heaviest_passage(words[own], weights[own])
+        return sigmoid(self.bias + _density(totals, np.minimum(n_words, _PASSAGE_WORDS)))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -126,24 +137,33 @@ def _terms(texts: list[str]) -> tuple[Ragged, np.ndarray]:
     return Ragged(terms.ravel(), terms.shape[1] * whole.bounds), whole.sizes
 
 
-def _count_cues(terms: Ragged, cues: np.ndarray) -> SparseRows:
+def _find_cues(terms: Ragged, cues: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """For every occurrence of a cue, the cue's number, listed by text, and the number of the word that holds it."""
     # The last two bytes of a hash rule out most terms far more cheaply than a search.
     is_possible = np.zeros(1 << 16, np.bool_)
     is_possible[cues.astype(np.uint16)] = True
     possible = np.flatnonzero(is_possible.take(terms.values.astype(np.uint16)))
     places, is_cue = locate(cues, terms.values[possible])
-    return SparseRows.count(Ragged(places[is_cue], np.searchsorted(possible[is_cue], terms.bounds)), _CUE_BITS)
+    positions = possible[is_cue]
+    return Ragged(places[is_cue], np.searchsorted(positions, terms.bounds)), positions // _TERMS_PER_WORD
+
+
+def _heaviest_passage(words: np.ndarray, weights: np.ndarray) -> float:
+    """The greatest sum of weights in any passage. None is negative, so only passages that begin at a cue are tried."""
+    running = np.append(0.0, np.cumsum(weights))
+    return (running[np.searchsorted(words, words + _PASSAGE_WORDS)] - running[:-1]).max(initial=0.0)
 
 
 def _features(texts: list[str], cues: np.ndarray) -> SparseRows:
     terms, n_words = _terms(texts)
-    counts = _count_cues(terms, cues)
+    counts = SparseRows.count(_find_cues(terms, cues)[0], _CUE_BITS)
     return replace(counts, values=_density(counts.values, np.repeat(n_words, np.diff(counts.bounds))))
 
 
 def _density(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Counts damped in long texts, which hold a few of any term by chance."""
-    return np.minimum(counts, _MAX_REPEATS) * np.sqrt(_UNIT_WORDS / (n_words + _BASE_WORDS))
+    """Counts damped in long texts, which hold a few of any term by chance. Beyond a passage, only the rate counts."""
+    n_passages = np.maximum(n_words / _PASSAGE_WORDS, 1)
+    return counts / n_passages * np.sqrt(_UNIT_WORDS / (n_words / n_passages + _BASE_WORDS))
 
 
 def _select_cues(toxic: Texts, unlabelled: Texts, prior: float) -> np.ndarray:

@@ -42,8 +42,8 @@ def prose(seed: int, n_words: int, language: str = "north") -> str:
     return " ".join(chance.choice([word] * 8 + [f"{word}.", word.title()]) for word in words)
 
 
-def insulting(seed: int, n_words: int) -> str:
-    chance, words = random.Random(seed), prose(seed, n_words).split()
+def insulting(seed: int, n_words: int, language: str = "north") -> str:
+    chance, words = random.Random(seed), prose(seed, n_words, language).split()
     for _ in range(3 + n_words // 50):
         words.insert(chance.randrange(len(words)), chance.choice(INSULTS))
     return " ".join(words)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,9 @@ import pytest
 
 from roadpulse.llm.language import MAX_LANGUAGES, LanguageModel, with_language
 from roadpulse.llm.quality import QualityModel, QualityRule, drop_low_quality, with_quality
-from roadpulse.llm.toxicity import ToxicityModel, drop_toxic, with_toxicity
+from roadpulse.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, with_toxicity
 from roadpulse.llm.training import Examples, draw, fetch_examples, sigmoid
-from tests.llm.corpora import SYLLABLES, documents, insulting, junk, labelled_corpus, odd_rows, ordered, prose
+from tests.llm.corpora import INSULTS, SYLLABLES, documents, insulting, junk, labelled_corpus, odd_rows, ordered, prose
 
 EXAMPLE = "lang string, text string"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -98,6 +99,27 @@ def test_toxicity_is_learned_without_one_clean_label(spark, toxicity_model):
     assert ordered(kept.collect()) == ordered((*row, "extra") for row in clean)
 
 
+def mild(model):
+    """The model with weights so low that a passing insult is not enough, as in natural text."""
+    return replace(model, weights=model.weights / 10)
+
+
+@pytest.mark.parametrize("language", SYLLABLES)
+def test_length_neither_hides_insults_nor_condemns_clean_text(language):
+    texts = [(prose if seed % 10 else insulting)(1000 + seed, 60 + seed % 90, language) for seed in range(600)]
+    model = mild(ToxicityModel.fit(pa.array(texts[::10]), pa.array(texts), prior=0.1))
+    for n_words in 20_000, 200_000:
+        clean = f" {INSULTS[0]} ".join(prose(seed, 1000, language) for seed in range(n_words // 1000))
+        toxic = insulting(2, n_words, language)
+        one_passage = f"{clean} {insulting(3, 1000, language)} {prose(4, 3000, language)}"
+        assert (model.scores([clean, toxic, one_passage]) >= THRESHOLD).tolist() == [False, True, True]
+
+
+def test_every_repeat_of_an_insult_counts(toxicity_model):
+    scores = mild(toxicity_model).scores([f"{INSULTS[0]} " * n + "0 " * (2000 - n) for n in range(12)])
+    assert (np.diff(scores) > 0).all()
+
+
 def test_near_copies_count_once_among_the_examples():
     first, other = prose(1, 200), prose(2, 200)
     examples = Examples(pa.array([first, "", f"{first} kalo", "a b", first.upper(), other]), 8).without_near_copies()
