@@ -5,11 +5,12 @@ of size ``n``, a passage needs between ``n * d / (2 - d)`` and ``n * (2 - d) / d
 number at least. These bounds rule out nearly all templates for a document, and nearly all passages for a template.
 """
 
+import heapq
 import re
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, compress, count, pairwise
+from itertools import chain, compress, count, pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -18,17 +19,18 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import text_columns
 from roadpulse.llm.license_templates import LICENSE_TEMPLATES
-from roadpulse.llm.ragged import bounds_of
 
 MIN_DICE = 0.85
 # Every task holds all templates in memory.
 MAX_TEMPLATE_BYTES = 8 << 20
 
 _WORD = re.compile(r"[^\W_]+")
-_SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.MULTILINE)
+_TOKEN = re.compile(r"\S+")
 # Spellings that mean the same in a licence.
 _SPELLINGS = {"licenc": "licens", "https": "http", "non-commercial": "noncommercial"}
 _ROUNDING = 1e-9
+# A digit within so many words after a licence's name is taken for its version, as in "CC BY-NC-SA 3.0".
+_WORDS_TO_VERSION = 3
 
 _SCHEMA = "license string, dice double, matches array<struct<license: string, dice: double, start: long, end: long>>"
 
@@ -50,16 +52,28 @@ def normalized_words(text: str) -> list[str]:
     return _WORD.findall(folded)
 
 
+class _Occurrences(NamedTuple):
+    """The places of a template's bigrams in a text, and for each the place after which a passage must begin for it.
+
+    A bigram that the template has ``k`` times is shared only the first ``k`` times that a passage has it. So an
+    occurrence counts if the one ``k`` before it lies outside, and one running sum serves all passages of one start.
+    """
+
+    places: np.ndarray
+    counts_after: np.ndarray
+
+
 class LicenseScanner:
-    """Compares passages, which are runs of whole sentences or lines, with templates given as licence and wording."""
+    """Compares passages, which may begin and end at any word, with templates given as licence and wording."""
 
     def __init__(self, templates: Iterable[tuple[str, str]] = LICENSE_TEMPLATES, min_dice: float = MIN_DICE):
         if not 0 < min_dice <= 1:
             raise ValueError("the Dice threshold must be above 0 and at most 1")
-        counted = ((name, Counter(pairwise(normalized_words(wording)))) for name, wording in templates)
-        self._templates = [(name, bigrams) for name, bigrams in counted if bigrams]
+        worded = [(name, words) for name, wording in templates if len(words := normalized_words(wording)) > 1]
+        self._templates = [(name, Counter(pairwise(words))) for name, words in worded]
+        self._versions = [_closing_version(words) for _, words in worded]
         self._min_dice = min_dice
-        sizes = np.array([bigrams.total() for _, bigrams in self._templates])
+        self._sizes = sizes = np.array([bigrams.total() for _, bigrams in self._templates])
         self._smallest = np.ceil(sizes * min_dice / (2 - min_dice) - _ROUNDING).astype(int)
         self._largest = np.floor(sizes * (2 - min_dice) / min_dice + _ROUNDING).astype(int)
         # For each bigram, the number of every template, as often as that template has it.
@@ -72,41 +86,59 @@ class LicenseScanner:
         """The matches in a text, in its order.
 
         Of overlapping ones the closest stays; on a tie the longest, then the earliest, then the first by name.
+        But no match displaces one of a template twice as long or more, since a licence may quote a notice.
         """
-        known = self._holders.keys() & pairwise(normalized_words(text))
+        words = normalized_words(text)
+        known = self._holders.keys() & pairwise(words)
         holders = np.fromiter(chain.from_iterable(map(self._holders.get, known)), np.intp)
         candidates = np.flatnonzero(np.bincount(holders, minlength=len(self._templates)) >= self._smallest)
         if not len(candidates):
             return []
-        sentences = {found.span(): words for found in _SENTENCE.finditer(text) if (words := normalized_words(found[0]))}
-        spans, bounds = list(sentences), bounds_of([len(words) for words in sentences.values()])
-        bigrams = list(pairwise(word for words in sentences.values() for word in words))
-        matches = (
-            Match(self._templates[template][0], dice, spans[first][0], spans[last - 1][1])
-            for template in candidates
-            for first, last, dice in self._passages(template, bigrams, bounds)
-        )
-        is_taken, chosen = np.zeros(len(text), np.bool_), []
-        for match in sorted(matches, key=_best_first):
-            if not is_taken[match.start : match.end].any():
-                is_taken[match.start : match.end] = True
+        bigrams = list(pairwise(words))
+        found = {template: _occurrences(bigrams, self._templates[template][1]) for template in candidates.tolist()}
+        starts = [(template, first) for template, own in found.items() for first in self._starts(template, own)]
+        chosen = self._choose(text, words, starts, found) if starts else []
+        return sorted(chosen, key=lambda match: (match.start, -match.end))
+
+    def _starts(self, template: int, found: _Occurrences) -> list[int]:
+        """The words at which a match may begin. Any other bigram than the template's at an edge only lowers Dice."""
+        places = found.places
+        n_in_reach = np.searchsorted(places, places + self._largest[template]) - np.arange(len(places))
+        return places[n_in_reach >= self._smallest[template]].tolist()
+
+    def _closest_passage(self, template: int, found: _Occurrences, first: int, limit: int) -> tuple[float, int]:
+        """Dice and end of the best passage that begins at the word ``first`` and ends before the word ``limit``."""
+        reach = slice(*np.searchsorted(found.places, [first, min(first + self._largest[template], limit - 1)]))
+        lasts = found.places[reach]
+        if not len(lasts):
+            return 0.0, first
+        dice = 2 * np.cumsum(found.counts_after[reach] < first) / (lasts + 1 - first + self._sizes[template])
+        return float(dice.max()), int(lasts[-1 - dice[::-1].argmax()]) + 2
+
+    def _choose(self, text: str, words: list[str], starts: list[tuple], found: dict[int, _Occurrences]) -> list[Match]:
+        """Take passages best first. One that runs into a rival is tried again, up to where the rival begins."""
+        spans, waiting, chosen = list(_word_spans(text)), [], []
+        # For each word, the size of the template that holds it.
+        held_by = np.zeros(len(spans), np.int64)
+
+        def offer(template: int, first: int, limit: int) -> None:
+            dice, end = self._closest_passage(template, found[template], first, limit)
+            if dice >= self._min_dice and not _stops_before_other_version(words, end, self._versions[template]):
+                match = Match(self._templates[template][0], dice, spans[first][0], spans[end - 1][1])
+                heapq.heappush(waiting, (_best_first(match), template, first, end, match))
+
+        for template, first in starts:
+            offer(template, first, len(spans))
+        while waiting:
+            _, template, first, end, match = heapq.heappop(waiting)
+            size = self._sizes[template]
+            is_contested = 2 * held_by[first:end] > size
+            if is_contested.any():
+                offer(template, first, first + int(is_contested.argmax()))
+            else:
+                held_by[first:end] = size
                 chosen.append(match)
-        return sorted(chosen, key=lambda match: match.start)
-
-    def _passages(self, template: int, bigrams: list[tuple], bounds: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """The runs of sentences that match a template. ``bounds`` has the word at which each sentence begins."""
-        wanted = self._templates[template][1]
-        size, smallest, largest = wanted.total(), self._smallest[template], self._largest[template]
-        places, counts_after = _occurrences(bigrams, wanted)
-        lows, highs = np.searchsorted(places, [bounds[:-1], bounds[:-1] + largest])
-        for first in np.flatnonzero(highs - lows >= smallest).tolist():
-            start, reach = bounds[first], slice(lows[first], highs[first])
-            lasts = np.arange(*np.searchsorted(bounds, [start + smallest + 1, start + largest + 2]))
-            ends = bounds[lasts] - 1
-            n_shared = bounds_of(counts_after[reach] < start)[np.searchsorted(places[reach], ends)]
-            dice = 2 * n_shared / (ends - start + size)
-            for close in np.flatnonzero(dice >= self._min_dice):
-                yield first, int(lasts[close]), float(dice[close])
+        return chosen
 
 
 def read_templates(spark: SparkSession, folder: str, max_bytes: int = MAX_TEMPLATE_BYTES) -> list[tuple[str, str]]:
@@ -129,13 +161,14 @@ def with_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -
 
     Without a match, as in a null or empty text, the first two are null and the list is empty. Repeated rows are
     scanned alike, and columns of these names are replaced. Ties go as in ``LicenseScanner.scan``.
+    A notice inside a longer match is listed but is never the best.
     Texts of any length are read whole, and an empty table gives no rows.
     """
     scanner = scanner or LicenseScanner()
 
     def scan(texts: list[str]) -> dict[str, list]:
         found = [scanner.scan(text) for text in texts]
-        best = [min(matches, key=_best_first, default=None) for matches in found]
+        best = [min(_outermost(matches), key=_best_first, default=None) for matches in found]
         return {
             "license": [match and match.license for match in best],
             "dice": [match and match.dice for match in best],
@@ -145,19 +178,50 @@ def with_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -
     return documents.withColumns(text_columns(scan, _SCHEMA))
 
 
-def _occurrences(bigrams: list[tuple], wanted: Counter) -> tuple[np.ndarray, np.ndarray]:
-    """The places of a template's bigrams in a text, and for each the place after which a passage must begin for it.
+def _outermost(matches: list[Match]) -> Iterator[Match]:
+    """Of matches in the order of the text, those that lie within no other."""
+    covered = 0
+    for match in matches:
+        if match.end > covered:
+            covered = match.end
+            yield match
 
-    A bigram that the template has ``k`` times is shared only the first ``k`` times that a passage has it. So an
-    occurrence counts if the one ``k`` before it lies outside, and one running sum serves all passages of one start.
+
+def _closing_version(words: list[str]) -> str | None:
+    """The first of the numbers with which a wording ends."""
+    numbers = list(takewhile(str.isdigit, reversed(words)))
+    return numbers[-1] if numbers else None
+
+
+def _stops_before_other_version(words: list[str], end: int, version: str | None) -> bool:
+    """Whether a passage resembles its template only by leaving out the version that the text goes on to name."""
+    if version is None or words[end - 1].isdigit():
+        return False
+    digits = (word for word in words[end : end + _WORDS_TO_VERSION] if len(word) == 1 and word.isdigit())
+    return next(digits, version) != version
+
+
+def _word_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Where each of ``normalized_words`` stands in the text, with the punctuation attached to it.
+
+    Words that normalizing splits or joins share the span of all that stands between the same two spaces.
     """
+    for token in _TOKEN.finditer(text):
+        n_words = 1 if token[0].isascii() and token[0].isalnum() else len(normalized_words(token[0]))
+        if n_words > 1 and len(starts := [word.start() for word in _WORD.finditer(text, *token.span())]) == n_words:
+            yield from pairwise([token.start(), *starts[1:], token.end()])
+        else:
+            yield from [token.span()] * n_words
+
+
+def _occurrences(bigrams: list[tuple], wanted: Counter) -> _Occurrences:
     places = list(compress(count(), map(wanted.__contains__, bigrams)))
     seen, counts_after = defaultdict(list), []
     for place in places:
         earlier, allowed = seen[bigrams[place]], wanted[bigrams[place]]
         counts_after.append(earlier[-allowed] if len(earlier) >= allowed else -1)
         earlier.append(place)
-    return np.array(places, np.int64), np.array(counts_after, np.int64)
+    return _Occurrences(np.array(places, np.int64), np.array(counts_after, np.int64))
 
 
 def _best_first(match: Match) -> tuple:

@@ -32,6 +32,37 @@ def test_layout_case_spelling_and_a_few_words_do_not_matter(scanner):
     assert 0.95 < match.dice < 1
 
 
+@pytest.mark.parametrize(
+    ("before", "notice", "after", "name"),
+    [
+        ("This project is ", "licensed under the MIT License.", "", "MIT"),
+        ("Copyright 2020 Acme Inc, ", "all rights reserved.", "", "LicenseRef-All-Rights-Reserved"),
+        ("Große ½ non-commercial ﬁles,", "released under CC BY-NC 4.0", " by their owners", "CC-BY-NC-4.0"),
+    ],
+)
+def test_a_notice_is_found_inside_a_longer_sentence(scanner, before, notice, after, name):
+    assert scanner.scan(before + notice + after) == [(name, 1, len(before), len(before + notice))]
+
+
+def test_every_template_is_found_without_a_sentence_edge(scanner):
+    for name, wording in LICENSE_TEMPLATES:
+        matches = scanner.scan(f"as we all know {' '.join(wording.split()).rstrip('.')} and so on and so forth")
+        assert [(match.license, match.dice) for match in matches] == [(name, 1)]
+
+
+def test_an_adapted_licence_is_not_displaced_by_a_notice_that_it_quotes(spark):
+    wording = f"{prose(1, 100)} with all rights reserved by OWNER {prose(2, 100)}"
+    scanner = LicenseScanner([*LICENSE_TEMPLATES, ("Long-1.0", wording)])
+    row = with_licenses(documents(spark, [(1, wording.replace("OWNER", "Acme Inc"))]), scanner).first()
+    assert row.license == "Long-1.0"
+    assert [match.license for match in row.matches] == ["Long-1.0", "LicenseRef-All-Rights-Reserved"]
+
+
+def test_a_notice_is_not_cut_short_to_pass_for_another_version(scanner):
+    for name in "CC BY 3.0", "CC BY-NC-SA 2.5", "the Apache License, Version 1.1":
+        assert scanner.scan(f"This work is licensed under {name}.") == []
+
+
 def test_talk_about_licences_is_no_licence(scanner):
     assert scanner.scan("The MIT License is short. It was released under the school's name; all rights matter.") == []
 
@@ -41,7 +72,8 @@ def test_the_size_bounds_never_hide_the_best_passage():
     for _ in range(300):
         templates = [chance.choices("abc", k=chance.randint(2, 14)) for _ in range(4)]
         lines = [chance.choices("abcd", k=chance.randint(1, 6)) for _ in range(6)]
-        passages = [sum(lines[first:last], []) for first, last in combinations(range(len(lines) + 1), 2)]
+        words = sum(lines, [])
+        passages = [words[first:last] for first, last in combinations(range(len(words) + 1), 2)]
         best = max(
             2 * (Counter(pairwise(passage)) & Counter(pairwise(template))).total() / (len(passage) + len(template) - 2)
             for passage in passages
