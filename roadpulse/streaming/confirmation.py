@@ -1,6 +1,6 @@
 """Match the alert stream with a stream of anomalies that does not wait for windows to close."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,48 +9,43 @@ from roadpulse.functions.clock import period_number, plus_micros
 from roadpulse.functions.rules import STANDARD_ANOMALIES, AnomalyRule
 from roadpulse.operators.averages import STANDARD_WINDOWS
 from roadpulse.operators.detection import anomalies
-from roadpulse.operators.joins import join_summary
-from roadpulse.operators.timeline import located
+from roadpulse.operators.timeline import READING_SLICE_SECONDS, located
 from roadpulse.sources.tables import BatchFolder
-from roadpulse.streaming.car_table import CarTable
-from roadpulse.streaming.runner import BatchId, each_batch
-from roadpulse.streaming.watermarks import LATENESS_SECONDS
+from roadpulse.streaming.runner import BatchId, cached, each_batch
 
 # The alerts of one car and period are dealt into so many lanes, and each lane gets a copy of the windows.
 LANES = 4
+# So many cars or slices at most are broadcast to pick their rows. For more, the rows are shuffled.
+MAX_BROADCAST_KEYS = 250_000
 
 _WINDOW_SECONDS = STANDARD_WINDOWS.length_seconds
 
 
 def prompt_anomaly_writer(
-    readings: DataFrame,
-    output: BatchFolder,
-    state_folder: str,
-    rule: AnomalyRule = STANDARD_ANOMALIES,
-    lateness_seconds: int = LATENESS_SECONDS,
+    readings: DataFrame, output: BatchFolder, state_folder: str, rule: AnomalyRule = STANDARD_ANOMALIES
 ) -> DataStreamWriter:
     """Append each car's anomalous windows as soon as they show, the newest included.
 
-    Each car's latest readings are carried across batches: enough for its last window, and for all windows of a
-    reading that is up to ``lateness_seconds`` older than the car's newest. Earlier windows are not judged again.
-    A window that several batches find anomalous is appended by each of them.
+    All readings are stored. However late one comes, its windows and the window after them are judged again on all
+    that has arrived. A window that several batches find anomalous is appended by each of them.
     """
-    recent = CarTable(readings.sparkSession, f"{state_folder}/recent_readings", schemas.MEASUREMENT)
-    second = F.unix_seconds("event_time")
-
-    def with_horizon(rows: DataFrame, seen: DataFrame) -> DataFrame:
-        horizons = seen.groupBy("car_id").agg((F.max(second) - _WINDOW_SECONDS - lateness_seconds).alias("horizon"))
-        return join_summary(rows, horizons, ["car_id"], "left")
+    history = BatchFolder(f"{state_folder}/readings")
 
     def detect(batch: DataFrame, batch_id: BatchId) -> None:
-        if recent.has(batch_id):
-            return
-        carried = recent.of_cars_in(batch)
-        known = batch.unionByName(carried)
-        is_complete = F.col("horizon").isNull() | (F.unix_seconds("window_start") > F.col("horizon"))
-        found = with_horizon(anomalies(known, rule=rule), carried).where(is_complete)
-        output.write(found.drop("horizon"), batch_id.name)
-        recent.update(with_horizon(known, known).where(second >= F.col("horizon")).drop("horizon"), batch_id)
+        spark = batch.sparkSession
+        history.write(batch, batch_id.name)
+        with cached(_slices(batch)) as touched:
+            stored, cars = history.read(spark, schemas.MEASUREMENT), touched.select("car_id").distinct()
+            # Only a shortcut, and not worth a shuffle by car, which would send a busy car through one task.
+            if cars.count() <= MAX_BROADCAST_KEYS:
+                stored = stored.join(F.broadcast(cars), "car_id", "left_semi")
+            with cached(_with_neighbours(touched, _slices(stored))) as around:
+                needed = _listed(around, "previous", "slice", "next")
+                known = _among(stored.withColumn("slice", _slice("event_time")), needed).drop("slice")
+                # A window belongs to the slice of its last instant, which need not hold a reading.
+                found = anomalies(known, rule=rule).withColumn("slice", _slice(plus_micros("window_end", -1)))
+                affected = _listed(around, "slice", F.col("slice") + 1, "next")
+                output.write(_among(found, affected).drop("slice"), batch_id.name)
 
     return each_batch(located(readings).select(schemas.MEASUREMENT.names), detect)
 
@@ -76,3 +71,27 @@ def confirmed_alerts(alerts: DataFrame, anomalous_windows: DataFrame, lanes: int
     is_inside = (F.col("event_time") >= F.col("window_start")) & (F.col("event_time") < F.col("window_end"))
     matches = dealt_alerts.join(copied_windows, ["car_id", "period", "lane"]).where(is_inside)
     return matches.select(*schemas.READING.names, *schemas.WINDOW.names[1:])
+
+
+def _slice(time: Column | str) -> Column:
+    """Slices are longer than windows, so a window and its predecessor draw on two occupied slices at most."""
+    return period_number(time, READING_SLICE_SECONDS)
+
+
+def _slices(readings: DataFrame) -> DataFrame:
+    return readings.select("car_id", _slice("event_time").alias("slice")).distinct()
+
+
+def _with_neighbours(touched: DataFrame, occupied: DataFrame) -> DataFrame:
+    """The touched slices with their car's ``previous`` and ``next`` occupied one, however far away."""
+    timeline = Window.partitionBy("car_id").orderBy("slice")
+    neighbours = {"previous": F.lag("slice").over(timeline), "next": F.lead("slice").over(timeline)}
+    return _among(occupied.withColumns(neighbours), touched)
+
+
+def _listed(around: DataFrame, *slices: Column | str) -> DataFrame:
+    return around.select("car_id", F.explode(F.array(*slices)).alias("slice")).dropna().distinct()
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, keys.columns, "left_semi")

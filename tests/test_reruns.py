@@ -79,6 +79,18 @@ def test_an_alert_is_confirmed_by_a_rise_against_an_earlier_run(spark, tmp_path)
         assert rows_of(found, "event_time", "window_start", "avg_speed") == confirmed
 
 
+def test_late_readings_confirm_alerts_as_if_they_had_come_in_time(spark, tmp_path):
+    readings, data_dir, folder = growing_table(tmp_path, "sensor_readings")
+    # Car 1's alert comes late, and so does the slow reading before car 2's alert. Car 3 was fast all along.
+    early = [reading(1, 0), reading(2, 5000, 150), reading(3, 0, 150), *(reading(car_id, DAY) for car_id in (1, 2, 3))]
+    late = [reading(1, 2000, 150), reading(2, 2000), reading(3, 2000, 150)]
+    for added in early, late:
+        readings.add(*added)
+        found = anomalies.confirmed_alerts_stream(spark, data_dir, folder)
+    assert rows_of(found, "car_id", "window_start") == [(1, at(1991)), (2, at(4991))]
+    assert rows_of(found) == rows_of(anomalies.confirmed_alerts_stream(spark, data_dir))
+
+
 @pytest.mark.parametrize(
     "stop",
     [(FolderTopic, "publish"), (Files, "write_text"), (DimensionStore, "_write_cars", 2), (FolderTopic, "publish", 2)],
