@@ -1,12 +1,11 @@
-"""A set of strings that executors search in memory-mapped files.
+"""A set of strings that executors write as shards and search in memory-mapped files.
 
-Three files make up the set: the strings' 64-bit xxHash digests in ascending order, the strings in that order, and
-where each string begins. Mapped files cost no heap, all tasks of a machine share their pages, and a search touches
-the strings only to confirm a matching digest.
+A shard holds one range of the strings' 64-bit xxHash digests. Its file has the number of strings, their digests in
+ascending order, where each string begins, and the strings in that order. Mapped files cost no heap, all tasks of a
+machine share their pages, and a search touches the strings only to confirm a matching digest.
 """
 
-import uuid
-from contextlib import ExitStack
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,59 +17,68 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.ragged import ranges
-from roadpulse.sources.files import Files
+from roadpulse.llm.ragged import bounds_of, ranges
 from roadpulse.sources.workspace import work_folder
 
-# Every executor keeps a copy of the files on its disk.
+# Every executor may have to keep a copy of the files on its disk.
 MAX_BYTES = 8 << 30
 
-_PARTS = ("digests", "offsets", "strings")
 _BYTES_PER_CHUNK = 16 << 20
+# Shards on a mounted file system are mapped where they lie. From any other, Spark hands a copy to every executor.
+_MOUNTED = "file:"
 # The seed of Spark's ``xxhash64``, by which the array is sorted.
 _SEED = 42
 
 
 @dataclass(frozen=True)
 class DigestArray:
-    """Names the files of a set, which Spark hands to every executor, also to one that replaces a lost one."""
+    """The lowest digest and the path of each shard, in ascending order. The files outlive any executor."""
 
-    name: str
-    size: int
+    lowest_digests: list[int]
+    paths: list[str]
 
     @classmethod
     def build(cls, strings: DataFrame, max_bytes: int = MAX_BYTES) -> Self:
-        """Sort the distinct non-empty strings of a one-column frame by digest, and stream them into the files."""
+        """Sort the distinct non-empty strings of a one-column frame by digest. Each task writes its own shard."""
         spark, string = strings.sparkSession, F.col("string")
         distinct = strings.toDF("string").where(string != "").distinct()
-        size, n_bytes = distinct.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(string) + 16))).first()
+        n_bytes = distinct.agg(F.zeroifnull(F.sum(F.octet_length(string) + 16))).first()[0]
         if n_bytes > max_bytes:
             raise ValueError(f"the set takes {n_bytes} bytes on every executor, more than the {max_bytes} allowed")
-        built = cls(f"digest-array-{uuid.uuid4().hex}", size)
-        if size:
-            chunks = (
-                distinct.select(F.xxhash64(string).alias("digest"), string.cast("binary"))
-                .repartitionByRange(1 + n_bytes // _BYTES_PER_CHUNK, "digest")
-                .sortWithinPartitions("digest")
-                .mapInArrow(lambda batches: map(_chunk, batches), "digests binary, lengths binary, strings binary")
-            )
-            for path in built._write(chunks, work_folder(spark, "digest-array")):
+        if not n_bytes:
+            return cls([], [])
+        folder = work_folder(spark, "digest-array")
+        (
+            distinct.select(F.xxhash64(string).alias("digest"), string.cast("binary"))
+            .repartitionByRange(1 + n_bytes // _BYTES_PER_CHUNK, "digest")
+            .sortWithinPartitions("digest")
+            .mapInArrow(_shard, "content binary")
+            # The text writer stores the bytes as they are, and adds only a line feed.
+            .select(F.col("content").cast("string"))
+            .write.text(folder, compression="none")
+        )
+        files = spark.read.format("binaryFile").load(folder).where(F.col("length") > 0)
+        heads = files.select(F.substring("content", 9, 8), "path").collect()
+        shards = sorted((int.from_bytes(lowest, "little", signed=True), path) for lowest, path in heads)
+        for _, path in shards:
+            if not path.startswith(_MOUNTED):
                 spark.sparkContext.addFile(path)
-        return built
+        return cls([lowest for lowest, _ in shards], [path for _, path in shards])
 
     def contains(self, strings: list[str]) -> np.ndarray:
         """Which of the strings are in the set."""
         is_member = np.zeros(len(strings), np.bool_)
-        if not self.size:
-            return is_member
-        keys, offsets, data = (pa.memory_map(SparkFiles.get(f"{self.name}.{part}")).read_buffer() for part in _PARTS)
-        keys, digests = np.frombuffer(keys, "<i8"), self._digests(strings)
-        firsts = np.searchsorted(keys, digests)
-        same_digest = ranges(firsts, np.searchsorted(keys, digests, "right") - firsts)
-        asking = same_digest.rows()
-        stored = pa.LargeStringArray.from_buffers(self.size, offsets, data).take(same_digest.values)
-        is_confirmed = pc.equal(stored, pa.array(strings, pa.large_string()).take(asking))
-        is_member[asking[is_confirmed.to_numpy(False)]] = True
+        digests, wanted = self._digests(strings), pa.array(strings, pa.large_string())
+        order = np.argsort(digests)
+        by_shard = np.split(order, np.searchsorted(digests[order], np.array(self.lowest_digests, np.int64)))[1:]
+        for path, own in zip(self.paths, by_shard):
+            if len(own):
+                keys, stored = _map_shard(path)
+                firsts = np.searchsorted(keys, digests[own])
+                same_digest = ranges(firsts, np.searchsorted(keys, digests[own], "right") - firsts)
+                asking = own[same_digest.rows()]
+                is_confirmed = pc.equal(stored.take(same_digest.values), wanted.take(asking))
+                is_member[asking[is_confirmed.to_numpy(False)]] = True
         return is_member
 
     @staticmethod
@@ -78,26 +86,18 @@ class DigestArray:
         unsigned = (xxhash.xxh64_intdigest(string.encode(), _SEED) for string in strings)
         return np.fromiter(unsigned, np.uint64).view(np.int64)
 
-    def _write(self, chunks: DataFrame, folder: str) -> list[str]:
-        files = Files(chunks.sparkSession, folder)
-        paths = [files.qualified(f"{folder}/{self.name}.{part}") for part in _PARTS]
-        with ExitStack() as open_files:
-            add_digests, add_offsets, add_strings = (open_files.enter_context(files.writing(path)) for path in paths)
-            ends = np.zeros(1, "<i8")
-            add_offsets(ends.tobytes())
-            for chunk in chunks.toLocalIterator():
-                ends = ends[-1] + np.cumsum(np.frombuffer(chunk.lengths, "<i8"))
-                add_digests(chunk.digests)
-                add_offsets(ends.astype("<i8").tobytes())
-                add_strings(chunk.strings)
-        return paths
-
-
-def _chunk(batch: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "digests": [batch["digest"].to_numpy().astype("<i8").tobytes()],
-            "lengths": [pc.binary_length(batch["string"]).to_numpy().astype("<i8").tobytes()],
-            "strings": [b"".join(batch["string"].to_pylist())],
-        }
-    )
+
+def _shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if filled := list(filter(len, batches)):
+        rows = pa.Table.from_batches(filled)
+        offsets = bounds_of(pc.binary_length(rows["string"]).to_numpy())
+        numbers = np.concatenate([[len(rows)], rows["digest"].to_numpy(), offsets]).astype("<i8")
+        yield pa.record_batch({"content": [numbers.tobytes() + b"".join(rows["string"].to_pylist())]})
+
+
+def _map_shard(path: str) -> tuple[np.ndarray, pa.LargeStringArray]:
+    local = path.removeprefix(_MOUNTED) if path.startswith(_MOUNTED) else SparkFiles.get(path.rpartition("/")[2])
+    content = pa.memory_map(local).read_buffer()
+    size = int(np.frombuffer(content, "<i8", 1)[0])
+    offsets, data = content.slice(8 * (size + 1), 8 * (size + 1)), content.slice(16 * (size + 1))
+    return np.frombuffer(content, "<i8", size, 8), pa.LargeStringArray.from_buffers(size, offsets, data)

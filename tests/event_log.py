@@ -15,6 +15,9 @@ class EventLog:
     def n_rows_read(self) -> int:
         return sum(task["Input Metrics"]["Records Read"] for task in self._tasks())
 
+    def n_bytes_written(self) -> int:
+        return sum(task["Output Metrics"]["Bytes Written"] for task in self._tasks())
+
     def n_rows_moved(self) -> int:
         """The rows that all tasks together have shuffled or written."""
         return sum(

@@ -8,6 +8,7 @@ from roadpulse.llm import digest_array
 from roadpulse.llm.digest_array import DigestArray
 from roadpulse.llm.jobs import URL_RULES, url_verdicts
 from roadpulse.llm.url_filter import UrlRules, read_hosts, with_url_verdict
+from tests.event_log import event_log
 from tests.llm.corpora import ordered
 
 RULE = "host string, path string, verdict string"
@@ -77,6 +78,17 @@ def test_an_array_written_in_many_chunks_holds_exactly_its_strings(spark, monkey
     assert array.contains([f"hôst-{number}" for number in range(90_000)]).tolist() == [True, False, False] * 30_000
 
 
+@pytest.mark.parametrize("mounted", ["file:", "other:"], ids=["in place", "copied"])
+def test_tasks_write_the_shards_and_search_them(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(digest_array, "_BYTES_PER_CHUNK", 200_000)
+    monkeypatch.setattr(digest_array, "_MOUNTED", mounted)
+    with event_log(spark, tmp_path) as log:
+        rules = UrlRules.blocking(spark.range(0, 60_000, 3).selectExpr("concat(id, '.test')"))
+    assert log.n_bytes_written() > 20_000 * 16
+    judged = with_url_verdict(spark.range(60_000).selectExpr("id", "concat('http://', id, '.test/') AS url"), rules)
+    assert judged.where("(verdict = 'block') != (id % 3 = 0)").isEmpty()
+
+
 def test_strings_with_the_same_digest_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda string: F.length(string).cast("long"))
     monkeypatch.setattr(DigestArray, "_digests", staticmethod(lambda strings: np.array(list(map(len, strings)))))
