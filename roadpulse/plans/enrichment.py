@@ -19,8 +19,7 @@ from roadpulse.sources.files import Files
 from roadpulse.sources.tables import BatchFolder, read_table, read_tables, replace_dates, stream_table
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.sources.workspace import job_folder
-from roadpulse.streaming.car_table import CarTable
-from roadpulse.streaming.enrichment import CAR_STATE, Parking, car_state_writer, enrichment_writer
+from roadpulse.streaming.enrichment import Parking, car_state_writer, enrichment_writer, read_car_states
 from roadpulse.streaming.runner import drain
 
 
@@ -113,10 +112,10 @@ def latest_car_state_stream(spark: SparkSession, data_dir: str, folder: str | No
     Newest means by event time, so a straggler never replaces a fresher state.
     """
     folder = job_folder(spark, folder, "car-states")
-    states = CarTable(spark, f"{folder}/states", CAR_STATE)
+    states = BatchFolder(f"{folder}/states")
     records = stream_table(spark, data_dir, "enriched_messages")
     drain(spark, car_state_writer(records, states), f"{folder}/progress")
-    return states.read().select(schemas.ENRICHED_READING.names)
+    return read_car_states(spark, states).select(schemas.ENRICHED_READING.names)
 
 
 def enrichment_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from roadpulse.operators.messages import decode, enriched_messages
 from roadpulse.operators.registry import Dimensions
 from roadpulse.operators.timeline import located
 from roadpulse.schemas import POSITION
+from roadpulse.sources.tables import BatchFolder
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.versioned import VersionedTable
 from roadpulse.sources.workspace import write_parquet
-from roadpulse.streaming.car_table import CarTable
 from roadpulse.streaming.ingestion import append_once, topic_writer
 from roadpulse.streaming.runner import BatchId, cached, console_writer, each_batch
 
@@ -25,6 +25,8 @@ PARKED_READING = StructType([*schemas.RECORD_POSITION, *schemas.READING])
 RECOVERED_READING = StructType([*schemas.RECORD_POSITION, *schemas.ENRICHED_READING])
 CAR_STATE = StructType([*schemas.ENRICHED_READING, schemas.TOPIC_RECORD["msg_time"], *schemas.RECORD_POSITION])
 
+_PRECEDENCE = ["event_time", "msg_time", *POSITION]
+
 
 def enriched_readings(records: DataFrame, dimensions: Dimensions, keep: Sequence[str] = ()) -> DataFrame:
     """Decode sensor topic records and enrich them. A stream keeps the dimensions it was started with."""
@@ -95,18 +97,28 @@ class Parking:
             self._topic.publish(enriched_messages(self._read_outboxes([name]).drop(*POSITION)), name)
 
 
-def car_state_writer(records: DataFrame, states: CarTable) -> DataStreamWriter:
-    """Keep ``states`` (``CAR_STATE``) at each car's enriched reading with the greatest event time.
+def car_state_writer(records: DataFrame, states: BatchFolder) -> DataStreamWriter:
+    """Append to ``states`` each car's enriched reading with the greatest event time; see ``read_car_states``.
 
     Spark's state holds each car's newest row, and a batch writes only the cars that it has news of. Every task finds
     its own newest rows before the shuffle, so a busy car is no burden. A repeated batch writes the same rows again.
     """
-    precedence = ["event_time", "msg_time", *POSITION]
-    others = [name for name in CAR_STATE.names if name not in ("car_id", *precedence)]
+    others = [name for name in CAR_STATE.names if name not in ("car_id", *_PRECEDENCE)]
     newest = (
         located(decode(records, schemas.ENRICHED_READING, ["msg_time", *POSITION]))
         .groupBy("car_id")
-        .agg(F.max(F.struct(*precedence, *others)).alias("newest"))
+        .agg(F.max(F.struct(*_PRECEDENCE, *others)).alias("newest"))
         .select("car_id", "newest.*")
     )
-    return each_batch(newest, states.update).outputMode("update")
+
+    def append(batch: DataFrame, batch_id: BatchId) -> None:
+        # Spark saves its state only if the batch is computed, so a repeated one must not be skipped for its name.
+        states.write(batch, f"{batch_id.name}-{uuid.uuid4().hex}")
+
+    return each_batch(newest, append).outputMode("update")
+
+
+def read_car_states(spark: SparkSession, states: BatchFolder) -> DataFrame:
+    """Each car's newest row (``CAR_STATE``) among those that ``car_state_writer`` has written."""
+    newest = F.max_by(F.struct(*CAR_STATE.names), F.struct(*_PRECEDENCE))
+    return states.read(spark, CAR_STATE).groupBy("car_id").agg(newest.alias("newest")).select("newest.*")

@@ -28,7 +28,7 @@ def large_tables_cannot_be_broadcast(spark):
 
 
 def car_states(spark, stream, folder):
-    return enrichment.car_state_writer(stream, CarTable(spark, f"{folder}/states", enrichment.CAR_STATE))
+    return enrichment.car_state_writer(stream, BatchFolder(f"{folder}/states"))
 
 
 def notifications(spark, stream, folder):

@@ -133,14 +133,16 @@ def test_no_repeat_gets_through_however_late(spark, inbox, resume, tmp_path):
 
 
 def test_an_older_reading_does_not_change_a_cars_state(spark, records, resume, tmp_path):
-    states = CarTable(spark, f"{tmp_path}/states", enrichment.CAR_STATE)
+    states = BatchFolder(f"{tmp_path}/states")
     writer = enrichment.car_state_writer(records.stream(spark), states)
     records.add(record(0, reading(1, 10, speed=10)), record(1, reading(2, 10, speed=20)))
-    with stops_at(VersionedTable, "commit", after=True):
+    with stops_at(BatchFolder, "write", after=True):
         resume(writer)
     records.add(record(2, reading(1, 9, speed=11)), record(3, reading(2, 10, speed=None)))
     resume(writer)
-    assert rows_of(states.read(), "car_id", "speed") == [(1, 10), (2, None)]
+    assert rows_of(enrichment.read_car_states(spark, states), "car_id", "speed") == [(1, 10), (2, None)]
+    plain_batches = spark.read.parquet(f"{states.path}/batch-*")
+    assert rows_of(plain_batches, "car_id", "speed") == [(1, 10)] * 3 + [(2, None)] + [(2, 20)] * 2
 
 
 def test_parked_readings_are_published_once_when_their_car_is_known(spark, records, resume, tmp_path):
