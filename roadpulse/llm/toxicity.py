@@ -31,8 +31,10 @@ _MIN_CUE_EVIDENCE = 4.0
 _MIN_CUE_PRECISION = 0.25
 # A term's density is its count over the root of the text's length plus a base, in units of words.
 _BASE_WORDS, _UNIT_WORDS = 100, 400
-# A longer text teaches what its average passage of so many words does, and scores as its worst one does.
+# A longer text scores as its worst passage of so many words does.
 _PASSAGE_WORDS = 2000
+# Fitting clips counts here, so that no one text sways a small sample. Scoring counts every occurrence.
+_MAX_FITTED_REPEATS = 8
 # In choosing cues, the first density counts as one use, and none counts as more than the second.
 _DENSITY_OF_ONE_USE, _MAX_DENSITY = 2.0, 3.5
 
@@ -157,13 +159,13 @@ def _heaviest_passage(words: np.ndarray, weights: np.ndarray) -> float:
 def _features(texts: list[str], cues: np.ndarray) -> SparseRows:
     terms, n_words = _terms(texts)
     counts = SparseRows.count(_find_cues(terms, cues)[0], _CUE_BITS)
-    return replace(counts, values=_density(counts.values, np.repeat(n_words, np.diff(counts.bounds))))
+    clipped = np.minimum(counts.values, _MAX_FITTED_REPEATS)
+    return replace(counts, values=_density(clipped, np.repeat(n_words, np.diff(counts.bounds))))
 
 
 def _density(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Counts damped in long texts, which hold a few of any term by chance. Beyond a passage, only the rate counts."""
-    n_passages = np.maximum(n_words / _PASSAGE_WORDS, 1)
-    return counts / n_passages * np.sqrt(_UNIT_WORDS / (n_words / n_passages + _BASE_WORDS))
+    """Counts damped in long texts, which hold a few of any term by chance."""
+    return counts * np.sqrt(_UNIT_WORDS / (n_words + _BASE_WORDS))
 
 
 def _select_cues(toxic: Texts, unlabelled: Texts, prior: float) -> np.ndarray:
@@ -191,7 +193,8 @@ def _count_uses(texts: Texts, terms: np.ndarray) -> np.ndarray:
         for own, length in zip(block_terms.lists(), n_words):
             distinct, counts = tally(own)
             places, is_known = locate(terms, distinct)
-            densities = np.minimum(_density(counts[is_known], length), _MAX_DENSITY)
+            clipped = np.minimum(counts[is_known], _MAX_FITTED_REPEATS)
+            densities = np.minimum(_density(clipped, length), _MAX_DENSITY)
             uses[places[is_known]] += (densities / _DENSITY_OF_ONE_USE) ** 2
     return uses
 
