@@ -24,6 +24,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For tasks that sort or group all they read. Readings take some twenty times their size in Parquet there.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "256k"}
+
 
 def build_session(
     app_name: str = "roadpulse", master: str | None = None, settings: Mapping[str, str] | None = None

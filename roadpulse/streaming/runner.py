@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadpulse.session import preferring
+from roadpulse.session import SMALL_SPLITS, preferring
 from roadpulse.sources.tables import read_folder
 from roadpulse.sources.versioned import Snapshot
 from roadpulse.sources.workspace import WRITE_SETTINGS
@@ -105,7 +105,9 @@ def drain(spark: SparkSession, writer: DataStreamWriter, progress_folder: str) -
 def drain_to_folder(stream: DataFrame, folder: str) -> DataFrame:
     """Drain a stream into ``<folder>/output`` and return all that is there, earlier runs included."""
     spark = stream.sparkSession
-    drain(spark, folder_writer(stream, f"{folder}/output"), f"{folder}/progress")
+    # A file source cuts each batch by the settings of the session that made it, not by the stream's copy of them.
+    with preferring(spark, SMALL_SPLITS):
+        drain(spark, folder_writer(stream, f"{folder}/output"), f"{folder}/progress")
     return read_folder(spark, f"{folder}/output", stream.schema)
 
 

@@ -25,6 +25,15 @@ class EventLog:
             for task in self._tasks()
         )
 
+    def n_bytes_shuffled(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in self._tasks())
+
+    def most_rows_read_by_a_task(self) -> int:
+        return max(task["Input Metrics"]["Records Read"] for task in self._tasks())
+
+    def most_rows_shuffled_to_a_task(self) -> int:
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self._tasks())
+
     def plan_nodes(self) -> Iterator[dict]:
         """Every node of every physical plan."""
         for event in self._events():
