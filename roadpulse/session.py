@@ -1,7 +1,7 @@
 """The session that the command line uses, and settings that the library prefers in any session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,7 @@ SESSION_SETTINGS = {
 
 # For tasks that sort or group all they read. Readings take some twenty times their size in Parquet there.
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "256k"}
+ROWS_PER_SHUFFLE_TASK = 500_000
 
 
 def build_session(
@@ -57,3 +58,16 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def bounded_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Prefer, for the length of a ``with`` block, settings under which more rows make more tasks and not larger ones.
+
+    Adaptive execution merges small shuffle partitions but does not split evenly large ones, so it has to start from
+    enough of them for ``n_rows``.
+    """
+    settings = {**SMALL_SPLITS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+    n_partitions = n_rows // ROWS_PER_SHUFFLE_TASK
+    if n_partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(n_partitions)
+    return preferring(spark, settings)

@@ -10,6 +10,7 @@ from roadpulse.functions.rules import STANDARD_ANOMALIES, AnomalyRule
 from roadpulse.operators.averages import STANDARD_WINDOWS
 from roadpulse.operators.detection import anomalies
 from roadpulse.operators.timeline import READING_SLICE_SECONDS, located
+from roadpulse.session import bounded_tasks
 from roadpulse.sources.tables import BatchFolder
 from roadpulse.streaming.runner import BatchId, cached, each_batch
 
@@ -34,8 +35,9 @@ def prompt_anomaly_writer(
     def detect(batch: DataFrame, batch_id: BatchId) -> None:
         spark = batch.sparkSession
         history.write(batch, batch_id.name)
-        with cached(_slices(batch)) as touched:
-            stored, cars = history.read(spark, schemas.MEASUREMENT), touched.select("car_id").distinct()
+        stored = history.read(spark, schemas.MEASUREMENT)
+        with bounded_tasks(spark, stored.count()), cached(_slices(batch)) as touched:
+            cars = touched.select("car_id").distinct()
             # Only a shortcut, and not worth a shuffle by car, which would send a busy car through one task.
             if cars.count() <= MAX_BROADCAST_KEYS:
                 stored = stored.join(F.broadcast(cars), "car_id", "left_semi")

@@ -6,6 +6,7 @@ import pytest
 from roadpulse.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tests.settings import with_settings
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -35,3 +36,12 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture
+def one_shuffle_partition(spark, monkeypatch):
+    """A session with too few partitions for its tables, and sizes scaled down to those of a test."""
+    monkeypatch.setattr("roadpulse.session.ROWS_PER_SHUFFLE_TASK", 2000, raising=False)
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with with_settings(spark, {**settings, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        yield
