@@ -1,6 +1,6 @@
 """Threshold alerts on single readings, and anomalies in sliding averages."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -44,13 +44,18 @@ def anomalies(
     rule: AnomalyRule = STANDARD_ANOMALIES,
     windows: SlidingWindows = STANDARD_WINDOWS,
     within: Sequence[str] = (),
+    hold: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The sliding windows whose averages rose sharply against their predecessor, however long ago that was.
 
-    ``within`` names columns whose groups are treated as if each were the whole input.
+    ``within`` names columns whose groups are treated as if each were the whole input. The fleet order reads the
+    notable windows twice. Spark shares that work unless ``readings`` are cached; then let ``hold`` cache these too.
     """
     opens, closes = F.col("n_before") == 0, F.col("n_after") == 0
-    return anomalies_across_gaps(adjacent_averages(readings, windows, within), opens, closes, rule, predecessor, within)
+    averages = adjacent_averages(readings, windows, within)
+    if hold:
+        averages = hold(averages.where(rule.fires() | opens | closes))
+    return anomalies_across_gaps(averages, opens, closes, rule, predecessor, within)
 
 
 def anomalies_across_gaps(

@@ -32,7 +32,9 @@ def _decode(records: DataFrame, schema: StructType, keep: Sequence[str]) -> Data
         for name in schema.names
     ]
     return (
-        records.select(*keep, within_parser_limits(payloads.payload_text()).alias("_text"))
+        # As a column of its own, the text is checked for UTF-8 once and not at each of its uses.
+        records.select(*keep, payloads.payload_text().alias("_text"))
+        .select(*keep, within_parser_limits(F.col("_text")).alias("_text"))
         # Filters cannot be pushed below a generator. Without it, each condition would parse the JSON again.
         .select(*keep, F.explode_outer(payloads.parsed_object(F.col("_text"), as_written)).alias("_parsed"))
         .select(*keep, *fields, parsed.isNotNull().alias("is_object"))

@@ -15,6 +15,11 @@ from roadpulse.sources.tables import BatchFolder
 _OFFSETS_PER_BATCH = 1 << 33
 # Parsing JSON costs much per byte, so the tasks of a reader should be able to share the file of one writer.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20}
+# These columns hardly ever repeat a value, and no reader looks for one. Every row group would try a dictionary anew.
+_PLAIN_COLUMNS = {
+    **{f"parquet.enable.dictionary#{name}": "false" for name in ("msg_key", "msg_value", "msg_offset")},
+    **{f"parquet.column.statistics.enabled#{name}": "false" for name in ("msg_key", "msg_value")},
+}
 
 
 class Topic(Protocol):
@@ -59,7 +64,7 @@ class FolderTopic:
                 "msg_time": F.current_timestamp(),
             }
         )
-        BatchFolder(self.path).write(records, batch_name, **_SMALL_ROW_GROUPS)
+        BatchFolder(self.path).write(records, batch_name, **_SMALL_ROW_GROUPS, **_PLAIN_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ Windows are cut at the edges of a batch, so which anomalies appear depends on ho
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,16 @@ from roadpulse.functions.rules import STANDARD_ALERTS, STANDARD_ANOMALIES, Alert
 from roadpulse.operators.detection import Predecessor, anomalies, threshold_alerts
 from roadpulse.operators.messages import alert_messages, anomaly_messages
 from roadpulse.operators.ordering import sort_evenly
+from roadpulse.session import preferring
 from roadpulse.sources.tables import BatchFolder
 from roadpulse.sources.topics import Topic
 from roadpulse.streaming.runner import BatchId, cached, each_batch
 
 ALERT_ORDER = ("car_id", "event_time")
 
+# A batch is cached for just two reads, which do not repay compressing it.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def detection_writer(
     enriched: DataFrame,
@@ -36,9 +41,9 @@ def detection_writer(
     """
 
     def detect(batch: DataFrame, batch_id: BatchId) -> None:
-        with cached(batch):
+        with preferring(batch.sparkSession, _PLAIN_CACHE), cached(batch), ExitStack() as held:
             alert_topic.publish(alert_messages(threshold_alerts(batch, alert_rule)), batch_id.name)
-            found = anomalies(batch, predecessor, anomaly_rule)
+            found = anomalies(batch, predecessor, anomaly_rule, hold=lambda rows: held.enter_context(cached(rows)))
             anomaly_topic.publish(anomaly_messages(found), batch_id.name)
 
     # Only alerts need their text columns, so all other readings are cached without them.
