@@ -6,9 +6,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from roadpulse import schemas
 from roadpulse.operators.joins import join_summary
-from roadpulse.sources.versioned import VersionedTable
+from roadpulse.session import bounded_tasks
+from roadpulse.sources.versioned import Snapshot, VersionedTable
 from roadpulse.sources.workspace import materialize
 
+# So many ids at most are broadcast to pick their rows of the archive. For more, the rows are shuffled.
+MAX_BROADCAST_IDS = 2_000_000
+
 _STORED = StructType([*schemas.ARCHIVED_READING, StructField("outcome", StringType())])
 
 # Of the rows of one event id, the greatest in these columns wins; null is lowest.
@@ -31,22 +35,26 @@ class EventArchive:
     def load(self, readings: DataFrame) -> None:
         """Build the archive anew from a table of readings."""
         winners = _winners(readings).withColumn("outcome", F.lit("kept"))
-        for table, rows in ((self.set_aside, _without_id(readings)), (self.events, winners)):
-            before = table.snapshot()
-            table.commit(table.stage(rows), replacing=before)
+        with bounded_tasks(readings.sparkSession, readings.count()):
+            for table, rows in ((self.set_aside, _without_id(readings)), (self.events, winners)):
+                before = table.snapshot()
+                table.commit(table.stage(rows), replacing=before)
 
     def merge(self, readings: DataFrame) -> None:
         """Upsert readings. New ones are appended; only the dates in which a row is corrected are rewritten."""
         readings = materialize(readings.select(schemas.ARCHIVED_READING.names), "archive-arrivals")
-        self._put_aside(_without_id(readings))
-
         snapshot = self.events.snapshot()
-        # Spark knows the size of the written arrivals, and broadcasts their ids if they are few.
-        rivals = snapshot.read().join(readings, "event_id", "left_semi")
+        with bounded_tasks(readings.sparkSession, snapshot.read().count() + readings.count()):
+            self._put_aside(_without_id(readings))
+            self._upsert(readings, snapshot)
+
+    def _upsert(self, readings: DataFrame, snapshot: Snapshot) -> None:
+        rivals = _rivals(snapshot.read(), readings)
         changes = materialize(_changes(rivals, _winners(readings)), "archive-changes")
         corrected = changes.where(F.col("outcome") == "updated").select("event_id", "replaced.event_time")
         before = snapshot.holding(self.events.dates_of(corrected))
-        after = before.read().join(corrected, "event_id", "left_anti").unionByName(changes.drop("replaced"))
+        untouched = before.read().join(_broadcast_if_few(corrected), "event_id", "left_anti")
+        after = untouched.unionByName(changes.drop("replaced"))
         self.events.commit(self.events.stage(after), replacing=before)
 
     def _put_aside(self, readings: DataFrame) -> None:
@@ -69,6 +77,21 @@ def _winners(readings: DataFrame) -> DataFrame:
     )
 
 
+def _rivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows whose id has the hash of an arrival's; an exact join has to follow.
+
+    Most arrivals are new. Only hashes are shuffled to find the others, and not even those if the arrivals are few.
+    """
+    id_hash = F.xxhash64("event_id")
+    known, sent = (rows.select(id_hash.alias("id_hash")) for rows in (stored, arrivals.dropna(subset="event_id")))
+    shared = materialize(known.join(sent, "id_hash", "left_semi"), "archive-shared-ids")
+    return stored.join(_broadcast_if_few(shared), id_hash == F.col("id_hash"), "left_semi")
+
+
+def _broadcast_if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def _changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arrivals that are new or beat the stored row, with their ``outcome`` and the ``replaced`` row.
 
