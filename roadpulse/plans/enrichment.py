@@ -14,6 +14,7 @@ from roadpulse.operators.enrichment import enrich
 from roadpulse.operators.messages import decode, enriched_messages
 from roadpulse.reports.audits import enrichment_losses, stale_readings
 from roadpulse.schemas import POSITION
+from roadpulse.session import bounded_tasks
 from roadpulse.sources.dimensions import input_dimensions
 from roadpulse.sources.files import Files
 from roadpulse.sources.tables import BatchFolder, read_table, read_tables, replace_dates, stream_table
@@ -92,9 +93,10 @@ def enrichment_backfill(spark: SparkSession, data_dir: str, folder: str | None =
 
     A rerun replaces the dates that it has rows for and leaves the others. Returns the whole stored table.
     """
-    enriched = enrich(read_table(spark, data_dir, "sensor_readings"), input_dimensions(spark, data_dir))
-    dated = enriched.withColumn("event_date", utc_date("event_time"))
-    return replace_dates(dated, f"{job_folder(spark, folder, 'backfill')}/enriched", "event_date")
+    readings = read_table(spark, data_dir, "sensor_readings")
+    dated = enrich(readings, input_dimensions(spark, data_dir)).withColumn("event_date", utc_date("event_time"))
+    with bounded_tasks(spark, readings.count()):
+        return replace_dates(dated, f"{job_folder(spark, folder, 'backfill')}/enriched", "event_date")
 
 
 def enrichment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Spark's default format for times is larger, slower and lets no scan skip row groups by time.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A task whose rows go to only a few subfolders need not sort them first.
+_SUBFOLDER_SETTINGS = {**WRITE_SETTINGS, "spark.sql.maxConcurrentOutputFileWriters": "12"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +39,7 @@ def job_folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
 
 def write_parquet(frame: DataFrame, path: str, *subfolders: str, **options: str | int) -> None:
     """Write a frame as a Parquet folder, replacing an earlier one. ``subfolders`` names partition columns."""
-    with preferring(frame.sparkSession, WRITE_SETTINGS):
+    with preferring(frame.sparkSession, _SUBFOLDER_SETTINGS if subfolders else WRITE_SETTINGS):
         frame.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(subfolders) or None)
 
 
