@@ -1,7 +1,7 @@
 """A positional inverted index over a corpus, built and searched with DataFrame operations alone.
 
-Each task indexes its own documents into one Parquet file sorted by term. So building needs no shuffle, and the
-postings of even the most common word are spread over all files. Terms are 64-bit hashes of words.
+The documents are dealt into small segments, and a task indexes one of them into one Parquet file sorted by term. So no
+posting is shuffled, and those of even the most common word are spread over all files. Terms are 64-bit hashes of words.
 """
 
 from dataclasses import dataclass
@@ -16,6 +16,8 @@ from roadpulse.llm.work_tables import WorkTables, result_table
 
 # Phrases with at most so many words in all are broadcast, as rows of a few numbers. More are joined by shuffle.
 MAX_BROADCAST_TERMS = 2_000_000
+# The text of one segment. Sorting its postings takes some fifteen times as much memory.
+SEGMENT_BYTES = 3 << 20
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A row without a term describes its document: it has the ``doc_id``, and the number of words as its position.
@@ -38,8 +40,11 @@ class PositionalIndex:
     @classmethod
     def build(cls, documents: DataFrame, path: str) -> Self:
         """Write a posting for every word of every document. The folder must be new."""
-        rows = documents.select(
-            F.col("doc_id").cast("long"), index_words().alias("words"), F.monotonically_increasing_id().alias("doc")
+        texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
+        n_segments = max(documents.sparkSession.sparkContext.defaultParallelism, n_bytes // SEGMENT_BYTES + 1)
+        rows = texts.repartition(n_segments, "doc_id", "text").select(
+            "doc_id", index_words().alias("words"), F.monotonically_increasing_id().alias("doc")
         )
         closed = F.concat("words", F.array(F.lit(None).cast("string")))
         is_word = F.col("word").isNotNull()

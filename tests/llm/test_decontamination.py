@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadpulse.llm.decontamination import contamination, drop_contaminated
@@ -76,3 +77,13 @@ def test_slack_catches_a_passage_with_words_slipped_in(spark):
     kept = drop_contaminated(corpus, benchmark(spark, ITEMS[:1]), slack=1)
     assert kept.columns == corpus.columns
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+
+
+def test_a_large_partition_is_indexed_in_small_sorted_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadpulse.llm.positional_index.SEGMENT_BYTES", 5000, raising=False)
+    rows = [(doc_id, prose(doc_id, 40)) for doc_id in range(500)]
+    PositionalIndex.build(documents(spark, rows).coalesce(1), str(tmp_path / "index"))
+    segments = [pq.read_table(file)["term"].drop_null().to_pylist() for file in tmp_path.glob("index/*.parquet")]
+    assert all(terms == sorted(terms) for terms in segments)
+    assert sum(map(len, segments)) == sum(len(words_of(text)) for _, text in rows)
+    assert max(map(len, segments)) < 2000
