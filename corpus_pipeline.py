@@ -38,7 +38,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of the text they decode to. A null text has no ids."""
-    return jobs.encode_and_decode(docs)
+    return jobs.encode_and_decode(docs, store_ids=True)
 
 
 STAGES = [

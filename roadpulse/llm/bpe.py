@@ -20,11 +20,17 @@ from roadpulse.llm.memory import releasing_memory
 from roadpulse.llm.ragged import Ragged, bounds_of, ranges, tally
 from roadpulse.llm.vocabulary import ByteLevelVocabulary, split_words
 from roadpulse.llm.work_tables import bucketed_table, result_table
+from roadpulse.session import preferring
 
 # At most so many words of at most so many bytes are broadcast. They are the hot keys of the join on words.
 COMMON_WORDS = 1 << 18
 COMMON_WORD_BYTES = 32
+# A block ends with the batch that brings it to so many documents or bytes.
+BLOCK_DOCUMENTS = 10_000
+BLOCK_BYTES = 32 << 20
 
+# The JVM holds a batch for Python several times over, outside its heap. So a block travels in small parts.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 # With several buckets for each input partition, few blocks have to share one. Spark allows no more than the maximum.
 _BUCKETS_PER_PARTITION = 3
 _MAX_BUCKETS = 100_000
@@ -45,7 +51,8 @@ def encode(documents: DataFrame, vocabulary: ByteLevelVocabulary, common_words:
     packed = words.mapInArrow(_pack_blocks, "doc_ids array<long>, sizes binary, slots binary, words array<string>")
     numbered = packed.withColumn("block", F.monotonically_increasing_id())
     n_buckets = min(_MAX_BUCKETS, 1 + _BUCKETS_PER_PARTITION * documents.rdd.getNumPartitions())
-    blocks = bucketed_table(numbered, "word-blocks", "block", n_buckets)
+    with preferring(documents.sparkSession, _SMALL_BATCHES):
+        blocks = bucketed_table(numbered, "word-blocks", "block", n_buckets)
     listed = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     word_table = result_table(_word_table(listed, vocabulary), "word-table")
     replies = (
@@ -102,7 +109,8 @@ def _join_ids(listed: DataFrame, word_table: DataFrame, common_words: int) -> Da
             common_grades.append(row["grade"])
     is_common = is_short & grade.isin(common_grades)
     common, rare = (word_table.where(kind).select("word", "ids") for kind in (is_common, ~is_common))
-    others = listed.join(F.broadcast(common), "word", "left_anti")
+    # An anti join would need no ids, and so a second broadcast. This one shares the table of the inner join.
+    others = listed.join(F.broadcast(common), "word", "left").where(F.col("ids").isNull()).drop("ids")
     return listed.join(F.broadcast(common), "word").unionByName(others.join(rare, "word")).drop("word")
 
 
@@ -116,19 +124,31 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i4").ravel()
 
 
+def _gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, n_documents, n_bytes = [], 0, 0
+    for batch in batches:
+        waiting.append(batch)
+        n_documents, n_bytes = n_documents + len(batch), n_bytes + batch.nbytes
+        if n_documents >= BLOCK_DOCUMENTS or n_bytes >= BLOCK_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_documents, n_bytes = [], 0, 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 @releasing_memory
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make one block of each batch. Frequent words get the low slots, which compress best."""
-    for batch in batches:
-        coded = batch["words"].flatten().dictionary_encode()
+    """Make one row of each block. Frequent words get the low slots, which compress best."""
+    for block in _gather_blocks(batches):
+        coded = pc.list_flatten(block["words"]).dictionary_encode().combine_chunks()
         codes = coded.indices.to_numpy()
         by_frequency = np.argsort(-tally(codes)[1], kind="stable")
         slot_of_code = np.empty(len(by_frequency), np.int32)
         slot_of_code[by_frequency] = np.arange(len(by_frequency))
         yield pa.record_batch(
             {
-                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "sizes": [_pack(batch["words"].value_lengths().to_numpy())],
+                "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"].combine_chunks()),
+                "sizes": [_pack(pc.list_value_length(block["words"]).to_numpy())],
                 "slots": [_pack(slot_of_code[codes])],
                 "words": pa.ListArray.from_arrays([0, len(by_frequency)], coded.dictionary.take(by_frequency)),
             }

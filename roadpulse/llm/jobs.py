@@ -16,6 +16,7 @@ from roadpulse.llm.toxicity import ToxicityModel, with_toxicity
 from roadpulse.llm.training import is_held_out
 from roadpulse.llm.url_filter import ALLOW, BLOCK, UrlRules, read_hosts, with_url_verdict
 from roadpulse.llm.vocabulary import ByteLevelVocabulary, tokenizer_file
+from roadpulse.llm.work_tables import result_table
 from roadpulse.sources.workspace import job_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -126,10 +127,15 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return ToxicityModel.train(documents, labels.where(is_toxic), prior or 0.0)
 
 
-def encode_and_decode(documents: DataFrame) -> DataFrame:
-    """Each document's number of tokens, digests of its ids and of the text they decode to, and the ids themselves."""
+def encode_and_decode(documents: DataFrame, store_ids: bool = False) -> DataFrame:
+    """Each document's number of tokens, digests of its ids and of the text they decode to, and the ids themselves.
+
+    With ``store_ids`` the ids are written to the shared folder and decoded from there. That takes disk, but a task
+    needs one Python worker instead of two, and Spark keeps every worker for the jobs that follow.
+    """
     vocabulary = _byte_vocabulary()
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    encoded = bpe.encode(documents, vocabulary)
+    return bpe.decode(result_table(encoded, "token-ids") if store_ids else encoded, vocabulary).select(
         "doc_id",
         (F.octet_length("id_bytes") / 4).cast("long").alias("n_tokens"),
         F.sha2("id_bytes", 256).alias("ids_sha256"),

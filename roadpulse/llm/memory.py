@@ -1,20 +1,31 @@
 """Give freed memory back to the system.
 
 Spark keeps its Python workers for later tasks, and their allocators keep what earlier batches have freed. Without
-this, idle workers hold on to memory that a later stage needs in the JVM.
+this, idle workers hold on to memory that a later stage needs in the JVM. The session's own two processes do the same
+with what fitting a model or compiling a plan has freed, and so would grow from job to job.
 """
 
+import ctypes
 import gc
+import sys
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import wraps
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What ``jcmd`` calls System.trim_native_heap.
+_TRIM_COMMAND = "systemTrimNativeHeap"
+
 
 def release_memory() -> None:
+    """Give back what Arrow and the C library, from which NumPy allocates, hold unused in this process."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # PyArrow's system pool cannot do this: its ``release_unused`` leaves the C library's heap as it is.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def release_finished_work(spark: SparkSession) -> None:
@@ -25,6 +36,7 @@ def release_finished_work(spark: SparkSession) -> None:
     gc.collect()
     release_memory()
     spark._jvm.System.gc()
+    _trim_jvm(spark)
 
 
 def releasing_memory(process: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
@@ -36,3 +48,16 @@ def releasing_memory(process: Callable[[Iterator], Iterator]) -> Callable[[Itera
         release_memory()
 
     return process_and_release
+
+
+def _trim_jvm(spark: SparkSession) -> None:
+    """Have the session's JVM give back what it has freed outside its heap, if it knows that command."""
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = _TRIM_COMMAND
+    # Py4J cannot call the registry of management beans directly, since Java exports only its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)

@@ -60,10 +60,12 @@ class ShingleSets:
         self.rows = witnessed.drop("shingles")
         self.nodes = work.step(self._nodes(witnessed))
         contenders = self.nodes.where("contends")
+        # No digest is null. Unless Spark knows that, it shingles each text a second time just to drop null join keys.
+        digest = F.coalesce("digest", F.lit(b"")).alias("digest")
         whole_sets = (
             narrowed(texts, contenders, ["doc_id"])
             .withColumns(self._shingle_columns(1.0))
-            .select("digest", "n_shingles", "shingles")
+            .select(digest, "n_shingles", "shingles")
             .dropDuplicates(["digest"])
             .join(contenders.select("digest", "node"), "digest")
         )
